@@ -1,0 +1,65 @@
+"""A review by a few rules of thumb, for when no language model is at hand.
+
+It reads the same digests and answers in the same shape, but understands nothing of the business.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablevet.functions.formats import quoted_list
+from tablevet.functions.names import name_words
+from tablevet.functions.text import is_garbled, stripped
+from tablevet.settings import Settings
+from tablevet.support.frames import derive, ordered_list, summarize
+
+# Words in the name of a field that people fill only when they have something to say.
+_OPTIONAL_WORDS = ("note", "notes", "remark", "remarks", "comment", "comments", "description")
+# Texts that people type to get past a required field.
+_PLACEHOLDERS = ("test", "dummy", "tbd", "todo", "unknown", "xxx", "asdf")
+
+
+def review_by_heuristics(column_digests: DataFrame, settings: Settings) -> DataFrame:
+    """One review per table, in the shape of ``assistant.review_tables``."""
+    columns = derive(
+        column_digests,
+        words=name_words(F.col("column_name")),
+        doubtful=F.filter(
+            F.expr("coalesce(distinct_values, sample_values)"),
+            lambda value: is_garbled(value) | F.lower(stripped(value)).isin(*_PLACEHOLDERS),
+        ),
+    )
+
+    def names_any(words: tuple[str, ...]) -> str:
+        return f"arrays_overlap(words, array({quoted_list(words)}))"
+
+    columns = derive(
+        columns,
+        gap_excuse=f"""CASE
+            WHEN {names_any(_OPTIONAL_WORDS)} THEN 'Free text is optional.'
+            WHEN semantic_role = 'date' AND {names_any(settings.event_words)}
+                THEN 'The event may not have happened yet.'
+            WHEN semantic_role = 'foreign_key' AND {names_any(("parent", "reports"))}
+                THEN 'The top of a hierarchy has nothing above it.' END""",
+    )
+    correction = """struct(
+        column_name, 'category' AS semantic_role,
+        'Its values repeat too often to identify anything.' AS reason)"""
+    suspects = """transform(doubtful, cell_value -> struct(
+        column_name, cell_value, 'other' AS issue_type, string(NULL) AS suggested_value,
+        'It looks garbled or like a placeholder.' AS reason, 0.5D AS confidence))"""
+    assessment = """struct(
+        column_name, gap_excuse IS NOT NULL AS is_expected,
+        coalesce(gap_excuse, 'Nothing in the name or role explains the gaps.') AS reason)"""
+    repeats_often = """semantic_role = 'identifier' AND column_position > 0
+        AND 10 * distinct_count < row_count - null_count"""
+    reviews = summarize(
+        columns,
+        ["dataset", "table_id", "table_name"],
+        role_corrections=ordered_list(correction, "column_position", repeats_often),
+        suspected_values=f"flatten({ordered_list(suspects, 'column_position')})",
+        missing_assessments=ordered_list(assessment, "column_position", "null_count > 0"),
+    )
+    stamped = derive(reviews, review_id="xxhash64(dataset, table_id)", failure="string(NULL)")
+    return stamped.drop("table_id")
