@@ -6,6 +6,7 @@ every conversion tests the shape first.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -13,66 +14,76 @@ from pyspark.sql import functions as F
 
 from tablevet.settings import Settings
 
-_INTEGER = r"[+-]?[0-9]++"
-_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
+# The labels of the date layouts, and the shapes that together cover them.
 DATETIME_LAYOUT = "YYYY-MM-DD hh:mm:ss"
-# The label of each date layout, and the pattern that a whole value must match.
-DATE_LAYOUTS = {
-    "YYYY-MM-DD": r"\d{4}-\d{2}-\d{2}",
-    "YYYY/MM/DD": r"\d{4}/\d{2}/\d{2}",
-    "DD/MM/YYYY": r"\d{2}/\d{2}/\d{4}",
-    "DD-MM-YYYY": r"\d{2}-\d{2}-\d{4}",
-    "DD.MM.YYYY": r"\d{2}\.\d{2}\.\d{4}",
-    DATETIME_LAYOUT: r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d++)?)?Z?",
-}
+DAY_LAYOUTS = ("YYYY-MM-DD", "YYYY/MM/DD", "DD/MM/YYYY", "DD-MM-YYYY", "DD.MM.YYYY")
+DATE_LAYOUTS = (*DAY_LAYOUTS, DATETIME_LAYOUT)
+_DATE_SHAPES = (
+    r"\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d++)?)?Z?)?",
+    r"\d{4}/\d{2}/\d{2}",
+    r"\d{2}([-/.])\d{2}\1\d{4}",
+)
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
+    """Numbers and dates sort before the colon, which rules out most words without a pattern."""
+    return (text < ":") & F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def date_layout(text: Column) -> Column:
     """The label of the text's date layout, or null. Only shape counts: 2020-13-45 has one."""
-    labels = (F.when(_matches(text, pattern), label) for label, pattern in DATE_LAYOUTS.items())
-    shortest = min(map(len, DATE_LAYOUTS))
-    return F.when(F.octet_length(text) >= shortest, F.coalesce(*labels))
+    size, day_size = F.octet_length(text), len(DAY_LAYOUTS[0])
+    label = F.when(size > day_size, DATETIME_LAYOUT)
+    for layout in DAY_LAYOUTS:
+        at = 4 if layout.startswith("YYYY") else 2
+        label = label.when(F.startswith(F.substring(text, at + 1, 1), F.lit(layout[at])), layout)
+    return F.when((size >= day_size) & _matches(text, "|".join(_DATE_SHAPES)), label)
 
 
 def value_kind(text: Column, layout: Column, settings: Settings) -> Column:
-    """The first of integer, float, boolean, date, datetime and string that the text looks like."""
+    """Which of integer, float, boolean, date, datetime and string the text looks like."""
+    is_whole = ~(F.contains(text, F.lit(".")) | F.contains(F.lower(text), F.lit("e")))
     return (
-        F.when(_matches(text, _INTEGER), "integer")
-        .when(_matches(text, _NUMBER), "float")
-        .when(F.lower(text).isin(*settings.boolean_tokens), "boolean")
-        .when(layout == DATETIME_LAYOUT, "datetime")
+        F.when(layout == DATETIME_LAYOUT, "datetime")
         .when(F.isnotnull(layout), "date")
+        .when(_matches(text, _NUMBER), F.when(is_whole, "integer").otherwise("float"))
+        .when(F.lower(text).isin(*settings.boolean_tokens), "boolean")
         .otherwise("string")
     )
 
 
-def to_number(text: Column) -> Column:
-    """The nearest double of a plain or exponent number; null for other text and on overflow."""
-    number = F.when(_matches(text, _NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+def to_number(text: Column, has_shape: Column | None = None) -> Column:
+    """The nearest double of a plain or exponent number; null for other text and on overflow.
 
+    A caller that already knows whether the text has the shape of a number can say so.
+    """
+    has_shape = _matches(text, _NUMBER) if has_shape is None else has_shape
+    number = F.when(has_shape, text.try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
-def to_moment(text: Column, layout: Column) -> Column:
-    """The zone-less timestamp of a text with the given layout; null if it is no real moment.
 
-    The month never comes first, a final ``Z`` shifts nothing, and years run from 1 to 9999.
-    """
+def iso_day(text: Column) -> Column:
+    """The day of a date in any layout as YYYY-MM-DD, which sorts in time. Nothing is checked."""
 
-    def iso_date(year: int, month: int, day: int) -> Column:
+    def rearranged(year: int, month: int, day: int) -> Column:
         parts = F.substring(text, year, 4), F.substring(text, month, 2), F.substring(text, day, 2)
         return F.concat_ws("-", *parts)
 
-    iso = (
-        F.when(layout == DATETIME_LAYOUT, F.replace(text, F.lit("Z")))
-        .when(F.startswith(layout, F.lit("YYYY")), iso_date(year=1, month=6, day=9))
-        .when(F.startswith(layout, F.lit("DD")), iso_date(year=7, month=4, day=1))
-    )
-    return F.when(iso >= "0001", iso.try_cast("timestamp_ntz"))
+    is_day_first = F.substring(text, 3, 1) < "0"
+    return F.when(is_day_first, rearranged(7, 4, 1)).otherwise(rearranged(1, 6, 9))
+
+
+def to_moment(text: Column, layout: Column) -> Column:
+    """The zone-less timestamp of a text with the given layout; null if it is no real moment.
+
+    The month never comes first, a final ``Z`` shifts nothing, and years run from 1 to 9999.
+    """
+    iso = F.when(layout == DATETIME_LAYOUT, F.replace(text, F.lit("Z")))
+    iso = iso.when(F.isnotnull(layout), iso_day(text))
+    too_early = F.expr("TIMESTAMP_NTZ '0000-12-31 23:59:59.999999'")
+    return F.nullif(F.greatest(iso.try_cast("timestamp_ntz"), too_early), too_early)
 
 
 def moment_literal(moment: datetime) -> str:

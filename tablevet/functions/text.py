@@ -5,10 +5,11 @@ from __future__ import annotations
 import sys
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.settings import Settings
+from tablevet.support.frames import derive_once
 
 # Unicode White_Space and the separators U+001C to U+001F; U+3000 is the last of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -20,7 +21,10 @@ _GARBLED = rf"{REPLACEMENT_CHARACTER}|[\xc3\xc2][\x80-\xbf]"
 
 def stripped(raw: Column) -> Column:
     """The cell without white space at either end. Spark's ``trim`` removes only plain spaces."""
-    return F.btrim(raw, F.lit(WHITE_SPACE))
+    # Most cells have a visible ASCII character at both ends, which is far cheaper to test.
+    last = F.substring(raw, -1, 1)
+    is_bare = (F.least(raw, last) >= "!") & (F.greatest(raw, last) < "\x7f")
+    return F.when(is_bare, raw).otherwise(F.btrim(raw, F.lit(WHITE_SPACE)))
 
 
 def is_missing_text(text: Column, settings: Settings) -> Column:
@@ -43,14 +47,20 @@ def normalized_key(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(".0")), whole).otherwise(text)
 
 
-def key_or_null(raw: Column, settings: Settings) -> Column:
-    """The normalised key of a raw cell, or null where the cell is missing."""
-    return F.when(~is_missing(raw, settings), normalized_key(stripped(raw)))
+def with_keys(frame: DataFrame, settings: Settings, /, **raw_cells: Column) -> DataFrame:
+    """Add the normalised key of each raw cell under the given name; null where it is missing."""
+    stripped_cells = {name: stripped(raw.cast("string")) for name, raw in raw_cells.items()}
+    texts = derive_once(frame, **{f"_{name}_text": text for name, text in stripped_cells.items()})
+    for name in raw_cells:
+        text = F.col(f"_{name}_text")
+        key = F.when(~is_missing_text(text, settings), normalized_key(text))
+        texts = texts.withColumn(name, key).drop(text)
+    return texts
 
 
 def is_garbled(raw: Column) -> Column:
     """Whether the cell shows the traces of having been decoded with the wrong encoding."""
-    return F.rlike(raw, F.lit(_GARBLED))
+    return (F.octet_length(raw) > F.length(raw)) & F.rlike(raw, F.lit(_GARBLED))
 
 
 @cache

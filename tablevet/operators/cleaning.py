@@ -9,14 +9,14 @@ from tablevet.functions.text import is_missing
 from tablevet.operators.values import describe_values
 from tablevet.settings import Settings
 from tablevet.sources.tables import NamedTables
-from tablevet.support.frames import derive, spread
+from tablevet.support.frames import column_named, derive, spread
 
 
 def mark_missing(table: DataFrame, settings: Settings, order_by: str = "row_seq") -> DataFrame:
     """Add the names of each row's ``missing_columns`` in table order, and their count."""
     marks = (
-        F.when(is_missing(table[at].cast("string"), settings), name)
-        for at, name in enumerate(table.columns)
+        F.when(is_missing(column_named(name).cast("string"), settings), name)
+        for name in table.columns
         if name != order_by
     )
     marked = derive(table, missing_columns=F.array_except(F.array(*marks), F.expr("array(NULL)")))

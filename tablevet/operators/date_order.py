@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablevet.functions.shapes import date_layout, to_moment
+from tablevet.functions.shapes import date_layout, iso_day, to_moment
 from tablevet.functions.text import stripped
+from tablevet.operators.samples import count_with_samples
 from tablevet.sources.base import TABLE, TableSet
-from tablevet.support.frames import derive, derive_once, first_rows, ordered_list, summarize
+from tablevet.support.frames import derive, derive_once
 
-_PAIR = [*TABLE, "row_count", "start_name", "end_name"]
 _SIDES = ("start", "end")
 
 
-def reversed_periods(tables: TableSet, columns: DataFrame) -> DataFrame:
-    """One row per table row and pair of start and end date columns that it has the wrong way."""
+def reversed_periods(tables: TableSet, columns: DataFrame, limit: int) -> DataFrame:
+    """Per pair of start and end date columns, the count and the first of the reversed rows."""
     starts, ends = (
         columns.where(f"is_temporal AND names_{side}").selectExpr(
             *TABLE, "row_count", f"column_position AS {side}_at", f"column_name AS {side}_name"
@@ -24,24 +26,29 @@ def reversed_periods(tables: TableSet, columns: DataFrame) -> DataFrame:
     )
     pairs = starts.join(ends.drop("row_count"), TABLE).where("start_at != end_at")
     wanted = pairs.selectExpr(*TABLE, "explode(array(start_at, end_at)) AS column_position")
-    periods = tables.attach(tables.rows(wanted), pairs, TABLE, row="row_seq").selectExpr(
-        *_PAIR, "row_seq", *(f"get(cells, {side}_at) AS {side}_raw" for side in _SIDES)
+    periods = derive(
+        tables.attach(tables.rows(wanted), pairs, TABLE, row="row_seq"),
+        **{f"{side}_raw": f"get(cells, {side}_at)" for side in _SIDES},
     )
-    for side in _SIDES:
-        text, layout = F.col(f"{side}_text"), F.col(f"{side}_layout")
-        periods = derive(periods, **{f"{side}_text": stripped(F.col(f"{side}_raw"))})
-        periods = derive(periods, **{f"{side}_layout": date_layout(text)})
-        periods = derive(periods, **{f"{side}_moment": to_moment(text, layout)})
-    return (
-        derive_once(periods, is_reversed="end_moment < start_moment")
-        .where("is_reversed")
-        .selectExpr(*_PAIR, "row_seq", "array(start_raw, end_raw) AS period")
+    texts, may_be_reversed, layouts, is_reversed = _comparisons()
+    suspects = derive_once(periods, **texts).where(may_be_reversed)
+    return count_with_samples(
+        derive_once(suspects, **layouts).where(is_reversed),
+        [*TABLE, "row_count", "start_name", "end_name"],
+        "reversed",
+        item="array(start_raw, end_raw)",
+        order="row_seq",
+        limit=limit,
     )
 
 
-def reversed_period_summary(periods: DataFrame, limit: int) -> DataFrame:
-    """Per pair of columns, its ``reversed_count`` and the raw dates of the first such rows."""
-    counts = summarize(periods, _PAIR, reversed_count="count(*)")
-    firsts = first_rows(periods, _PAIR, "row_seq", limit)
-    samples = summarize(firsts, _PAIR, reversed_samples=ordered_list("period"))
-    return counts.join(samples, _PAIR, "left")
+@cache
+def _comparisons() -> tuple[dict[str, Column], Column, dict[str, Column], Column]:
+    """Most periods end on a later day, which their text shows; only the rest need parsing."""
+    start, end = F.col("start_text"), F.col("end_text")
+    return (
+        {f"{side}_text": stripped(F.col(f"{side}_raw")) for side in _SIDES},
+        iso_day(end) <= iso_day(start),
+        {"start_layout": date_layout(start), "end_layout": date_layout(end)},
+        to_moment(end, F.col("end_layout")) < to_moment(start, F.col("start_layout")),
+    )

@@ -4,15 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tablevet.operators.samples import count_with_samples
 from tablevet.sources.base import TABLE
-from tablevet.support.frames import first_rows, ordered_list, summarize
-
-# A null cell equals an empty one. Only rows that hold a null pay for being rewritten.
-_COMPARABLE_CELLS = """IF(
-    array_join(cells, '', '?') = array_join(cells, ''),
-    cells,
-    transform(cells, cell -> coalesce(cell, ''))
-)"""
+from tablevet.support.frames import summarize
 
 
 def duplicate_groups(rows: DataFrame) -> DataFrame:
@@ -23,7 +17,7 @@ def duplicate_groups(rows: DataFrame) -> DataFrame:
     """
     groups = summarize(
         rows,
-        [*TABLE, f"{_COMPARABLE_CELLS} AS cells"],
+        [*TABLE, "cells"],
         first_row_seq="min(row_seq)",
         last_row_seq="max(row_seq)",
         copy_count="count(*)",
@@ -33,7 +27,12 @@ def duplicate_groups(rows: DataFrame) -> DataFrame:
 
 def duplicate_summary(groups: DataFrame, limit: int) -> DataFrame:
     """Per table with repeats, its surplus copies and the first repeated rows."""
-    counts = summarize(groups, TABLE, duplicate_row_count="sum(copy_count - 1)")
-    firsts = first_rows(groups, TABLE, "first_row_seq", limit)
-    samples = summarize(firsts, TABLE, duplicate_samples=ordered_list("cells"))
-    return counts.join(samples, TABLE, "left")
+    return count_with_samples(
+        groups,
+        TABLE,
+        "duplicate_row",
+        item="cells",
+        order="first_row_seq",
+        limit=limit,
+        weight="copy_count - 1",
+    )

@@ -7,16 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablevet.functions.text import key_or_null
+from tablevet.functions.text import with_keys
 from tablevet.operators.faults import faults
 from tablevet.operators.values import describe_values
 from tablevet.rules.base import Rule
 from tablevet.rules.structure import DUPLICATE_KEYS, ORPHAN_FOREIGN_KEY
 from tablevet.settings import Settings
 from tablevet.sources.base import COLUMN, TableSet
-from tablevet.support.frames import derive, union_all
-
-_CELL = ["dataset", "table_name", "row_seq", "column_name", "raw_value"]
+from tablevet.support.frames import derive, derive_once, union_all
+from tablevet.support.scratch import materialize
+from tablevet.support.threads import map_concurrently
 
 
 def flag_cells(
@@ -32,48 +32,56 @@ def flag_cells(
     Most rules can judge a cell from its own text and its column's ``facts``, in one pass over the
     rows. Only shared keys and orphans depend on other rows, and only their columns are joined.
     """
-    shared = values.where(faults(settings)["repeated"].test)
-    key_facts = facts.where(DUPLICATE_KEYS.fires).select(*COLUMN, "row_count").distinct()
-    shared_keys = _cells_under(tables, facts, DUPLICATE_KEYS).join(
-        tables.attach(shared, key_facts, COLUMN), [*COLUMN, "raw_value"], "left_semi"
-    )
-    references = derive(
-        _cells_under(tables, facts, ORPHAN_FOREIGN_KEY),
-        key=key_or_null(F.col("raw_value"), settings),
+    key_columns = facts.where(DUPLICATE_KEYS.fires).select(*COLUMN, "row_count").distinct()
+    shared = tables.attach(values.where(faults(settings)["repeated"].test), key_columns, COLUMN)
+    by_value, by_key = [*COLUMN, "raw_value"], [*COLUMN, "to_table_id", "key"]
+    # Saved first, so that the cells are shuffled only if the faulty keys are too many to broadcast.
+    shared, orphans = map_concurrently(
+        tables.spark,
+        lambda keys: materialize(keys, "faulty-keys"),
+        [shared.select(*by_value), orphans.select(*by_key)],
     )
-    orphaned = references.join(orphans, [*COLUMN, "to_table_id", "key"], "left_semi")
-    faulty = _faulty_cells(tables, facts, [rule for rule in rules if rule.cell], settings)
-    return union_all(cells.select(*_CELL, "flag.*") for cells in (faulty, shared_keys, orphaned))
+    references = _cells_under(tables, facts, ORPHAN_FOREIGN_KEY)
+    references = with_keys(references, settings, key=F.col("raw_value"))
+    flagged = [
+        _faulty_cells(tables, facts, [rule for rule in rules if rule.cell], settings),
+        _cells_under(tables, facts, DUPLICATE_KEYS).join(shared, by_value, "left_semi"),
+        references.join(orphans, by_key, "left_semi"),
+    ]
+    return union_all(cells.select("row_seq", "raw_value", "flag.*") for cells in flagged)
+
+
+def _is_active(rule: Rule) -> str:
+    return f"{rule.fires} AND NOT {rule.is_expected}"
 
 
 def _flag(rule: Rule) -> str:
-    """SQL on a column's facts: what its cells are flagged with, or null if the rule is quiet."""
-    flag = f"""named_struct(
-        'rule_name', '{rule.name}', 'severity', {rule.severity}, 'suggested_action', {rule.action})"""
-    return f"IF({rule.fires} AND NOT {rule.is_expected}, {flag}, NULL)"
+    return f"""struct(
+        dataset, table_name, column_name, '{rule.name}' AS rule_name,
+        {rule.severity} AS severity, {rule.action} AS suggested_action)"""
+
+
+def _bits(tests: Iterable[str]) -> str:
+    return " | ".join(f"IF({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))
 
 
 def _column_cells(tables: TableSet, facts: DataFrame, *details: str) -> DataFrame:
-    columns = facts.selectExpr(
-        "dataset", *COLUMN, "table_name", "column_name", "row_count", *details
-    )
-    return tables.attach(tables.cells(columns), columns, COLUMN, row="row_seq")
+    columns = facts.selectExpr(*COLUMN, "row_count", *details)
+    return tables.attach(tables.cells(columns, keep_nulls=True), columns, COLUMN, row="row_seq")
 
 
 def _cells_under(tables: TableSet, facts: DataFrame, rule: Rule) -> DataFrame:
-    return _column_cells(tables, facts.where(rule.fires), "to_table_id", f"{_flag(rule)} AS flag")
+    active = facts.where(_is_active(rule))
+    return _column_cells(tables, active, "to_table_id", f"{_flag(rule)} AS flag")
 
 
 def _faulty_cells(
     tables: TableSet, facts: DataFrame, rules: list[Rule], settings: Settings
 ) -> DataFrame:
-    flags = derive(facts, **{rule.name: _flag(rule) for rule in rules})
-    names = [rule.name for rule in rules]
-    flagged = flags.where(f"coalesce({', '.join(names)}) IS NOT NULL")
-    cells = _column_cells(tables, flagged, "expected_type", "low_fence", "high_fence", *names)
-    hits = ", ".join(f"IF({rule.cell}, {rule.name}, NULL)" for rule in rules)
-    return (
-        describe_values(cells, settings)
-        .selectExpr(*_CELL, f"explode(array({hits})) AS flag")
-        .where("flag IS NOT NULL")
-    )
+    """Each rule is one bit, so the many sound cells are dismissed by a single comparison."""
+    watched = derive(facts, active=_bits(map(_is_active, rules))).where("active != 0")
+    flags = f"array({', '.join(map(_flag, rules))}) AS flags"
+    cells = _column_cells(tables, watched, "expected_type", "low_fence", "high_fence", "active", flags)
+    broken = f"active & ({_bits(rule.cell for rule in rules)})"
+    faulty = derive_once(describe_values(cells, settings), broken=broken).where("broken != 0")
+    return derive(faulty, flag="explode(filter(flags, (flag, bit) -> getbit(broken, bit) = 1))")

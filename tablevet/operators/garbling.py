@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tablevet.functions.text import REPLACEMENT_CHARACTER
+from tablevet.operators.samples import count_with_samples
 from tablevet.sources.base import TABLE
-from tablevet.support.frames import first_rows, ordered_list, summarize
+from tablevet.support.frames import summarize
 
 
 def garbled_summary(rows_as_utf8: DataFrame, limit: int) -> DataFrame:
@@ -16,6 +17,6 @@ def garbled_summary(rows_as_utf8: DataFrame, limit: int) -> DataFrame:
     distinct_cells = summarize(
         cells, [*TABLE, "cell"], leads="count_if(at = 0)", first_seen="min(struct(row_seq, at))"
     )
-    counts = summarize(distinct_cells, TABLE, garbled_count="sum(leads)")
-    firsts = first_rows(distinct_cells, TABLE, "first_seen", limit)
-    return counts.join(summarize(firsts, TABLE, garbled_samples=ordered_list("cell")), TABLE)
+    return count_with_samples(
+        distinct_cells, TABLE, "garbled", item="cell", order="first_seen", limit=limit, weight="leads"
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tablevet.functions.text import key_or_null
+from tablevet.functions.text import with_keys
 from tablevet.operators.graph import follow_pointers
 from tablevet.settings import Settings
 from tablevet.support.frames import summarize, union_all
@@ -21,11 +21,8 @@ def trace_hierarchy(
     that never end give ``cycle`` for the keys on the ring and ``into_cycle`` for those below it.
     A key that occurs in several rows has the parent of its first row.
     """
-    keyed = table.select(
-        key_or_null(table[key], settings).alias("node"),
-        key_or_null(table[parent], settings).alias("named_parent"),
-        table[order_by].alias("row_seq"),
-    )
+    cells = table.select(table[key], table[parent], table[order_by]).toDF("id", "above", "row_seq")
+    keyed = with_keys(cells, settings, node=cells["id"], named_parent=cells["above"])
     nodes = summarize(
         keyed.where("node IS NOT NULL"), ["node"], named_parent="min_by(named_parent, row_seq)"
     )

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from tablevet.settings import Settings
 from tablevet.sources.base import TABLE, TableSet
 from tablevet.support.frames import derive, ordered_list, summarize
+from tablevet.support.scratch import materialize
+
+_PAIR = [*TABLE, "pair_index"]
 
 # What the profile alone demands of two columns that identify a row together: no gaps, enough
 # combinations, and for each column's commonest value enough partners in the other column.
@@ -43,18 +46,39 @@ def key_prospects(columns: DataFrame, settings: Settings) -> DataFrame:
     return derive(tables, pairs=_PLAUSIBLE_PAIRS).drop("ranked")
 
 
-def _clashing_pairs(tables: TableSet, prospects: DataFrame) -> DataFrame:
-    """Per table, the indexes of the pairs in which two rows share both values."""
-    pairs = prospects.selectExpr(
-        *TABLE, "row_count", "posexplode(pairs.positions) AS (pair_index, positions)"
-    )
+def _clashes(tables: TableSet, pairs: DataFrame, among: str) -> DataFrame:
+    """The pairs in which two rows share both values, among the combinations that meet a test."""
     rows = tables.rows(pairs.selectExpr(*TABLE, "explode(positions) AS column_position"))
-    combinations = summarize(
+    combined = derive(
         tables.attach(rows, pairs, TABLE, row="row_seq"),
-        [*TABLE, "pair_index", "get(cells, positions[0])", "get(cells, positions[1])"],
-        copies="count(*)",
+        a="get(cells, positions[0])",
+        b="get(cells, positions[1])",
+    )
+    combinations = summarize(combined.where(among), [*_PAIR, "a", "b"], copies="count(*)")
+    return combinations.where("copies > 1").select(*_PAIR)
+
+
+def _clashing_pairs(tables: TableSet, prospects: DataFrame, rows_per_task: int) -> DataFrame:
+    """Per table, the indexes of the pairs in which two rows share both values.
+
+    One clash settles a pair. In a large table a small share of the combinations is therefore
+    searched first, and the rest is shuffled only for the pairs that are still standing.
+    """
+    pairs = prospects.selectExpr(
+        *TABLE,
+        "row_count",
+        f"row_count * size(pairs) > {4 * rows_per_task} AS is_large",
+        "posexplode(pairs.positions) AS (pair_index, positions)",
     )
-    return summarize(combinations.where("copies > 1"), TABLE, clashing="collect_set(pair_index)")
+    if pairs.where("is_large").isEmpty():
+        clashes = _clashes(tables, pairs, "true")
+    else:
+        first_share = "(is_large AND shiftrightunsigned(xxhash64(a, b), 58) = 0)"
+        early = _clashes(tables, pairs.where("is_large"), first_share)
+        early = materialize(early.distinct(), "early-clashes")
+        standing = pairs.join(early, _PAIR, "left_anti")
+        clashes = early.union(_clashes(tables, standing, f"NOT {first_share}"))
+    return summarize(clashes, TABLE, clashing="collect_set(pair_index)")
 
 
 def table_keys(tables: TableSet, prospects: DataFrame, settings: Settings) -> DataFrame:
@@ -66,7 +90,7 @@ def table_keys(tables: TableSet, prospects: DataFrame, settings: Settings) -> Da
     """
     passing = "filter(pairs, (pair, i) -> NOT coalesce(array_contains(clashing, i), false))"
     tested = derive(
-        prospects.join(_clashing_pairs(tables, prospects), TABLE, "left"),
+        prospects.join(_clashing_pairs(tables, prospects, settings.rows_per_task), TABLE, "left"),
         composite_keys=f"slice({passing}, 1, {settings.composite_keys})",
     )
     settled = derive(

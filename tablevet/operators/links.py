@@ -14,101 +14,143 @@ from tablevet.functions.text import normalized_key
 from tablevet.operators.values import TEXT
 from tablevet.settings import Settings
 from tablevet.sources.base import COLUMN, TABLE, TableSet
-from tablevet.support.frames import derive, first_rows, ordered_list, summarize, union_all
+from tablevet.support.frames import derive, first_rows, ordered_list, pick, summarize, union_all
+from tablevet.support.scratch import materialize
 
 LINK = [*COLUMN, "to_table_id"]
 
-
-def link_ends(columns: DataFrame, keys: DataFrame, sources: str = "may_refer") -> DataFrame:
-    """The reference keys (``is_key``) and the columns with values that meet ``sources``."""
-    marked = derive(
-        columns.join(keys.select(*TABLE, "key_position"), TABLE),
-        is_key="column_position <=> key_position",
-    )
-    return marked.where(f"is_key OR (value_count > 0 AND {sources})")
+_TARGET_NAMES = {"to_table": "table_name", "to_column": "key_column"}
 
 
-def key_values(tables: TableSet, values: DataFrame, ends: DataFrame) -> DataFrame:
-    """The distinct normalised values of every link end, with their frequencies."""
-    facts = ends.select(*COLUMN, "row_count", "scope", "is_key")
+def key_values(tables: TableSet, values: DataFrame, columns: DataFrame) -> DataFrame:
+    """The distinct normalised values of some columns, with their frequencies."""
+    facts = columns.select(*COLUMN, "row_count", "scope")
     keyed = derive(
         tables.attach(values.where("NOT is_missing"), facts, COLUMN),
         key=normalized_key(F.expr(TEXT)),
     )
     return summarize(
-        keyed,
-        ["scope", *COLUMN, "is_key", "key"],
-        frequency="sum(frequency)",
-        first_row="min(first_row)",
+        keyed, ["scope", *COLUMN, "key"], frequency="sum(frequency)", first_row="min(first_row)"
     )
 
 
-def containment(keyed: DataFrame, ends: DataFrame, every_pair: bool = False) -> DataFrame:
-    """How many of each source's distinct values (``key_count``) each key of its scope holds.
+def _parent_values(tables: TableSet, keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of the normalised values that belong to the reference key of a table."""
+    key_columns = keys.selectExpr(*TABLE, "key_position AS column_position", "row_count")
+    return tables.attach(keyed, key_columns, COLUMN).select("scope", "key", *TABLE)
+
 
-    Pairs with no value in common appear if their names match, or always with ``every_pair``.
+def link_targets(tables: TableSet, keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The tables with a reference key. Keys with the same values share a ``key_set``.
+
+    A folder may hold thousands of deliveries of one table. Comparing every column with just one
+    key of each set keeps that from becoming all pairs of files. Sets are told apart by their size
+    and a 128-bit digest, and each is named after one of its tables.
     """
-    sources = ends.where("NOT is_key").selectExpr(
-        "scope",
-        *COLUMN,
-        "table_name AS from_table",
-        "column_name AS from_column",
-        "lower(column_name) AS name",
-        "is_reference_like",
-        "row_count",
-        "value_count",
+    targets = keys.where("key_column IS NOT NULL").select(
+        "scope", *TABLE, "table_name", "key_column", "key_position", "row_count"
     )
-    targets = ends.where("is_key").selectExpr(
-        "scope",
-        "table_id AS to_table_id",
-        "table_name AS to_table",
-        "column_name AS to_column",
-        "lower(column_name) AS name",
+    if tables.has_small_catalog:
+        return derive(targets, key_set="table_id")
+    digests = summarize(
+        _parent_values(tables, keyed, targets),
+        ["scope", *TABLE],
+        digest="struct(count(*), bit_xor(xxhash64(1, key)), bit_xor(xxhash64(2, key)))",
     )
-    source_values = keyed.where("NOT is_key")
-    shared_values = source_values.join(_parent_values(keyed), ["scope", "key"])
-    listed_anyway = sources.join(targets, ["scope"] if every_pair else ["scope", "name"])
-    pairs = summarize(
-        union_all([shared_values.select(*LINK, "frequency"), listed_anyway.select(*LINK)]),
-        LINK,
-        matched_count="count(frequency)",
-        matched_cells="coalesce(sum(frequency), 0)",
+    digested = materialize(targets.join(digests, ["scope", *TABLE], "left"), "key-digests")
+    sets = summarize(digested, ["scope", "digest"], key_set="min(table_id)")
+    joined = digested.join(sets, ["scope", "digest"], "left")
+    return derive(joined, key_set="coalesce(key_set, table_id)")
+
+
+def link_sources(keyed: DataFrame, columns: DataFrame, keys: DataFrame) -> DataFrame:
+    """The columns that have values and are no key, with their number of distinct keys."""
+    others = columns.join(keys.select(*TABLE, "key_position"), TABLE).where(
+        "value_count > 0 AND NOT column_position <=> key_position"
     )
-    sizes = summarize(source_values, COLUMN, key_count="count(*)")
-    described = pairs.join(sources.join(sizes, COLUMN), COLUMN).join(
-        targets.drop("scope", "name"), "to_table_id"
+    sizes = summarize(keyed, COLUMN, key_count="count(*)")
+    return pick(
+        others.join(sizes, COLUMN, "left"),
+        """scope table_id column_position from_table from_column is_reference_like row_count
+        value_count key_count""",
+        from_table="table_name",
+        from_column="column_name",
     )
-    return derive(
-        described,
-        containment="matched_count / key_count",
-        name_match="name = lower(to_column) AND table_id != to_table_id",
+
+
+def overlaps(tables: TableSet, keyed: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source and key set with values in common: how many distinct values, and how many cells."""
+    one_per_set = targets.where("table_id = key_set")
+    parents = _parent_values(tables, keyed, one_per_set).withColumnRenamed("table_id", "key_set")
+    children = tables.attach(keyed, sources.select(*COLUMN, "row_count"), COLUMN)
+    return summarize(
+        children.join(parents, ["scope", "key"]),
+        [*COLUMN, "key_set"],
+        matched_count="count(*)",
+        matched_cells="sum(frequency)",
     )
 
 
-def best_links(pairs: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
+def containment_matrix(sources: DataFrame, targets: DataFrame, shared: DataFrame) -> DataFrame:
+    """For every source and every key of its scope, the share of the source's values in the key."""
+    keys = pick(targets, "scope key_set to_table to_column", **_TARGET_NAMES)
+    pairs = sources.join(keys, "scope").join(shared, [*COLUMN, "key_set"], "left")
+    return derive(pairs.fillna(0, ["matched_count"]), containment="matched_count / key_count")
+
+
+def _routes(name: str, regardless_of_values: str) -> str:
+    """The ways in which a source and a key can meet, as join keys.
+
+    Within a key set they meet by their name, by their table, or by the values alone. A name also
+    counts without any value in common.
+    """
+    return f"""explode(array(
+        concat(key_set, ' named ', lower({name})),
+        concat(key_set, ' in ', table_id),
+        concat(key_set, ' anywhere'),
+        IF({regardless_of_values}, concat('named ', lower({name})), NULL)))"""
+
+
+def best_links(
+    sources: DataFrame, targets: DataFrame, shared: DataFrame, members: DataFrame, settings: Settings
+) -> DataFrame:
     """Per dataset and source column, the one key it most likely refers to.
 
     A key qualifies by bearing the column's name, or by holding most of the values of a column
-    with a reference-like name. Names beat values, and a table's own key wins ties. ``members``
-    lists the (dataset, table_id) pairs; no link leaves its dataset.
+    with a reference-like name. Names beat values, a table's own key wins ties, and then the table
+    whose name comes last. ``members`` lists the tables of each dataset; no link leaves a dataset.
     """
-    contained = f"100 * matched_count >= {settings.link_containment_pct} * key_count"
-    eligible = (
-        pairs.where(f"name_match OR (is_reference_like AND key_count > 1 AND {contained})")
-        .join(members.select("dataset", *TABLE), TABLE)
-        .join(members.selectExpr("dataset", "table_id AS to_table_id"), ["dataset", "to_table_id"])
+    members = members.select("dataset", *TABLE)
+    # Of the keys on one route the last by name wins, unless it is the source's own: two suffice.
+    offered = pick(
+        targets.join(members, TABLE),
+        "dataset route to_table_id to_table to_column",
+        route=_routes("key_column", "true"),
+        to_table_id="table_id",
+        **_TARGET_NAMES,
     )
+    last_first = "to_table DESC, to_column DESC, to_table_id DESC"
+    shortlist = first_rows(offered, ["dataset", "route"], last_first, 2)
+    unmatched = derive(sources.select(*COLUMN), matched_count="0L", matched_cells="0L")
+    seeking = union_all([shared, unmatched]).join(sources, COLUMN).join(members, TABLE)
+    seeking = derive(seeking, route=_routes("from_column", "matched_count = 0"))
+    contained = f"100 * matched_count >= {settings.link_containment_pct} * key_count"
+    eligible = derive(
+        seeking.join(shortlist, ["dataset", "route"]),
+        name_match="lower(from_column) = lower(to_column) AND table_id != to_table_id",
+    ).where(f"name_match OR (is_reference_like AND key_count > 1 AND {contained})")
     source = ["dataset", *COLUMN, "from_table", "from_column", "row_count", "value_count"]
     best = summarize(
         eligible,
         [*source, "key_count"],
         best="""max(struct(
             name_match, matched_count, table_id = to_table_id AS is_self_reference,
-            to_table, to_column, to_table_id, matched_cells, containment))""",
+            to_table, to_column, to_table_id, matched_cells))""",
     )
     by_evidence = f"CASE WHEN NOT name_match THEN {{}} WHEN {contained} THEN {{}} ELSE {{}} END"
     return derive(
         best.selectExpr(*source, "key_count", "best.*"),
+        containment="matched_count / key_count",
         cardinality="IF(key_count = value_count, 'one_to_one', 'many_to_one')",
         null_count="row_count - value_count",
         orphan_count="value_count - matched_cells",
@@ -130,16 +172,11 @@ def with_link_roles(columns: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _parent_values(keyed: DataFrame) -> DataFrame:
-    return keyed.where("is_key").selectExpr("scope", "key", "table_id AS to_table_id")
-
-
-def orphan_values(tables: TableSet, keyed: DataFrame, links: DataFrame) -> DataFrame:
+def orphan_values(tables: TableSet, keyed: DataFrame, keys: DataFrame, links: DataFrame) -> DataFrame:
     """Per link, the distinct normalised source values that its key lacks."""
     broken = links.where("orphan_count > 0").select(*LINK, "row_count").distinct()
-    return tables.attach(keyed.where("NOT is_key"), broken, COLUMN).join(
-        _parent_values(keyed), ["to_table_id", "key"], "left_anti"
-    )
+    parents = _parent_values(tables, keyed, keys).withColumnRenamed("table_id", "to_table_id")
+    return tables.attach(keyed, broken, COLUMN).join(parents, ["to_table_id", "key"], "left_anti")
 
 
 def orphan_samples(orphans: DataFrame, limit: int) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tablevet.functions.formats import shown
+from tablevet.operators.samples import count_with_samples
 from tablevet.settings import Settings
 from tablevet.sources.base import COLUMN, TableSet
-from tablevet.support.frames import derive, first_rows, ordered_list, summarize
+from tablevet.support.frames import derive, summarize
 
 # A number this close to a fence is inside, so that rounding noise makes no outliers.
 IS_OUTLIER = "(low_fence - number > 1e-9 OR number - high_fence > 1e-9)"
@@ -52,11 +53,11 @@ def outliers(tables: TableSet, values: DataFrame, fences: DataFrame, limit: int)
         [*COLUMN, "number"],
         cells="sum(frequency)",
     )
-    counts = summarize(outlying, COLUMN, outlier_count="sum(cells)")
-    largest = first_rows(outlying.where("cells > 0"), COLUMN, "number DESC", limit)
-    samples = summarize(largest, COLUMN, outlier_samples=ordered_list(shown("number")))
+    found = count_with_samples(
+        outlying, COLUMN, "outlier", item=shown("number"), order="-number", limit=limit, weight="cells"
+    )
     return derive(
-        fences.join(counts, COLUMN, "left").join(samples, COLUMN, "left"),
+        fences.join(found, COLUMN, "left"),
         outlier_count="coalesce(outlier_count, 0)",
         outlier_samples="coalesce(outlier_samples, array())",
     )

@@ -25,9 +25,6 @@ def exact_quartiles(
 ) -> DataFrame:
     """Per numeric column, the unrounded ``q1``, ``median`` and ``q3``, interpolated linearly."""
     numbers = values.where("number IS NOT NULL").select(*COLUMN, "number", "frequency", "first_row")
-    places = ", ".join(
-        f"{side}({_place(share)})" for share in QUARTILES.values() for side in ("floor", "ceil")
-    )
     spans = columns.where("is_numeric").selectExpr(
         *COLUMN,
         "row_count",
@@ -36,7 +33,6 @@ def exact_quartiles(
         "greatest_number AS high",
         "0L AS cells_below",
         "distinct_count AS values_inside",
-        f"array_distinct(array({places})) AS places",
     )
     is_wide = f"values_inside > {rows_per_task} AND {_scale('low')} < {_scale('high')}"
     while not spans.where(is_wide).isEmpty():
@@ -57,40 +53,31 @@ def _narrow(tables: TableSet, numbers: DataFrame, spans: DataFrame, is_wide: str
     """Replace each span by those of its buckets that hold a wanted place."""
     offset = f"({_scale('number')} - {_scale('low')}) / ({_scale('high')} - {_scale('low')})"
     span = [*COLUMN, "cells_below"]
+    bucket = f"IF({is_wide}, floor({offset} * {_BUCKETS}), number) AS bucket"
     buckets = summarize(
         tables.attach(numbers, spans, COLUMN).where("number BETWEEN low AND high"),
-        [
-            *span,
-            "row_count",
-            "number_count",
-            "places",
-            f"IF({is_wide}, floor({offset} * {_BUCKETS}), number) AS bucket",
-        ],
+        [*span, "row_count", "number_count", bucket],
         cells="sum(frequency)",
         values_inside="count(*)",
         low="min(number)",
         high="max(number)",
     )
-    running = f"sum(cells) OVER (PARTITION BY {', '.join(span)} ORDER BY bucket)"
-    placed = derive(buckets, start=f"cells_below + {running} - cells")
-    return placed.selectExpr(
-        *COLUMN,
-        "row_count",
-        "number_count",
-        "low",
-        "high",
-        "start AS cells_below",
-        "values_inside",
-        "filter(places, place -> place >= start AND place < start + cells) AS places",
-    ).where("size(places) > 0")
+    in_order = f"PARTITION BY {', '.join(span)} ORDER BY bucket ROWS UNBOUNDED PRECEDING"
+    placed = derive(buckets, cells_below=f"cells_below + sum(cells) OVER ({in_order}) - cells")
+    wanted = (_holds(side, share) for share in QUARTILES.values() for side in ("floor", "ceil"))
+    return placed.where(" OR ".join(wanted))
+
+
+def _holds(side: str, share: float) -> str:
+    """Whether a span holds the cell just below (``floor``) or above (``ceil``) a quartile."""
+    return f"{side}({_place(share)}) - cells_below BETWEEN 0 AND cells - 1"
 
 
 def _interpolate(spans: DataFrame) -> DataFrame:
     """Turn spans of a single number into the quartiles that lie between them."""
 
     def quartile(share: float) -> str:
-        below = f"max(IF(array_contains(places, floor({_place(share)})), low, NULL))"
-        above = f"max(IF(array_contains(places, ceil({_place(share)})), low, NULL))"
+        below, above = (f"max(IF({_holds(side, share)}, low, NULL))" for side in ("floor", "ceil"))
         weight = f"({_place(share)} - floor({_place(share)}))"
         return f"IF({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
 

@@ -40,7 +40,7 @@ _SOUND_ENTRY = {
 _DATASET_COLUMN = ["dataset", *COLUMN]
 
 SUSPECTED_VALUE = Rule(
-    name="verify_suspected_values",
+    name="issue_suspected_value",
     subject=Subject.PROPOSAL,
     issue_type="{entry.issue_type}",
     description='A review doubts "{entry.cell_value}" in {column_name}: {entry.reason}',
@@ -178,7 +178,7 @@ def verify_suspects(values: DataFrame, suspects: DataFrame, typos: DataFrame) ->
         rare_value="entry.cell_value",
         has_fix="coalesce(entry.suggested_value != '', false)",
     )
-    texts = derive(values, text=f"coalesce({TEXT}, '')")
+    texts = derive(values, text=TEXT)
     doubted = texts.join(probes.select(*COLUMN, "text").distinct(), [*COLUMN, "text"])
     found = summarize(doubted, [*COLUMN, "text"], matching_rows="sum(frequency)")
     return probes.join(typos, [*_DATASET_COLUMN, "rare_value"], "left_anti").join(

@@ -5,13 +5,34 @@ Only ``row_seq`` decides which values come first, never how the rows are stored
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tablevet.operators.faults import Fault
 from tablevet.sources.base import COLUMN, TableSet
-from tablevet.support.frames import first_rows, ordered_list, summarize
+from tablevet.support.frames import derive, first_rows, ordered_list, summarize, task_count
+
+
+def count_with_samples(
+    frame: DataFrame, keys: Sequence[str], name: str, *, item: str, order: str, limit: int, weight="1"
+) -> DataFrame:
+    """Per group, the total ``weight`` as ``<name>_count`` and its first items as ``<name>_samples``.
+
+    The input is read once. Every group is dealt out over all tasks, each of which passes on its
+    subtotal and its own first items, so a group that holds most of the rows is no burden.
+    """
+    shard = f"PARTITION BY {', '.join(keys)}, _shard"
+    dealt = derive(
+        derive(frame, _shard=f"pmod(xxhash64({order}), {task_count(frame)})"),
+        _place=f"row_number() OVER ({shard} ORDER BY {order})",
+        _subtotal=f"sum({weight}) OVER ({shard})",
+    )
+    aggregates = {
+        f"{name}_count": "sum(IF(_place = 1, _subtotal, 0))",
+        f"{name}_samples": f"slice({ordered_list(item, order)}, 1, {limit})",
+    }
+    return summarize(dealt.where(f"_place <= {limit}"), keys, **aggregates)
 
 
 def first_values(values: DataFrame, limit: int, name: str = "sample_values") -> DataFrame:

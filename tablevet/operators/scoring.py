@@ -39,9 +39,11 @@ def rank_issues(issues: DataFrame, settings: Settings) -> DataFrame:
         number_rows(issues, "dataset", _ISSUE_ORDER, "issue_no", settings.rows_per_task),
         issue_id="format_string('ISS-%03d', issue_no)",
     )
-    # A table has at most one encoding error per column; every other issue is a group by itself.
-    family = """collect_list(issue_id) OVER (
-        PARTITION BY dataset, table_id, IF(issue_type = 'encoding_error', 0, issue_no)
+    # A table has at most one encoding error per column. Its other issues can be any number, so
+    # they pass through the window in small groups.
+    is_related = "issue_type = 'encoding_error'"
+    family = f"""collect_list(IF({is_related}, issue_id, NULL)) OVER (
+        PARTITION BY dataset, table_id, IF({is_related}, -1, issue_no DIV 1000)
         ORDER BY issue_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
     return derive(numbered, related_issues=f"array_remove({family}, issue_id)")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.functions.shapes import to_number
-from tablevet.functions.text import is_missing, normalized_key, stripped
+from tablevet.functions.text import is_missing, stripped, with_keys
 from tablevet.operators.numeric import with_fences
 from tablevet.operators.quantiles import QUARTILES
 from tablevet.settings import Settings
@@ -131,6 +131,5 @@ def estimate_containment(
 
 
 def _key_hashes(tables: NamedTables, settings: Settings) -> DataFrame:
-    raw = F.col("raw_value")
-    texts = derive(tables.cells().where(~is_missing(raw, settings)), text=stripped(raw))
-    return texts.select(*COLUMN, F.xxhash64(normalized_key(F.col("text"))).alias("hash"))
+    keyed = with_keys(tables.cells(), settings, key=F.col("raw_value"))
+    return keyed.where("key IS NOT NULL").selectExpr(*COLUMN, "xxhash64(key) AS hash")

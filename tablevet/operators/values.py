@@ -7,6 +7,8 @@ pattern matching that follows runs once per distinct value instead of once per c
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tablevet.functions.shapes import date_layout, to_moment, to_number, value_k
 from tablevet.functions.text import is_garbled, is_missing_text, stripped
 from tablevet.settings import Settings
 from tablevet.sources.base import COLUMN
-from tablevet.support.frames import derive, derive_once, summarize
+from tablevet.support.frames import Expression, derive, derive_once, summarize
 
 # The stripped text of a described value. It is stored only where it differs from the raw one.
 TEXT = "coalesce(unpadded, raw_value)"
@@ -31,24 +33,32 @@ def describe_values(values: DataFrame, settings: Settings) -> DataFrame:
     ``kind`` is null for a missing value. ``date_format``, ``number`` and ``moment`` are null where
     they do not apply, and ``unpadded`` is null unless the value has white space at an edge.
     """
+    text, *later = _descriptions(settings)
+    described = derive_once(values, **text)
+    for columns in later:
+        described = derive(described, **columns)
+    return described.drop("text")
+
+
+@lru_cache(maxsize=8)
+def _descriptions(settings: Settings) -> tuple[dict[str, Expression], ...]:
+    """The describing columns in groups, each of which builds on the earlier ones."""
     raw, text, layout = F.col("raw_value"), F.col("text"), F.col("date_format")
-    shaped = derive(
-        derive_once(values, text=stripped(raw)),
-        is_missing=is_missing_text(text, settings),
-        date_format=date_layout(text),
-    )
     present = F.expr("NOT is_missing")
-    return derive(
-        shaped,
-        kind=F.when(present, value_kind(text, layout, settings)),
-        date_format=F.when(present, layout),
-        # Adding zero turns -0.0 into 0.0.
-        number=F.when(present, to_number(text) + 0.0),
-        moment=F.when(present, to_moment(text, layout)),
-        text_length="length(raw_value)",
-        unpadded="nullif(text, raw_value)",
-        is_garbled=present & is_garbled(raw),
-    ).drop("text")
+    return (
+        {"text": stripped(raw)},
+        {"is_missing": is_missing_text(text, settings)},
+        {"date_format": F.when(present, date_layout(text))},
+        {"kind": F.when(present, value_kind(text, layout, settings))},
+        {
+            # Adding zero turns -0.0 into 0.0.
+            "number": to_number(text, F.expr("kind IN ('integer', 'float')")) + 0.0,
+            "moment": to_moment(text, layout),
+            "text_length": "length(raw_value)",
+            "unpadded": "nullif(text, raw_value)",
+            "is_garbled": present & is_garbled(raw),
+        },
+    )
 
 
 def count_spellings(values: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tablevet.operators.samples import count_with_samples
 from tablevet.operators.values import TEXT
 from tablevet.sources.base import COLUMN, TableSet
-from tablevet.support.frames import first_rows, ordered_list, summarize
+from tablevet.support.frames import summarize
 
 
 def case_variants(tables: TableSet, values: DataFrame, columns: DataFrame) -> DataFrame:
@@ -23,7 +24,6 @@ def case_variants(tables: TableSet, values: DataFrame, columns: DataFrame) -> Da
 
 def case_variant_summary(variants: DataFrame, limit: int) -> DataFrame:
     """Per column, its ``case_variants_count`` and the spellings of the first groups by text."""
-    counts = summarize(variants, COLUMN, case_variants_count="count(*)")
-    firsts = first_rows(variants, COLUMN, "lower_value", limit)
-    samples = summarize(firsts, COLUMN, case_variant_samples=ordered_list("spellings"))
-    return counts.join(samples, COLUMN, "left")
+    return count_with_samples(
+        variants, COLUMN, "case_variants", item="spellings", order="lower_value", limit=limit
+    )

@@ -16,14 +16,14 @@ from tablevet.rules.catalog import all_rules
 from tablevet.sources.base import COLUMN, TABLE
 from tablevet.support.frames import derive, local_frame, union_all
 from tablevet.support.scratch import materialize
-from tablevet.support.threads import map_concurrently, step
+from tablevet.support.threads import Steps, map_concurrently, step
 
 DATASET_SCHEMA = "dataset string, source_dir string, business_context string"
 
 _PROFILE_STEPS = {*COLUMN_DETAILS, "fault_cells"}
 
 
-class Diagnosis:
+class Diagnosis(Steps):
     """The diagnosis of one or many datasets. Every result is a DataFrame with a ``dataset`` column.
 
     Results are computed when first asked for, from only the steps they need, and steps that do
@@ -43,7 +43,7 @@ class Diagnosis:
     ) -> None:
         self.profile = profile
         self.settings = profile.settings
-        self.spark: SparkSession = profile.tables.spark
+        self.spark = profile.spark
         self.datasets = datasets
         if sources is None:
             sources = profile.tables.sources.withColumnRenamed("scope", "dataset")
@@ -51,10 +51,6 @@ class Diagnosis:
         self.with_examples = with_examples
         self.rules = all_rules(self.settings)
 
-    def compute(self, *names: str) -> list[DataFrame]:
-        """Several results at once, with their Spark jobs running concurrently."""
-        return map_concurrently(self.spark, lambda name: getattr(self, name), names)
-
     @step
     def members(self) -> DataFrame:
         """The readable tables of each dataset."""
@@ -63,13 +59,16 @@ class Diagnosis:
     @step
     def links(self) -> DataFrame:
         """One row per column that refers to a key of its dataset."""
-        pairs = links.containment(self.profile.key_values, self.profile.link_ends)
-        return materialize(links.best_links(pairs, self.members, self.settings), "links")
+        sources, targets = self.profile.compute("link_sources", "link_targets")
+        shared = links.overlaps(self.profile.tables, self.profile.key_values, sources, targets)
+        best = links.best_links(sources, targets, shared, self.members, self.settings)
+        return materialize(best, "links")
 
     @step
     def orphans(self) -> DataFrame:
         """The distinct values of each link that point at nothing."""
-        return links.orphan_values(self.profile.tables, self.profile.key_values, self.links)
+        found, profile = self.links, self.profile
+        return links.orphan_values(profile.tables, profile.key_values, profile.keys, found)
 
     @step
     def links_with_samples(self) -> DataFrame:

@@ -16,23 +16,23 @@ from tablevet.settings import Settings
 from tablevet.sources.base import COLUMN, TABLE, TableSet
 from tablevet.support.frames import derive, left_join_all, local_frame
 from tablevet.support.scratch import materialize
-from tablevet.support.threads import map_concurrently, step
+from tablevet.support.threads import Steps, step
 
 # The steps that complete a column's profile, beyond what ``Profile.columns`` holds.
 COLUMN_DETAILS = ("samples", "top_values", "spread", "outliers", "fault_samples", "variants")
 
-# What a field reads for a column or table of which its step has nothing to report.
+# What a field reads where its step had nothing to report, and for which rows it is defined.
 _WHEN_ABSENT = {
-    "sample_values": "array()",
-    "top_values": "array()",
-    "top_counts": "array()",
-    "nonconforming_samples": "array()",
-    "invalid_date_samples": "IF(is_temporal, array(), NULL)",
-    "whitespace_samples": "IF(is_textual, array(), NULL)",
-    "invalid_char_samples": "IF(is_textual, array(), NULL)",
-    "case_variant_samples": "IF(is_textual, array(), NULL)",
-    "case_variants_count": "IF(is_textual, 0, NULL)",
-    "duplicate_row_count": "0",
+    "sample_values": ("array()", "true"),
+    "top_values": ("array()", "true"),
+    "top_counts": ("array()", "true"),
+    "nonconforming_samples": ("array()", "true"),
+    "invalid_date_samples": ("array()", "is_temporal"),
+    "whitespace_samples": ("array()", "is_textual"),
+    "invalid_char_samples": ("array()", "is_textual"),
+    "case_variants_samples": ("array()", "is_textual"),
+    "case_variants_count": ("0", "is_textual"),
+    "duplicate_row_count": ("0", "true"),
 }
 
 
@@ -47,7 +47,7 @@ def one_pass_profile(tables: TableSet, settings: Settings) -> DataFrame:
     return columns.profile_columns(catalog, value_counts(tables, settings), settings)
 
 
-class Profile:
+class Profile(Steps):
     """The profile of a set of tables, computed step by step as it is asked for.
 
     A step runs once, on first use, and is kept as a scratch table. The source rows are read in
@@ -56,6 +56,7 @@ class Profile:
     """
 
     def __init__(self, tables: TableSet, settings: Settings | None = None) -> None:
+        self.spark = tables.spark
         self.tables = tables
         self.settings = settings or Settings()
         self._limit = self.settings.sample_size
@@ -73,12 +74,14 @@ class Profile:
         return self._widen("keys", [name for name in steps if name != "keys"], TABLE)
 
     def _widen(self, base: str, steps: tuple[str, ...] | list[str], on: list[str]) -> DataFrame:
-        first, *others = map_concurrently(
-            self.tables.spark, lambda name: getattr(self, name), [base, *steps]
-        )
+        first, *others = self.compute(base, *steps)
         wide = left_join_all(first, (other.drop("row_count") for other in others), on)
-        absent = _WHEN_ABSENT.keys() & wide.columns
-        return derive(wide, **{name: f"coalesce({name}, {_WHEN_ABSENT[name]})" for name in absent})
+        filled = {
+            name: f"IF({is_defined}, coalesce({name}, {default}), NULL)"
+            for name, (default, is_defined) in _WHEN_ABSENT.items()
+            if name in wide.columns
+        }
+        return derive(wide, **filled)
 
     @step
     def catalog(self) -> DataFrame:
@@ -93,8 +96,8 @@ class Profile:
     @step
     def columns(self) -> DataFrame:
         """Per column: completeness, cardinality, types, role and the one-pass statistics."""
-        profiled = columns.profile_columns(self.catalog, self.values, self.settings)
-        return materialize(profiled, "columns")
+        catalog, values = self.compute("catalog", "values")
+        return materialize(columns.profile_columns(catalog, values, self.settings), "columns")
 
     @step
     def samples(self) -> DataFrame:
@@ -147,7 +150,7 @@ class Profile:
     @step
     def variants(self) -> DataFrame:
         """Per text column: the count and samples of its groups of case variants."""
-        groups = materialize(case_variants(self.tables, self.values, self.columns), "case-groups")
+        groups = case_variants(self.tables, self.values, self.columns)
         return materialize(case_variant_summary(groups, self._limit), "variants")
 
     @step
@@ -159,8 +162,8 @@ class Profile:
     @step
     def periods(self) -> DataFrame:
         """One row per pair of date columns in which some period ends before it starts."""
-        rows = materialize(date_order.reversed_periods(self.tables, self.columns), "reversed-rows")
-        return materialize(date_order.reversed_period_summary(rows, self._limit), "periods")
+        found = date_order.reversed_periods(self.tables, self.columns, self._limit)
+        return materialize(found, "periods")
 
     @step
     def key_prospects(self) -> DataFrame:
@@ -178,18 +181,25 @@ class Profile:
         keyless = self.key_prospects.where("size(single_keys) = 0")
         every_column = "explode(sequence(0, column_count - 1)) AS column_position"
         rows = self.tables.rows(keyless.selectExpr(*TABLE, every_column))
-        groups = materialize(duplicates.duplicate_groups(rows), "duplicate-groups")
+        groups = duplicates.duplicate_groups(rows)
         return materialize(duplicates.duplicate_summary(groups, self._limit), "duplicates")
 
     @step
-    def link_ends(self) -> DataFrame:
-        """The reference keys and the columns that might refer to them."""
-        return links.link_ends(self.columns, self.keys)
+    def key_values(self) -> DataFrame:
+        """The distinct normalised values of every column that might be a key or refer to one."""
+        keyed = links.key_values(self.tables, self.values, self.columns.where("may_refer"))
+        return materialize(keyed, "key-values")
 
     @step
-    def key_values(self) -> DataFrame:
-        """The distinct normalised values of the link ends."""
-        return materialize(links.key_values(self.tables, self.values, self.link_ends), "key-values")
+    def link_sources(self) -> DataFrame:
+        """The columns that might refer to a key."""
+        keyed, table_keys = self.compute("key_values", "keys")
+        return links.link_sources(keyed, self.columns.where("may_refer"), table_keys)
+
+    @step
+    def link_targets(self) -> DataFrame:
+        """The reference keys."""
+        return links.link_targets(self.tables, *self.compute("key_values", "keys"))
 
     @step
     def garbled(self) -> DataFrame:

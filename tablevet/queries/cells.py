@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.functions.formats import quoted
-from tablevet.functions.text import key_or_null
+from tablevet.functions.text import with_keys
 from tablevet.operators import cleaning
 from tablevet.plans.profile import value_counts
 from tablevet.queries import inputs
@@ -63,11 +63,8 @@ def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and product key of every order line, in the form in which keys are compared."""
     lines = inputs.read_table(spark, data_dir, "order_details")
-    return lines.select(
-        "row_seq",
-        key_or_null(lines["order_id"], SETTINGS).alias("order_key"),
-        key_or_null(lines["product_id"], SETTINGS).alias("product_key"),
-    )
+    keyed = with_keys(lines, SETTINGS, order_key=lines["order_id"], product_key=lines["product_id"])
+    return pick(keyed, "row_seq order_key product_key")
 
 
 def flagged_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,11 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column and every table's key, the share of the column's values in that key."""
     profile = trade_profile(spark, data_dir)
-    ends = links.link_ends(profile.columns, profile.keys, sources="true")
-    keyed = materialize(links.key_values(profile.tables, profile.values, ends), "key-values")
+    tables, (columns, keys) = profile.tables, profile.compute("columns", "keys")
+    keyed = materialize(links.key_values(tables, profile.values, columns), "key-values")
+    sources, targets = links.link_sources(keyed, columns, keys), links.link_targets(tables, keyed, keys)
     return pick(
-        links.containment(keyed, ends, every_pair=True),
+        links.containment_matrix(sources, targets, links.overlaps(tables, keyed, sources, targets)),
         f"{_LINK_NAMES} distinct_count matched_count containment",
         distinct_count="key_count",
     )

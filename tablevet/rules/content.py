@@ -274,7 +274,7 @@ def _text_rules(fault: dict[str, Fault], settings: Settings) -> Iterator[Rule]:
         when="case_variants_count > 0",
         severity="'low'",
         action="'normalize_case'",
-        examples="case_variant_samples",
+        examples="case_variants_samples",
         nested_examples=True,
         needs=("variants",),
     )

@@ -41,7 +41,7 @@ DUPLICATE_ROWS = Rule(
     severity="'high'",
     action="'drop_duplicates'",
     affected_rows="duplicate_row_count",
-    examples="duplicate_samples",
+    examples="duplicate_row_samples",
     nested_examples=True,
     needs=("duplicates",),
 )

@@ -91,6 +91,11 @@ class Publication:
             **_OPTIONS[table["format"]],
         )
 
+    def current_folder(self) -> str | None:
+        """The subfolder that holds the current tables, or None if nothing was published yet."""
+        manifest = self.manifest()
+        return manifest and f"{self.path}/{manifest['run_id']}"
+
     def manifest(self) -> dict[str, Any] | None:
         """The newest manifest, or None if nothing was published yet."""
         names = self._manifests.names()

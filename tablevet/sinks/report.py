@@ -43,7 +43,7 @@ _COLUMN = f"""column_name, column_position, detected_type, expected_type,
     outlier_method, outlier_count, outlier_samples,
     min_date, max_date, detected_formats, invalid_date_count, invalid_date_samples,
     future_date_count, min_length, max_length, whitespace_count, whitespace_samples,
-    case_variants_count, case_variant_samples, invalid_char_count, invalid_char_samples"""
+    case_variants_count, case_variants_samples, invalid_char_count, invalid_char_samples"""
 
 
 def report_documents(

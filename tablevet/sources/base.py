@@ -41,9 +41,10 @@ class TableSet(ABC):
         """One row per column of a readable table, in ``CATALOG_SCHEMA``."""
 
     @abstractmethod
-    def rows(self, wanted: DataFrame | None = None) -> DataFrame:
+    def rows(self, wanted: DataFrame | None = None, keep_nulls: bool = False) -> DataFrame:
         """The rows of the readable tables, in ``ROW_SCHEMA``; ``row_seq`` gives their order.
 
+        A null cell reads as empty text, as it would in a file, unless ``keep_nulls`` is set.
         ``wanted`` lists the columns that the caller will look at. A source may use it to leave the
         other cells null and to skip tables, or it may ignore it.
         """
@@ -58,9 +59,14 @@ class TableSet(ABC):
         ``row_count`` of each table.
         """
 
+    @property
+    def has_small_catalog(self) -> bool:
+        """Whether the number of columns is known to be small, however much data they hold."""
+        return False
+
     def small(self, facts: DataFrame) -> DataFrame:
-        """Mark per-column ``facts`` for broadcast if the number of columns has a known bound."""
-        return facts
+        """Mark per-column ``facts`` for broadcast if the catalog is known to be small."""
+        return facts.hint("broadcast") if self.has_small_catalog else facts
 
     def rows_as_utf8(self) -> DataFrame | None:
         """The rows of the sources that are not UTF-8, as a UTF-8 reader would see them."""
@@ -72,8 +78,8 @@ class TableSet(ABC):
             return frame.join(self.small(self.catalog), COLUMN)
         return frame.join(self.small(self.sources.select(*TABLE, "table_name")), TABLE)
 
-    def cells(self, wanted: DataFrame | None = None) -> DataFrame:
+    def cells(self, wanted: DataFrame | None = None, keep_nulls: bool = False) -> DataFrame:
         """One row per cell: table_id, row_seq, column_position and raw_value."""
-        return self.rows(wanted).selectExpr(
+        return self.rows(wanted, keep_nulls).selectExpr(
             "table_id", "row_seq", "posexplode_outer(cells) AS (column_position, raw_value)"
         )

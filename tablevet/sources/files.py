@@ -125,7 +125,7 @@ class CsvFiles(TableSet):
     def _rows(self) -> DataFrame:
         return materialize(self._read(self._blocks, F.col("encoding")), "records")
 
-    def rows(self, wanted: DataFrame | None = None) -> DataFrame:
+    def rows(self, wanted: DataFrame | None = None, keep_nulls: bool = False) -> DataFrame:
         return self._rows
 
     def rows_as_utf8(self) -> DataFrame:

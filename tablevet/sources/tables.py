@@ -10,7 +10,6 @@ from dataclasses import dataclass, replace
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablevet.sources.base import CATALOG_SCHEMA, COLUMN, ROW_SCHEMA, SOURCE_SCHEMA, TableSet
@@ -138,13 +137,14 @@ class NamedTables(TableSet):
         )
         return local_frame(self.spark, rows, CATALOG_SCHEMA)
 
-    def rows(self, wanted: DataFrame | None = None) -> DataFrame:
-        scans = [self._scan(table_id, kept) for table_id, kept in self._positions(wanted).items()]
+    def rows(self, wanted: DataFrame | None = None, keep_nulls: bool = False) -> DataFrame:
+        positions = self._positions(wanted).items()
+        scans = [self._scan(table_id, kept, keep_nulls) for table_id, kept in positions]
         return union_all(scans) if scans else local_frame(self.spark, [], ROW_SCHEMA)
 
-    def small(self, facts: DataFrame) -> DataFrame:
-        column_count = sum(len(table.column_names) for table in self._tables)
-        return F.broadcast(facts) if column_count <= _BROADCAST_COLUMNS else facts
+    @property
+    def has_small_catalog(self) -> bool:
+        return sum(len(table.column_names) for table in self._tables) <= _BROADCAST_COLUMNS
 
     def attach(
         self, data: DataFrame, facts: DataFrame, on: Sequence[str], row: str = "first_row"
@@ -190,9 +190,10 @@ class NamedTables(TableSet):
             positions[table_id].append(position)
         return positions
 
-    def _scan(self, table_id: int, kept: Collection[int]) -> DataFrame:
+    def _scan(self, table_id: int, kept: Collection[int], keep_nulls: bool = False) -> DataFrame:
         table = self._tables[table_id]
-        cells = (table.column_texts[at] if at in kept else "NULL" for at in range(max(kept) + 1))
+        texts = [text if keep_nulls else f"coalesce({text}, '')" for text in table.column_texts]
+        cells = (texts[at] if at in kept else "NULL" for at in range(max(kept) + 1))
         return table.frame.selectExpr(
             f"{table_id}L AS table_id",
             f"{table.row_seq} AS row_seq",

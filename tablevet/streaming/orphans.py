@@ -10,10 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tablevet.functions.formats import quoted
-from tablevet.functions.text import key_or_null
+from tablevet.functions.text import with_keys
 from tablevet.settings import Settings
 from tablevet.streaming.runtime import Monitor
-from tablevet.support.frames import derive, derive_once
+from tablevet.support.frames import derive
 from tablevet.support.scratch import materialize
 from tablevet.support.threads import map_concurrently
 
@@ -50,21 +50,21 @@ class OrphanMonitor(Monitor):
         self._quarantine = f"{self.output_dir}/quarantine"
 
     def _known_keys(self, reference: Reference) -> DataFrame:
-        raw = reference.parent[reference.to_column].cast("string")
-        keys = reference.parent.select(key_or_null(raw, self._settings).alias("_key")).distinct()
-        return derive(materialize(keys, "parent-keys"), _is_known="true")
+        parent = reference.parent
+        keys = with_keys(parent, self._settings, _key=parent[reference.to_column]).select("_key")
+        return derive(materialize(keys.distinct(), "parent-keys"), _is_known="true")
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         parents = map_concurrently(self.spark, self._known_keys, self._references)
         rows, verdicts = self.stream, []
         for reference, known in zip(self._references, parents, strict=True):
-            key = key_or_null(self.stream[reference.column].cast("string"), self._settings)
+            keyed = with_keys(rows, self._settings, _key=rows[reference.column])
             broken = f"""struct(
                 {quoted(reference.column)} AS column_name,
                 {quoted(reference.to_table)} AS to_table, _key AS orphan_key)"""
             verdicts.append(f"_verdict_{len(verdicts)}")
             rows = derive(
-                derive_once(rows, _key=key).join(known, "_key", "left"),
+                keyed.join(known, "_key", "left"),
                 **{verdicts[-1]: f"IF(_key IS NOT NULL AND _is_known IS NULL, {broken}, NULL)"},
             ).drop("_key", "_is_known")
         listed = ", ".join(verdicts)

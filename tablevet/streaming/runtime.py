@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablevet.support.frames import derive, summarize
+from tablevet.support.frames import column_named, derive, summarize
 
 # Exact distinctness needs state that grows with the data, so it is kept on disk, off the heap.
 _STATE_STORE = {
@@ -20,6 +20,8 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress metrics would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -55,9 +57,12 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def row_fingerprint(rows: DataFrame, order_by: str) -> Column:
     """A SHA-256 digest of all cells but the order column, so that state need not hold the rows."""
-    names = (name.replace("`", "``") for name in rows.columns if name != order_by)
-    cells = ", ".join(f"coalesce(string(`{name}`), '')" for name in names)
-    return F.expr(f"unhex(sha2(to_json(array({cells})), 256))")
+    cells = (
+        F.coalesce(column_named(name).cast("string"), F.lit(""))
+        for name in rows.columns
+        if name != order_by
+    )
+    return F.unhex(F.sha2(F.to_json(F.array(*cells)), 256))
 
 
 @contextmanager

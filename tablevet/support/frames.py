@@ -22,6 +22,11 @@ def _column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly that name, whatever dots, spaces or backticks it holds."""
+    return F.expr("`" + name.replace("`", "``") + "`")
+
+
 def pick(frame: DataFrame, names: str, /, **computed: str) -> DataFrame:
     """Select the space-separated ``names`` in order; a keyword gives the SQL for one of them."""
     return frame.selectExpr(*(f"{computed.get(name, name)} AS {name}" for name in names.split()))

@@ -9,7 +9,7 @@ from functools import cached_property
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,3 +37,13 @@ class step(cached_property):
             return self
         with instance.__dict__.setdefault(f"_{self.attrname}_lock", threading.Lock()):
             return super().__get__(instance, owner)
+
+
+class Steps:
+    """A base for classes whose results are ``step`` properties."""
+
+    spark: SparkSession
+
+    def compute(self, *names: str) -> list[DataFrame]:
+        """Several results at once, with their Spark jobs running concurrently."""
+        return map_concurrently(self.spark, lambda name: getattr(self, name), names)
