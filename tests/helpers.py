@@ -2,10 +2,19 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
+from datetime import datetime, timedelta
+from operator import itemgetter
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tablevet import Diagnosis, Options, profile_tables
+from tablevet.queries.inputs import SETTINGS
+from tablevet.sources.tables import NamedTables
+from tablevet.streaming.file_intake import LANDED_SCHEMA
 from tablevet.support.frames import local_frame
+from tests.brute.files import File
 from tests.brute.tables import Table
 
 
@@ -70,3 +79,51 @@ def frames_of(spark, tables: Iterable[Table]) -> dict[str, DataFrame]:
         table.name: text_frame(spark, [column.name for column in table.columns], table.rows)
         for table in tables
     }
+
+
+def open_tables(spark, *tables: Table) -> NamedTables:
+    return NamedTables.of(spark, frames_of(spark, tables))
+
+
+def diagnose(spark, *tables: Table, settings=SETTINGS, **options) -> Diagnosis:
+    frames = frames_of(spark, tables)
+    return profile_tables(spark, frames, options=Options(settings=settings, **options))
+
+
+def keyed(frame: DataFrame, *names: str) -> dict:
+    """The rows by the value of one column, or by a tuple of several."""
+    return {itemgetter(*names)(row): row for row in rows_of(frame)}
+
+
+def landed_frame(spark, files: Iterable[File]) -> DataFrame:
+    rows = (vars(file) | {"raw_bytes": file.raw} for file in files)
+    return local_frame(spark, rows, LANDED_SCHEMA)
+
+
+def files_of(contents: Mapping[str, bytes]) -> list[File]:
+    """Brute-force files from a {"folder/name": bytes} mapping."""
+    return [
+        File(file_id, *path.rsplit("/", 1), raw, datetime(2024, 1, 1) + timedelta(hours=file_id))
+        for file_id, (path, raw) in enumerate(contents.items())
+    ]
+
+
+def write_files(root: Path, contents: Mapping[str, bytes]) -> None:
+    for path, raw in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(raw)
+
+
+@contextmanager
+def configured(spark, settings: Mapping[str, str]):
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
