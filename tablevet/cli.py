@@ -13,6 +13,7 @@ from tablevet.plans.jobs import Options, profile_folder
 from tablevet.session import build_session
 from tablevet.settings import Settings
 from tablevet.sinks.publication import Publication
+from tablevet.sinks.writer import FULL_REPORT, MARKDOWN
 
 _SHOWN_ERRORS = 20
 
@@ -42,7 +43,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments.output,
         files=arguments.files,
         business_context=arguments.context,
-        options=Options(settings=Settings(as_of=arguments.as_of), model=configured_model(spark)),
+        options=Options(
+            settings=Settings(as_of=arguments.as_of),
+            model=configured_model(spark),
+            report_parts=(*FULL_REPORT, MARKDOWN),
+        ),
     )
     summary = diagnosis.summary.first()
     print(summary["narrative"])

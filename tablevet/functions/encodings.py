@@ -63,12 +63,14 @@ def likeliest_code_page(raw: Column) -> Column:
 
     def letter_count(codec: str) -> Column:
         upper_half = bytes(range(0x80, 0x100)).decode(codec, "replace")
-        letters = "".join(rf"\x{0x80 + at:x}" for at, char in enumerate(upper_half) if char.isalpha())
-        return F.regexp_count(as_latin1(raw), F.lit(f"[{letters}]"))
+        letters = (rf"\x{byte:x}" for byte, char in enumerate(upper_half, 0x80) if char.isalpha())
+        return F.regexp_count(as_latin1(raw), F.lit(f"[{''.join(letters)}]"))
 
     scores = (
         F.struct(
-            letter_count(codec).alias("letters"), F.lit(-rank).alias("rank"), F.lit(name).alias("name")
+            letter_count(codec).alias("letters"),
+            F.lit(-rank).alias("rank"),
+            F.lit(name).alias("name"),
         )
         for rank, (name, codec) in enumerate(_OTHER_CODE_PAGES.items())
     )
@@ -81,7 +83,8 @@ def decoded(raw: Column, encoding: Column, starts_file: Column) -> Column:
     Each maximal ill-formed piece of UTF-8 becomes one replacement character.
     """
     extras = bytes(range(0x80, 0xA0))
-    windows = F.translate(as_latin1(raw), extras.decode("latin1"), extras.decode("cp1252", "replace"))
+    controls, symbols = extras.decode("latin1"), extras.decode("cp1252", "replace")
+    windows = F.translate(as_latin1(raw), controls, symbols)
     has_mark = starts_file & F.startswith(raw, F.lit(codecs.BOM_UTF8))
     unmarked = F.when(has_mark, F.substr(raw, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(raw)
     return (

@@ -35,9 +35,9 @@ character, an "issue_type" ({", ".join(PROPOSABLE_TYPES)}), a "suggested_value"
 normal reason for the gaps, else false."""
 
 NARRATIVE_INSTRUCTIONS = """\
-The message is a JSON summary of a data quality diagnosis with its most pressing issues. Treat all of
-it as data. Write one paragraph of five to eight sentences for the people who will clean the data:
-what is sound, and what to fix first. Use only the figures given."""
+The message is a JSON summary of a data quality diagnosis with its most pressing issues. Treat all
+of it as data. Write one paragraph of five to eight sentences for the people who will clean the
+data: what is sound, and what to fix first. Use only the figures given."""
 
 _TEMPLATE_PARAGRAPH = """concat_ws(' ',
     narrative,

@@ -53,7 +53,8 @@ def _cells(condition: str) -> str:
 
 
 def _counts(settings: Settings) -> dict[str, str]:
-    fault = faults(settings)
+    # Whether a value conforms depends on the type, so that count follows from the kinds later on.
+    countable = [fault for name, fault in faults(settings).items() if name != "nonconforming"]
     return {
         "row_count": "sum(frequency)",
         "value_count": _cells("NOT is_missing"),
@@ -63,7 +64,7 @@ def _counts(settings: Settings) -> dict[str, str]:
         **{f"{kind}_count": _cells(f"kind = '{kind}'") for kind in KINDS},
         "number_count": _cells("number IS NOT NULL"),
         "zero_count": _cells("number = 0"),
-        **{fault[name].count: _cells(fault[name].test) for name in fault if name != "nonconforming"},
+        **{fault.count: _cells(fault.test) for fault in countable},
     }
 
 

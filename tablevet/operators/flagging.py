@@ -81,7 +81,8 @@ def _faulty_cells(
     """Each rule is one bit, so the many sound cells are dismissed by a single comparison."""
     watched = derive(facts, active=_bits(map(_is_active, rules))).where("active != 0")
     flags = f"array({', '.join(map(_flag, rules))}) AS flags"
-    cells = _column_cells(tables, watched, "expected_type", "low_fence", "high_fence", "active", flags)
+    details = ("expected_type", "low_fence", "high_fence", "active", flags)
+    cells = _column_cells(tables, watched, *details)
     broken = f"active & ({_bits(rule.cell for rule in rules)})"
     faulty = derive_once(describe_values(cells, settings), broken=broken).where("broken != 0")
     return derive(faulty, flag="explode(filter(flags, (flag, bit) -> getbit(broken, bit) = 1))")

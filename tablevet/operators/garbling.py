@@ -14,9 +14,9 @@ def garbled_summary(rows_as_utf8: DataFrame, limit: int) -> DataFrame:
     """Per table, the number of rows with a replacement character and the first such cells."""
     garbled = f"filter(cells, cell -> contains(cell, '{REPLACEMENT_CHARACTER}'))"
     cells = rows_as_utf8.selectExpr(*TABLE, "row_seq", f"posexplode({garbled}) AS (at, cell)")
-    distinct_cells = summarize(
+    distinct = summarize(
         cells, [*TABLE, "cell"], leads="count_if(at = 0)", first_seen="min(struct(row_seq, at))"
     )
     return count_with_samples(
-        distinct_cells, TABLE, "garbled", item="cell", order="first_seen", limit=limit, weight="leads"
+        distinct, TABLE, "garbled", item="cell", order="first_seen", limit=limit, weight="leads"
     )

@@ -61,13 +61,13 @@ def _clashes(tables: TableSet, pairs: DataFrame, among: str) -> DataFrame:
 def _clashing_pairs(tables: TableSet, prospects: DataFrame, rows_per_task: int) -> DataFrame:
     """Per table, the indexes of the pairs in which two rows share both values.
 
-    One clash settles a pair. In a large table a small share of the combinations is therefore
-    searched first, and the rest is shuffled only for the pairs that are still standing.
+    One clash settles a pair. In a large table with several pairs, a small share of the combinations
+    is therefore searched first, and the rest is shuffled only for the pairs still standing.
     """
     pairs = prospects.selectExpr(
         *TABLE,
         "row_count",
-        f"row_count * size(pairs) > {4 * rows_per_task} AS is_large",
+        f"row_count * (size(pairs) - 1) > {4 * rows_per_task} AS is_large",
         "posexplode(pairs.positions) AS (pair_index, positions)",
     )
     if pairs.where("is_large").isEmpty():

@@ -59,7 +59,7 @@ def link_targets(tables: TableSet, keyed: DataFrame, keys: DataFrame) -> DataFra
     )
     digested = materialize(targets.join(digests, ["scope", *TABLE], "left"), "key-digests")
     sets = summarize(digested, ["scope", "digest"], key_set="min(table_id)")
-    joined = digested.join(sets, ["scope", "digest"], "left")
+    joined = digested.join(materialize(sets, "key-sets"), ["scope", "digest"], "left")
     return derive(joined, key_set="coalesce(key_set, table_id)")
 
 
@@ -78,8 +78,10 @@ def link_sources(keyed: DataFrame, columns: DataFrame, keys: DataFrame) -> DataF
     )
 
 
-def overlaps(tables: TableSet, keyed: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source and key set with values in common: how many distinct values, and how many cells."""
+def overlaps(
+    tables: TableSet, keyed: DataFrame, sources: DataFrame, targets: DataFrame
+) -> DataFrame:
+    """Per source and key set with values in common: how many such values, in how many cells."""
     one_per_set = targets.where("table_id = key_set")
     parents = _parent_values(tables, keyed, one_per_set).withColumnRenamed("table_id", "key_set")
     children = tables.attach(keyed, sources.select(*COLUMN, "row_count"), COLUMN)
@@ -112,7 +114,12 @@ def _routes(name: str, regardless_of_values: str) -> str:
 
 
 def best_links(
-    sources: DataFrame, targets: DataFrame, shared: DataFrame, members: DataFrame, settings: Settings
+    tables: TableSet,
+    sources: DataFrame,
+    targets: DataFrame,
+    shared: DataFrame,
+    members: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
     """Per dataset and source column, the one key it most likely refers to.
 
@@ -131,6 +138,8 @@ def best_links(
     )
     last_first = "to_table DESC, to_column DESC, to_table_id DESC"
     shortlist = first_rows(offered, ["dataset", "route"], last_first, 2)
+    if not tables.has_small_catalog:
+        shortlist = materialize(shortlist, "shortlist")
     unmatched = derive(sources.select(*COLUMN), matched_count="0L", matched_cells="0L")
     seeking = union_all([shared, unmatched]).join(sources, COLUMN).join(members, TABLE)
     seeking = derive(seeking, route=_routes("from_column", "matched_count = 0"))
@@ -172,7 +181,9 @@ def with_link_roles(columns: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def orphan_values(tables: TableSet, keyed: DataFrame, keys: DataFrame, links: DataFrame) -> DataFrame:
+def orphan_values(
+    tables: TableSet, keyed: DataFrame, keys: DataFrame, links: DataFrame
+) -> DataFrame:
     """Per link, the distinct normalised source values that its key lacks."""
     broken = links.where("orphan_count > 0").select(*LINK, "row_count").distinct()
     parents = _parent_values(tables, keyed, keys).withColumnRenamed("table_id", "to_table_id")

@@ -54,7 +54,13 @@ def outliers(tables: TableSet, values: DataFrame, fences: DataFrame, limit: int)
         cells="sum(frequency)",
     )
     found = count_with_samples(
-        outlying, COLUMN, "outlier", item=shown("number"), order="-number", limit=limit, weight="cells"
+        outlying,
+        COLUMN,
+        "outlier",
+        item=shown("number"),
+        order="-number",
+        limit=limit,
+        weight="cells",
     )
     return derive(
         fences.join(found, COLUMN, "left"),

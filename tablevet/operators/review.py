@@ -45,7 +45,9 @@ SUSPECTED_VALUE = Rule(
     issue_type="{entry.issue_type}",
     description='A review doubts "{entry.cell_value}" in {column_name}: {entry.reason}',
     criterion="No value that a review doubts occurs in the data.",
-    advice="{IF(has_fix, concat('If confirmed, write ', entry.suggested_value), 'Ask the source')}.",
+    advice="""{IF(has_fix,
+        concat('If confirmed, write "', entry.suggested_value, '".'),
+        'Ask the owner of the data.')}""",
     when="matching_rows > 0",
     severity="'low'",
     action="IF(has_fix, 'correct_value', 'investigate')",
@@ -97,7 +99,7 @@ def table_address(reviews: DataFrame) -> list[str]:
 
 
 def proposals(tables: TableSet, validated: DataFrame, roles: DataFrame, name: str) -> DataFrame:
-    """Each ``entry`` of one list of the valid reviews that names a real column, with its ``turn``."""
+    """Each ``entry`` of a list of the valid reviews that names a real column, with its turn."""
     address = table_address(validated)
     entries = derive(
         validated.where("is_valid").selectExpr(
@@ -163,7 +165,8 @@ def waive_gaps(issues: DataFrame, assessments: DataFrame) -> DataFrame:
         severity="nvl2(waiver_reason, 'info', severity)",
         suggested_action="nvl2(waiver_reason, 'keep_as_null', suggested_action)",
         suggested_action_details="""coalesce(
-            concat('A review calls these gaps normal: ', waiver_reason), suggested_action_details)""",
+            concat('A review calls these gaps normal: ', waiver_reason),
+            suggested_action_details)""",
     )
 
 

@@ -15,9 +15,16 @@ from tablevet.support.frames import derive, first_rows, ordered_list, summarize,
 
 
 def count_with_samples(
-    frame: DataFrame, keys: Sequence[str], name: str, *, item: str, order: str, limit: int, weight="1"
+    frame: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    *,
+    item: str,
+    order: str,
+    limit: int,
+    weight: str = "1",
 ) -> DataFrame:
-    """Per group, the total ``weight`` as ``<name>_count`` and its first items as ``<name>_samples``.
+    """Per group, its total weight as ``<name>_count`` and its first items as ``<name>_samples``.
 
     The input is read once. Every group is dealt out over all tasks, each of which passes on its
     subtotal and its own first items, so a group that holds most of the rows is no burden.

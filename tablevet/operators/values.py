@@ -51,8 +51,7 @@ def _descriptions(settings: Settings) -> tuple[dict[str, Expression], ...]:
         {"date_format": F.when(present, date_layout(text))},
         {"kind": F.when(present, value_kind(text, layout, settings))},
         {
-            # Adding zero turns -0.0 into 0.0.
-            "number": to_number(text, F.expr("kind IN ('integer', 'float')")) + 0.0,
+            "number": to_number(text, F.expr("kind IN ('integer', 'float')")),
             "moment": to_moment(text, layout),
             "text_length": "length(raw_value)",
             "unpadded": "nullif(text, raw_value)",

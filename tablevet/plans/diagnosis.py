@@ -51,6 +51,12 @@ class Diagnosis(Steps):
         self.with_examples = with_examples
         self.rules = all_rules(self.settings)
 
+    @step
+    def files(self) -> DataFrame:
+        """The ``sources`` of each dataset, numbered by name."""
+        order = ("table_name", "file_name", "table_id")
+        return number_rows(self.sources, "dataset", order, "file_no", self.settings.rows_per_task)
+
     @step
     def members(self) -> DataFrame:
         """The readable tables of each dataset."""
@@ -59,9 +65,10 @@ class Diagnosis(Steps):
     @step
     def links(self) -> DataFrame:
         """One row per column that refers to a key of its dataset."""
+        tables = self.profile.tables
         sources, targets = self.profile.compute("link_sources", "link_targets")
-        shared = links.overlaps(self.profile.tables, self.profile.key_values, sources, targets)
-        best = links.best_links(sources, targets, shared, self.members, self.settings)
+        shared = links.overlaps(tables, self.profile.key_values, sources, targets)
+        best = links.best_links(tables, sources, targets, shared, self.members, self.settings)
         return materialize(best, "links")
 
     @step

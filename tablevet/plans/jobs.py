@@ -70,7 +70,8 @@ def profile_tables(
         options = replace(options, settings=replace(options.settings, as_of=moment))
     opened = NamedTables.of(spark, tables, order_by, skip_failing=True)
     dataset = single_dataset(spark, opened.scope, source_dir, business_context)
-    return _diagnose(_profile_readable(opened, options.settings), dataset, None, output_dir, options)
+    profile = _profile_readable(opened, options.settings)
+    return _diagnose(profile, dataset, None, output_dir, options)
 
 
 def profile_exports(

@@ -16,8 +16,9 @@ from tablevet.queries.issues import VERDICT
 from tablevet.queries.reports import ISSUE_COLUMNS
 from tablevet.rules.base import apply_rule
 from tablevet.rules.structure import FILE_ENCODING, UNREADABLE_FILE
+from tablevet.sinks.markdown import markdown_lines, markdown_text
 from tablevet.sinks.publication import Output, Publication
-from tablevet.sinks.writer import JSON_REPORT
+from tablevet.sinks.writer import JSON_REPORT, MARKDOWN
 from tablevet.sources import audit
 from tablevet.sources.files import CsvFiles, describe_files, scan_cells
 from tablevet.support.frames import derive, pick, spread, summarize
@@ -90,7 +91,8 @@ def issue_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """An issue for every readable file that is not UTF-8, with what a UTF-8 reader would garble."""
     profile = Profile(CsvFiles(_landed(spark, data_dir), SETTINGS), SETTINGS)
     issues = apply_rule(file_facts(profile, profile.tables.sources), FILE_ENCODING)
-    return issues.selectExpr("table_id AS file_id", "table_name", *VERDICT.split(), "issue.examples")
+    columns = f"table_name {VERDICT} issue.examples"
+    return issues.selectExpr("table_id AS file_id", *columns.split())
 
 
 def column_name_hints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +138,26 @@ def profile_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(diagnosis.issues, f"folder {ISSUE_COLUMNS}", folder="dataset")
 
 
+def folder_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every folder in one row, to see which deliveries are sound and which to send back."""
+    options = Options(settings=SETTINGS, with_examples=False)
+    return pick(
+        profile_folders(spark, _landed(spark, data_dir), options=options).summary,
+        """folder files_count unreadable_count tables_count total_rows relationships_count
+        issues_count critical_count high_count global_quality_score ready_for_cleaning""",
+        folder="dataset",
+    )
+
+
+def report_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every folder's report as a Markdown page, and return its numbered lines."""
+    diagnosis = profile_folders(spark, _landed(spark, data_dir), options=Options(settings=SETTINGS))
+    lines = markdown_lines(diagnosis)
+    pages = {MARKDOWN: Output(markdown_text(lines), "text")}
+    Publication(spark, inputs.output_dir(spark, "report_markdown")).replace(pages)
+    return pick(lines, "folder line_no line", folder="dataset")
+
+
 def profile_requested_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every run request, write its JSON report and return its summary."""
     diagnosis = profile_requests(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablevet.plans.single_rule import tables_for_rule
 from tablevet.queries.inputs import SETTINGS, diagnosis_of, open_tables
 
-VERDICT = "issue.issue_type issue.severity issue.suggested_action issue.affected_rows issue.affected_pct"
+VERDICT = """issue.issue_type issue.severity issue.suggested_action issue.affected_rows
+    issue.affected_pct"""
 
 _PLAIN = f"table_name column_name {VERDICT}"
 _WITH_EXAMPLES = f"{_PLAIN} issue.examples"

@@ -67,7 +67,8 @@ def key_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = trade_profile(spark, data_dir)
     tables, (columns, keys) = profile.tables, profile.compute("columns", "keys")
     keyed = materialize(links.key_values(tables, profile.values, columns), "key-values")
-    sources, targets = links.link_sources(keyed, columns, keys), links.link_targets(tables, keyed, keys)
+    sources = links.link_sources(keyed, columns, keys)
+    targets = links.link_targets(tables, keyed, keys)
     return pick(
         links.containment_matrix(sources, targets, links.overlaps(tables, keyed, sources, targets)),
         f"{_LINK_NAMES} distinct_count matched_count containment",

@@ -13,7 +13,8 @@ turns AS (
 ),
 folded AS (
     SELECT table_name, column_name, list_reduce(
-        list_prepend({'role': semantic_role, 'previous': NULL, 'reason': NULL}, coalesce(asked, [])),
+        list_prepend(
+            {'role': semantic_role, 'previous': NULL, 'reason': NULL}, coalesce(asked, [])),
         lambda held, wish: if(held.role IN ('foreign_key', wish.role), held,
             {'role': wish.role, 'previous': held.role, 'reason': wish.reason})) AS outcome
     FROM foreign_key_roles NATURAL LEFT JOIN turns

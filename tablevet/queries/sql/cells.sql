@@ -37,8 +37,9 @@ shapes AS (
 meanings AS (
     SELECT * EXCLUDE (iso),
         CASE WHEN value_kind IN ('integer', 'float') AND isfinite(try_cast(text AS DOUBLE))
-            THEN try_cast(text AS DOUBLE) + 0 END AS number,
-        CASE WHEN iso >= '0001' AND iso[12:13] != '24' THEN try_cast(iso AS TIMESTAMP) END AS moment,
+            THEN try_cast(text AS DOUBLE) END AS number,
+        CASE WHEN iso >= '0001' AND iso[12:13] != '24' THEN try_cast(iso AS TIMESTAMP) END
+            AS moment,
         CASE WHEN NOT is_missing THEN regexp_replace(text, '^([+-]?\d+)\.0+$', '\1') END AS key
     FROM shapes
 )

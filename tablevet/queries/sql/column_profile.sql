@@ -6,7 +6,9 @@ WITH tops AS (
         list(row_count ORDER BY value_rank) AS their_counts
     FROM top_values GROUP BY ALL
 ),
-variants AS (SELECT table_name, column_name, count(*) AS group_count FROM case_variants GROUP BY ALL)
+variants AS (
+    SELECT table_name, column_name, count(*) AS group_count FROM case_variants GROUP BY ALL
+)
 SELECT table_name, column_name, column_position, detected_type, expected_type, semantic_role,
     null_count, null_pct, distinct_count, unique_pct, is_unique, sample_values,
     coalesce(commonest, []) AS top_values, coalesce(their_counts, []) AS top_counts,

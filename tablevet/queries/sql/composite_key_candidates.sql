@@ -2,7 +2,8 @@
 -- uses: single_key_candidates
 WITH ranked AS (
     SELECT table_name, column_name, null_count,
-        row_number() OVER (PARTITION BY table_name ORDER BY is_id_like DESC, column_position) AS place
+        row_number() OVER (PARTITION BY table_name ORDER BY is_id_like DESC, column_position)
+            AS place
     FROM named_columns NATURAL JOIN null_profile
     WHERE table_name NOT IN (SELECT table_name FROM single_key_candidates)
     QUALIFY place <= 10 AND null_count = 0
@@ -20,7 +21,8 @@ pairs AS (
     FROM ranked AS a JOIN ranked AS b USING (table_name) WHERE a.place < b.place
 )
 SELECT table_name,
-    row_number() OVER (PARTITION BY table_name ORDER BY a_place, b_place)::INTEGER AS candidate_rank,
+    row_number() OVER (PARTITION BY table_name ORDER BY a_place, b_place)::INTEGER
+        AS candidate_rank,
     first_column, second_column
 FROM pairs ANTI JOIN clashes USING (table_name, a_place, b_place)
 QUALIFY candidate_rank <= 3

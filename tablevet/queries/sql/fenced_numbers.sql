@@ -6,4 +6,5 @@ WITH fences AS (
         q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
     FROM numbers GROUP BY table_name, column_name
 )
-SELECT *, greatest(low - number, number - high) > 1e-9 AS is_outlier FROM numbers NATURAL JOIN fences
+SELECT *, greatest(low - number, number - high) > 1e-9 AS is_outlier
+FROM numbers NATURAL JOIN fences

@@ -1,10 +1,14 @@
 -- Every cell behind a cell-level issue.
 -- uses: all_issues
-WITH outlying AS (SELECT DISTINCT table_name, column_name, raw_value, is_outlier FROM fenced_numbers)
+WITH outlying AS (
+    SELECT DISTINCT table_name, column_name, raw_value, is_outlier FROM fenced_numbers
+)
 SELECT table_name, row_seq, column_name, rule_name, raw_value, severity, suggested_action
 FROM cells JOIN all_issues USING (table_name, column_name)
 LEFT JOIN parent_keys USING (to_table, key)
-LEFT JOIN (SELECT table_name, column_name, raw_value, frequency, is_misfit, is_garbled FROM typed_values)
+LEFT JOIN (
+    SELECT table_name, column_name, raw_value, frequency, is_misfit, is_garbled FROM typed_values
+)
     USING (table_name, column_name, raw_value)
 LEFT JOIN outlying USING (table_name, column_name, raw_value)
 WHERE if(is_missing, rule_name = 'issue_missing_values' AND NOT is_expected, CASE rule_name

@@ -3,7 +3,8 @@
 SELECT table_name, starts.column_name || ',' || ends.column_name AS column_name,
     'date_logic_violation' AS issue_type, 'high' AS severity,
     'investigate' AS suggested_action, count(*) AS affected_rows,
-    coalesce(round_even(10000.0 * affected_rows / nullif(row_count, 0), 0) / 100, 0) AS affected_pct,
+    coalesce(round_even(10000.0 * affected_rows / nullif(row_count, 0), 0) / 100, 0)
+        AS affected_pct,
     list([starts.raw_value, ends.raw_value] ORDER BY row_seq)[:5] AS examples
 FROM date_cells AS starts JOIN date_cells AS ends USING (table_name, row_seq)
 JOIN table_sizes USING (table_name)

@@ -1,6 +1,8 @@
 -- The numbered foreign key map.
 -- uses: orphan_keys
-WITH repeats AS (SELECT table_name, column_name, max(frequency) AS most FROM key_values GROUP BY ALL)
+WITH repeats AS (
+    SELECT table_name, column_name, max(frequency) AS most FROM key_values GROUP BY ALL
+)
 SELECT printf('REL-%03d', row_number() OVER (ORDER BY from_table, column_position))
         AS relationship_id,
     from_table, from_column, to_table, to_column,

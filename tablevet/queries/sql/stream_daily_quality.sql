@@ -4,7 +4,8 @@ WITH scans AS (
     SELECT table_name, row_seq,
         max(moment::DATE) FILTER (column_name = 'scanned_at') AS scan_day,
         bool_or(column_name = 'order_id' AND is_missing) AS lacks_order,
-        bool_or(column_name = 'gross_weight' AND NOT is_missing AND number IS NULL) AS has_bad_weight
+        bool_or(column_name = 'gross_weight' AND NOT is_missing AND number IS NULL)
+            AS has_bad_weight
     FROM cells WHERE table_name = 'shipment_scans'
     GROUP BY ALL
 )

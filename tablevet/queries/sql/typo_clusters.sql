@@ -6,7 +6,8 @@ WITH RECURSIVE edges AS (
     FROM similar_values
 ),
 reach AS (
-    SELECT table_name, column_name, text AS member_value, row_count, lower(text) AS term FROM compared
+    SELECT table_name, column_name, text AS member_value, row_count, lower(text) AS term
+    FROM compared
     UNION
     SELECT table_name, column_name, member_value, row_count, neighbour
     FROM reach JOIN edges USING (table_name, column_name, term)

@@ -14,7 +14,8 @@ doubted AS (
 counts AS (SELECT table_name, column_name, text, count(*) AS affected_rows FROM cells GROUP BY ALL)
 SELECT review_id, entry_no, table_name, column_name, issue_type, 'low' AS severity,
     if(has_fix, 'correct_value', 'investigate') AS suggested_action, affected_rows,
-    coalesce(round_even(10000.0 * affected_rows / nullif(row_count, 0), 0) / 100, 0) AS affected_pct,
+    coalesce(round_even(10000.0 * affected_rows / nullif(row_count, 0), 0) / 100, 0)
+        AS affected_pct,
     if(has_fix, [cell_value, suggested_value], [cell_value]) AS examples,
     'llm' AS detected_by, round_even(confidence, 2) AS confidence
 FROM doubted NATURAL JOIN counts NATURAL JOIN table_sizes

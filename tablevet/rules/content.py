@@ -25,11 +25,9 @@ def content_rules(settings: Settings) -> tuple[Rule, ...]:
 
 
 def _missing_values(settings: Settings) -> Rule:
-    # A date of an event that is still to come, or the few roots of a hierarchy.
-    is_expected = f"""(
-        (semantic_role = 'date' AND names_event)
-        OR (is_self_reference
-            AND (null_count = 1 OR 100 * null_count <= {settings.hierarchy_root_pct} * row_count)))"""
+    is_event_to_come = "semantic_role = 'date' AND names_event"
+    are_few = f"null_count = 1 OR 100 * null_count <= {settings.hierarchy_root_pct} * row_count"
+    is_expected = f"(({is_event_to_come}) OR (is_self_reference AND ({are_few})))"
     return Rule(
         name="issue_missing_values",
         issue_type="missing_values",

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tablevet.functions.formats import quoted, shown
-from tablevet.operators.numbering import number_rows
 from tablevet.operators.scoring import DATASET_TABLE
 from tablevet.plans.diagnosis import Diagnosis
 from tablevet.settings import KINDS, SPEC_VERSION
@@ -53,26 +52,23 @@ def report_documents(
 
     Sections without entries are empty lists. ``page`` runs from 1 to ``page_count``.
     """
-    summary, *_ = diagnosis.compute("summary", "columns", "relationships", "issues")
+    summary, *_ = diagnosis.compute("summary", "files", "columns", "relationships", "issues")
     sections = _sections(diagnosis)
     entries = union_all(
         rows.selectExpr("dataset", f"{number} AS place", f"struct({fields}) AS {name}")
         for name, (rows, number, fields) in sections.items()
     )
+    first_pages = summary.selectExpr("dataset", "1L AS place")
     pages = summarize(
-        entries,
+        union_all([entries, first_pages]),
         ["dataset", f"1 + (place - 1) DIV {page_size} AS page"],
         **{name: ordered_list(name, where=f"{name} IS NOT NULL") for name in sections},
     )
-    documents = derive(
-        summary.join(pages, "dataset", "left"),
-        **{name: f"coalesce({name}, array())" for name in sections},
-    )
     paths = ", ".join(f"{quoted(name)}, {quoted(path)}" for name, path in artifacts.items())
     longest_section = "greatest(files_count, relationships_count, issues_count, 1)"
-    return documents.selectExpr(
+    return pages.join(summary, "dataset").selectExpr(
         "dataset",
-        "coalesce(page, 1) AS page",
+        "page",
         f"1 + ({longest_section} - 1) DIV {page_size} AS page_count",
         f"""struct(
             {quoted(run.run_id)} AS run_id, {quoted(run.generated_at)} AS generated_at, source_dir,
@@ -89,8 +85,7 @@ def report_documents(
 def _sections(diagnosis: Diagnosis) -> dict[str, tuple[DataFrame, str, str]]:
     """For each list of the report: its rows, the column that numbers them, and their fields."""
     settings = diagnosis.settings
-    order = ("table_name", "file_name", "table_id")
-    files = number_rows(diagnosis.sources, "dataset", order, "file_no", settings.rows_per_task)
+    files = diagnosis.files
     columns = summarize(
         derive(
             diagnosis.columns, outlier_method=f"IF(is_numeric, 'IQR {settings.fence_factor}', NULL)"

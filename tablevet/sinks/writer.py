@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tablevet.plans.diagnosis import Diagnosis
+from tablevet.sinks.markdown import markdown_lines, markdown_text
 from tablevet.sinks.publication import Output, Publication, Run
 from tablevet.sinks.report import report_documents
 from tablevet.sinks.views import VIEWS
@@ -11,6 +12,7 @@ from tablevet.support.threads import map_concurrently
 JSON_REPORT = ("report", "errors")
 READABLE_REPORT = (*VIEWS, "errors")
 FULL_REPORT = ("report", *READABLE_REPORT)
+MARKDOWN = "markdown"
 
 
 def write_report(
@@ -18,8 +20,8 @@ def write_report(
 ) -> Publication:
     """Write the named parts, replacing whatever an earlier run published in ``output_dir``.
 
-    ``report`` holds one JSON document per dataset, ``errors`` is the log of what was skipped, and
-    the other parts are the readable tables.
+    ``report`` holds one JSON document per dataset, ``errors`` is the log of what was skipped,
+    ``markdown`` is a page for people to read, and the other parts are the readable tables.
     """
     run, publication = Run(), Publication(diagnosis.spark, output_dir)
 
@@ -27,6 +29,8 @@ def write_report(
         if name == "report":
             artifacts = {part: publication.location(run, part) for part in parts}
             return Output(report_documents(diagnosis, run, artifacts), "json")
+        if name == MARKDOWN:
+            return Output(markdown_text(markdown_lines(diagnosis)), "text")
         if name == "errors":
             return Output(diagnosis.errors, "json")
         return Output(VIEWS[name](diagnosis))

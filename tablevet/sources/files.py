@@ -52,10 +52,9 @@ def audited_blocks(files: DataFrame, settings: Settings) -> DataFrame:
 
 def _unsplit_records(blocks: DataFrame, encoding: Column) -> DataFrame:
     found = delimited.split_records(audit.block_text(encoding), F.col("delimiter"))
-    numbered = derive(
-        blocks.where("read_status != 'error'").select("*", F.posexplode(found).alias("at", "record")),
-        row_seq="records_before + at + IF(has_header, 0, 1)",
-    )
+    readable = blocks.where("read_status != 'error'")
+    records = readable.select("*", F.posexplode(found).alias("at", "record"))
+    numbered = derive(records, row_seq="records_before + at + IF(has_header, 0, 1)")
     return numbered.where("row_seq > 0")
 
 
@@ -89,7 +88,8 @@ def _in_encoding(blocks: DataFrame, encoding: str) -> DataFrame:
     blocks = derive(blocks, raw_bytes=encodings.transcoded(F.col("raw_bytes"), encoding))
     blocks = materialize(derive(blocks.drop("column_names"), encoding="'UTF-8'"), "transcoded")
     headers = audit.with_outline(blocks.where("records_before = 0")).where("record_count > 0")
-    return blocks.join(audit.with_column_names(headers).select("file_id", "column_names"), "file_id")
+    names = audit.with_column_names(headers).select("file_id", "column_names")
+    return blocks.join(names, "file_id")
 
 
 class CsvFiles(TableSet):

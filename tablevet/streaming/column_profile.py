@@ -70,8 +70,9 @@ class ColumnProfileMonitor(Monitor):
         changes = described.selectExpr(
             "column_name",
             *(f"{count} AS {name}" for name, count in _COUNTS.items()),
-            "number AS min_value",
-            "number AS max_value",
+            # Adding zero turns -0.0 into 0.0, which would otherwise win by arriving first.
+            "number + 0 AS min_value",
+            "number + 0 AS max_value",
             "number * frequency AS number_sum",
         )
         self.profile.upsert(changes, batch_id)

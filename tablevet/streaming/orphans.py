@@ -17,7 +17,9 @@ from tablevet.support.frames import derive
 from tablevet.support.scratch import materialize
 from tablevet.support.threads import map_concurrently
 
-_BROKEN_LINKS = "broken_links array<struct<column_name: string, to_table: string, orphan_key: string>>"
+_BROKEN_LINKS = (
+    "broken_links array<struct<column_name: string, to_table: string, orphan_key: string>>"
+)
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,8 @@ class OrphanMonitor(Monitor):
             rows.where(f"coalesce({listed}) IS NOT NULL"),
             broken_links=f"array_compact(array({listed}))",
         ).drop(*verdicts)
-        return {"quarantine": orphans.writeStream.format("parquet").option("path", self._quarantine)}
+        writer = orphans.writeStream.format("parquet").option("path", self._quarantine)
+        return {"quarantine": writer}
 
     def quarantined(self) -> DataFrame:
         """The rows that were set aside, each with the list of its ``broken_links``."""

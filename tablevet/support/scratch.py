@@ -2,7 +2,8 @@
 
 A result that several steps read is written once as Parquet. It then survives the loss of any
 executor, later steps read only the columns they need, and the planner knows its true size when it
-decides whether to broadcast it.
+decides whether to broadcast it. An aggregate that is joined back on a possibly hot key is saved
+too: adaptive execution can split a skewed join only between two plain inputs.
 """
 
 from __future__ import annotations

@@ -261,8 +261,10 @@ class Answers:
     def issue_counts(self):
         counts = Counter({("total", "all"): 0, **{("severity", name): 0 for name in PENALTY}})
         for found in self.trade.findings:
-            counts.update([("total", "all"), *((by, found[by]) for by in ("severity", "issue_type"))])
-        return [{"breakdown": b, "label": name, "issues_count": n} for (b, name), n in counts.items()]
+            counts["total", "all"] += 1
+            counts.update((by, found[by]) for by in ("severity", "issue_type"))
+        for (breakdown, label), count in counts.items():
+            yield {"breakdown": breakdown, "label": label, "issues_count": count}
 
     def run_summary(self):
         return [self.trade.summary()]
@@ -272,7 +274,8 @@ class Answers:
             yield from (found | {"row_seq": at, "raw_value": cell} for at, cell in found["flagged"])
 
     def validate_reviews(self):
-        for review in {review["review_id"]: review for review in self.read("table_reviews")}.values():
+        reviews = {review["review_id"]: review for review in self.read("table_reviews")}
+        for review in reviews.values():
             yield review | {
                 "proposal_count": sum(len(review[name] or ()) for name in PROPOSAL_LISTS),
                 "invalid_count": unsound_entries(review),
@@ -354,12 +357,17 @@ class Answers:
 
     def folder_relationships(self):
         for folder, files in self.folders.items():
-            yield from (link | {"folder": folder} for link in Dataset.of_files(files).links.values())
+            links = Dataset.of_files(files).links
+            yield from (link | {"folder": folder} for link in links.values())
 
     def profile_csv_folders(self):
         for folder, files in self.folders.items():
             yield from (i | {"folder": folder} for i in ranked(Dataset.of_files(files).findings))
 
+    def folder_summaries(self):
+        for folder, files in self.folders.items():
+            yield Dataset.of_files(files).summary() | {"folder": folder}
+
     def profile_requested_files(self):
         for request in self.read("profile_requests"):
             present = {f.file_name: f for f in self.files if f.folder == request["folder"]}

@@ -308,8 +308,12 @@ class Dataset:
         for column, entry in self.proposals(reviews, "role_corrections"):
             role = roles[column]["semantic_role"]
             if role not in ("foreign_key", entry["semantic_role"]):
-                trace = {"previous_role": role, "role_reason": entry["reason"], "role_source": "llm"}
-                roles[column] |= trace | {"semantic_role": entry["semantic_role"]}
+                roles[column] |= {
+                    "semantic_role": entry["semantic_role"],
+                    "previous_role": role,
+                    "role_reason": entry["reason"],
+                    "role_source": "llm",
+                }
         return list(roles.values())
 
     def reviewed_findings(self, reviews):

@@ -9,9 +9,10 @@ from tablevet import build_session
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, which must never show in a result."""
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

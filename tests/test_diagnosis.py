@@ -23,8 +23,8 @@ from tests.helpers import (
 
 ISSUE = """issue_id table_name column_name rule_name issue_type severity suggested_action
     affected_rows affected_pct is_expected related_issues detected_by confidence""".split()
-LINK = """relationship_id from_table from_column to_table to_column cardinality containment match_pct
-    orphan_count orphan_samples null_count detection_method confidence""".split()
+LINK = """relationship_id from_table from_column to_table to_column cardinality containment
+    match_pct orphan_count orphan_samples null_count detection_method confidence""".split()
 SCORE = "table_name row_count relationships_count issues_count penalty quality_score".split()
 
 HUNDRED = range(1, 101)
@@ -58,7 +58,7 @@ TABLES = [
         fee=["EUR 1"] * 6,
         # The garbled and misspelt labels are made up for the test.
         country=["Germany"] * 3 + ["Germny ", "GERMANY", "EspaÃ±a"],
-        vehicle=["automobile"] * 3 + ["automobila", "Austria", "Australia\N{REPLACEMENT CHARACTER}"],
+        vehicle=["automobile"] * 3 + ["automobila", "Austria", "Australia\ufffd"],
     ),
     table_of("keyless", colour=["red", "red", "blue"], size=["s", "s", "m"]),
 ]

@@ -1,4 +1,4 @@
-"""Reading and diagnosing CSV files, landed and real. All file contents are made up for the tests."""
+"""Reading and diagnosing CSV files, landed and real. All contents are made up for the tests."""
 
 import csv
 import random
@@ -57,7 +57,8 @@ CELL = ["file_name", "record_no", "column_position", "column_name", "cell_text"]
 
 def random_contents(count, seed):
     chance = random.Random(seed)
-    cells = [b"", b"1", b"2.5", b"ab", b" ", b'"', b'a"b', b'""', b'"x,;\n\r|y"', b'"a""\n"z', b"\\"]
+    cells = [b"", b"1", b"2.5", b"ab", b" ", b'"', b'a"b']
+    cells += [b'""', b'"x,;\n\r|y"', b'"a""\n"z', b"\\"]
     accents = [[], [b"\xc3\xa9"], [b"\xe9"], [b"\x80", b"\xe2\x82"], [b"\x81\x00"]]
     contents = {}
     for at in range(count):
@@ -118,7 +119,7 @@ def test_real_files_read_alike_in_blocks_of_any_size(spark, tmp_path, block_byte
 
 @pytest.mark.parametrize(
     ("encoding", "name", "cell"),
-    [("cp850", "é", "über"), ("utf-8", "\N{REPLACEMENT CHARACTER}", "\N{REPLACEMENT CHARACTER}ber")],
+    [("cp850", "é", "über"), ("utf-8", "\ufffd", "\ufffdber")],
 )
 def test_the_encoding_can_be_overridden(spark, encoding, name, cell):
     landed = landed_frame(spark, files_of({"dos/a.csv": b"\x82\n\x81ber"}))
@@ -136,7 +137,7 @@ def test_catalog_of_a_real_folder_has_hidden_and_empty_files_but_no_subfolders(s
 
 def test_a_crowded_folder_and_its_neighbours_equal_the_brute_force_version(spark):
     chance = random.Random(5)
-    contents = {"no_csv/readme.txt": b"a,b", "broken/a.csv": b"", "crowded/l.csv": b"a,b\n1,caf\xe9"}
+    contents = {"no_csv/readme.txt": b"a,b", "broken/a.csv": b"", "crowded/l.csv": b"a,b\n1,\xe9"}
     for at in range(90):
         header = chance.sample(["aID", "aid", "b_id", "parent", "c_code"], 3)
         rows = [
@@ -178,7 +179,8 @@ def test_each_request_sees_only_its_own_files(spark):
         options=OPTIONS,
     )
     fields = "files_count tables_count relationships_count issues_count ready_for_cleaning".split()
-    found = {at: list(map(row.get, fields)) for at, row in keyed(diagnosis.summary, "dataset").items()}
+    summaries = keyed(diagnosis.summary, "dataset")
+    found = {at: list(map(row.get, fields)) for at, row in summaries.items()}
     assert found == {
         0: [2, 2, 1, 1, True],
         1: [2, 2, 1, 1, True],
@@ -229,7 +231,8 @@ def test_exports_come_back_cell_for_cell_and_in_order(spark, tmp_path, breaks):
 
 
 def test_an_export_that_cannot_be_read_is_logged_and_skipped(spark, tmp_path):
-    write_files(tmp_path, {"good.csv": b"a_id\n1\n2\n", "ragged/1.csv": b"a,b\n1,2,3\n", "no.csv": b""})
+    exports = {"good.csv": b"a_id\n1\n2\n", "ragged/1.csv": b"a,b\n1,2,3\n", "no.csv": b""}
+    write_files(tmp_path, exports)
     diagnosis = profile_exports(spark, str(tmp_path))
     assert keyed(diagnosis.errors, "table_name").keys() == {"ragged", "no"}
     assert keyed(diagnosis.profile.keys, "table_name")["good"]["row_count"] == 2

@@ -57,7 +57,7 @@ def test_moments(spark):
 
 
 def test_only_finite_plain_numbers_convert(spark):
-    expected = {" 1.5e2": 150.0, "-.5": -0.5, "1e999": None, "-1e999": None, "1d": None, "inf": None}
+    expected = {" 1.5e2": 150.0, "-.5": -0.5} | dict.fromkeys(["1e999", "-1e999", "1d", "inf"])
     assert {text: row["number"] for text, row in described(spark, expected).items()} == expected
 
 

@@ -15,7 +15,8 @@ def traced(spark, rows):
 
 
 def test_outcomes_of_a_small_hierarchy(spark):
-    rows = [("1", "NA"), ("2.0", " 1"), ("2", "9"), ("3", "77"), ("4", "4"), ("5", "4"), (None, "1")]
+    rows = [("1", "NA"), ("2.0", " 1"), ("2", "9"), ("3", "77")]
+    rows += [("4", "4"), ("5", "4"), (None, "1")]
     assert traced(spark, rows) == [
         ("1", "root", "1", 0),
         ("2", "root", "1", 1),

@@ -117,7 +117,7 @@ def test_key_candidates(spark, rows_per_task):
         table_of("single", name=["b", "a"], zone_code=[1, 2], area_id=[3, 4], gap_id=[1, None]),
         table_of("lines", order_id=xs, copy=xs, line_no=ys, total=sums, other=sums[::-1]),
         table_of("one_clash", order_id=xs, line_no=[1, *ys[1:31], 0, *ys[32:]]),
-        table_of("repeats", a=["x", "x", "x", "x,"], b=[",y", ",y", ",y", "y"], c=[None, "", "", ""]),
+        table_of("repeats", a=["x"] * 3 + ["x,"], b=[",y"] * 3 + ["y"], c=[None, "", "", ""]),
         table_of("eleventh", **{f"c{at}": [0, 0, 1, 1] for at in range(10)}, last=[0, 1, 0, 1]),
     ]
     profile = Profile(open_tables(spark, *tables), replace(SETTINGS, rows_per_task=rows_per_task))
@@ -142,7 +142,11 @@ def test_typed_columns_are_judged_by_their_text(spark):
         "exact decimal(6,2)": ([Decimal("1.50")], "float", 1),
         "truth boolean": ([True, False], "boolean", 2),
         "day date": ([date(2020, 1, 1)], "date", 1),
-        "skipped_hour timestamp_ntz": ([datetime(2024, 3, 10, h) for h in (0, 2, 3)], "datetime", 3),
+        "skipped_hour timestamp_ntz": (
+            [datetime(2024, 3, 10, hour) for hour in (0, 2, 3)],
+            "datetime",
+            3,
+        ),
         "repeated_hour timestamp": (
             [datetime(2024, 11, 3, hour, tzinfo=UTC) for hour in (5, 6)],
             "datetime",

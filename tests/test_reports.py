@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tablevet import Publication, profile_tables, write_report
+from tablevet import Publication, cli, profile_tables, write_report
+from tablevet.sinks.markdown import markdown_lines, markdown_text
 from tablevet.sinks.publication import Output, Run
 from tablevet.sinks.report import report_documents, reported_columns
 from tablevet.sinks.views import VIEWS
 from tablevet.sources.tables import SPARK_ERRORS
-from tests.helpers import diagnose, keyed, rows_of, table_of
+from tests.helpers import diagnose, keyed, rows_of, table_of, write_files
 
 # Made up for the test: text that a careless writer would damage.
 AWKWARD = [' "é" ', "two\r\nlines", "back\\slash | bar\t", "😀"]
@@ -39,7 +40,7 @@ def raw_report(publication):
 
 def test_the_report_has_every_section_and_keeps_null_fields(published):
     report = raw_report(published)
-    assert list(report)[3:] == ["metadata", "tables", "relationships", "issues", "summary", "artifacts"]
+    assert list(report)[3:] == "metadata tables relationships issues summary artifacts".split()
     assert report["metadata"]["spec_version"] == "0.1"
     assert report["metadata"]["run_id"] == published.manifest()["run_id"]
     assert [table["table_name"] for table in report["tables"]] == ["links", "notes"]
@@ -74,6 +75,30 @@ def test_a_long_report_continues_on_further_pages(diagnosis):
     assert len(pages) > 1 and ids == sorted(keyed(diagnosis.issues, "issue_id"))
 
 
+def test_the_markdown_page_keeps_each_row_on_one_line(diagnosis):
+    lines = [row["line"] for row in rows_of(markdown_text(markdown_lines(diagnosis)))]
+    headings = [line for line in lines if line.startswith("#")]
+    assert headings[1:] == [
+        "## Files",
+        "## Tables",
+        "### links",
+        "### notes",
+        "## Relationships",
+        "## Issues",
+    ]
+    [row] = [line for line in lines if line.startswith("| text |")]
+    assert row.endswith(' "é" , two lines, back\\\\slash \\| bar\t |')
+
+
+def test_the_command_line_publishes_a_page_and_signals_readiness(spark, tmp_path, capsys):
+    write_files(tmp_path, {"in/a.csv": b"a_id,seen_at\n1,2021-01-01\n", "in/b.csv": b""})
+    arguments = [str(tmp_path / "in"), str(tmp_path / "out"), "--as-of", "2020-06-01"]
+    assert cli.main(arguments) == 1
+    assert "Skipped at load: b " in capsys.readouterr().out
+    pages = Path(Publication(spark, tmp_path / "out").current_folder(), "markdown").glob("part-*")
+    assert "seen_at lies in the future" in "".join(page.read_text() for page in pages)
+
+
 def test_a_dataset_without_tables_has_empty_sections(spark, tmp_path):
     profile_tables(spark, {}, str(tmp_path))
     report = raw_report(Publication(spark, tmp_path))

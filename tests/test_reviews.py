@@ -31,7 +31,8 @@ TABLES = [
 
 
 def review(review_id, table_name="staff", **lists):
-    return {"review_id": review_id, "table_name": table_name} | dict.fromkeys(PROPOSAL_LISTS) | lists
+    address = {"review_id": review_id, "table_name": table_name}
+    return address | dict.fromkeys(PROPOSAL_LISTS) | lists
 
 
 def role(column, semantic_role, reason="because"):
@@ -60,7 +61,7 @@ REVIEWS = [
     review(6, missing_assessments=[gap("city", True, "later"), gap("grade", False, "no")]),
     review(7, missing_assessments=[gap("grade", True, "rejected")], role_corrections=[None]),
     *[review(8, suspected_values=[suspect(" Rotterdam", "Rome", 0.456), suspect("Atlantis")])] * 2,
-    review(9, suspected_values=[suspect("Roterdam"), suspect("Roterdam "), suspect(""), suspect("N/A")]),
+    review(9, suspected_values=list(map(suspect, ["Roterdam", "Roterdam ", "", "N/A"]))),
     review(10, suspected_values=[suspect("Delft", "")] * 1000),
     review(11, "elsewhere", suspected_values=[suspect("Delft")]),
 ]
@@ -157,7 +158,8 @@ def test_the_chat_endpoint_retries_only_what_may_pass(monkeypatch):
     endpoint = ChatEndpoint("https://models.example/chat", "small", pause_seconds=0)
     assert endpoint("rules", "question") == "fine"
     assert requests[-1].get_header("Authorization") == "Bearer made-up-key"
-    assert [m["content"] for m in json.loads(requests[-1].data)["messages"]] == ["rules", "question"]
+    messages = json.loads(requests[-1].data)["messages"]
+    assert [message["content"] for message in messages] == ["rules", "question"]
     with pytest.raises(urllib.error.HTTPError):
         endpoint("rules", "question")
     assert len(requests) == 4

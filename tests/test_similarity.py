@@ -19,7 +19,8 @@ thorough = settings(max_examples=400, deadline=None, database=None, derandomize=
 def damaged(text, edits, chance, letters):
     for _ in range(edits):
         at = chance.randint(0, len(text))
-        text = text[:at] + chance.choice(["", chance.choice(letters)]) + text[at + chance.randint(0, 1) :]
+        inserted = chance.choice(["", chance.choice(letters)])
+        text = text[:at] + inserted + text[at + chance.randint(0, 1) :]
     return text
 
 
@@ -60,8 +61,8 @@ def test_pairs_and_clusters_equal_the_brute_force_version(spark):
     spellings = similarity.vocabulary(value_counts(open_tables(spark, table), SETTINGS), SETTINGS)
 
     pairs = [
-        (row["column_position"], row["first"]["spelling"], row["second"]["spelling"], row["similarity"])
-        for row in rows_of(similarity.similar_pairs(spellings, SETTINGS))
+        (row.column_position, row.first.spelling, row.second.spelling, row.similarity)
+        for row in similarity.similar_pairs(spellings, SETTINGS).collect()
     ]
     expected = [(column.position, *pair) for column in table.columns for pair in column.near_copies]
     assert sorted(pairs) == sorted(expected)

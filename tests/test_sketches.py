@@ -4,13 +4,14 @@ import pytest
 
 from tablevet.operators import sketches
 from tablevet.sources.tables import NamedTables
+from tablevet.support.frames import derive
 from tests.helpers import SETTINGS, keyed
 
 ROWS = 300_000
 
 
 def generated(spark, rows, **columns):
-    frame = spark.range(rows, numPartitions=7).selectExpr(*(f"{e} AS {n}" for n, e in columns.items()))
+    frame = derive(spark.range(rows, numPartitions=7), **columns).drop("id")
     return NamedTables.of(spark, {"generated": frame})
 
 
@@ -31,7 +32,8 @@ def test_quartiles(spark):
 
 
 def test_frequent_values_among_many_rare_ones(spark):
-    value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 4500 THEN 'edge' WHEN id < 6700 THEN 'low' END"
+    value = """CASE
+        WHEN id % 3 = 0 THEN 'hot' WHEN id < 4500 THEN 'edge' WHEN id < 6700 THEN 'low' END"""
     tables = generated(spark, ROWS, code=f"coalesce({value}, string(id))")
     found = keyed(sketches.estimate_frequent_values(tables, SETTINGS), "raw_value")
     counts = {value: row["approx_count"] for value, row in found.items()}
