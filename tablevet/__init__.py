@@ -15,7 +15,7 @@ from tablevet.session import build_session
 from tablevet.settings import Settings
 from tablevet.sinks.publication import Publication
 from tablevet.sinks.writer import write_report
-from tablevet.support.scratch import clear_scratch
+from tablevet.support.scratch import temporary_scratch
 
 __all__ = [
     "ChatEndpoint",
@@ -25,11 +25,11 @@ __all__ = [
     "Settings",
     "build_session",
     "catalog_files",
-    "clear_scratch",
     "profile_exports",
     "profile_folder",
     "profile_folders",
     "profile_requests",
     "profile_tables",
+    "temporary_scratch",
     "write_report",
 ]

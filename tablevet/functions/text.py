@@ -34,7 +34,8 @@ def is_missing_text(text: Column, settings: Settings) -> Column:
 
 def is_missing(raw: Column, settings: Settings) -> Column:
     """Whether a raw cell is null or, ignoring case and edge white space, spells a gap."""
-    missing = is_missing_text(stripped(raw), settings)
+    text = F.lower(F.btrim(raw, F.lit(WHITE_SPACE)))
+    missing = F.isnull(raw) | text.isin(*settings.missing_tokens)
     if any(token[:1].isdigit() for token in settings.missing_tokens):
         return missing
     # Most cells start with a digit, and one comparison spares them the stripping.

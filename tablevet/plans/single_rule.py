@@ -1,21 +1,34 @@
-"""Cuts a dataset down to what one rule can be about."""
+"""Applies one rule to a dataset with the least work."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from tablevet.functions.names import with_name_hints
-from tablevet.rules.base import Subject
+from tablevet.plans.diagnosis import Diagnosis, single_dataset
+from tablevet.plans.profile import Profile, one_pass_profile
+from tablevet.rules.base import Rule, Subject, apply_rule
 from tablevet.rules.catalog import all_rules
 from tablevet.settings import Settings
 from tablevet.sources.tables import NamedTables
 
 
-def tables_for_rule(tables: NamedTables, rule_name: str, settings: Settings) -> NamedTables:
+def check_rule(tables: NamedTables, rule_name: str, settings: Settings) -> DataFrame:
+    """The same rows as ``Diagnosis.check``, for a caller that wants nothing else of the tables."""
+    rule = all_rules(settings)[rule_name]
+    tables = _concerned(tables, rule, settings)
+    if rule.subject is Subject.COLUMN and not rule.needs + rule.examples_need:
+        return apply_rule(one_pass_profile(tables, settings), rule)
+    dataset = single_dataset(tables.spark, tables.scope)
+    return Diagnosis(Profile(tables, settings), dataset).check(rule_name)
+
+
+def _concerned(tables: NamedTables, rule: Rule, settings: Settings) -> NamedTables:
     """Only the columns whose names let the rule apply, so that the others are never read.
 
     If the rule heeds links and one of those columns might be a foreign key, all columns stay:
     deciding that takes the keys of every table.
     """
-    rule = all_rules(settings)[rule_name]
     names = "names_start OR names_end" if rule.subject is Subject.PERIOD else rule.names
     if names == "true":
         return tables

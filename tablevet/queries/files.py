@@ -20,7 +20,7 @@ from tablevet.sinks.markdown import markdown_lines, markdown_text
 from tablevet.sinks.publication import Output, Publication
 from tablevet.sinks.writer import JSON_REPORT, MARKDOWN
 from tablevet.sources import audit
-from tablevet.sources.files import CsvFiles, describe_files, scan_cells
+from tablevet.sources.files import CsvFiles, audited_blocks, file_audits, scan_cells
 from tablevet.support.frames import derive, pick, spread, summarize
 from tablevet.support.scratch import materialize
 
@@ -29,6 +29,10 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.read_table(spark, data_dir, "landed_files")
 
 
+def _audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return file_audits(audited_blocks(_landed(spark, data_dir), SETTINGS))
+
+
 def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the CSV files of every folder, with their table names and sizes."""
     saved = catalog_files(spark, _landed(spark, data_dir), inputs.output_dir(spark, "file_catalog"))
@@ -62,8 +66,7 @@ def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every file ok, warning or error, and log the unreadable ones."""
     columns = "file_id read_status row_count column_count read_message"
-    graded = audit.grade_files(describe_files(spread(_landed(spark, data_dir))))
-    graded = materialize(pick(graded, f"{columns} path"), "read-status")
+    graded = materialize(pick(_audits(spark, data_dir), f"{columns} path"), "read-status")
     errors = pick(
         graded.where(UNREADABLE_FILE.fires),
         "file_id path stage message",
@@ -82,8 +85,7 @@ def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_unreadable_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """A critical issue for every file that cannot be read."""
-    graded = audit.grade_files(describe_files(spread(_landed(spark, data_dir))))
-    issues = apply_rule(graded, UNREADABLE_FILE)
+    issues = apply_rule(_audits(spark, data_dir), UNREADABLE_FILE)
     return issues.selectExpr("file_id", "table_name", *VERDICT.split(), "issue.description")
 
 
@@ -97,7 +99,7 @@ def issue_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_name_hints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column name in the readable files, its words, and whether it suggests a key."""
-    readable = audit.audit_files(spread(_landed(spark, data_dir))).where("read_status != 'error'")
+    readable = _audits(spark, data_dir).where("read_status != 'error'")
     names = readable.selectExpr("explode(array_distinct(column_names)) AS column_name")
     return pick(
         with_name_hints(summarize(names, ["column_name"], file_count="count(*)"), SETTINGS),

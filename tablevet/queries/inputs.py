@@ -69,15 +69,11 @@ def trade_profile(spark: SparkSession, data_dir: str) -> Profile:
     return Profile(open_tables(spark, data_dir), SETTINGS)
 
 
-def diagnosis_of(tables: NamedTables, with_examples: bool = True) -> Diagnosis:
-    """The diagnosis of some tables as one dataset."""
-    dataset = single_dataset(tables.spark, tables.scope, context=business_context(tables.spark))
-    return Diagnosis(Profile(tables, SETTINGS), dataset, with_examples=with_examples)
-
-
 def trade_diagnosis(spark: SparkSession, data_dir: str, with_examples: bool = True) -> Diagnosis:
     """The diagnosis of the trade dataset; nothing is computed until it is asked for."""
-    return diagnosis_of(open_tables(spark, data_dir), with_examples)
+    tables = open_tables(spark, data_dir)
+    dataset = single_dataset(spark, tables.scope, data_dir, business_context(spark))
+    return Diagnosis(Profile(tables, SETTINGS), dataset, with_examples=with_examples)
 
 
 def business_context(spark: SparkSession) -> str | None:

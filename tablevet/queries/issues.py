@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablevet.plans.single_rule import tables_for_rule
-from tablevet.queries.inputs import SETTINGS, diagnosis_of, open_tables
+from tablevet.plans.single_rule import check_rule
+from tablevet.queries.inputs import SETTINGS, open_tables
 
 VERDICT = """issue.issue_type issue.severity issue.suggested_action issue.affected_rows
     issue.affected_pct"""
@@ -17,8 +17,8 @@ _WITH_EXAMPLES = f"{_PLAIN} issue.examples"
 def _issues(
     spark: SparkSession, data_dir: str, rule_name: str, columns: str = _WITH_EXAMPLES
 ) -> DataFrame:
-    tables = tables_for_rule(open_tables(spark, data_dir), rule_name, SETTINGS)
-    return diagnosis_of(tables).check(rule_name).selectExpr(*columns.split())
+    fired = check_rule(open_tables(spark, data_dir), rule_name, SETTINGS)
+    return fired.selectExpr(*columns.split())
 
 
 def issue_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

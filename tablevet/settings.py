@@ -96,4 +96,4 @@ class Settings:
     # Most rows of one group, and most bytes of one file, that are handled in one piece. Larger
     # inputs are split first, so these change how the work is done and never its result.
     rows_per_task: int = 250_000
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20

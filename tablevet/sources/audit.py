@@ -29,15 +29,10 @@ _READ_FAULT = f"""CASE
     END"""
 
 
-def grade_files(files: DataFrame) -> DataFrame:
-    """Add the encoding, dialect, size in records and read status of whole files."""
-    blocks = derive(with_dialect(with_encoding(files)), block_start="0L", records_before="0L")
-    return with_status(with_outline(blocks))
-
-
 def audit_files(files: DataFrame) -> DataFrame:
-    """Grade whole files and name their columns. Each row is then a block, ready to be split."""
-    return with_column_names(grade_files(files))
+    """Run every step on whole files. Each row is then also a block of records, ready to split."""
+    blocks = derive(with_dialect(with_encoding(files)), block_start="0L", records_before="0L")
+    return with_column_names(with_status(with_outline(blocks)))
 
 
 def with_encoding(files: DataFrame) -> DataFrame:

@@ -16,13 +16,15 @@ from tablevet.functions.names import file_stem
 from tablevet.settings import Settings
 from tablevet.sources import audit
 from tablevet.sources.base import TableSet
-from tablevet.sources.blocks import audit_listed_files
-from tablevet.support.frames import derive, spread, task_count, union_all
+from tablevet.sources.blocks import audit_in_blocks, audit_landed_in_blocks
+from tablevet.sources.listing import read_lines
+from tablevet.support.frames import derive, spread, union_all
 from tablevet.support.scratch import materialize
 from tablevet.support.threads import step
 
 IS_CSV = "endswith(file_name, '.csv')"
 
+_MOST_UNCUT_BLOCKS = 4
 _AUDIT = ("encoding", "delimiter", "has_header", "row_count", "read_status", "read_message")
 _BLOCK = ("column_count", "column_names", "block_start", "records_before", "raw_bytes")
 
@@ -42,12 +44,32 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def audited_blocks(files: DataFrame, settings: Settings) -> DataFrame:
-    """The content of the files in blocks of whole records, each with the audit of its file."""
-    if _is_landed(files):
-        blocks = audit.audit_files(spread(describe_files(files)))
+    """The content of the files in blocks of whole records, each with the audit of its file.
+
+    Cutting takes several passes, so a file of no more than a few blocks is left in one piece.
+    """
+    size, is_landed = settings.block_bytes, _is_landed(files)
+    files = describe_files(files)
+    is_large = f"size_bytes > {_MOST_UNCUT_BLOCKS * size}"
+    small, large = files.where(f"NOT {is_large}"), files.where(is_large)
+    if is_landed:
+        whole = spread(small)
     else:
-        blocks = audit_listed_files(files, settings.block_bytes)
-    return blocks.selectExpr("file_id", "folder", "file_name", "size_bytes", *_AUDIT, *_BLOCK)
+        whole = read_lines(derive(small, range_start="0L", range_stop="size_bytes"))
+    parts = [audit.audit_files(whole)]
+    if not large.isEmpty():
+        parts.append(
+            audit_landed_in_blocks(large, size)
+            if is_landed
+            else audit_in_blocks(large, read_lines, size)
+        )
+    columns = ("file_id", "folder", "file_name", "size_bytes", *_AUDIT, *_BLOCK)
+    return union_all(part.selectExpr(*columns) for part in parts)
+
+
+def file_audits(blocks: DataFrame) -> DataFrame:
+    """One row per file of ``audited_blocks``: names, size, dialect, columns and read status."""
+    return describe_files(blocks.where("block_start = 0").drop("raw_bytes"))
 
 
 def _unsplit_records(blocks: DataFrame, encoding: Column) -> DataFrame:
@@ -64,6 +86,11 @@ def _with_cells(records: DataFrame) -> DataFrame:
     return derive(split, cells="concat(fields, array_repeat('', column_count - size(fields)))")
 
 
+def _table_rows(blocks: DataFrame, encoding: Column) -> DataFrame:
+    records = _with_cells(_unsplit_records(blocks, encoding))
+    return records.selectExpr("file_id AS table_id", "row_seq", "cells")
+
+
 def scan_cells(
     files: DataFrame, encoding: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
@@ -106,8 +133,7 @@ class CsvFiles(TableSet):
 
     @step
     def _audits(self) -> DataFrame:
-        files = describe_files(self._blocks.where("block_start = 0").drop("raw_bytes"))
-        return derive(files, scope="folder", table_id="file_id")
+        return derive(file_audits(self._blocks), scope="folder", table_id="file_id")
 
     @step
     def sources(self) -> DataFrame:
@@ -123,22 +149,13 @@ class CsvFiles(TableSet):
 
     @step
     def _rows(self) -> DataFrame:
-        return materialize(self._read(self._blocks, F.col("encoding")), "records")
+        return materialize(_table_rows(self._blocks, F.col("encoding")), "records")
 
     def rows(self, wanted: DataFrame | None = None, keep_nulls: bool = False) -> DataFrame:
         return self._rows
 
     def rows_as_utf8(self) -> DataFrame:
-        return self._read(self._blocks.where("read_status = 'warning'"), F.lit("UTF-8"))
-
-    def _read(self, blocks: DataFrame, encoding: Column) -> DataFrame:
-        records = _unsplit_records(blocks, encoding)
-        if _is_landed(self._files):
-            # A landed file arrives in one piece, so the records of a large one are dealt out.
-            is_large = f"size_bytes > {self._settings.block_bytes}"
-            dealt = records.where(is_large).repartition(task_count(blocks), "file_id", "row_seq")
-            records = union_all([records.where(f"NOT ({is_large})"), dealt])
-        return _with_cells(records).selectExpr("file_id AS table_id", "row_seq", "cells")
+        return _table_rows(self._blocks.where("read_status = 'warning'"), F.lit("UTF-8"))
 
     def attach(
         self, data: DataFrame, facts: DataFrame, on: Sequence[str], row: str = "first_row"

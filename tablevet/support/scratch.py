@@ -13,6 +13,8 @@ import contextlib
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablevet.support.storage import Folder, OwnedPath
 
 _lock = threading.Lock()
-_scratch_folders: dict[str, OwnedPath] = {}
+# The scratch folders in use, by the shared folder they lie in.
+_process_folders: dict[str, OwnedPath] = {}
+_current_folders = ContextVar("scratch_folders", default=_process_folders)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,12 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under this process's scratch folder."""
+    """A fresh path under the current scratch folder."""
     with _lock:
-        parent = shared_folder(spark)
-        if parent not in _scratch_folders:
-            _scratch_folders[parent] = Folder(spark, parent).claim("tablevet-scratch")
-        return f"{_scratch_folders[parent].path}/{name}-{uuid.uuid4().hex[:12]}"
+        parent, folders = shared_folder(spark), _current_folders.get()
+        if parent not in folders:
+            folders[parent] = Folder(spark, parent).claim("tablevet-scratch")
+        return f"{folders[parent].path}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
@@ -53,18 +57,24 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def clear_scratch() -> None:
-    """Remove the scratch tables this process wrote. Results that read them become unusable.
+@contextlib.contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch tables written inside the block at its end; its results go with them.
 
-    This happens by itself when the process ends; a long-lived service calls it between runs.
+    A long-lived service wraps each run in this. Other scratch tables last until the process ends.
     """
-    with _lock:
-        while _scratch_folders:
-            _, folder = _scratch_folders.popitem()
+    folders: dict[str, OwnedPath] = {}
+    token = _current_folders.set(folders)
+    try:
+        yield
+    finally:
+        _current_folders.reset(token)
+        for folder in folders.values():
             folder.remove()
 
 
 @atexit.register
 def _clear_scratch_if_spark_is_alive() -> None:
     with contextlib.suppress(Py4JError, OSError):
-        clear_scratch()
+        for folder in _process_folders.values():
+            folder.remove()

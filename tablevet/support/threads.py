@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 from typing import TypeVar
 
@@ -20,12 +21,15 @@ _MOST_THREADS = 12
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """``[work(item) for item in items]``, in threads that inherit the caller's job group."""
+    """Apply ``work`` to all items, in threads that keep the caller's job group and context."""
     items = list(items)
     if len(items) < 2:
         return [work(item) for item in items]
     with ThreadPoolExecutor(_MOST_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 

@@ -108,6 +108,13 @@ def test_random_landed_files_read_like_the_csv_module(spark):
     assert_read_like_the_csv_module(landed_frame(spark, files), files, SETTINGS)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 11])
+def test_landed_files_read_alike_in_blocks_of_any_size(spark, block_bytes):
+    files = files_of(random_contents(300, seed=block_bytes))
+    settings = replace(SETTINGS, block_bytes=block_bytes)
+    assert_read_like_the_csv_module(landed_frame(spark, files), files, settings)
+
+
 @pytest.mark.parametrize("block_bytes", [3, 17, SETTINGS.block_bytes])
 def test_real_files_read_alike_in_blocks_of_any_size(spark, tmp_path, block_bytes):
     contents = random_contents(300, seed=block_bytes)
@@ -147,7 +154,7 @@ def test_a_crowded_folder_and_its_neighbours_equal_the_brute_force_version(spark
         text = "\n".join(",".join(map(str, row)) for row in [header, *rows])
         contents[f"{chance.choice(['crowded', 'crowded', f'f{at % 9}'])}/t{at}.csv"] = text.encode()
     files = files_of(contents)
-    in_pieces = Options(settings=replace(SETTINGS, rows_per_task=4, block_bytes=40))
+    in_pieces = Options(settings=replace(SETTINGS, rows_per_task=4, block_bytes=10))
     diagnosis = profile_folders(spark, landed_frame(spark, files), options=in_pieces)
 
     datasets = {
