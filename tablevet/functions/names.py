@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.settings import Settings, Words
-from tablevet.support.frames import derive
+from tablevet.support.frames import Expression, derive
 
 
 def name_words(name: Column) -> Column:
@@ -27,6 +28,12 @@ def with_name_hints(names: DataFrame, settings: Settings) -> DataFrame:
     ``may_refer`` marks every column that could become the source of a link: the reference-like
     ones, and those like ``orderid`` that could equal an id-like name but for letter case.
     """
+    worded = derive(names, name_words=name_words(F.col("column_name")))
+    return derive(worded, **_hints(settings))
+
+
+@lru_cache(maxsize=8)
+def _hints(settings: Settings) -> dict[str, Expression]:
     phrase = F.expr("concat(' ', array_join(name_words, ' '), ' ')")
 
     def last_word_in(words: Words) -> Column:
@@ -37,22 +44,22 @@ def with_name_hints(names: DataFrame, settings: Settings) -> DataFrame:
 
     is_id_like = last_word_in(settings.id_words)
     is_reference_like = is_id_like | any_word_in(settings.reference_words)
-    return derive(
-        derive(names, name_words=name_words(F.col("column_name"))),
-        last_word="coalesce(try_element_at(name_words, -1), '')",
-        is_id_like=is_id_like,
-        is_reference_like=is_reference_like,
-        may_refer=is_reference_like | F.rlike(phrase, F.lit(rf"{_one_of(settings.id_words)} \z")),
-        names_date=last_word_in(settings.date_words),
-        names_float=last_word_in(settings.float_words),
-        names_integer=last_word_in(settings.integer_words),
-        names_plan=last_word_in(settings.planned_words),
-        names_non_negative=last_word_in(settings.non_negative_words),
-        names_fraction=last_word_in(settings.fraction_words),
-        names_event=any_word_in(settings.event_words),
-        names_start=any_word_in(settings.start_words),
-        names_end=any_word_in(settings.end_words),
-    )
+    ends_like_id = F.rlike(phrase, F.lit(rf"{_one_of(settings.id_words)} \z"))
+    return {
+        "last_word": "coalesce(try_element_at(name_words, -1), '')",
+        "is_id_like": is_id_like,
+        "is_reference_like": is_reference_like,
+        "may_refer": is_reference_like | ends_like_id,
+        "names_date": last_word_in(settings.date_words),
+        "names_float": last_word_in(settings.float_words),
+        "names_integer": last_word_in(settings.integer_words),
+        "names_plan": last_word_in(settings.planned_words),
+        "names_non_negative": last_word_in(settings.non_negative_words),
+        "names_fraction": last_word_in(settings.fraction_words),
+        "names_event": any_word_in(settings.event_words),
+        "names_start": any_word_in(settings.start_words),
+        "names_end": any_word_in(settings.end_words),
+    }
 
 
 def file_stem(file_name: Column) -> Column:

@@ -14,6 +14,13 @@ from tablevet.settings import KINDS, Settings
 from tablevet.sources.base import COLUMN, TableSet
 from tablevet.support.frames import derive, summarize
 
+TEXT_STATISTICS = ("min_length", "max_length", "whitespace_count", "invalid_char_count")
+
+# A name can rule a type out whatever the values are, so a job about one type can skip such columns.
+MAY_BE_NUMERIC = "NOT names_date"
+MAY_BE_TEMPORAL = "names_date OR NOT (names_float OR names_integer)"
+MAY_BE_TEXTUAL = "NOT (names_date OR names_float OR names_integer)"
+
 
 def count_missing(tables: TableSet, settings: Settings) -> DataFrame:
     """Only the completeness of every column, which needs no shuffle of cells or values."""
@@ -152,10 +159,7 @@ def _keep_suitable_statistics(columns: DataFrame) -> DataFrame:
         **{name: name for name in ("min_date", "max_date", "invalid_date_count")},
         **{name: name for name in ("future_date_count", "ancient_date_count")},
     }
-    textual = {
-        name: name
-        for name in ("min_length", "max_length", "whitespace_count", "invalid_char_count")
-    }
+    textual = {name: name for name in TEXT_STATISTICS}
     groups = {"is_numeric": numeric, "is_temporal": temporal, "is_textual": textual}
     return derive(
         columns,

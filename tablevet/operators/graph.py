@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` of the undirected edges (``a``, ``b``), its ``component``'s least node.
 
     Each node hooks onto its least neighbour, the resulting trees are contracted to their roots,
-    and the edges between different roots go round again. Two passes at least halve the nodes.
+    and the edges between different roots make the next pass. Two passes at least halve the nodes.
     """
     edges = materialize(edges, "edges")
     labels = edges.selectExpr("explode(array(a, b)) AS node").distinct()

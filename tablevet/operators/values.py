@@ -21,6 +21,18 @@ from tablevet.support.frames import Expression, derive, derive_once, summarize
 # The stripped text of a described value. It is stored only where it differs from the raw one.
 TEXT = "coalesce(unpadded, raw_value)"
 
+# A long value with many letters is a plain string: no number, date, gap or yes/no word has them.
+_IS_PROSE = r"octet_length(raw_value) > 256 AND raw_value RLIKE r'\A(?:\P{L}*+\p{L}){64}'"
+
+
+def abridge_prose(cells: DataFrame) -> DataFrame:
+    """Stand in for long prose by the SHA-256 digest of the whole text.
+
+    Kinds and distinct counts stay the same, so jobs that need no more do not shuffle documents.
+    """
+    digest = "concat('prose ', sha2(raw_value, 256))"
+    return derive(cells, raw_value=f"IF({_IS_PROSE}, {digest}, raw_value)")
+
 
 def count_values(cells: DataFrame) -> DataFrame:
     """One row per column and raw value, with its ``frequency`` and its ``first_row``."""

@@ -10,10 +10,11 @@ from tablevet.operators.faults import faults
 from tablevet.operators.garbling import garbled_summary
 from tablevet.operators.quantiles import exact_quartiles
 from tablevet.operators.similarity import label_typos
-from tablevet.operators.values import count_values, describe_values
+from tablevet.operators.values import abridge_prose, count_values, describe_values
 from tablevet.operators.variants import case_variant_summary, case_variants
 from tablevet.settings import Settings
 from tablevet.sources.base import COLUMN, TABLE, TableSet
+from tablevet.sources.tables import NamedTables
 from tablevet.support.frames import derive, left_join_all, local_frame
 from tablevet.support.scratch import materialize
 from tablevet.support.threads import Steps, step
@@ -36,15 +37,21 @@ _WHEN_ABSENT = {
 }
 
 
+def columns_named_like(tables: NamedTables, hints: str, settings: Settings) -> NamedTables:
+    """Only the columns whose name hints meet a condition; the others are then never read."""
+    return tables.only(with_name_hints(tables.catalog, settings).where(hints))
+
+
 def value_counts(tables: TableSet, settings: Settings) -> DataFrame:
     """The described distinct values of all columns, as a plan that has not run yet."""
     return describe_values(count_values(tables.cells()), settings)
 
 
 def one_pass_profile(tables: TableSet, settings: Settings) -> DataFrame:
-    """The same rows as ``Profile.columns`` as a single query, for callers that need no more."""
-    catalog = with_name_hints(tables.catalog, settings)
-    return columns.profile_columns(catalog, value_counts(tables, settings), settings)
+    """``Profile.columns`` without the text statistics, as a single query that saves nothing."""
+    values = describe_values(count_values(abridge_prose(tables.cells())), settings)
+    profiled = columns.profile_columns(with_name_hints(tables.catalog, settings), values, settings)
+    return profiled.drop(*columns.TEXT_STATISTICS)
 
 
 class Profile(Steps):
@@ -178,7 +185,7 @@ class Profile(Steps):
     @step
     def duplicates(self) -> DataFrame:
         """Per table with identical rows: their count and samples. Keyed tables have none."""
-        keyless = self.key_prospects.where("size(single_keys) = 0")
+        keyless = self.keys.where("size(primary_key_candidates) = 0")
         every_column = "explode(sequence(0, column_count - 1)) AS column_position"
         rows = self.tables.rows(keyless.selectExpr(*TABLE, every_column))
         groups = duplicates.duplicate_groups(rows)
@@ -209,3 +216,14 @@ class Profile(Steps):
             schema = "table_id bigint, garbled_count bigint, garbled_samples array<string>"
             return local_frame(self.tables.spark, [], schema)
         return materialize(garbled_summary(rows, self._limit), "garbled")
+
+
+class KeyProfile(Profile):
+    """A profile for callers that only want ``table_facts``.
+
+    Keys depend on counts alone, so the distinct values are neither classified nor saved.
+    """
+
+    @step
+    def columns(self) -> DataFrame:
+        return one_pass_profile(self.tables, self.settings)

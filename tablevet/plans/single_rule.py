@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tablevet.functions.names import with_name_hints
 from tablevet.plans.diagnosis import Diagnosis, single_dataset
-from tablevet.plans.profile import Profile, one_pass_profile
+from tablevet.plans.profile import KeyProfile, Profile, columns_named_like, one_pass_profile
 from tablevet.rules.base import Rule, Subject, apply_rule
 from tablevet.rules.catalog import all_rules
 from tablevet.settings import Settings
@@ -19,8 +19,8 @@ def check_rule(tables: NamedTables, rule_name: str, settings: Settings) -> DataF
     tables = _concerned(tables, rule, settings)
     if rule.subject is Subject.COLUMN and not rule.needs + rule.examples_need:
         return apply_rule(one_pass_profile(tables, settings), rule)
-    dataset = single_dataset(tables.spark, tables.scope)
-    return Diagnosis(Profile(tables, settings), dataset).check(rule_name)
+    profile = (KeyProfile if rule.subject is Subject.TABLE else Profile)(tables, settings)
+    return Diagnosis(profile, single_dataset(tables.spark, tables.scope)).check(rule_name)
 
 
 def _concerned(tables: NamedTables, rule: Rule, settings: Settings) -> NamedTables:
@@ -32,7 +32,8 @@ def _concerned(tables: NamedTables, rule: Rule, settings: Settings) -> NamedTabl
     names = "names_start OR names_end" if rule.subject is Subject.PERIOD else rule.names
     if names == "true":
         return tables
-    concerned = with_name_hints(tables.catalog, settings).where(names)
-    if "links" in rule.needs and not concerned.where("may_refer").isEmpty():
-        return tables
-    return tables.only(concerned)
+    if "links" in rule.needs:
+        linkable = with_name_hints(tables.catalog, settings).where(f"({names}) AND may_refer")
+        if not linkable.isEmpty():
+            return tables
+    return columns_named_like(tables, names, settings)

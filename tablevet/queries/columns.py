@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.functions.formats import shown
 from tablevet.operators import samples, variants
-from tablevet.operators.columns import count_missing
+from tablevet.operators.columns import (
+    MAY_BE_NUMERIC,
+    MAY_BE_TEMPORAL,
+    MAY_BE_TEXTUAL,
+    count_missing,
+)
 from tablevet.operators.quantiles import QUARTILES
-from tablevet.plans.profile import one_pass_profile, value_counts
+from tablevet.plans.profile import Profile, columns_named_like, one_pass_profile, value_counts
 from tablevet.queries.inputs import SETTINGS, open_tables, trade_profile
 from tablevet.settings import KINDS
 from tablevet.sources.base import COLUMN
@@ -22,6 +27,10 @@ def _columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_pass_profile(open_tables(spark, data_dir), SETTINGS)
 
 
+def _profile(spark: SparkSession, data_dir: str, hints: str) -> Profile:
+    return Profile(columns_named_like(open_tables(spark, data_dir), hints, SETTINGS), SETTINGS)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each column is missing."""
     counted = count_missing(open_tables(spark, data_dir), SETTINGS)
@@ -79,7 +88,7 @@ def nonconforming_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean, spread, zeros and negatives of every numeric column."""
     return pick(
-        trade_profile(spark, data_dir).column_facts("spread").where("is_numeric"),
+        _profile(spark, data_dir, MAY_BE_NUMERIC).column_facts("spread").where("is_numeric"),
         """table_name column_name number_count min_value max_value mean_value std_value zero_count
         negative_count""",
     )
@@ -88,7 +97,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles and median of every numeric column."""
     return pick(
-        trade_profile(spark, data_dir).column_facts("quartiles").where("is_numeric"),
+        _profile(spark, data_dir, MAY_BE_NUMERIC).column_facts("quartiles").where("is_numeric"),
         "table_name column_name number_count q1 median q3",
         **_SHOWN_QUARTILES,
     )
@@ -97,7 +106,7 @@ def quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fences of every numeric column, with the count and the largest of the values beyond."""
     return pick(
-        trade_profile(spark, data_dir).column_facts("outliers").where("is_numeric"),
+        _profile(spark, data_dir, MAY_BE_NUMERIC).column_facts("outliers").where("is_numeric"),
         "table_name column_name low_fence high_fence outlier_count outlier_samples",
         low_fence=shown("low_fence"),
         high_fence=shown("high_fence"),
@@ -106,8 +115,9 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, layouts, and invalid and future dates of every date column."""
+    profile = _profile(spark, data_dir, MAY_BE_TEMPORAL)
     return pick(
-        trade_profile(spark, data_dir).column_facts("fault_samples").where("is_temporal"),
+        profile.column_facts("fault_samples").where("is_temporal"),
         """table_name column_name min_date max_date invalid_date_count invalid_date_samples
         future_date_count detected_formats""",
     )
@@ -115,8 +125,9 @@ def date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lengths, edge white space and wrongly decoded characters of every text column."""
+    profile = _profile(spark, data_dir, MAY_BE_TEXTUAL)
     return pick(
-        trade_profile(spark, data_dir).column_facts("fault_samples").where("is_textual"),
+        profile.column_facts("fault_samples").where("is_textual"),
         """table_name column_name min_length max_length whitespace_count whitespace_samples
         invalid_char_count invalid_char_samples""",
     )
@@ -124,7 +135,7 @@ def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that a text column spells in more than one letter case."""
-    profile = trade_profile(spark, data_dir)
+    profile = _profile(spark, data_dir, MAY_BE_TEXTUAL)
     groups = variants.case_variants(profile.tables, profile.values, profile.columns)
     return pick(
         profile.tables.named(groups),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablevet.operators import links
 from tablevet.operators.duplicates import duplicate_groups
 from tablevet.operators.hierarchy import trace_hierarchy
+from tablevet.plans.profile import KeyProfile
 from tablevet.queries import inputs
 from tablevet.queries.inputs import SETTINGS, trade_diagnosis, trade_profile
 from tablevet.support.frames import pick
@@ -15,6 +16,10 @@ from tablevet.support.scratch import materialize
 _LINK_NAMES = "from_table from_column to_table to_column"
 
 
+def _key_profile(spark: SparkSession, data_dir: str) -> KeyProfile:
+    return KeyProfile(inputs.open_tables(spark, data_dir), SETTINGS)
+
+
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group of fully identical rows, with its number of surplus copies."""
     tables = inputs.open_tables(spark, data_dir)
@@ -27,7 +32,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete and unique columns of each table, id-like ones first."""
-    tables = trade_profile(spark, data_dir).key_prospects
+    tables = _key_profile(spark, data_dir).key_prospects
     return pick(
         tables.selectExpr("table_name", "posexplode(single_keys) AS (at, key)"),
         "table_name column_name is_id_like candidate_rank",
@@ -39,7 +44,7 @@ def single_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composite_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For tables without a single-column key, the first column pairs that identify a row."""
-    tables = trade_profile(spark, data_dir).keys
+    tables = _key_profile(spark, data_dir).keys
     return pick(
         tables.selectExpr("table_name", "posexplode(composite_keys.names) AS (at, names)"),
         "table_name candidate_rank first_column second_column",
@@ -51,13 +56,13 @@ def composite_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column of each table that other tables may point at, and why it was chosen."""
-    return pick(trade_profile(spark, data_dir).keys, "table_name key_column key_basis")
+    return pick(_key_profile(spark, data_dir).keys, "table_name key_column key_basis")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, repeated rows and primary key candidates of every table."""
     return pick(
-        trade_profile(spark, data_dir).table_facts("duplicates"),
+        _key_profile(spark, data_dir).table_facts("duplicates"),
         "table_name row_count column_count duplicate_row_count primary_key_candidates",
     )
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 from tablevet.functions.formats import quoted, shown
 from tablevet.functions.text import WHITE_SPACE
+from tablevet.operators.columns import MAY_BE_TEMPORAL, MAY_BE_TEXTUAL
 from tablevet.operators.faults import Fault, faults
 from tablevet.operators.numeric import IS_OUTLIER
 from tablevet.rules.base import Rule, Subject
@@ -169,6 +170,7 @@ def _date_rules(fault: dict[str, Fault], settings: Settings) -> Iterator[Rule]:
         description="{invalid_date_count} cell(s) of {column_name} are no valid date.",
         criterion="Every value of a date column is a real day in a known layout.",
         advice="Cast to a date, which empties the cells that are none.",
+        names=MAY_BE_TEMPORAL,
         when=f"{invalid.count} > 0",
         severity="'medium'",
         action="'cast_type'",
@@ -183,6 +185,7 @@ def _date_rules(fault: dict[str, Fault], settings: Settings) -> Iterator[Rule]:
         description="{column_name} mixes the layouts {array_join(detected_formats, ', ')}.",
         criterion="A date column uses one layout.",
         advice="Rewrite all dates in the ISO layout.",
+        names=MAY_BE_TEMPORAL,
         when="size(detected_formats) > 1",
         severity="'medium'",
         action="'standardize_format'",
@@ -194,7 +197,7 @@ def _date_rules(fault: dict[str, Fault], settings: Settings) -> Iterator[Rule]:
         description="{column_name} lies in the future in {future_date_count} row(s).",
         criterion=f"{{column_name}} is no later than {settings.as_of}.",
         advice="Look for mistyped years and for placeholder dates.",
-        names=future.matters,
+        names=f"({MAY_BE_TEMPORAL}) AND {future.matters}",
         when=f"{future.count} > 0",
         severity="'low'",
         action="'investigate'",
@@ -209,6 +212,7 @@ def _date_rules(fault: dict[str, Fault], settings: Settings) -> Iterator[Rule]:
         description="{column_name} is implausibly old in {ancient_date_count} row(s).",
         criterion=f"{{column_name}} is no earlier than {settings.earliest_plausible.date()}.",
         advice="Such dates often stand in for an unknown one.",
+        names=MAY_BE_TEMPORAL,
         when=f"{ancient.count} > 0",
         severity="'medium'",
         action="'investigate'",
@@ -241,6 +245,7 @@ def _text_rules(fault: dict[str, Fault], settings: Settings) -> Iterator[Rule]:
         description="{invalid_char_count} cell(s) of {column_name} were wrongly decoded.",
         criterion="Text holds no replacement character and no UTF-8 read as Latin-1.",
         advice="Export the source again with its true encoding.",
+        names=MAY_BE_TEXTUAL,
         when=f"{garbled.count} > 0",
         severity="'medium'",
         action="'reencode'",
@@ -255,6 +260,7 @@ def _text_rules(fault: dict[str, Fault], settings: Settings) -> Iterator[Rule]:
         description="{whitespace_count} cell(s) of {column_name} have white space at an edge.",
         criterion="Text neither starts nor ends with white space.",
         advice="Strip tabs, line breaks and no-break spaces as well as spaces.",
+        names=MAY_BE_TEXTUAL,
         when=f"{padded.count} > 0",
         severity="'low'",
         action="'trim_whitespace'",
@@ -269,6 +275,7 @@ def _text_rules(fault: dict[str, Fault], settings: Settings) -> Iterator[Rule]:
         description="{column_name} spells {case_variants_count} value(s) in several letter cases.",
         criterion="Values that are equal in lower case are spelt alike.",
         advice="Use the commonest spelling of each value.",
+        names=MAY_BE_TEXTUAL,
         when="case_variants_count > 0",
         severity="'low'",
         action="'normalize_case'",

@@ -96,8 +96,8 @@ def scan_cells(
 ) -> DataFrame:
     """One row per data cell of every readable file, as untrimmed text.
 
-    ``encoding`` overrides the detected one, while the detected dialect is kept; bytes that it
-    cannot decode become U+FFFD.
+    ``encoding`` overrides the detected one with any superset of ASCII that Python knows. The
+    detected dialect is kept, and bytes that cannot be decoded become U+FFFD.
     """
     blocks, read_as = audited_blocks(files, settings or Settings()), F.col("encoding")
     if encoding:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablevet.operators.values import describe_values
+from tablevet.operators.values import abridge_prose, describe_values
 from tablevet.settings import Settings
 from tablevet.sources.tables import NamedTables
 from tablevet.streaming.runtime import Monitor, first_sightings
@@ -55,7 +55,8 @@ class ColumnProfileMonitor(Monitor):
     def _writers(self) -> dict[str, DataStreamWriter]:
         # The order of the rows plays no part, so the stream need not have an order column.
         rows = derive(self.stream, **{self._order_by: "0L"})
-        cells = NamedTables.of(self.spark, {"stream": rows}, self._order_by).cells().select(*_VALUE)
+        table = NamedTables.of(self.spark, {"stream": rows}, self._order_by)
+        cells = abridge_prose(table.cells()).select(*_VALUE)
         marked = union_all([cells, first_sightings(cells, _VALUE)])
         return {"profile": marked.writeStream.outputMode("update").foreachBatch(self._merge)}
 

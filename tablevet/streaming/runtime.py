@@ -26,12 +26,13 @@ _STATE_STORE = {
 
 
 def read_parquet_stream(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = 64 << 30
 ) -> DataFrame:
-    """A Parquet folder that gains files, or a single Parquet file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A Parquet folder that gains files, or a single Parquet file, as a stream.
+
+    A backlog is worked off in batches of about ``batch_bytes``, so a stop loses little work.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but accepts it as a glob of one choice.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

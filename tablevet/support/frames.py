@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablevet.support.storage import file_size
+
 Expression = str | Column
 
+# By default Spark does not cut files into smaller splits than this.
+_SPLIT_BYTES = 4 << 20
+
 
 def _column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
@@ -93,6 +98,9 @@ def task_count(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans stay in place."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    """Give every core a share of files too small for Spark to split; larger scans stay in place."""
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(file_size(spark, f) for f in files) < cores * _SPLIT_BYTES:
+        return frame.repartition(cores)
+    return frame

@@ -10,6 +10,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The size in bytes of one of a DataFrame's input files."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
+
+
 class Folder:
     """A folder on the cluster's storage, which need not exist yet."""
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tablevet.plans.profile import COLUMN_DETAILS, Profile
+from tablevet.plans.profile import COLUMN_DETAILS, Profile, one_pass_profile
 from tablevet.sources.tables import NamedTables
 from tablevet.support.frames import local_frame
 from tests.brute.tables import Table
@@ -135,6 +135,19 @@ def test_key_candidates(spark, rows_per_task):
     assert found["repeats"]["duplicate_row_count"] == 2
 
 
+def test_long_values_keep_their_kind_and_their_differences_in_a_single_pass(spark):
+    prose = "many words " * 500
+    table = table_of(
+        "long",
+        texts=[prose, prose, prose + " ", prose + "x"],
+        numbers=["1" * 300, "2" * 300 + "e5"],
+        gaps=[" " * 300 + "n/a", "\t" * 300 + "yes"],
+    )
+    profiled = one_pass_profile(open_tables(spark, table), SETTINGS)
+    fields = ["column_name", "null_count", "distinct_count", "detected_type"]
+    assert_rows_agree(rows_of(profiled), [column.profile for column in table.columns], fields)
+
+
 def test_typed_columns_are_judged_by_their_text(spark):
     cells = {
         "whole double": ([5.0, 0.0, -0.0, float("nan")], "float", 3),
