@@ -9,7 +9,7 @@ from tablevet.functions.text import is_missing
 from tablevet.operators.values import describe_values
 from tablevet.settings import Settings
 from tablevet.sources.tables import NamedTables
-from tablevet.support.frames import column_named, derive, spread
+from tablevet.support.frames import column_named, derive
 
 
 def mark_missing(table: DataFrame, settings: Settings, order_by: str = "row_seq") -> DataFrame:
@@ -26,6 +26,6 @@ def mark_missing(table: DataFrame, settings: Settings, order_by: str = "row_seq"
 def convert_cells(tables: NamedTables, settings: Settings) -> DataFrame:
     """One row per cell with its ``moment``, its ``number``, and whether it is or lacks a number."""
     return derive(
-        tables.named(describe_values(spread(tables.cells()), settings)),
+        tables.named(describe_values(tables.cells(), settings)),
         parse_status="IF(number IS NOT NULL, 'number', IF(is_missing, 'missing', 'invalid'))",
     )

@@ -6,7 +6,7 @@ a small hashed sample.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.functions.shapes import to_number
@@ -16,7 +16,7 @@ from tablevet.operators.quantiles import QUARTILES
 from tablevet.settings import Settings
 from tablevet.sources.base import COLUMN
 from tablevet.sources.tables import NamedTables
-from tablevet.support.frames import derive, summarize
+from tablevet.support.frames import derive, derive_once, summarize
 from tablevet.support.scratch import materialize
 
 # A HyperLogLog of 2^14 registers is off by 0.8% on average, so 5% is six standard errors.
@@ -31,20 +31,20 @@ _SAMPLED_KEYS = 4096
 _CONTAINMENT_TOLERANCE_PCT = 5
 
 
-def _present_values(tables: NamedTables, settings: Settings) -> DataFrame:
-    """The cells, with ``value`` null where the cell is missing."""
-    raw = F.col("raw_value")
-    return derive(tables.cells(), value=F.when(~is_missing(raw, settings), raw))
+def _sketch_input(cells: DataFrame, **columns: Column) -> DataFrame:
+    """Sketch aggregates interpret their arguments, so compiled code computes them first."""
+    return derive_once(cells, **columns).select(*COLUMN, *columns)
 
 
 def estimate_cardinalities(tables: NamedTables, settings: Settings) -> DataFrame:
     """Per column, exact cell counts, ``approx_distinct``, and whether it may be a key."""
+    raw = F.col("raw_value")
     counted = summarize(
-        _present_values(tables, settings),
+        _sketch_input(tables.cells(), hash=F.when(~is_missing(raw, settings), F.xxhash64(raw))),
         COLUMN,
         cell_count="count(*)",
-        value_count="count(value)",
-        estimate=_DISTINCT.format("nvl2(value, xxhash64(value), NULL)"),
+        value_count="count(hash)",
+        estimate=_DISTINCT.format("hash"),
     )
     slack = f"greatest(2, {_DISTINCT_TOLERANCE} * value_count)"
     return derive(
@@ -61,7 +61,7 @@ def estimate_quartiles(tables: NamedTables, settings: Settings) -> DataFrame:
     texts = derive(tables.cells(), text=stripped(F.col("raw_value")))
     shares = ", ".join(map(str, QUARTILES.values()))
     estimated = summarize(
-        derive(texts, number=to_number(F.col("text"))),
+        _sketch_input(texts, number=to_number(F.col("text"))),
         COLUMN,
         number_count="count(number)",
         estimates=f"percentile_approx(number, array({shares}), {_QUANTILE_ACCURACY})",
@@ -81,7 +81,7 @@ def estimate_frequent_values(
     most = int(2 / share)
     tracked = max(_TRACKED_VALUES, 15 * most)
     sketched = summarize(
-        _present_values(tables, settings).where("value IS NOT NULL"),
+        tables.cells().where(~is_missing(F.col("raw_value"), settings)),
         COLUMN,
         value_count="count(*)",
         leaders=f"approx_top_k(raw_value, {most}, {tracked})",
@@ -132,4 +132,5 @@ def estimate_containment(
 
 def _key_hashes(tables: NamedTables, settings: Settings) -> DataFrame:
     keyed = with_keys(tables.cells(), settings, key=F.col("raw_value"))
-    return keyed.where("key IS NOT NULL").selectExpr(*COLUMN, "xxhash64(key) AS hash")
+    hashed = _sketch_input(keyed, hash=F.expr("nvl2(key, xxhash64(key), NULL)"))
+    return hashed.where("hash IS NOT NULL")

@@ -148,13 +148,13 @@ def profile_folder(
 ) -> Diagnosis:
     """Diagnose one real folder: the listed ``files``, or else all of its CSV files."""
     request = {
-        "request_id": 1,
         "folder": folder_name(folder),
         "file_names": list(files),
         "business_context": business_context,
     }
     requests = local_frame(spark, [request], request_plans.REQUEST_SCHEMA)
-    return profile_requests(requests, None, output_dir, options=options)
+    named_by_folder = derive(requests, request_id="folder")
+    return profile_requests(named_by_folder, None, output_dir, options=options)
 
 
 def catalog_files(spark: SparkSession, deliveries: Deliveries, output_dir: str) -> DataFrame:

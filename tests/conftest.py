@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.default.parallelism": "3",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

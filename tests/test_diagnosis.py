@@ -8,6 +8,8 @@ from datetime import date
 import pytest
 
 from tablevet import profile_tables
+from tablevet.operators.scoring import dataset_summaries, table_scores
+from tablevet.plans.diagnosis import single_dataset
 from tablevet.rules.base import Rule
 from tests.brute.datasets import Dataset, ranked
 from tests.brute.tables import Table
@@ -181,6 +183,29 @@ def test_random_tables_split_into_tiny_pieces_equal_the_brute_force_version(spar
     assert_matches_brute_force(diagnosis, tables)
 
 
+def test_scores_are_floored_and_weighted_by_rows_with_halves_to_even(spark):
+    def frame(schema, rows):
+        return spark.createDataFrame([("d", *row) for row in rows], f"dataset string, {schema}")
+
+    severities = {1: ["critical"] * 5, 2: ["medium", "low", "info"], 3: []}
+    issues = frame(
+        "table_id long, severity string, is_expected boolean, issue_type string",
+        [(table, name, False, "other") for table, names in severities.items() for name in names],
+    )
+    links = frame("table_id long, to_table_id long", [])
+    sizes = frame("table_id long, row_count long", [(1, 2), (2, 1), (3, 1)])
+    scores = table_scores(sizes, links, issues)
+    assert {at: row["quality_score"] for at, row in keyed(scores, "table_id").items()} == {
+        1: 0,
+        2: 93,
+        3: 100,
+    }
+    sources = frame("read_status string", [("ok",)] * 3)
+    datasets = single_dataset(spark, "d")
+    [summary] = rows_of(dataset_summaries(datasets, sources, scores, links, issues))
+    assert (summary["global_quality_score"], summary["ready_for_cleaning"]) == (48.2, True)
+
+
 def test_the_future_starts_after_the_as_of_date(spark):
     frames = frames_of(spark, [table_of("days", seen_at=["2021-05-01", "2021-05-01 00:01"])])
     checked = profile_tables(spark, frames, as_of=date(2021, 5, 1)).check("issue_future_date")
