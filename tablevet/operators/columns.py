@@ -12,9 +12,24 @@ from tablevet.operators.faults import faults
 from tablevet.operators.values import TEXT
 from tablevet.settings import KINDS, Settings
 from tablevet.sources.base import COLUMN, TableSet
-from tablevet.support.frames import derive, summarize
+from tablevet.support.frames import derive, pick, summarize
 
 TEXT_STATISTICS = ("min_length", "max_length", "whitespace_count", "invalid_char_count")
+# The statistics that only make sense for one kind of column.
+_STATISTICS = {
+    "is_numeric": ("min_value", "max_value", "zero_count", "negative_count", "non_fraction_count"),
+    "is_temporal": (
+        "min_date",
+        "max_date",
+        "detected_formats",
+        "invalid_date_count",
+        "future_date_count",
+        "ancient_date_count",
+    ),
+    "is_textual": TEXT_STATISTICS,
+}
+# The layouts in use are gathered as one bit each, in this order.
+_LAYOUTS = sorted(DATE_LAYOUTS)
 
 # A name can rule a type out whatever the values are, so a job about one type can skip such columns.
 MAY_BE_NUMERIC = "NOT names_date"
@@ -51,10 +66,33 @@ def profile_columns(catalog: DataFrame, values: DataFrame, settings: Settings) -
         unique_pct=percent("distinct_count", "value_count"),
         is_unique="value_count > 0 AND distinct_count = value_count",
         is_single_key="row_count > 0 AND distinct_count = row_count",
+        min_value=shown("least_number"),
+        max_value=shown("greatest_number"),
+        detected_formats=f"""filter(
+            array({quoted_list(_LAYOUTS)}), (label, bit) -> getbit(layout_bits, bit) = 1)""",
     )
     return _keep_suitable_statistics(_with_role(_with_types(columns, settings), settings))
 
 
+def profile_values(
+    tables: TableSet, values: DataFrame, columns: DataFrame, settings: Settings
+) -> DataFrame:
+    """Give every value what the second look at the values needs to know of its column."""
+    sought = {
+        fault.is_sought: f"{fault.count} > 0 AND {fault.matters}"
+        for fault in faults(settings).values()
+    }
+    mean = "try_divide(number_sum, number_count)"
+    facts = pick(
+        columns,
+        f"""scope table_id column_position row_count may_refer expected_type profiled_role
+        is_numeric is_textual unpadded_distinct_count centre {" ".join(sought)}""",
+        centre=f"greatest(least_number, least(greatest_number, {mean}))",
+        **sought,
+    )
+    return tables.attach(values, facts, COLUMN)
+
+
 def _cells(condition: str) -> str:
     return f"sum(IF({condition}, frequency, 0))"
 
@@ -78,7 +116,7 @@ def _counts(settings: Settings) -> dict[str, str]:
 def _extremes(settings: Settings) -> dict[str, str]:
     flag_words = quoted_list((*settings.boolean_tokens, "0", "1"))
     layout_bits = " ".join(
-        f"WHEN {quoted(label)} THEN {1 << bit}" for bit, label in enumerate(sorted(DATE_LAYOUTS))
+        f"WHEN {quoted(label)} THEN {1 << bit}" for bit, label in enumerate(_LAYOUTS)
     )
     return {
         "only_flag_words": f"bool_and(is_missing OR lower({TEXT}) IN ({flag_words}))",
@@ -148,24 +186,7 @@ def _with_role(columns: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _keep_suitable_statistics(columns: DataFrame) -> DataFrame:
-    layouts = f"array({quoted_list(sorted(DATE_LAYOUTS))})"
-    numeric = {
-        "min_value": shown("least_number"),
-        "max_value": shown("greatest_number"),
-        **{name: name for name in ("zero_count", "negative_count", "non_fraction_count")},
+    kept = {
+        name: f"IF({suits}, {name}, NULL)" for suits, names in _STATISTICS.items() for name in names
     }
-    temporal = {
-        "detected_formats": f"filter({layouts}, (label, bit) -> getbit(layout_bits, bit) = 1)",
-        **{name: name for name in ("min_date", "max_date", "invalid_date_count")},
-        **{name: name for name in ("future_date_count", "ancient_date_count")},
-    }
-    textual = {name: name for name in TEXT_STATISTICS}
-    groups = {"is_numeric": numeric, "is_temporal": temporal, "is_textual": textual}
-    return derive(
-        columns,
-        **{
-            name: f"IF({suits}, {statistic}, NULL)"
-            for suits, statistics in groups.items()
-            for name, statistic in statistics.items()
-        },
-    )
+    return derive(columns, **kept)

@@ -31,6 +31,11 @@ class Fault:
         """The profile field that counts the cells with this fault."""
         return f"{self.name}_count"
 
+    @property
+    def is_sought(self) -> str:
+        """The field of a profiled value that says whether its column is searched for this fault."""
+        return f"seeks_{self.name}"
+
     @property
     def samples(self) -> str:
         """The profile field that lists the first distinct values with this fault."""

@@ -22,13 +22,9 @@ LINK = [*COLUMN, "to_table_id"]
 _TARGET_NAMES = {"to_table": "table_name", "to_column": "key_column"}
 
 
-def key_values(tables: TableSet, values: DataFrame, columns: DataFrame) -> DataFrame:
-    """The distinct normalised values of some columns, with their frequencies."""
-    facts = columns.select(*COLUMN, "row_count", "scope")
-    keyed = derive(
-        tables.attach(values.where("NOT is_missing"), facts, COLUMN),
-        key=normalized_key(F.expr(TEXT)),
-    )
+def key_values(profiled_values: DataFrame) -> DataFrame:
+    """The distinct normalised values of each column, with their frequencies."""
+    keyed = derive(profiled_values.where("NOT is_missing"), key=normalized_key(F.expr(TEXT)))
     return summarize(
         keyed, ["scope", *COLUMN, "key"], frequency="sum(frequency)", first_row="min(first_row)"
     )

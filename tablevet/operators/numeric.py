@@ -14,19 +14,14 @@ from tablevet.support.frames import derive, summarize
 IS_OUTLIER = "(low_fence - number > 1e-9 OR number - high_fence > 1e-9)"
 
 
-def mean_and_deviation(tables: TableSet, values: DataFrame, columns: DataFrame) -> DataFrame:
+def mean_and_deviation(profiled_values: DataFrame) -> DataFrame:
     """Per numeric column, ``mean_value`` and the sample standard deviation ``std_value``.
 
-    Both are taken from the distances to a first estimate of the mean (the corrected two-pass
-    method), so they stay accurate for large numbers that lie close together.
+    Both are taken from the distances to ``centre``, a first estimate of the mean (the corrected
+    two-pass method), so they stay accurate for large numbers that lie close together.
     """
-    centres = columns.where("is_numeric").selectExpr(
-        *COLUMN,
-        "row_count",
-        "greatest(least_number, least(greatest_number, number_sum / number_count)) AS centre",
-    )
     sums = summarize(
-        tables.attach(values.where("number IS NOT NULL"), centres, COLUMN),
+        profiled_values.where("is_numeric AND number IS NOT NULL"),
         [*COLUMN, "centre"],
         n="sum(frequency)",
         drift="sum(frequency * (number - centre))",

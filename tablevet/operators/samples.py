@@ -63,29 +63,18 @@ def top_value_lists(values: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def fault_samples(
-    tables: TableSet, values: DataFrame, columns: DataFrame, faults: Iterable[Fault], limit: int
-) -> DataFrame:
+def fault_samples(profiled_values: DataFrame, faults: Iterable[Fault], limit: int) -> DataFrame:
     """Per column, the first distinct values with each fault, all from one pass over the values."""
-    faults = list(faults)
-    sought = {fault: f"{fault.count} > 0 AND {fault.matters}" for fault in faults}
-    facts = columns.where(" OR ".join(f"({test})" for test in sought.values())).selectExpr(
-        *COLUMN,
-        "row_count",
-        "expected_type",
-        *(f"{test} AS seeks_{fault.name}" for fault, test in sought.items()),
-    )
-    found = {fault: f"(seeks_{fault.name} AND {fault.test})" for fault in faults}
+    found = {fault: f"({fault.is_sought} AND {fault.test})" for fault in faults}
     names = ", ".join(f"IF({test}, '{fault.name}', NULL)" for fault, test in found.items())
     faulty = (
-        tables.attach(values, facts, COLUMN)
-        .where(" OR ".join(found.values()))
+        profiled_values.where(" OR ".join(found.values()))
         .selectExpr(*COLUMN, "raw_value", "first_row", f"explode(array({names})) AS fault")
         .where("fault IS NOT NULL")
     )
     lists = {
         fault.samples: ordered_list("raw_value", where=f"fault = '{fault.name}'")
-        for fault in faults
+        for fault in found
     }
     return summarize(first_rows(faulty, [*COLUMN, "fault"], "first_row", limit), COLUMN, **lists)
 

@@ -10,7 +10,7 @@ from tablevet.functions.text import has_digit
 from tablevet.operators.graph import connected_components
 from tablevet.operators.values import count_spellings
 from tablevet.settings import Settings
-from tablevet.sources.base import COLUMN, TableSet
+from tablevet.sources.base import COLUMN
 from tablevet.support.frames import derive, first_rows, ordered_list, summarize, task_count
 from tablevet.support.scratch import materialize
 
@@ -23,9 +23,7 @@ def _is_comparable(spelling: Column, settings: Settings) -> Column:
     return (F.length(spelling) >= settings.similar_min_length) & ~has_digit(spelling)
 
 
-def label_typos(
-    tables: TableSet, values: DataFrame, columns: DataFrame, settings: Settings
-) -> DataFrame:
+def label_typos(profiled_values: DataFrame, settings: Settings) -> DataFrame:
     """Pairs of similar labels in category and text columns with a small vocabulary.
 
     The rarer label of a pair is the suspect. The rule's own limit on the vocabulary bounds what a
@@ -33,11 +31,8 @@ def label_typos(
     """
     limit = settings.typo_vocabulary
     # Unpadded values stay distinct when stripped, so too many of them rule a column out unread.
-    labelled = columns.where(
-        f"""profiled_role IN ('category', 'text')
-        AND distinct_count > 1 AND unpadded_distinct_count <= {limit}"""
-    ).select(*COLUMN, "row_count")
-    spellings = count_spellings(tables.attach(values, labelled, COLUMN))
+    may_be_labels = f"profiled_role IN ('category', 'text') AND unpadded_distinct_count <= {limit}"
+    spellings = count_spellings(profiled_values.where(may_be_labels))
     ranked = derive(
         first_rows(spellings, COLUMN, "frequency DESC, first_row", limit + 1),
         is_comparable=_is_comparable(F.col("spelling"), settings),

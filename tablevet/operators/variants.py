@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 
 from tablevet.operators.samples import count_with_samples
 from tablevet.operators.values import TEXT
-from tablevet.sources.base import COLUMN, TableSet
+from tablevet.sources.base import COLUMN
 from tablevet.support.frames import summarize
 
 
-def case_variants(tables: TableSet, values: DataFrame, columns: DataFrame) -> DataFrame:
+def case_variants(profiled_values: DataFrame) -> DataFrame:
     """One row per text column and ``lower_value`` with several ``spellings``, and its ``cells``."""
-    textual = columns.where("is_textual AND distinct_count > 1").select(*COLUMN, "row_count")
     groups = summarize(
-        tables.attach(values.where("NOT is_missing"), textual, COLUMN),
+        profiled_values.where("is_textual AND NOT is_missing"),
         [*COLUMN, f"lower({TEXT}) AS lower_value"],
         spellings=f"sort_array(collect_set({TEXT}))",
         cells="sum(frequency)",

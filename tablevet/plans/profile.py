@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tablevet.functions.names import with_name_hints
@@ -80,7 +82,7 @@ class Profile(Steps):
         """One row per table: ``keys`` widened by the named per-table steps."""
         return self._widen("keys", [name for name in steps if name != "keys"], TABLE)
 
-    def _widen(self, base: str, steps: tuple[str, ...] | list[str], on: list[str]) -> DataFrame:
+    def _widen(self, base: str, steps: Sequence[str], on: Sequence[str]) -> DataFrame:
         first, *others = self.compute(base, *steps)
         wide = left_join_all(first, (other.drop("row_count") for other in others), on)
         filled = {
@@ -106,6 +108,18 @@ class Profile(Steps):
         catalog, values = self.compute("catalog", "values")
         return materialize(columns.profile_columns(catalog, values, self.settings), "columns")
 
+    @step
+    def profiled_values(self) -> DataFrame:
+        """``values`` with the type and role of their column.
+
+        If the columns are too many to broadcast, this join is a shuffle, and it is saved so that
+        the steps that build on it do not each repeat it.
+        """
+        joined = columns.profile_values(self.tables, self.values, self.columns, self.settings)
+        if self.tables.has_small_catalog or self.columns.count() <= self.settings.rows_per_task:
+            return joined
+        return materialize(joined, "profiled-values")
+
     @step
     def samples(self) -> DataFrame:
         """Per column: its first distinct values."""
@@ -119,8 +133,7 @@ class Profile(Steps):
     @step
     def spread(self) -> DataFrame:
         """Per numeric column: mean and standard deviation."""
-        spread = numeric.mean_and_deviation(self.tables, self.values, self.columns)
-        return materialize(spread, "spread")
+        return materialize(numeric.mean_and_deviation(self.profiled_values), "spread")
 
     @step
     def quartiles(self) -> DataFrame:
@@ -139,9 +152,7 @@ class Profile(Steps):
     def fault_samples(self) -> DataFrame:
         """Per column: the first distinct values with each fault."""
         every_fault = faults(self.settings).values()
-        found = samples.fault_samples(
-            self.tables, self.values, self.columns, every_fault, self._limit
-        )
+        found = samples.fault_samples(self.profiled_values, every_fault, self._limit)
         return materialize(found, "fault-samples")
 
     @step
@@ -157,14 +168,13 @@ class Profile(Steps):
     @step
     def variants(self) -> DataFrame:
         """Per text column: the count and samples of its groups of case variants."""
-        groups = case_variants(self.tables, self.values, self.columns)
+        groups = case_variants(self.profiled_values)
         return materialize(case_variant_summary(groups, self._limit), "variants")
 
     @step
     def typos(self) -> DataFrame:
         """One row per pair of similar labels in a column with a small vocabulary."""
-        pairs = label_typos(self.tables, self.values, self.columns, self.settings)
-        return materialize(pairs, "typos")
+        return materialize(label_typos(self.profiled_values, self.settings), "typos")
 
     @step
     def periods(self) -> DataFrame:
@@ -194,8 +204,7 @@ class Profile(Steps):
     @step
     def key_values(self) -> DataFrame:
         """The distinct normalised values of every column that might be a key or refer to one."""
-        keyed = links.key_values(self.tables, self.values, self.columns.where("may_refer"))
-        return materialize(keyed, "key-values")
+        return materialize(links.key_values(self.profiled_values.where("may_refer")), "key-values")
 
     @step
     def link_sources(self) -> DataFrame:
@@ -208,6 +217,20 @@ class Profile(Steps):
         """The reference keys."""
         return links.link_targets(self.tables, *self.compute("key_values", "keys"))
 
+    @step
+    def all_key_values(self) -> DataFrame:
+        """The distinct normalised values of every column, whatever its name."""
+        return materialize(links.key_values(self.profiled_values), "all-key-values")
+
+    @step
+    def containment(self) -> DataFrame:
+        """For every column and every key of its scope: the share of its values in that key."""
+        keyed, table_keys = self.compute("all_key_values", "keys")
+        sources = links.link_sources(keyed, self.columns, table_keys)
+        targets = links.link_targets(self.tables, keyed, table_keys)
+        shared = links.overlaps(self.tables, keyed, sources, targets)
+        return links.containment_matrix(sources, targets, shared)
+
     @step
     def garbled(self) -> DataFrame:
         """Per file that is not UTF-8: what a UTF-8 reader would garble in its rows."""

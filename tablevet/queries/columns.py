@@ -136,7 +136,7 @@ def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that a text column spells in more than one letter case."""
     profile = _profile(spark, data_dir, MAY_BE_TEXTUAL)
-    groups = variants.case_variants(profile.tables, profile.values, profile.columns)
+    groups = variants.case_variants(profile.profiled_values)
     return pick(
         profile.tables.named(groups),
         "table_name column_name lower_value spellings row_count",

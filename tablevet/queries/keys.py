@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablevet.operators import links
 from tablevet.operators.duplicates import duplicate_groups
 from tablevet.operators.hierarchy import trace_hierarchy
 from tablevet.plans.profile import KeyProfile
 from tablevet.queries import inputs
 from tablevet.queries.inputs import SETTINGS, trade_diagnosis, trade_profile
 from tablevet.support.frames import pick
-from tablevet.support.scratch import materialize
 
 _LINK_NAMES = "from_table from_column to_table to_column"
 
@@ -69,13 +67,8 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column and every table's key, the share of the column's values in that key."""
-    profile = trade_profile(spark, data_dir)
-    tables, (columns, keys) = profile.tables, profile.compute("columns", "keys")
-    keyed = materialize(links.key_values(tables, profile.values, columns), "key-values")
-    sources = links.link_sources(keyed, columns, keys)
-    targets = links.link_targets(tables, keyed, keys)
     return pick(
-        links.containment_matrix(sources, targets, links.overlaps(tables, keyed, sources, targets)),
+        trade_profile(spark, data_dir).containment,
         f"{_LINK_NAMES} distinct_count matched_count containment",
         distinct_count="key_count",
     )
