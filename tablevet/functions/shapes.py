@@ -54,6 +54,11 @@ def value_kind(text: Column, layout: Column, settings: Settings) -> Column:
     )
 
 
+def is_number(text: Column) -> Column:
+    """Whether ``to_number`` would convert the text."""
+    return _matches(text, _NUMBER) & (F.abs(text.try_cast("double")) < math.inf)
+
+
 def to_number(text: Column, has_shape: Column | None = None) -> Column:
     """The nearest double of a plain or exponent number; null for other text and on overflow.
 

@@ -19,6 +19,7 @@ from tablevet.support.scratch import materialize
 
 LINK = [*COLUMN, "to_table_id"]
 
+_CROWD = 50
 _TARGET_NAMES = {"to_table": "table_name", "to_column": "key_column"}
 
 
@@ -36,17 +37,23 @@ def _parent_values(tables: TableSet, keyed: DataFrame, keys: DataFrame) -> DataF
     return tables.attach(keyed, key_columns, COLUMN).select("scope", "key", *TABLE)
 
 
-def link_targets(tables: TableSet, keyed: DataFrame, keys: DataFrame) -> DataFrame:
-    """The tables with a reference key. Keys with the same values share a ``key_set``.
+def has_crowded_scope(tables: DataFrame) -> bool:
+    """Whether some scope has so many tables that its columns and keys must not meet pairwise."""
+    return not tables.groupBy("scope").count().where(f"count > {_CROWD}").isEmpty()
 
-    A folder may hold thousands of deliveries of one table. Comparing every column with just one
-    key of each set keeps that from becoming all pairs of files. Sets are told apart by their size
-    and a 128-bit digest, and each is named after one of its tables.
+
+def link_targets(
+    tables: TableSet, keyed: DataFrame, keys: DataFrame, is_crowded: bool
+) -> DataFrame:
+    """The tables with a reference key, each with a ``key_set`` that stands for its values.
+
+    A crowded folder may hold thousands of deliveries of one table. There, keys with the same size
+    and 128-bit digest share a set, and columns are compared with just one key of each set.
     """
     targets = keys.where("key_column IS NOT NULL").select(
         "scope", *TABLE, "table_name", "key_column", "key_position", "row_count"
     )
-    if tables.has_small_catalog:
+    if not is_crowded:
         return derive(targets, key_set="table_id")
     digests = summarize(
         _parent_values(tables, keyed, targets),
@@ -109,10 +116,26 @@ def _routes(name: str, regardless_of_values: str) -> str:
         IF({regardless_of_values}, concat('named ', lower({name})), NULL)))"""
 
 
+def shortlist_targets(targets: DataFrame, members: DataFrame) -> DataFrame:
+    """Per dataset and route, the only keys that can win.
+
+    All keys on a route are equally good but for their names, and the last by name wins unless it
+    belongs to the source's own table. So two of them suffice, however many there are.
+    """
+    offered = pick(
+        targets.join(members.select("dataset", *TABLE), TABLE),
+        "dataset route to_table_id to_table to_column",
+        route=_routes("key_column", "true"),
+        to_table_id="table_id",
+        **_TARGET_NAMES,
+    )
+    last_first = "to_table DESC, to_column DESC, to_table_id DESC"
+    return first_rows(offered, ["dataset", "route"], last_first, 2)
+
+
 def best_links(
-    tables: TableSet,
     sources: DataFrame,
-    targets: DataFrame,
+    shortlist: DataFrame,
     shared: DataFrame,
     members: DataFrame,
     settings: Settings,
@@ -124,18 +147,6 @@ def best_links(
     whose name comes last. ``members`` lists the tables of each dataset; no link leaves a dataset.
     """
     members = members.select("dataset", *TABLE)
-    # Of the keys on one route the last by name wins, unless it is the source's own: two suffice.
-    offered = pick(
-        targets.join(members, TABLE),
-        "dataset route to_table_id to_table to_column",
-        route=_routes("key_column", "true"),
-        to_table_id="table_id",
-        **_TARGET_NAMES,
-    )
-    last_first = "to_table DESC, to_column DESC, to_table_id DESC"
-    shortlist = first_rows(offered, ["dataset", "route"], last_first, 2)
-    if not tables.has_small_catalog:
-        shortlist = materialize(shortlist, "shortlist")
     unmatched = derive(sources.select(*COLUMN), matched_count="0L", matched_cells="0L")
     seeking = union_all([shared, unmatched]).join(sources, COLUMN).join(members, TABLE)
     seeking = derive(seeking, route=_routes("from_column", "matched_count = 0"))
@@ -152,7 +163,6 @@ def best_links(
             name_match, matched_count, table_id = to_table_id AS is_self_reference,
             to_table, to_column, to_table_id, matched_cells))""",
     )
-    by_evidence = f"CASE WHEN NOT name_match THEN {{}} WHEN {contained} THEN {{}} ELSE {{}} END"
     return derive(
         best.selectExpr(*source, "key_count", "best.*"),
         containment="matched_count / key_count",
@@ -160,8 +170,8 @@ def best_links(
         null_count="row_count - value_count",
         orphan_count="value_count - matched_cells",
         match_pct=percent("matched_cells", "value_count"),
-        detection_method=by_evidence.format("'value_overlap'", "'both'", "'name_match'"),
-        confidence=by_evidence.format("0.6D", "0.95D", "0.7D"),
+        detection_method=f"IF(name_match, IF({contained}, 'both', 'name_match'), 'value_overlap')",
+        confidence=f"IF(name_match, IF({contained}, 0.95D, 0.7D), 0.6D)",
     )
 
 

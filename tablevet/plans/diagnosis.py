@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,10 +66,13 @@ class Diagnosis(Steps):
     @step
     def links(self) -> DataFrame:
         """One row per column that refers to a key of its dataset."""
-        tables = self.profile.tables
-        sources, targets = self.profile.compute("link_sources", "link_targets")
-        shared = links.overlaps(tables, self.profile.key_values, sources, targets)
-        best = links.best_links(tables, sources, targets, shared, self.members, self.settings)
+        profile = self.profile
+        sources, targets = profile.compute("link_sources", "link_targets")
+        shortlist = links.shortlist_targets(targets, self.members)
+        if profile.is_crowded:
+            shortlist = materialize(shortlist, "shortlist")
+        shared = links.overlaps(profile.tables, profile.key_values, sources, targets)
+        best = links.best_links(sources, shortlist, shared, self.members, self.settings)
         return materialize(best, "links")
 
     @step
@@ -118,11 +122,7 @@ class Diagnosis(Steps):
         return self._with_reported_roles("samples")
 
     def _with_reported_roles(self, *steps: str) -> DataFrame:
-        facts, roles = map_concurrently(
-            self.spark,
-            operator.call,
-            [lambda: self.profile.column_facts(*steps), lambda: self.reported_roles],
-        )
+        facts, [roles] = self._side_by_side(steps, ["reported_roles"])
         return facts.join(roles.drop("table_name", "column_name", "row_count"), COLUMN)
 
     @step
@@ -217,22 +217,22 @@ class Diagnosis(Steps):
         """One row per dataset and column, with the named per-column steps of the profile.
 
         ``keys`` adds the position of the table's key, ``links`` the column's link and final role,
-        and ``orphan_samples`` the link's first orphans as well.
+        and ``orphan_samples`` with it the link's first orphans.
         """
-        parts = {"columns": lambda: self.profile.column_facts(*sorted(_PROFILE_STEPS & {*needs}))}
+        details = sorted(_PROFILE_STEPS.intersection(needs))
+        link_step = "links_with_samples" if "orphan_samples" in needs else "links"
+        facts, found = self._side_by_side(details, [link_step] if "links" in needs else [])
+        facts = self._in_datasets(facts)
         if "keys" in needs:
-            parts["keys"] = lambda: self.profile.keys
-        if "orphan_samples" in needs:
-            parts["links"] = lambda: self.links_with_samples
-        elif "links" in needs:
-            parts["links"] = lambda: self.links
-        results = map_concurrently(self.spark, operator.call, parts.values())
-        ready = dict(zip(parts, results, strict=True))
-
-        facts = self._in_datasets(ready["columns"])
-        if "keys" in ready:
-            facts = facts.join(ready["keys"].select(*TABLE, "key_position"), TABLE)
-        return links.with_link_roles(facts, ready["links"]) if "links" in ready else facts
+            facts = facts.join(self.profile.keys.select(*TABLE, "key_position"), TABLE)
+        return links.with_link_roles(facts, *found) if found else facts
+
+    def _side_by_side(
+        self, details: Sequence[str], results: Sequence[str]
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """The profile's column facts and some results of the diagnosis, computed concurrently."""
+        work = [partial(self.profile.column_facts, *details), partial(self.compute, *results)]
+        return tuple(map_concurrently(self.spark, operator.call, work))
 
     def _in_datasets(self, facts: DataFrame) -> DataFrame:
         return facts.drop("table_name").join(self.members, TABLE)

@@ -215,7 +215,12 @@ class Profile(Steps):
     @step
     def link_targets(self) -> DataFrame:
         """The reference keys."""
-        return links.link_targets(self.tables, *self.compute("key_values", "keys"))
+        return links.link_targets(self.tables, *self.compute("key_values", "keys", "is_crowded"))
+
+    @step
+    def is_crowded(self) -> bool:
+        """Whether link discovery must guard against a scope with very many tables."""
+        return not self.tables.has_small_catalog and links.has_crowded_scope(self.key_prospects)
 
     @step
     def all_key_values(self) -> DataFrame:
@@ -227,7 +232,7 @@ class Profile(Steps):
         """For every column and every key of its scope: the share of its values in that key."""
         keyed, table_keys = self.compute("all_key_values", "keys")
         sources = links.link_sources(keyed, self.columns, table_keys)
-        targets = links.link_targets(self.tables, keyed, table_keys)
+        targets = links.link_targets(self.tables, keyed, table_keys, self.is_crowded)
         shared = links.overlaps(self.tables, keyed, sources, targets)
         return links.containment_matrix(sources, targets, shared)
 

@@ -6,12 +6,14 @@ steps work alike on a table and on a stream, and one file's fault cannot touch a
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.functions import delimited, encodings
 from tablevet.functions.formats import quoted, quoted_list, sentence
-from tablevet.functions.shapes import to_number
+from tablevet.functions.shapes import is_number
 from tablevet.functions.text import stripped
 from tablevet.support.frames import derive, derive_once
 
@@ -37,8 +39,25 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def with_encoding(files: DataFrame) -> DataFrame:
     """Add the ``encoding`` that all of the bytes point to."""
-    traits = derive_once(files, byte_traits=encodings.byte_traits(F.col("raw_bytes")))
-    return derive(traits, encoding=encodings.encoding_of(F.col("byte_traits")))
+    traits, encoding = _encoding_columns()
+    return derive(derive_once(files, byte_traits=traits), encoding=encoding)
+
+
+@cache
+def _encoding_columns() -> tuple[Column, Column]:
+    return encodings.byte_traits(F.col("raw_bytes")), encodings.encoding_of(F.col("byte_traits"))
+
+
+@cache
+def _head_columns() -> tuple[Column, dict[str, Column]]:
+    """The text of the head, and the widths of its records under each delimiter that occurs."""
+    head = F.col("head")
+    widths = {
+        f"widths_{rank}": F.when(F.contains(head, sign), delimited.field_counts(head, sign))
+        for rank, sign in enumerate(map(F.lit, DELIMITERS))
+    }
+    head_bytes = F.substring("raw_bytes", 1, HEAD_BYTES)
+    return encodings.decoded(head_bytes, F.col("encoding"), F.lit(True)), widths
 
 
 def with_delimiter(files: DataFrame) -> DataFrame:
@@ -46,15 +65,8 @@ def with_delimiter(files: DataFrame) -> DataFrame:
 
     Ties go to more fields. If none splits the first record, a comma is taken: ``is_default``.
     """
-    head = F.substring("raw_bytes", 1, HEAD_BYTES)
-    files = derive_once(files, head=encodings.decoded(head, F.col("encoding"), F.lit(True)))
-    widths = {
-        f"widths_{rank}": F.when(
-            F.contains(F.expr("head"), F.lit(delimiter)),
-            delimited.field_counts(F.expr("head"), F.lit(delimiter)),
-        )
-        for rank, delimiter in enumerate(DELIMITERS)
-    }
+    head, widths = _head_columns()
+    files = derive_once(files, head=head)
     scores = ", ".join(
         f"""IF(get({name}, 0) > 1, named_struct(
             'steady', size(filter({name}, width -> width = {name}[0])), 'fields', {name}[0],
@@ -73,16 +85,7 @@ def with_dialect(files: DataFrame) -> DataFrame:
     A column whose first cells are all numbers, or all texts of one length, votes for a header if
     the first record breaks that pattern and against if it keeps it. A tie means no header.
     """
-    delimiter = F.col("delimiter")
-
-    def pattern_of(cell: Column) -> Column:
-        return F.when(F.isnull(to_number(stripped(cell))), F.length(cell)).otherwise(-1)
-
-    records = F.slice(delimited.split_records(F.col("head"), delimiter), 1, 1 + HEADER_WITNESSES)
-    patterns = F.transform(
-        records, lambda record: F.transform(delimited.split_fields(record, delimiter), pattern_of)
-    )
-    files = derive_once(with_delimiter(files), patterns=patterns)
+    files = derive_once(with_delimiter(files), patterns=_cell_patterns())
     files = derive_once(
         files, witnesses="filter(patterns, (row, at) -> at > 0 AND size(row) = size(patterns[0]))"
     )
@@ -95,28 +98,52 @@ def with_dialect(files: DataFrame) -> DataFrame:
     return derive_once(files, has_header=has_header).drop("head", "patterns", "witnesses")
 
 
-def block_text(encoding: Column) -> Column:
-    """The text of a block of whole records, which starts at byte ``block_start`` of its file."""
-    return encodings.decoded(F.col("raw_bytes"), encoding, F.expr("block_start = 0"))
+@cache
+def _cell_patterns() -> Column:
+    """For the first records of the head, each cell's length, or -1 if it is a number."""
+    delimiter = F.col("delimiter")
+
+    def patterns(cells: Column) -> Column:
+        return F.zip_with(
+            cells,
+            F.transform(cells, stripped),
+            lambda cell, text: F.when(is_number(text), -1).otherwise(F.length(cell)),
+        )
+
+    records = F.slice(delimited.split_records(F.col("head"), delimiter), 1, 1 + HEADER_WITNESSES)
+    fields = F.transform(records, lambda record: delimited.split_fields(record, delimiter))
+    return F.transform(fields, patterns)
+
+
+@cache
+def block_text(encoding: str | None = None) -> Column:
+    """The text of a block that starts at ``block_start``, in the detected or the given encoding."""
+    read_as = F.lit(encoding) if encoding else F.col("encoding")
+    return encodings.decoded(F.col("raw_bytes"), read_as, F.expr("block_start = 0"))
 
 
 def with_outline(blocks: DataFrame) -> DataFrame:
     """Add each block's number of records, their greatest width, the first, and how it ends."""
-    text, delimiter = F.col("text"), F.col("delimiter")
-    outlined = derive_once(
-        derive_once(blocks, text=block_text(F.col("encoding"))),
-        widths=delimited.field_counts(text, delimiter),
-        first_record=delimited.first_record(text, delimiter),
-        ends_open=delimited.ends_inside_quotes(text, delimiter),
-    )
+    of_text, first_fields = _outline_columns()
     return derive_once(
-        outlined,
+        derive_once(derive_once(blocks, text=block_text()), **of_text),
         record_count="bigint(size(widths))",
         most_fields="array_max(widths)",
-        first_fields=delimited.split_fields(F.col("first_record"), delimiter),
+        first_fields=first_fields,
     ).drop("text", "widths", "first_record")
 
 
+@cache
+def _outline_columns() -> tuple[dict[str, Column], Column]:
+    text, delimiter = F.col("text"), F.col("delimiter")
+    of_text = {
+        "widths": delimited.field_counts(text, delimiter),
+        "first_record": delimited.first_record(text, delimiter),
+        "ends_open": delimited.ends_inside_quotes(text, delimiter),
+    }
+    return of_text, delimited.split_fields(F.col("first_record"), delimiter)
+
+
 def with_status(files: DataFrame) -> DataFrame:
     """Grade outlined files: ``error`` if unreadable, ``warning`` if not UTF-8, else ``ok``."""
     failure = "read_failure" if "read_failure" in files.columns else "NULL"

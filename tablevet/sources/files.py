@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.functions import delimited, encodings
@@ -72,7 +72,7 @@ def file_audits(blocks: DataFrame) -> DataFrame:
     return describe_files(blocks.where("block_start = 0").drop("raw_bytes"))
 
 
-def _unsplit_records(blocks: DataFrame, encoding: Column) -> DataFrame:
+def _unsplit_records(blocks: DataFrame, encoding: str | None = None) -> DataFrame:
     found = delimited.split_records(audit.block_text(encoding), F.col("delimiter"))
     readable = blocks.where("read_status != 'error'")
     records = readable.select("*", F.posexplode(found).alias("at", "record"))
@@ -86,7 +86,7 @@ def _with_cells(records: DataFrame) -> DataFrame:
     return derive(split, cells="concat(fields, array_repeat('', column_count - size(fields)))")
 
 
-def _table_rows(blocks: DataFrame, encoding: Column) -> DataFrame:
+def _table_rows(blocks: DataFrame, encoding: str | None = None) -> DataFrame:
     records = _with_cells(_unsplit_records(blocks, encoding))
     return records.selectExpr("file_id AS table_id", "row_seq", "cells")
 
@@ -99,10 +99,10 @@ def scan_cells(
     ``encoding`` overrides the detected one with any superset of ASCII that Python knows. The
     detected dialect is kept, and bytes that cannot be decoded become U+FFFD.
     """
-    blocks, read_as = audited_blocks(files, settings or Settings()), F.col("encoding")
+    blocks = audited_blocks(files, settings or Settings())
     if encoding:
-        blocks, read_as = _in_encoding(blocks, encoding), F.lit("UTF-8")
-    cells = _with_cells(_unsplit_records(blocks, read_as)).selectExpr(
+        blocks = _in_encoding(blocks, encoding)
+    cells = _with_cells(_unsplit_records(blocks)).selectExpr(
         "file_id",
         "row_seq AS record_no",
         "posexplode(arrays_zip(column_names, cells)) AS (column_position, cell)",
@@ -149,13 +149,13 @@ class CsvFiles(TableSet):
 
     @step
     def _rows(self) -> DataFrame:
-        return materialize(_table_rows(self._blocks, F.col("encoding")), "records")
+        return materialize(_table_rows(self._blocks), "records")
 
     def rows(self, wanted: DataFrame | None = None, keep_nulls: bool = False) -> DataFrame:
         return self._rows
 
     def rows_as_utf8(self) -> DataFrame:
-        return _table_rows(self._blocks.where("read_status = 'warning'"), F.lit("UTF-8"))
+        return _table_rows(self._blocks.where("read_status = 'warning'"), "UTF-8")
 
     def attach(
         self, data: DataFrame, facts: DataFrame, on: Sequence[str], row: str = "first_row"

@@ -21,6 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.support.storage import Folder, OwnedPath
 
+_WRITE_OPTIONS = {
+    # Rows may hold megabytes, so page and row group sizes are checked from the first row on.
+    "parquet.page.size.row.check.min": "1",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _lock = threading.Lock()
 # The scratch folders in use, by the shared folder they lie in.
 _process_folders: dict[str, OwnedPath] = {}
@@ -52,8 +58,7 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` now and return it as a scan of a scratch table."""
     spark = frame.sparkSession
     path = scratch_path(spark, name)
-    # Rows may hold megabytes, so page and row group sizes are checked from the first row on.
-    frame.write.option("parquet.page.size.row.check.min", "1").parquet(path)
+    frame.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

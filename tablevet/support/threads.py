@@ -7,10 +7,10 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import cached_property
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -48,6 +48,6 @@ class Steps:
 
     spark: SparkSession
 
-    def compute(self, *names: str) -> list[DataFrame]:
+    def compute(self, *names: str) -> list[Any]:
         """Several results at once, with their Spark jobs running concurrently."""
         return map_concurrently(self.spark, lambda name: getattr(self, name), names)

@@ -165,6 +165,7 @@ def test_a_crowded_folder_and_its_neighbours_equal_the_brute_force_version(spark
     issues = [row | {"dataset": name} for name, d in datasets.items() for row in ranked(d.findings)]
     assert_rows_agree(rows_of(diagnosis.relationships), links, ["dataset", *LINK])
     assert_rows_agree(rows_of(diagnosis.issues), issues, ["dataset", *ISSUE])
+    assert diagnosis.profile.is_crowded
     assert keyed(diagnosis.errors, "dataset").keys() == {"no_csv", "broken"}
     assert diagnosis.summary.count() == len(datasets)
 
