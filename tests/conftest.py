@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "4m",
             "spark.default.parallelism": "3",
             "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "3",

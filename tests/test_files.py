@@ -17,7 +17,7 @@ from tablevet import (
 )
 from tablevet.plans.requests import REQUEST_SCHEMA
 from tablevet.sources.exports import EXPORT_ORDER, read_export
-from tablevet.sources.files import audited_blocks, scan_cells
+from tablevet.sources.files import audited_blocks, file_audits, scan_cells
 from tablevet.sources.listing import folder_frame, list_files
 from tablevet.support.frames import local_frame
 from tests.brute.datasets import Dataset, ranked
@@ -211,6 +211,25 @@ def test_a_real_folder_is_reported_and_left_unchanged(spark, tmp_path):
     assert {path: (tmp_path / path).read_bytes() for path in contents} == contents
 
 
+def test_real_folders_may_be_given_as_paths_or_uris_and_may_be_absent(spark, tmp_path):
+    write_files(tmp_path, {"one/a b.csv": b"a_id\n1\n1\n", "two/c%20.csv": b"a_id\n1\n2\n"})
+    folders = [str(tmp_path / "one"), (tmp_path / "two").as_uri(), str(tmp_path / "absent")]
+    diagnosis = profile_folders(spark, folders, options=OPTIONS)
+    found = {row.dataset: (row.table_name, row.row_count) for row in diagnosis.files.collect()}
+    assert found == {folders[0]: ("a b", 2), folders[1]: ("c%20", 2)}
+    assert keyed(diagnosis.errors, "dataset").keys() == {folders[2]}
+
+
+@pytest.mark.parametrize("block_bytes", [2, SETTINGS.block_bytes])
+def test_a_file_that_vanishes_after_the_listing_is_unreadable(spark, tmp_path, block_bytes):
+    write_files(tmp_path, {"stays.csv": b"a,b\n1,2\n3,4\n", "goes.csv": b"a,b\n1,2\n3,4\n"})
+    listing = list_files(folder_frame(spark, [tmp_path]))
+    (tmp_path / "goes.csv").unlink()
+    audits = file_audits(audited_blocks(listing, replace(SETTINGS, block_bytes=block_bytes)))
+    statuses = {row["table_name"]: row["read_status"] for row in rows_of(audits)}
+    assert statuses == {"stays": "ok", "goes": "error"}
+
+
 def write_export(folder, parts):
     folder.mkdir(parents=True)
     for name, rows in parts.items():

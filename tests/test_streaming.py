@@ -3,12 +3,15 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablevet.queries import streams
 from tablevet.sinks.publication import Publication
+from tablevet.streaming.duplicate_keys import DuplicateKeyMonitor
+from tablevet.streaming.runtime import read_parquet_stream
 from tablevet.streaming.upserts import UpsertTable
 from tests.brute import cells
 from tests.brute.answers import answers_for
@@ -75,6 +78,34 @@ def test_shuffled_deliveries_with_stops_give_the_batch_answer(
         assert logged.count() == sum(file.is_csv and not file.readable for file in truth.files)
 
 
+def test_a_running_monitor_tells_resends_from_conflicts_across_batches(spark, tmp_path):
+    batches = [
+        [("A", "x"), ("B", None), ("NA", "x"), ("C", "x")],
+        [("A", "x"), ("B", ""), ("NA", "y"), ("a", "x")],
+        [("A", "x "), ("C ", "x")],
+    ]
+    (tmp_path / "in").mkdir()
+    schema = "row_seq bigint, code string, note string"
+    stream = read_parquet_stream(spark, tmp_path / "in", schema, batch_bytes=1)
+    monitor = DuplicateKeyMonitor(stream, tmp_path / "out", "code")
+    [query] = monitor.start(processingTime="0 seconds")
+    try:
+        for at, batch in enumerate(batches):
+            rows = [
+                {"row_seq": 10 * at + place, "code": code, "note": note}
+                for place, (code, note) in enumerate(batch)
+            ]
+            pq.write_table(pa.Table.from_pylist(rows), tmp_path / "draft")
+            (tmp_path / "draft").rename(tmp_path / "in" / f"{at}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(map(tuple, monitor.catch_up().collect())) == [
+        ("A", 3, 2, 0, 20),
+        ("B", 2, 1, 1, 11),
+    ]
+
+
 def test_upserts_count_once_and_remove_only_their_own_old_parts(spark, tmp_path):
     def open_table():
         return UpsertTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], {"n": "sum"}, 2)
