@@ -87,9 +87,10 @@ def profile_exports(
 
     Each table is a file ``<table>.csv`` or a subfolder of part files.
     """
+    options = options or Options()
     return profile_tables(
         spark,
-        export_loaders(spark, folder, delimiter),
+        export_loaders(spark, folder, delimiter, options.settings.block_bytes),
         output_dir,
         order_by=EXPORT_ORDER,
         source_dir=str(folder),

@@ -72,23 +72,25 @@ def file_audits(blocks: DataFrame) -> DataFrame:
     return describe_files(blocks.where("block_start = 0").drop("raw_bytes"))
 
 
-def _unsplit_records(blocks: DataFrame, encoding: str | None = None) -> DataFrame:
-    found = delimited.split_records(audit.block_text(encoding), F.col("delimiter"))
-    readable = blocks.where("read_status != 'error'")
-    records = readable.select("*", F.posexplode(found).alias("at", "record"))
-    numbered = derive(records, row_seq="records_before + at + IF(has_header, 0, 1)")
-    return numbered.where("row_seq > 0")
-
+def split_blocks(blocks: DataFrame, encoding: str | None = None) -> DataFrame:
+    """One row per data record of the readable files, numbered from 1 in ``row_seq``.
 
-def _with_cells(records: DataFrame) -> DataFrame:
-    """Split each record, filling a short one with empty text."""
-    split = derive(records, fields=delimited.split_fields(F.col("record"), F.col("delimiter")))
-    return derive(split, cells="concat(fields, array_repeat('', column_count - size(fields)))")
+    ``fields`` is the record as it stands, and ``cells`` fills a short one with empty text.
+    """
+    delimiter = F.col("delimiter")
+    found = delimited.split_records(audit.block_text(encoding), delimiter)
+    readable = blocks.where("read_status != 'error'")
+    records = derive(
+        readable.select("*", F.posexplode(found).alias("at", "record")),
+        row_seq="records_before + at + IF(has_header, 0, 1)",
+        fields=delimited.split_fields(F.col("record"), delimiter),
+    )
+    filled = "concat(fields, array_repeat('', column_count - size(fields)))"
+    return derive(records.where("row_seq > 0"), cells=filled)
 
 
 def _table_rows(blocks: DataFrame, encoding: str | None = None) -> DataFrame:
-    records = _with_cells(_unsplit_records(blocks, encoding))
-    return records.selectExpr("file_id AS table_id", "row_seq", "cells")
+    return split_blocks(blocks, encoding).selectExpr("file_id AS table_id", "row_seq", "cells")
 
 
 def scan_cells(
@@ -102,7 +104,7 @@ def scan_cells(
     blocks = audited_blocks(files, settings or Settings())
     if encoding:
         blocks = _in_encoding(blocks, encoding)
-    cells = _with_cells(_unsplit_records(blocks)).selectExpr(
+    cells = split_blocks(blocks).selectExpr(
         "file_id",
         "row_seq AS record_no",
         "posexplode(arrays_zip(column_names, cells)) AS (column_position, cell)",

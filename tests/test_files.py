@@ -19,6 +19,7 @@ from tablevet.plans.requests import REQUEST_SCHEMA
 from tablevet.sources.exports import EXPORT_ORDER, read_export
 from tablevet.sources.files import audited_blocks, file_audits, scan_cells
 from tablevet.sources.listing import folder_frame, list_files
+from tablevet.sources.tables import SPARK_ERRORS
 from tablevet.support.frames import local_frame
 from tests.brute.datasets import Dataset, ranked
 from tests.helpers import (
@@ -51,6 +52,7 @@ KNOWN = {
     b"a,b\n1,2,3": ("ASCII", ",", ["a", "b"], "error"),
     b'a,b\n1,"2""': ("ASCII", ",", ["a", "b"], "error"),
 }
+LINE_BREAKS = ["\n", "\r", "\r\n"]
 AUDIT = ["file_name", "encoding", "delimiter", "has_header", "read_status", "row_count"]
 CELL = ["file_name", "record_no", "column_position", "column_name", "cell_text"]
 
@@ -237,8 +239,10 @@ def write_export(folder, parts):
             csv.writer(file, lineterminator="\n").writerows(rows)
 
 
-@pytest.mark.parametrize("breaks", [[], ["\n", "\r", "\r\n"]])
-def test_exports_come_back_cell_for_cell_and_in_order(spark, tmp_path, breaks):
+@pytest.mark.parametrize(
+    ("breaks", "block_bytes"), [([], 500), (LINE_BREAKS, 500), (LINE_BREAKS, SETTINGS.block_bytes)]
+)
+def test_exports_come_back_cell_for_cell_and_in_order(spark, tmp_path, breaks, block_bytes):
     chance = random.Random(2)
     pieces = [*' \t\xa0",#\\é😀a', "NA", *breaks]
     rows = [
@@ -251,12 +255,19 @@ def test_exports_come_back_cell_for_cell_and_in_order(spark, tmp_path, breaks):
     parts = {"p2.csv": header + rows[:500], "p10 x.csv": header + rows[500:], "p11.csv": header}
     write_export(tmp_path / "t[1]", parts)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
-        table = read_export(spark, str(tmp_path / "t[1]"))
+        table = read_export(spark, str(tmp_path / "t[1]"), block_bytes=block_bytes)
     assert table.columns == [*header[0], EXPORT_ORDER]
     read = [[cell or "" for cell in row[:-1]] for row in table.orderBy(EXPORT_ORDER).collect()]
     assert read == rows
 
 
+@pytest.mark.parametrize("last_record", [b"1", b"1,2,3", b'1,"2'])
+def test_a_bad_record_makes_an_export_in_blocks_unreadable(spark, tmp_path, last_record):
+    write_files(tmp_path, {"t.csv": b"a,b\n" + b'1,"two\nlines"\n' * 20 + last_record})
+    with pytest.raises(SPARK_ERRORS, match="t.csv"):
+        read_export(spark, str(tmp_path / "t.csv"), block_bytes=5)
+
+
 def test_an_export_that_cannot_be_read_is_logged_and_skipped(spark, tmp_path):
     exports = {"good.csv": b"a_id\n1\n2\n", "ragged/1.csv": b"a,b\n1,2,3\n", "no.csv": b""}
     write_files(tmp_path, exports)
