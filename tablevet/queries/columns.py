@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.functions.formats import shown
@@ -14,10 +16,11 @@ from tablevet.operators.columns import (
 )
 from tablevet.operators.quantiles import QUARTILES
 from tablevet.plans.profile import Profile, columns_named_like, one_pass_profile, value_counts
-from tablevet.queries.inputs import SETTINGS, open_tables, trade_profile
+from tablevet.queries.inputs import SETTINGS, open_tables, read_table, trade_profile
 from tablevet.settings import KINDS
 from tablevet.sources.base import COLUMN
-from tablevet.support.frames import pick
+from tablevet.sources.tables import NamedTables
+from tablevet.support.frames import pick, spread
 
 _TYPED_TABLES = ("customer", "part", "orders", "lineitem", "events", "documents")
 _SHOWN_QUARTILES = {name: shown(name) for name in QUARTILES}
@@ -69,8 +72,13 @@ def semantic_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed warehouse tables, profiled by the text of their cells like any raw table."""
+
+    def load(name: str) -> DataFrame:
+        return spread(read_table(spark, data_dir, name))
+
+    tables = NamedTables.of(spark, {name: partial(load, name) for name in _TYPED_TABLES})
     return pick(
-        one_pass_profile(open_tables(spark, data_dir, _TYPED_TABLES), SETTINGS),
+        one_pass_profile(tables, SETTINGS),
         """table_name column_name row_count null_count distinct_count detected_type expected_type
         semantic_role""",
         semantic_role="profiled_role",
