@@ -94,7 +94,10 @@ class Diagnosis(Steps):
     @step
     def relationships(self) -> DataFrame:
         """The links of each dataset, numbered by table and column."""
-        found = self.links_with_samples if self.with_examples else self.links
+        if self.with_examples:
+            found = self.links_with_samples
+        else:
+            found = derive(self.links, orphan_samples="CAST(NULL AS array<string>)")
         order = ("from_table", *COLUMN)
         numbered = number_rows(found, "dataset", order, "link_no", self.settings.rows_per_task)
         return derive(numbered, relationship_id="format_string('REL-%03d', link_no)")

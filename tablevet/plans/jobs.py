@@ -194,13 +194,11 @@ def _diagnose(
     output_dir: str | None,
     options: Options,
 ) -> Diagnosis:
+    subject = (profile, datasets, sources, options.with_examples)
     if options.reviews is None and options.model is None:
-        with_examples = options.with_examples or output_dir is not None
-        diagnosis = Diagnosis(profile, datasets, sources, with_examples)
+        diagnosis = Diagnosis(*subject)
     else:
-        diagnosis = ReviewedDiagnosis(
-            profile, datasets, sources, reviews=options.reviews, model=options.model
-        )
+        diagnosis = ReviewedDiagnosis(*subject, reviews=options.reviews, model=options.model)
     if output_dir is not None:
         write_report(diagnosis, output_dir, options.report_parts)
     return diagnosis

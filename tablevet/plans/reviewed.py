@@ -26,13 +26,14 @@ class ReviewedDiagnosis(Diagnosis):
         profile: Profile,
         datasets: DataFrame,
         sources: DataFrame | None = None,
+        with_examples: bool = True,
         *,
         reviews: DataFrame | None = None,
         model: assistant.LanguageModel | None = None,
     ) -> None:
         if reviews is None and model is None:
             raise ValueError("A reviewed diagnosis needs reviews or a model.")
-        super().__init__(profile, datasets, sources)
+        super().__init__(profile, datasets, sources, with_examples)
         self._deliveries = reviews
         self._model = model
 

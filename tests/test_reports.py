@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tablevet import Publication, cli, profile_tables, write_report
+from tablevet import Options, Publication, cli, profile_tables, write_report
 from tablevet.sinks.markdown import markdown_lines, markdown_text
 from tablevet.sinks.publication import Output, Run
 from tablevet.sinks.report import report_documents, reported_columns
@@ -99,8 +99,9 @@ def test_the_command_line_publishes_a_page_and_signals_readiness(spark, tmp_path
     assert "seen_at lies in the future" in "".join(page.read_text() for page in pages)
 
 
-def test_a_dataset_without_tables_has_empty_sections(spark, tmp_path):
-    profile_tables(spark, {}, str(tmp_path))
+@pytest.mark.parametrize("with_examples", [True, False])
+def test_a_dataset_without_tables_has_empty_sections(spark, tmp_path, with_examples):
+    profile_tables(spark, {}, str(tmp_path), options=Options(with_examples=with_examples))
     report = raw_report(Publication(spark, tmp_path))
     assert report["tables"] == report["relationships"] == report["issues"] == []
     assert report["summary"]["global_quality_score"] == 0
