@@ -13,7 +13,7 @@ import contextlib
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
@@ -39,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tablevet-"))
     return context.getCheckpointDir()
@@ -54,11 +54,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{folders[parent].path}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame, name: str) -> DataFrame:
+def materialize(
+    frame: DataFrame, name: str, write_options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``frame`` now and return it as a scan of a scratch table."""
     spark = frame.sparkSession
     path = scratch_path(spark, name)
-    frame.write.options(**_WRITE_OPTIONS).parquet(path)
+    frame.write.options(**_WRITE_OPTIONS, **(write_options or {})).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
