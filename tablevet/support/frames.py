@@ -97,6 +97,11 @@ def task_count(frame: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that the planner expects, which for a plain table is that of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of files too small for Spark to split; larger scans stay in place."""
     spark, files = frame.sparkSession, frame.inputFiles()
