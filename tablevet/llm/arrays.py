@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -159,6 +160,20 @@ class Bytes(NamedTuple):
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel()])
         return binary_cells(self.data, edges).take(np.arange(1, 2 * len(starts), 2))
 
+    def among(self, characters: str) -> np.ndarray:
+        """Whether each byte is one of these ASCII characters."""
+        table = bytes(chr(byte) in characters for byte in range(256))
+        return np.frombuffer(self.data.tobytes().translate(table), bool)
+
+    def letters(self) -> np.ndarray:
+        """Whether each byte is part of a letter or digit, judged outside ASCII by Unicode block."""
+        data = self.data
+        signs = np.zeros(len(data) + 3, bool)
+        # The first bytes of Latin-1 signs, of general punctuation and symbols, and of emoji.
+        for lead, length in ((0xC2, 2), (0xE2, 3), (0xF0, 4)):
+            signs[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = True
+        return self.among(ascii_letters + digits) | (data > 0x7F) & ~signs[:-3]
+
     def count(self, marked: np.ndarray) -> np.ndarray:
         """How many ``marked`` bytes each cell holds."""
         return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets))

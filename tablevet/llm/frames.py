@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablevet.llm.arrays import bounded_slices, numbers
 from tablevet.support.frames import column_named, task_count
 from tablevet.support.scratch import materialize
 
+Transform = Callable[[pa.Array], pa.Array]
+
 # A document's text as the operators see it: never null, and valid UTF-8.
 TEXT = "coalesce(make_valid_utf8(string(text)), '')"
 
+_SLICE_SIZE = 1 << 21
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may hold megabytes, and a reader loads up to a whole row group at once.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
@@ -28,6 +36,27 @@ def save(frame: DataFrame, name: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def sliced_udf(
+    start: Callable[[], Transform], schema: str, size: Transform
+) -> Callable[[Column], Column]:
+    """A column function that calls ``start`` once per task, and feeds its result small slices."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transform = None
+        for cells in batches:
+            transform = transform or start()
+            for part in bounded_slices(numbers(size(cells).fill_null(0)) + 1, _SLICE_SIZE):
+                yield transform(cells[part])
+
+    return F.arrow_udf(apply, schema)
+
+
+def text_udf(start: Callable[[], Transform], schema: str) -> Callable[[Column], Column]:
+    """A ``sliced_udf`` over texts, which it gets as valid UTF-8 and empty in place of null."""
+    function = sliced_udf(start, schema, pc.binary_length)
+    return lambda text: function(F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit("")))
+
+
 def attach(frame: DataFrame, fields: Column, schema: str) -> DataFrame:
     """Add the ``fields`` of a struct, computed once per row; they replace like-named columns."""
     names = StructType.fromDDL(schema).names
@@ -61,4 +90,6 @@ def by_bucket(frame: DataFrame, column: str, buckets: int) -> GroupedData:
     Such groups cost far more to compute than their bytes suggest, so they are not left to hash
     partitioning and to the coalescing of small partitions.
     """
-    return frame.repartitionById(min(buckets, task_count(frame)), column).groupBy(column)
+    tasks = min(buckets, task_count(frame))
+    dealt = frame.withColumn("task", F.expr(f"int({column} % {tasks})"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", column)

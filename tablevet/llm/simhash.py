@@ -8,8 +8,8 @@ to their entries checked. No link is missed, and no more links are kept than con
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
@@ -28,15 +28,13 @@ from tablevet.llm.arrays import (
     opens_run,
     owners_of,
     ranges,
-    text_slices,
 )
-from tablevet.llm.frames import TEXT, boxed, bucket_count, by_bucket, save, unboxed
+from tablevet.llm.frames import TEXT, boxed, bucket_count, by_bucket, save, text_udf, unboxed
 from tablevet.operators.graph import connected_components
 from tablevet.support.frames import derive, spread, summarize, union_all
 
 _SEGMENT_BITS = 32
 _SEGMENT_MASK = (1 << _SEGMENT_BITS) - 1
-_SLICE_BYTES = 1 << 20
 _BUCKET_ROWS = 1 << 19
 _PAIRS_AT_ONCE = 1 << 19
 _SHINGLES_AT_ONCE = 1 << 15
@@ -63,13 +61,7 @@ def fingerprint(text: Column, simhash: SimHash = SimHash()) -> Column:
     Shingles are runs of words between ASCII white space, with A to Z lowered, joined by spaces. A
     shorter text is one shingle. A text that is null or has no word has the fingerprint zero.
     """
-
-    @F.arrow_udf("bigint")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        parts = [_fingerprints(texts[part], simhash) for part in text_slices(texts, _SLICE_BYTES)]
-        return pa.array(np.concatenate(parts))
-
-    return fingerprints(text)
+    return text_udf(lambda: partial(_fingerprints, simhash=simhash), "bigint")(text)
 
 
 def near_copy_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
@@ -218,7 +210,7 @@ def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
-def _fingerprints(texts: pa.Array, simhash: SimHash) -> np.ndarray:
+def _fingerprints(texts: pa.Array, simhash: SimHash) -> pa.Array:
     lowered = Bytes.of(pc.ascii_lower(texts))
     words = lowered.words()
     spellings = list_cells(lowered.cut(words.starts, words.ends), [0, len(words.starts)])
@@ -240,4 +232,4 @@ def _fingerprints(texts: pa.Array, simhash: SimHash) -> np.ndarray:
         # Four 16-bit counters are added at once; a part is too short to overflow one.
         sums = np.add.reduceat(bits.view(np.uint64).reshape(-1, 16), firsts)
         votes[owner[part][firsts]] += sums.view(np.uint16)
-    return np.packbits(2 * votes > shingle_counts[:, None]).view(np.int64)
+    return pa.array(np.packbits(2 * votes > shingle_counts[:, None]).view(np.int64))

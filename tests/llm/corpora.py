@@ -20,7 +20,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "One",
     "two WORDS",
-    "Élan vital   ÉLAN 你好 😀😀 \x00 \x1c end\n\n",
+    "Élan\xa0vital \u2003 ÉLAN 你好 😀😀 \x00 \x1c end\n\n",
     "same " * 300,
     "x" * 5000,
 ]
@@ -34,7 +34,9 @@ def prose(seed, length, vocabulary=400):
     """Sentences of invented words, some far more frequent than others."""
     syllables = "ba ke li mo nu ré sa to vi zö an er".split()
     spelling = random.Random(0)
-    words = ["".join(spelling.choices(syllables, k=spelling.randint(1, 4))) for _ in range(vocabulary)]
+    words = [
+        "".join(spelling.choices(syllables, k=spelling.randint(1, 4))) for _ in range(vocabulary)
+    ]
     chance = random.Random(seed)
     picked = chance.choices(words, [1 / (rank + 3) for rank in range(vocabulary)], k=length)
     sentences = (" ".join(picked[at : at + 11]).capitalize() + "." for at in range(0, length, 11))
@@ -55,6 +57,17 @@ def odd_rows():
     ]
 
 
+def tricky_texts():
+    """Mixtures of what tokenizers treat specially: contractions, digits and white space."""
+    chance = random.Random(0)
+    parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000aZ7é\u0301ж你😀.-'", "'ll", "<|endoftext|>"]
+    return ["".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(500)]
+
+
+def labels(spark, rows):
+    return spark.createDataFrame(rows, "doc_id bigint, label int")
+
+
 def corpus(spark, rows, clashing=False):
     """Rows of (doc_id, text) as a corpus in three partitions."""
     records = ({"doc_id": doc_id, "text": text} for doc_id, text in rows)

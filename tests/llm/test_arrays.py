@@ -14,7 +14,7 @@ def test_varints_come_back(runs):
     assert [varints(cells[at : at + 1]).tolist() for at in range(len(runs))] == runs
 
 
-@given(st.lists(st.none() | st.text("ab é\n\t\x0b\x1c ", max_size=8), max_size=6))
+@given(st.lists(st.none() | st.text("ab é\n\t\x0b\x1c\xa0", max_size=8), max_size=6))
 def test_words_never_reach_across_texts(texts):
     cells = Bytes.of(pa.array(["skipped", *texts], pa.string())[1:])
     starts, ends, offsets = cells.words()

@@ -15,6 +15,7 @@ from tests.llm.corpora import bag, corpus, odd_rows, prose, table_rows
 
 PHRASES = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab", b"a" * 9, b"abaabab" * 5]))
 TEXTS = PHRASES.map(b"".join).filter(len)
+RUNS = st.lists(TEXTS, min_size=1, max_size=5)
 
 
 def brute_cuts(rows, length):
@@ -54,7 +55,7 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(text, depth):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(TEXTS, min_size=1, max_size=5), min_size=1, max_size=3), st.integers(1, 14))
+@given(st.lists(RUNS, min_size=1, max_size=3), st.integers(1, 14))
 def test_merging_finds_the_windows_that_runs_share(groups, length):
     text, entries = b"", []
     for group, runs in enumerate(groups):
