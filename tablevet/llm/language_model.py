@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +39,7 @@ from tablevet.llm.arrays import (
     varints,
 )
 from tablevet.llm.frames import TEXT, bucket_count, by_bucket, save
-from tablevet.support.frames import spread, summarize, task_count, union_all
+from tablevet.support.frames import derive, spread, summarize, task_count, union_all
 
 # What a document is to the model: counted, deleted while the weights are fitted, or only scored.
 _RETAINED, _DELETED, _UNSEEN = range(3)
@@ -50,8 +51,8 @@ _CLASSES = len(_CLASS_FLOORS) + 1
 _OCTAVES = 48
 _MOST_ORDER = 6
 
-_BLOCKS = """role int, doc_ids array<bigint>, documents bigint, tokens bigint, lengths binary,
-    vocabulary binary, words binary"""
+_BLOCKS = """serial bigint, role int, doc_ids array<bigint>, documents bigint, tokens bigint,
+    lengths binary, vocabulary binary, words binary"""
 _QUESTIONS = "bucket int, block bigint, role int, keys binary, counts binary"
 _ANSWERS = "block bigint, order int, bucket int, counts binary, retained binary, known bigint"
 _CELLS = "context bigint, cell bigint, tokens bigint, sums array<double>"
@@ -102,8 +103,12 @@ def score_documents(
         F.when(chosen, role).otherwise(_UNSEEN).alias("role"),
     )
     blocks = spread(texts).mapInArrow(partial(_encode_blocks, model.block_bytes), _BLOCKS)
-    blocks = save(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
-    sizes = summarize(blocks, ["role"], documents="sum(documents)", tokens="sum(tokens)").collect()
+    blocks = save(derive(blocks, source="spark_partition_id()"), "token-blocks")
+    sizes = summarize(
+        blocks, ["role"], documents="sum(documents)", tokens="sum(tokens)", source="max(source)"
+    ).collect()
+    sources = 1 + max((size.source for size in sizes), default=0)
+    blocks = derive(blocks, block=f"serial * {sources} + source")
 
     buckets = bucket_count(blocks, sum(size.tokens for size in sizes), model.bucket_tokens)
     answers = [_count_ngrams(blocks, order, buckets) for order in range(1, model.order + 1)]
@@ -124,6 +129,7 @@ def _encode_blocks(
     block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Texts of one role as the hashes of their distinct words and a stream of places among them."""
+    serials = count()
     for batch in batches:
         for role in (_RETAINED, _DELETED, _UNSEEN):
             rows = np.flatnonzero(numbers(batch["role"]) == role)
@@ -137,6 +143,7 @@ def _encode_blocks(
                 lengths = np.diff(words.offsets) + 1
                 yield pa.record_batch(
                     {
+                        "serial": [next(serials)],
                         "role": pa.array([role], pa.int32()),
                         "doc_ids": list_cells(doc_ids[part], [0, len(lengths)]),
                         "documents": [len(lengths)],
@@ -208,9 +215,8 @@ def _count_ngrams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
 
 def _with_counts(blocks: DataFrame, answers: DataFrame, counts: str):
     """Every block beside its answers, of which the column ``counts`` is used."""
-    tasks = task_count(blocks)
     answers = answers.selectExpr("block", "order", "bucket", f"{counts} AS counts")
-    left, right = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
+    left, right = (by_bucket(side, "block", task_count(blocks)) for side in (blocks, answers))
     return left.cogroup(right)
 
 

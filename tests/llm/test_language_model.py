@@ -52,7 +52,8 @@ def test_scores_mix_the_true_counts_of_every_order(spark, monkeypatch):
     uniform = 1 / (len({event[-1] for event in seen}) + 1)
 
     def probability(*event):
-        guesses = [uniform, *(ngrams[c, event[-1]] / contexts[c] for c in event[:-1] if contexts[c])]
+        known = filter(contexts.get, event[:-1])
+        guesses = [uniform, *(ngrams[context, event[-1]] / contexts[context] for context in known)]
         return np.average(guesses, weights=weights[: len(guesses)])
 
     expected = [
