@@ -6,19 +6,43 @@ are cheap to store and to compare between runs.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablevet.llm.bpe import ByteBpe
 from tablevet.llm.language_model import score_documents
+from tablevet.llm.packing import pack_documents, window_pieces
+from tablevet.llm.pii import find_personal_data
+from tablevet.llm.pii_patterns import PATTERN_KINDS
+from tablevet.llm.quality import judge_quality, learn_quality_rules
 from tablevet.llm.repeats import remove_repeats
+from tablevet.llm.search import nearest_vectors
 from tablevet.llm.simhash import near_copy_groups
+from tablevet.llm.toxicity import learn_toxicity, score_toxicity
 from tablevet.queries.inputs import read_table
-from tablevet.support.frames import pick
+from tablevet.support.frames import derive_once, pick, spread
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One column of the labels table as ``label``, beside ``doc_id``."""
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a trigram model of about six sevenths of the corpus."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     return pick(
         score_documents(docs, train=F.expr("crc32(string(doc_id)) % 7 != 2")),
         "doc_id held_out n_tokens n_known train_tokens base_score score perplexity",
@@ -29,9 +53,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur again, and what is left."""
+    """How much of each document lies in repeated passages of 400 bytes, and what is left."""
     return pick(
-        remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")),
+        remove_repeats(_documents(spark, data_dir)),
         "doc_id n_bytes n_removed n_spans kept_sha256",
         n_bytes="bigint(octet_length(coalesce(text, '')))",
         n_removed="aggregate(removed_spans, 0L, (sum, span) -> sum + span.end - span.start)",
@@ -43,7 +67,70 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
     return pick(
-        near_copy_groups(read_table(spark, data_dir, "documents")),
+        near_copy_groups(_documents(spark, data_dir)),
         "doc_id fingerprint component_id",
         fingerprint="lower(lpad(hex(fingerprint), 16, '0'))",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a lexicon learned from two thirds of the labels."""
+    docs, held_out = _documents(spark, data_dir), "crc32(string(doc_id)) % 3 = 1"
+    model = learn_toxicity(docs, read_labels(spark, data_dir, "toxic").where(f"NOT ({held_out})"))
+    return pick(
+        score_toxicity(docs, model),
+        "doc_id held_out score predicted",
+        held_out=held_out,
+        score="toxicity",
+        predicted="int(toxicity >= 0.7)",
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies among the training windows of 2,048 tokens."""
+    windows = pack_documents(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
+    return window_pieces(windows).drop("token_ids")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product, for every hundredth id as the query."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(embeddings.where("vec_id % 100 = 0"), embeddings)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word statistics, whether it is kept, and the learned rule against it."""
+    docs = _documents(spark, data_dir)
+    return pick(
+        judge_quality(docs, learn_quality_rules(docs, read_labels(spark, data_dir, "quality"))),
+        """doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept
+        rejected_by""",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those of fixed form."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return pick(
+        find_personal_data(_documents(spark, data_dir)),
+        "doc_id n_email n_ip n_card n_phone base_sha256 spans",
+        **{f"n_{k}": f"bigint(size(filter(spans, s -> s.kind = '{k}')))" for k in PATTERN_KINDS},
+        base_sha256=f"sha2({listed(f'filter(spans, s -> s.kind IN {PATTERN_KINDS})')}, 256)",
+        spans=listed("spans"),
+    )
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of its ids and of their decoded bytes."""
+    vocabulary = ByteBpe.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+    docs = spread(_documents(spark, data_dir))
+    return pick(
+        derive_once(docs, coded=vocabulary.round_trip(docs.text)),
+        "doc_id n_tokens ids_sha256 decoded_sha256",
+        n_tokens="bigint(size(coded.ids))",
+        ids_sha256="sha2(array_join(CAST(coded.ids AS array<string>), ' '), 256)",
+        decoded_sha256="sha2(coded.decoded, 256)",
+    )

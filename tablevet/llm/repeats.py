@@ -93,6 +93,12 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     )
 
 
+def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+    """The same rows and columns, with the ``kept_text`` in place of every text that is not null."""
+    cut = remove_repeats(boxed(docs, doc_id="doc_id", text="text"), search)
+    return unboxed(cut, text="IF(size(removed_spans) > 0, kept_text, text)")
+
+
 def _repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """Spans, possibly overlapping, that together cover exactly the repeated windows."""
     keys = (f"{sql} AS {name}" for name, sql in _KEYS.items())
