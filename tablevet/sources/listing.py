@@ -8,67 +8,85 @@ executor can reach, or URIs of any file system that Arrow supports (S3, GCS, HDF
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from os import PathLike, fspath
-from os.path import abspath
+from itertools import batched
+from os import PathLike
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablevet.support.frames import derive, local_frame, task_count
+from tablevet.support.locations import child_location, folder_name, open_folder
 from tablevet.support.scratch import materialize
 
 # The helpers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_URI = re.compile(r"[a-z][a-z0-9+.-]+:/")
+_ENTRY = pa.schema(
+    {
+        **dict.fromkeys(("folder", "file_name", "location"), pa.string()),
+        "size_bytes": pa.int64(),
+        "is_folder": pa.bool_(),
+        "list_failure": pa.string(),
+    }
+)
+_PASSING_FAULTS = (ConnectionError, TimeoutError, InterruptedError)
 _LINE_BREAK = re.compile(rb"[\r\n]")
 _PROBE_BYTES = 1 << 16
 _BATCH_BYTES = 1 << 24
 
 
-def folder_name(folder: str | PathLike) -> str:
-    """A folder as executors can find it, whatever their working directory."""
-    name = fspath(folder)
-    return name.rstrip("/") if _URI.match(name) else abspath(name)
-
-
-def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    if _URI.match(folder):
-        return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder))
-    return fs.LocalFileSystem(), folder
-
-
 def folder_frame(spark: SparkSession, folders: Sequence[str | PathLike]) -> DataFrame:
     """The given folders as a DataFrame with the one column ``folder``."""
     names = sorted(set(map(folder_name, folders)))
     return local_frame(spark, ({"folder": name} for name in names), "folder string")
 
 
-def list_files(folders: DataFrame) -> DataFrame:
-    """One row per file directly in each ``folder``: file_id, folder, file_name and size_bytes.
+def list_entries(folders: DataFrame) -> DataFrame:
+    """One row per entry directly in each ``folder``, with a ``file_id`` and its ``location``.
 
-    A folder that does not exist gives no rows.
+    A folder that does not exist gives no rows. One that is no folder, is closed to us or has a bad
+    URI gives a row with a ``list_failure``. A broken connection fails the task, to be tried again.
     """
 
+    def entries(folder: str) -> list[tuple]:
+        try:
+            storage, path = open_folder(folder)
+            if storage.get_file_info(path).is_file:
+                raise NotADirectoryError("It is a file.")
+            found = storage.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        except (OSError, ValueError, NotImplementedError) as error:
+            if isinstance(error, _PASSING_FAULTS):
+                raise
+            return [(folder, None, None, None, False, f"The folder cannot be listed. {error}")]
+        return [
+            (folder, e.base_name, child_location(folder, e.base_name), e.size, not e.is_file, None)
+            for e in found
+            if e.type in (fs.FileType.File, fs.FileType.Directory)
+        ]
+
     def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                storage, path = _resolve(folder)
-                entries = storage.get_file_info(fs.FileSelector(path, allow_not_found=True))
-                files = [
-                    {"folder": folder, "file_name": entry.base_name, "size_bytes": entry.size}
-                    for entry in entries
-                    if entry.is_file
-                ]
-                if files:
-                    yield pa.RecordBatch.from_pylist(files)
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            for rows in batched(entries(folder), 10_000):
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema=_ENTRY)
 
     distinct = folders.select("folder").repartition(task_count(folders), "folder").distinct()
-    files = distinct.mapInArrow(list_each, "folder string, file_name string, size_bytes bigint")
-    return materialize(derive(files, file_id="monotonically_increasing_id()"), "listing")
+    listed = distinct.mapInArrow(list_each, from_arrow_schema(_ENTRY))
+    return materialize(derive(listed, file_id="monotonically_increasing_id()"), "listing")
+
+
+def files_among(entries: DataFrame) -> DataFrame:
+    """The entries that are files: file_id, folder, file_name and size_bytes."""
+    files = entries.where("NOT is_folder AND list_failure IS NULL")
+    return files.select("file_id", "folder", "file_name", "size_bytes")
+
+
+def list_files(folders: DataFrame) -> DataFrame:
+    """The files directly in each ``folder`` that can be listed."""
+    return files_among(list_entries(folders))
 
 
 def _line_start(file: pa.NativeFile, position: int) -> int:
@@ -104,7 +122,7 @@ def read_lines(ranges: DataFrame) -> DataFrame:
 
     def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            folders = {folder: _resolve(folder) for folder in batch["folder"].unique().to_pylist()}
+            folders = {name: open_folder(name) for name in batch["folder"].unique().to_pylist()}
             blocks, held_bytes = [], 0
             for done, wanted in enumerate(batch.to_pylist(), start=1):
                 blocks.append(read(*folders[wanted["folder"]], wanted))

@@ -32,9 +32,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith("."))
 
-    def is_folder(self, name: str) -> bool:
-        """Whether an entry is a subfolder."""
-        return self._files.getFileStatus(self._hadoop_path(self._location, name)).isDirectory()
+    def create(self) -> None:
+        """Make the folder, and those above it, if they do not exist."""
+        self._files.mkdirs(self._location)
 
     def read_text(self, name: str) -> str:
         """The content of one small UTF-8 file."""
