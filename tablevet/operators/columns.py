@@ -86,8 +86,10 @@ def profile_values(
     facts = pick(
         columns,
         f"""scope table_id column_position row_count may_refer expected_type profiled_role
-        is_numeric is_textual unpadded_distinct_count centre {" ".join(sought)}""",
+        is_numeric is_textual unpadded_distinct_count centre unit {" ".join(sought)}""",
         centre=f"greatest(least_number, least(greatest_number, {mean}))",
+        # A power of two, by which dividing is exact.
+        unit="pow(2, floor(log2(greatest(-least_number, greatest_number, 2))) - 1)",
         **sought,
     )
     return tables.attach(values, facts, COLUMN)
@@ -142,11 +144,14 @@ def _family_holding(pct: int) -> str:
     return f"CASE WHEN value_count = 0 THEN 'string' {branches} END"
 
 
+DETECTED_TYPE = f"coalesce({_family_holding(100)}, 'mixed')"
+
+
 def _with_types(columns: DataFrame, settings: Settings) -> DataFrame:
     """The detected type is what the values are; the expected type also heeds the name."""
     columns = derive(
         columns,
-        detected_type=f"coalesce({_family_holding(100)}, 'mixed')",
+        detected_type=DETECTED_TYPE,
         dominant_type=f"coalesce({_family_holding(settings.dominant_type_pct)}, 'string')",
     )
     columns = derive(

@@ -18,20 +18,22 @@ def mean_and_deviation(profiled_values: DataFrame) -> DataFrame:
     """Per numeric column, ``mean_value`` and the sample standard deviation ``std_value``.
 
     Both are taken from the distances to ``centre``, a first estimate of the mean (the corrected
-    two-pass method), so they stay accurate for large numbers that lie close together.
+    two-pass method), so they stay accurate for large numbers that lie close together. They are
+    measured in a ``unit`` near the largest magnitude, so that no square can overflow.
     """
+    distance = "(number / unit - centre / unit)"
     sums = summarize(
         profiled_values.where("is_numeric AND number IS NOT NULL"),
-        [*COLUMN, "centre"],
+        [*COLUMN, "centre", "unit"],
         n="sum(frequency)",
-        drift="sum(frequency * (number - centre))",
-        squares="sum(frequency * (number - centre) * (number - centre))",
+        drift=f"sum(frequency * {distance})",
+        squares=f"sum(frequency * {distance} * {distance})",
     )
     variance = "try_divide(greatest(squares - drift * drift / n, 0), n - 1)"
     return sums.selectExpr(
         *COLUMN,
-        f"{shown('centre + drift / n')} AS mean_value",
-        f"{shown(f'sqrt({variance})')} AS std_value",
+        f"{shown('(centre / unit + drift / n) * unit')} AS mean_value",
+        f"{shown(f'sqrt({variance}) * unit')} AS std_value",
     )
 
 

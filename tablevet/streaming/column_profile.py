@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,13 +26,17 @@ _COUNTS = {
     "number_count": "IF(number IS NULL, 0, frequency)",
     "negative_count": "IF(number < 0, frequency, 0)",
 }
+_MERGE = dict.fromkeys(_COUNTS, "sum") | {"min_value": "min", "max_value": "max"}
+# A power of two of which the number is a whole multiple, and one that fits 64 bits.
+_EXPONENT = "greatest(floor(log2(abs(number))) - 54, -1074)"
 
 
 class ColumnProfileMonitor(Monitor):
-    """Merges each batch into a stored profile with one row per column.
+    """Merges each batch into a stored profile with one row per column and binary exponent.
 
     The stream's state knows which values were seen before, so distinct counts stay exact while a
-    batch costs only as much as its own distinct values.
+    batch costs only as much as its own distinct values. Numbers are summed as whole mantissas, so
+    the mean is exact and the same for any order and batching of the rows.
     """
 
     def __init__(
@@ -46,10 +53,10 @@ class ColumnProfileMonitor(Monitor):
         self.profile = UpsertTable(
             self.spark,
             f"{self.output_dir}/profile",
-            f"column_name string, {counts}, min_value double, max_value double, number_sum double",
-            key=["column_name"],
-            merge=dict.fromkeys([*_COUNTS, "number_sum"], "sum")
-            | {"min_value": "min", "max_value": "max"},
+            f"""column_name string, exponent bigint, {counts}, min_value double, max_value double,
+            mantissa_sum decimal(38)""",
+            key=["column_name", "exponent"],
+            merge=_MERGE | {"mantissa_sum": "sum"},
         )
 
     def _writers(self) -> dict[str, DataStreamWriter]:
@@ -66,18 +73,34 @@ class ColumnProfileMonitor(Monitor):
         )
         names = F.lit([name for name in self.stream.columns if name != self._order_by])
         described = derive(
-            describe_values(values, self._settings), column_name=names[F.col("column_position")]
+            describe_values(values, self._settings),
+            column_name=names[F.col("column_position")],
+            exponent=_EXPONENT,
         )
         changes = described.selectExpr(
             "column_name",
+            "exponent",
             *(f"{count} AS {name}" for name, count in _COUNTS.items()),
             # Adding zero turns -0.0 into 0.0, which would otherwise win by arriving first.
             "number + 0 AS min_value",
             "number + 0 AS max_value",
-            "number * frequency AS number_sum",
+            "CAST(bigint(number / pow(2, exponent)) AS decimal(17)) * frequency AS mantissa_sum",
         )
         self.profile.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
-        stored = self.profile.read()
-        return derive(stored, mean_value="try_divide(number_sum, number_count)").drop("number_sum")
+        @F.pandas_udf("double")
+        def exact_mean(sums: pd.Series, counts: pd.Series) -> pd.Series:
+            def mean(parts: dict, count: int) -> float | None:
+                total = sum(int(part) * Fraction(2) ** int(power) for power, part in parts.items())
+                return float(total / int(count)) if count else None
+
+            return pd.Series(map(mean, sums, counts), dtype="float64")
+
+        columns = summarize(
+            self.profile.read(),
+            ["column_name"],
+            **{name: f"{merge}({name})" for name, merge in _MERGE.items()},
+            sums="map_from_entries(collect_list(struct(exponent, coalesce(mantissa_sum, 0))))",
+        )
+        return derive(columns, mean_value=exact_mean("sums", "number_count")).drop("sums")
