@@ -112,11 +112,11 @@ def similar_places(labels: Column, pct: int) -> Column:
     return search_lists(labels)
 
 
-def _unmatched_budgets(length: int, pct: int) -> np.ndarray:
-    """For each length that a similar text may have, the most characters left unmatched."""
+def _unmatched_budgets(length: int, pct: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths that a similar text may have, and for each the most characters left unmatched."""
     partners = np.arange(1, length * (200 - pct) // pct + 1)
     gaps, allowed = np.abs(partners - length), (partners + length) * (100 - pct) // 100
-    return (allowed - (allowed - gaps) % 2)[gaps <= allowed]
+    return partners[gaps <= allowed], (allowed - (allowed - gaps) % 2)[gaps <= allowed]
 
 
 def _projections(codes: np.ndarray, parts: int, unmatched: int) -> Iterator[np.ndarray]:
@@ -138,31 +138,51 @@ def _projections(codes: np.ndarray, parts: int, unmatched: int) -> Iterator[np.n
         yield hashes
 
 
-def signature_matrix(codes: np.ndarray, pct: int) -> np.ndarray:
+def _grams(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of each text's runs of ``size`` characters, in which the repeats of a run differ."""
+    count = codes.shape[1] - size + 1
+    hashes = np.zeros((len(codes), count), np.uint64)
+    for at in range(size):
+        hashes = (hashes + codes[:, at : at + count]) * np.uint64(_MIX)
+    hashes.sort(axis=1)
+    return hashes + _earlier_copies(hashes)
+
+
+def _earlier_copies(ordered: np.ndarray) -> np.ndarray:
+    """For each item of sorted rows, how many equal ones stand before it."""
+    at = np.arange(ordered.shape[1], dtype=np.uint64)
+    return at - np.maximum.accumulate(at * (ordered != np.roll(ordered, 1, axis=1)), axis=1)
+
+
+def signature_matrix(codes: np.ndarray, pct: int) -> tuple[np.ndarray, np.ndarray]:
     """For equally long rows of code points, hashes of which any two similar texts share one.
 
-    Texts too long for erasing to be selective are signed by their length class and the next.
+    Erasing letters is selective only while few are unmatched. Beyond that, texts are signed by
+    their grams: d unmatched characters cut the matched ones into at most d + 1 blocks, each of
+    which loses one gram fewer than the gram size. Similar texts thus share several grams, and the
+    second result tells for each column how many hashes of its kind a text can spare.
     """
-    count, length = codes.shape
-    budgets, blocks = _unmatched_budgets(length, pct), []
+    length = codes.shape[1]
+    (partners, budgets), blocks, covered_before = _unmatched_budgets(length, pct), [], -1
     for parts, covered in _COVERED.items():
-        if (budgets <= covered).any():
-            blocks += _projections(codes, parts, int(budgets[budgets <= covered].max()))
-        budgets = budgets[budgets > covered]
-    if len(budgets):
-        length_class = int(np.log(length) / np.log((201 - pct) / pct))
-        classes = np.array([length_class, length_class + 1], dtype=np.uint64)
-        blocks.append(np.tile(~classes, (count, 1)))
-    return np.hstack(blocks)
+        if len(own := budgets[(covered_before < budgets) & (budgets <= covered)]):
+            blocks += _projections(codes, parts, int(own.max()))
+        covered_before = covered
+    spare = np.zeros(sum(block.shape[1] for block in blocks), np.int64)
+    if (beyond := budgets > covered_before).any():
+        least = covered_before + 1
+        size = -(-pct * least // (2 * (100 - pct) * (least + 1)))
+        shared = (length + partners - budgets) // 2 - (size - 1) * (budgets + 1)
+        blocks.append(_grams(codes, size))
+        spare = np.append(spare, np.full(blocks[-1].shape[1], shared[beyond].min() - 1))
+    return np.hstack(blocks), spare
 
 
 def _letter_sketches(codes: np.ndarray) -> np.ndarray:
     """One bit flipped per character, so that two sketches differ in no more bits than the texts
     differ in characters (Sandes, Teodoro and Melo, "Bitmap filter", 2017)."""
     letters = np.sort(codes, axis=1)
-    at = np.arange(codes.shape[1], dtype=np.uint64)
-    run_starts = np.maximum.accumulate(at * (letters != np.roll(letters, 1, axis=1)), axis=1)
-    bits = (letters + np.uint64(27) * (at - run_starts)) % np.uint64(64)
+    bits = (letters + np.uint64(27) * _earlier_copies(letters)) % np.uint64(64)
     return np.bitwise_xor.reduce(np.uint64(1) << bits, axis=1)
 
 
@@ -174,15 +194,17 @@ def sign_terms(terms: DataFrame, pct: int) -> DataFrame:
             for length, group in batch.groupby(batch["folded"].str.len()):
                 text = "".join(group["folded"]).encode("utf-32-le")
                 codes = np.frombuffer(text, "<u4").reshape(-1, length).astype(np.uint64)
-                hashes = signature_matrix(codes, pct).view(np.int64)
-                copies = hashes.shape[1]
+                hashes, spare = signature_matrix(codes, pct)
+                hashes, copies = hashes.view(np.int64), len(spare)
                 yield pd.DataFrame(
                     {
                         "signature": (hashes ^ group["seed"].to_numpy()[:, None]).ravel(),
                         "term": group["term"].to_numpy().repeat(copies),
                         "sketch": _letter_sketches(codes).view(np.int64).repeat(copies),
                         "length": length,
+                        "spare": np.tile(spare, len(group)),
                     }
                 )
 
-    return terms.mapInPandas(sign, "signature bigint, term bigint, sketch bigint, length bigint")
+    schema = "signature bigint, term bigint, sketch bigint, length bigint, spare bigint"
+    return terms.mapInPandas(sign, schema)

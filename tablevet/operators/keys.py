@@ -28,7 +28,8 @@ _PLAUSIBLE_PAIRS = f"""flatten(transform(ranked, (a, i) -> transform(
 def key_prospects(columns: DataFrame, settings: Settings) -> DataFrame:
     """One row per table: its size, its ``single_keys`` and the ``pairs`` worth testing.
 
-    Id-like columns come first. Pairs are only formed in tables without a single-column key.
+    Id-like columns come first. Pairs are only formed in tables without a single-column key, and
+    ``unpaired`` lists the columns of such a table that lie beyond the limit of the search.
     """
     key = "struct(column_name, column_position, is_id_like)"
     part = "struct(column_name, column_position, null_count, distinct_count, top_frequency)"
@@ -41,7 +42,13 @@ def key_prospects(columns: DataFrame, settings: Settings) -> DataFrame:
         missing_cell_count="sum(null_count)",
         first_column=f"min_by({key}, column_position)",
         single_keys=ordered_list(key, "struct(NOT is_id_like, column_name)", "is_single_key"),
-        ranked=f"slice({ranked}, 1, {settings.composite_columns})",
+        ranked=ranked,
+    )
+    limit = "column_count" if settings.composite_columns is None else settings.composite_columns
+    tables = derive(
+        tables,
+        ranked=f"slice(ranked, 1, {limit})",
+        unpaired=f"filter(ranked, (column, at) -> at >= {limit} AND size(single_keys) = 0)",
     )
     return derive(tables, pairs=_PLAUSIBLE_PAIRS).drop("ranked")
 

@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 from tablevet.functions.matching import sign_terms, similar_places, similarity_reaching
 from tablevet.functions.text import has_digit
 from tablevet.operators.graph import connected_components
+from tablevet.operators.numbering import number_rows
 from tablevet.operators.values import count_spellings
 from tablevet.settings import Settings
 from tablevet.sources.base import COLUMN
-from tablevet.support.frames import derive, first_rows, ordered_list, summarize, task_count
+from tablevet.support.frames import (
+    derive,
+    derive_once,
+    first_rows,
+    ordered_list,
+    summarize,
+    task_count,
+)
 from tablevet.support.scratch import materialize
 
 # Terms that share one signature are compared in slices of about this many, each in its own task.
 _SLICE_SIZE = 256
+_HOLDS_LABELS = "profiled_role IN ('category', 'text')"
+_LABEL = "struct(spelling, frequency, place)"
 
 
 def _is_comparable(spelling: Column, settings: Settings) -> Column:
@@ -24,15 +34,47 @@ def _is_comparable(spelling: Column, settings: Settings) -> Column:
 
 
 def label_typos(profiled_values: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs of similar labels in category and text columns with a small vocabulary.
+    """Pairs of similar labels in category and text columns; the rarer label is the suspect.
 
-    The rarer label of a pair is the suspect. The rule's own limit on the vocabulary bounds what a
-    task holds of any column; ``similar_pairs`` serves columns of any size.
+    A column that turns out to exceed the limit on the vocabulary gives one row without labels.
     """
+    labels = profiled_values.where(_HOLDS_LABELS)
+    search = _all_label_pairs if settings.typo_vocabulary is None else _limited_label_pairs
+    return search(labels, settings).selectExpr(
+        *COLUMN,
+        "IF(other.frequency < better.frequency, other, better).spelling AS rare_value",
+        "IF(other.frequency < better.frequency, better, other).spelling AS common_value",
+        "other.frequency AS rare_count",
+        "better.place AS better_place",
+        "other.place AS other_place",
+    )
+
+
+def beyond_typo_limit(columns: DataFrame, typos: DataFrame, settings: Settings) -> DataFrame:
+    """Those of the column profiles that ``label_typos`` left out for their many distinct values."""
+    limit = "NULL" if settings.typo_vocabulary is None else settings.typo_vocabulary
+    counted = typos.where("rare_value IS NULL").selectExpr(*COLUMN, "true AS is_beyond")
+    labels = columns.where(_HOLDS_LABELS).join(counted, COLUMN, "left")
+    return labels.where(f"is_beyond OR unpadded_distinct_count > {limit}")
+
+
+def _all_label_pairs(labels: DataFrame, settings: Settings) -> DataFrame:
+    spellings = vocabulary(labels, settings)
+    grouped = derive(spellings, column=f"struct({', '.join(COLUMN)})")
+    order = ("-frequency", "first_row")
+    ranked = number_rows(grouped, "column", order, "place", settings.rows_per_task)
+    pairs = similar_pairs(spellings, settings)
+    for side, name in (("first", "better"), ("second", "other")):
+        places = ranked.selectExpr(*COLUMN, "first_row", f"{_LABEL} AS {name}")
+        pairs = derive(pairs, first_row=f"{side}.first_row").join(places, [*COLUMN, "first_row"])
+    return pairs
+
+
+def _limited_label_pairs(labels: DataFrame, settings: Settings) -> DataFrame:
+    """The limit on the vocabulary bounds what a task holds of any column."""
     limit = settings.typo_vocabulary
     # Unpadded values stay distinct when stripped, so too many of them rule a column out unread.
-    may_be_labels = f"profiled_role IN ('category', 'text') AND unpadded_distinct_count <= {limit}"
-    spellings = count_spellings(profiled_values.where(may_be_labels))
+    spellings = count_spellings(labels.where(f"unpadded_distinct_count <= {limit}"))
     ranked = derive(
         first_rows(spellings, COLUMN, "frequency DESC, first_row", limit + 1),
         is_comparable=_is_comparable(F.col("spelling"), settings),
@@ -41,19 +83,12 @@ def label_typos(profiled_values: DataFrame, settings: Settings) -> DataFrame:
         ranked,
         COLUMN,
         size="count(*)",
-        labels=ordered_list("struct(spelling, frequency, place)", where="is_comparable"),
-    ).where(f"size <= {limit} AND size(labels) > 1")
-    folded = F.expr("transform(labels, label -> lower(label.spelling))")
-    pairs = derive(vocabularies, pair=F.explode(similar_places(folded, settings.similarity_pct)))
-    pairs = derive(pairs, better="labels[pair[0]]", other="labels[pair[1]]")
-    return pairs.selectExpr(
-        *COLUMN,
-        "IF(other.frequency < better.frequency, other, better).spelling AS rare_value",
-        "IF(other.frequency < better.frequency, better, other).spelling AS common_value",
-        "other.frequency AS rare_count",
-        "better.place AS better_place",
-        "other.place AS other_place",
-    )
+        labels=ordered_list(_LABEL, where="is_comparable"),
+    ).where(f"size > {limit} OR size(labels) > 1")
+    folded = F.expr(f"IF(size > {limit}, array(), transform(labels, it -> lower(it.spelling)))")
+    similar = F.explode_outer(similar_places(folded, settings.similarity_pct))
+    pairs = derive(vocabularies, pair=similar).where(f"pair IS NOT NULL OR size > {limit}")
+    return derive(pairs, better="labels[pair[0]]", other="labels[pair[1]]")
 
 
 def vocabulary(values: DataFrame, settings: Settings) -> DataFrame:
@@ -71,7 +106,7 @@ def vocabulary(values: DataFrame, settings: Settings) -> DataFrame:
     return materialize(spellings.join(terms, [*COLUMN, "folded"]), "vocabulary")
 
 
-def _candidate_terms(spellings: DataFrame, pct: int) -> DataFrame:
+def candidate_terms(spellings: DataFrame, pct: int) -> DataFrame:
     """Pairs of terms that share a signature and whose lengths and letters allow a match."""
     tasks = task_count(spellings)
     terms = spellings.selectExpr("term", "folded", f"xxhash64({', '.join(COLUMN)}) AS seed")
@@ -79,6 +114,10 @@ def _candidate_terms(spellings: DataFrame, pct: int) -> DataFrame:
     sizes = summarize(signed, ["signature"], terms="count(*)").where("terms > 1")
     sizes = materialize(sizes, "shared-signatures")
     shared = derive(signed.join(sizes, "signature"), slices=f"1 + terms DIV {_SLICE_SIZE}")
+    # Similar long texts share more grams than either can spare, so each drops its commonest ones.
+    commonness = "row_number() OVER (PARTITION BY term ORDER BY terms DESC, signature)"
+    rarest = derive(shared.where("spare > 0"), rank=commonness).where("rank > spare").drop("rank")
+    shared = materialize(shared.where("spare = 0").union(rarest), "rare-signatures")
     left = shared.selectExpr(
         "signature", "pmod(xxhash64(term), slices) AS slice", "struct(term, sketch, length) AS a"
     )
@@ -110,12 +149,15 @@ def similar_pairs(spellings: DataFrame, settings: Settings) -> DataFrame:
         for side in "ab"
     )
     candidates = (
-        _candidate_terms(comparable, settings.similarity_pct)
+        candidate_terms(comparable, settings.similarity_pct)
         .join(a, "a_term")
         .join(b, [*COLUMN, "b_term"])
         .selectExpr(*COLUMN, "least(a, b) AS first", "greatest(a, b) AS second")
         .repartition(task_count(spellings))
     )
+    unmatched = f"(length(first.folded) + length(second.folded)) * {100 - settings.similarity_pct}L"
+    distance = f"levenshtein(first.folded, second.folded, int({unmatched} DIV 100))"
+    candidates = derive_once(candidates, edits=distance).where("edits >= 0").drop("edits")
     similarity = similarity_reaching(
         F.col("first.folded"), F.col("second.folded"), settings.similarity_pct
     )

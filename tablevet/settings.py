@@ -84,11 +84,12 @@ class Settings:
     digest_size: int = 80
     # How many issues make the priority list.
     priority_size: int = 25
-    # A composite key is sought among this many columns, and this many pairs are reported.
-    composite_columns: int = 10
+    # A composite key is sought among this many columns (None: all), and so many pairs are reported.
+    composite_columns: int | None = 10
     composite_keys: int = 3
     # The typo rule is about labels: it applies to columns with at most this many distinct values.
-    typo_vocabulary: int = 300
+    # With None it searches all text. Reports list the columns that either limit leaves out.
+    typo_vocabulary: int | None = 300
     # Values of at least this many characters are near copies from this similarity on.
     similar_min_length: int = 4
     similarity_pct: int = 90
@@ -97,3 +98,5 @@ class Settings:
     # inputs are split first, so these change how the work is done and never its result.
     rows_per_task: int = 250_000
     block_bytes: int = 4 << 20
+    # Likewise: a value is joined directly to the keys that hold it only if they are this few.
+    few_keys: int = 32

@@ -1,9 +1,11 @@
 """Near copies and their clusters. All misspelt text is made up for the tests."""
 
 import random
+from dataclasses import replace
 from difflib import SequenceMatcher
 
 import numpy as np
+import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
@@ -11,8 +13,9 @@ from tablevet.functions.matching import ratio, signature_matrix
 from tablevet.operators import similarity
 from tablevet.plans.profile import Profile, value_counts
 from tests.brute.answers import clusters
-from tests.helpers import SETTINGS, open_tables, rows_of, table_of
+from tests.helpers import SETTINGS, assert_same_rows, open_tables, rows_of, table_of
 
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
 thorough = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 
 
@@ -37,11 +40,24 @@ def test_similar_texts_always_share_a_signature(length, pct, seed):
     first = "".join(chance.choices(letters, k=length))
     second = damaged(first, chance.randint(1, 1 + length * (100 - pct) // 50), chance, letters)
     assume(ratio(first, second) >= pct / 100)
-    signatures = [
-        set(signature_matrix(np.array([list(map(ord, text))], dtype=np.uint64), pct)[0])
+    ([ours], spare), ([theirs], _) = (
+        signature_matrix(np.array([list(map(ord, text))], dtype=np.uint64), pct)
         for text in (first, second)
-    ]
-    assert signatures[0] & signatures[1]
+    )
+    shared = np.isin(ours, theirs)
+    assert shared[spare == 0].any() or shared.sum() > spare.max()
+
+
+@pytest.mark.parametrize("count", [500, 2000])
+def test_unrelated_long_texts_hardly_ever_meet(spark, count):
+    chance = random.Random(count)
+    columns = {
+        f"length_{length}": ["".join(chance.choices(LETTERS, k=length)) for _ in range(count)]
+        for length in (70, 200)
+    }
+    values = value_counts(open_tables(spark, table_of("texts", **columns)), SETTINGS)
+    candidates = similarity.candidate_terms(similarity.vocabulary(values, SETTINGS), 90)
+    assert candidates.count() < count / 20
 
 
 def test_pairs_and_clusters_equal_the_brute_force_version(spark):
@@ -95,3 +111,23 @@ def test_the_typo_rule_takes_small_vocabularies_and_whole_texts(spark):
     typos = rows_of(Profile(open_tables(spark, table), SETTINGS).typos)
     found = {table.columns[row["column_position"]].name: row["rare_value"] for row in typos}
     assert found == {"at_limit": "Germny", "tied": "Germany", "long_copies": essay}
+
+
+def test_the_limit_on_the_vocabulary_is_reported_and_can_be_lifted(spark):
+    fillers = [f"filler {at}" for at in range(299)]
+    table = table_of(
+        "labels",
+        within=["Germany", "Germny", "Germany", "Netherlands", "Netherland"],
+        beyond=["Germany", "Germny", "Germany", *fillers],
+        beyond_when_stripped=["Germany", " Germny", "Germany", *fillers],
+    )
+    limited, lifted = (
+        Profile(open_tables(spark, table), replace(SETTINGS, typo_vocabulary=limit))
+        for limit in (300, None)
+    )
+    skipped = {row["column_name"]: row["check"] for row in rows_of(limited.skipped_checks)}
+    assert skipped == {"beyond": "typos", "beyond_when_stripped": "typos"}
+    assert lifted.skipped_checks.isEmpty()
+    assert_same_rows(lifted.typos.where("column_position = 0"), rows_of(limited.typos))
+    found = sorted((row["column_position"], row["rare_value"]) for row in rows_of(lifted.typos))
+    assert found == [(0, "Germny"), (0, "Netherlands"), (1, "Germny"), (2, "Germny")]
