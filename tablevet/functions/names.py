@@ -44,7 +44,7 @@ def _hints(settings: Settings) -> dict[str, Expression]:
 
     is_id_like = last_word_in(settings.id_words)
     is_reference_like = is_id_like | any_word_in(settings.reference_words)
-    ends_like_id = F.rlike(phrase, F.lit(rf"{_one_of(settings.id_words)} \z"))
+    ends_like_id = F.lower("column_name").rlike(rf"{_one_of(settings.id_words)}[^a-z0-9]*\z")
     return {
         "last_word": "coalesce(try_element_at(name_words, -1), '')",
         "is_id_like": is_id_like,

@@ -2,6 +2,10 @@
 
 All columns meet all keys in a single equi-join on the normalised value. Both sides hold each value
 once per column, so a hot key is one row and repeated parent keys multiply nothing.
+
+A scope with thousands of keys would still pair them all through a value such as 1. Keys with equal
+values therefore count once, and a value that more than a few keys hold is left out of the join. It
+is counted afterwards, for the pairs whose outcome it can change. Neither step alters a result.
 """
 
 from __future__ import annotations
@@ -15,11 +19,14 @@ from tablevet.operators.values import TEXT
 from tablevet.settings import Settings
 from tablevet.sources.base import COLUMN, TABLE, TableSet
 from tablevet.support.frames import derive, first_rows, ordered_list, pick, summarize, union_all
+from tablevet.support.joins import tiled_join
 from tablevet.support.scratch import materialize
 
 LINK = [*COLUMN, "to_table_id"]
 
-_CROWD = 50
+_PAIR = [*COLUMN, "key_set"]
+_VALUE = ["scope", "key"]
+_DIGEST = "bit_xor(xxhash64(key))"
 _TARGET_NAMES = {"to_table": "table_name", "to_column": "key_column"}
 
 
@@ -37,33 +44,50 @@ def _parent_values(tables: TableSet, keyed: DataFrame, keys: DataFrame) -> DataF
     return tables.attach(keyed, key_columns, COLUMN).select("scope", "key", *TABLE)
 
 
-def has_crowded_scope(tables: DataFrame) -> bool:
-    """Whether some scope has so many tables that its columns and keys must not meet pairwise."""
-    return not tables.groupBy("scope").count().where(f"count > {_CROWD}").isEmpty()
+def link_targets(keys: DataFrame) -> DataFrame:
+    """The tables with a reference key, each with a ``key_set`` that stands for its values."""
+    return pick(
+        keys.where("key_column IS NOT NULL"),
+        "scope table_id table_name key_column key_position row_count key_set",
+        key_set="table_id",
+    )
+
+
+def among_many(targets: DataFrame, few_keys: int) -> DataFrame:
+    """The targets whose scope has more than a few; only there can a value have many holders."""
+    scopes = targets.groupBy("scope").count().where(f"count > {few_keys}")
+    return targets.join(scopes, "scope", "left_semi")
 
 
-def link_targets(
-    tables: TableSet, keyed: DataFrame, keys: DataFrame, is_crowded: bool
+def merge_equal_keys(
+    tables: TableSet, keyed: DataFrame, targets: DataFrame, among: DataFrame
 ) -> DataFrame:
-    """The tables with a reference key, each with a ``key_set`` that stands for its values.
+    """Give those of the targets ``among`` whose keys hold exactly the same values one ``key_set``.
 
-    A crowded folder may hold thousands of deliveries of one table. There, keys with the same size
-    and 128-bit digest share a set, and columns are compared with just one key of each set.
+    A digest proposes a key of the same size, and an anti-join proves that it lacks no value.
     """
-    targets = keys.where("key_column IS NOT NULL").select(
-        "scope", *TABLE, "table_name", "key_column", "key_position", "row_count"
-    )
-    if not is_crowded:
-        return derive(targets, key_set="table_id")
-    digests = summarize(
-        _parent_values(tables, keyed, targets),
-        ["scope", *TABLE],
-        digest="struct(count(*), bit_xor(xxhash64(1, key)), bit_xor(xxhash64(2, key)))",
+    values = _parent_values(tables, keyed, among)
+    digests = summarize(values, ["scope", *TABLE], size="count(*)", digest=_DIGEST)
+    digests, alike = materialize(digests, "key-digests"), ["scope", "size", "digest"]
+    firsts = materialize(summarize(digests, alike, twin="min(table_id)"), "key-sets")
+    proposed = digests.join(firsts, alike).where("twin != table_id").select(*TABLE, "twin")
+    refuted = values.join(proposed, TABLE).join(
+        values.selectExpr("table_id AS twin", "key"), ["twin", "key"], "left_anti"
     )
-    digested = materialize(targets.join(digests, ["scope", *TABLE], "left"), "key-digests")
-    sets = summarize(digested, ["scope", "digest"], key_set="min(table_id)")
-    joined = digested.join(materialize(sets, "key-sets"), ["scope", "digest"], "left")
-    return derive(joined, key_set="coalesce(key_set, table_id)")
+    proven = proposed.join(refuted.select(*TABLE).distinct(), TABLE, "left_anti")
+    merged = derive(targets.join(proven, TABLE, "left"), key_set="coalesce(twin, table_id)")
+    return materialize(merged.drop("twin"), "link-targets")
+
+
+def set_values(tables: TableSet, keyed: DataFrame, targets: DataFrame) -> DataFrame:
+    """The values of each key set: scope, key and key_set."""
+    one_per_set = targets.where("table_id = key_set")
+    return _parent_values(tables, keyed, one_per_set).withColumnRenamed("table_id", "key_set")
+
+
+def common_values(parents: DataFrame, few_keys: int) -> DataFrame:
+    """The values that more than a few key sets of their scope hold."""
+    return parents.groupBy(*_VALUE).count().where(f"count > {few_keys}").drop("count")
 
 
 def link_sources(keyed: DataFrame, columns: DataFrame, keys: DataFrame) -> DataFrame:
@@ -81,18 +105,66 @@ def link_sources(keyed: DataFrame, columns: DataFrame, keys: DataFrame) -> DataF
     )
 
 
-def overlaps(
-    tables: TableSet, keyed: DataFrame, sources: DataFrame, targets: DataFrame
+def source_values(tables: TableSet, keyed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Those of the normalised values that belong to a source."""
+    return tables.attach(keyed, sources.select(*COLUMN, "row_count"), COLUMN)
+
+
+def overlaps(children: DataFrame, parents: DataFrame, common: DataFrame | None = None) -> DataFrame:
+    """Per source and key set: how many values they share, in how many cells, but for ``common``."""
+    rare = parents if common is None else parents.join(common, _VALUE, "left_anti")
+    return _count_matches(children.join(rare, _VALUE))
+
+
+def only_common(values: DataFrame, common: DataFrame) -> DataFrame:
+    """Those of the values of sources or key sets that are ``common``, saved."""
+    return materialize(values.join(common, _VALUE, "left_semi"), "common-values")
+
+
+def _lacking(children: DataFrame, needs: DataFrame) -> DataFrame:
+    """Per source, how many rarer values a key must hold even if it has all the common ones."""
+    counts = summarize(children, COLUMN, common="count(*)").join(needs, COLUMN)
+    return materialize(counts.selectExpr(*COLUMN, "needed - common AS lacking"), "link-needs")
+
+
+def complete_known_pairs(
+    shared: DataFrame, needs: DataFrame, children: DataFrame, parents: DataFrame
+) -> DataFrame:
+    """Add the common values to those overlaps that could then reach what their source ``needs``."""
+    hopeful = shared.join(_lacking(children, needs), COLUMN).where("lacking <= matched_count")
+    asked = tiled_join(hopeful.select(*_PAIR), children, COLUMN, ("key_set", "key"))
+    return summarize(
+        union_all([shared, _count_matches(asked.join(parents, [*_VALUE, "key_set"]))]),
+        _PAIR,
+        matched_count="sum(matched_count)",
+        matched_cells="sum(matched_cells)",
+    )
+
+
+def add_unknown_pairs(
+    shared: DataFrame, needs: DataFrame, children: DataFrame, parents: DataFrame
 ) -> DataFrame:
-    """Per source and key set with values in common: how many such values, in how many cells."""
-    one_per_set = targets.where("table_id = key_set")
-    parents = _parent_values(tables, keyed, one_per_set).withColumnRenamed("table_id", "key_set")
-    children = tables.attach(keyed, sources.select(*COLUMN, "row_count"), COLUMN)
+    """Let the sources whose common values alone could meet their ``needs`` see all holders."""
+    undecided = children.join(_lacking(children, needs).where("lacking < 1"), COLUMN, "left_semi")
+    matches = tiled_join(undecided, parents, _VALUE, (", ".join(COLUMN), "key_set"))
+    return union_all([shared, _count_matches(matches).join(shared, _PAIR, "left_anti")])
+
+
+def _count_matches(matches: DataFrame) -> DataFrame:
+    return summarize(matches, _PAIR, matched_count="count(*)", matched_cells="sum(frequency)")
+
+
+def matches_needed(
+    sources: DataFrame, found: DataFrame, members: DataFrame, settings: Settings
+) -> DataFrame:
+    """Per source, the fewest shared values with which a key could rival the links ``found``."""
+    to_qualify = f"ceil({settings.link_containment_pct} * key_count / 100)"
+    best = found.select("dataset", *COLUMN, "name_match", "matched_count")
+    seeking = sources.join(members.select("dataset", *TABLE), TABLE)
     return summarize(
-        children.join(parents, ["scope", "key"]),
-        [*COLUMN, "key_set"],
-        matched_count="count(*)",
-        matched_cells="sum(frequency)",
+        seeking.join(best, ["dataset", *COLUMN], "left").where("name_match OR is_reference_like"),
+        COLUMN,
+        needed=f"min(IF(name_match, matched_count, greatest(matched_count, {to_qualify})))",
     )
 
 

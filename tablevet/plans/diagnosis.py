@@ -15,7 +15,7 @@ from tablevet.plans.profile import COLUMN_DETAILS, Profile
 from tablevet.rules.base import Rule, Subject, apply_rule, apply_rules
 from tablevet.rules.catalog import all_rules
 from tablevet.sources.base import COLUMN, TABLE
-from tablevet.support.frames import derive, local_frame, union_all
+from tablevet.support.frames import derive, local_frame, ordered_list, summarize, union_all
 from tablevet.support.scratch import materialize
 from tablevet.support.threads import Steps, map_concurrently, step
 
@@ -51,11 +51,17 @@ class Diagnosis(Steps):
         self.sources = sources
         self.with_examples = with_examples
         self.rules = all_rules(self.settings)
+        # The diagnosis of just those datasets that are no copy of another.
+        self.distinct = self
+
+    def for_each_dataset(self, rows: DataFrame) -> DataFrame:
+        """Rows about the ``distinct`` datasets, repeated for each of their copies."""
+        return rows
 
     @step
     def files(self) -> DataFrame:
         """The ``sources`` of each dataset, numbered by name."""
-        order = ("table_name", "file_name", "table_id")
+        order = ("coalesce(file_name, table_name)", "table_id")
         return number_rows(self.sources, "dataset", order, "file_no", self.settings.rows_per_task)
 
     @step
@@ -66,14 +72,23 @@ class Diagnosis(Steps):
     @step
     def links(self) -> DataFrame:
         """One row per column that refers to a key of its dataset."""
-        profile = self.profile
-        sources, targets = profile.compute("link_sources", "link_targets")
-        shortlist = links.shortlist_targets(targets, self.members)
-        if profile.is_crowded:
+        profile, members, settings = self.profile, self.members, self.settings
+        sources, targets, common = profile.compute(
+            "link_sources", "link_targets", "common_key_values"
+        )
+        children = links.source_values(profile.tables, profile.key_values, sources)
+        parents = links.set_values(profile.tables, profile.key_values, targets)
+        shortlist = links.shortlist_targets(targets, members)
+        shared = links.overlaps(children, parents, common)
+        if common is not None:
             shortlist = materialize(shortlist, "shortlist")
-        shared = links.overlaps(profile.tables, profile.key_values, sources, targets)
-        best = links.best_links(sources, shortlist, shared, self.members, self.settings)
-        return materialize(best, "links")
+            children, parents = (links.only_common(side, common) for side in (children, parents))
+            for extend in (links.complete_known_pairs, links.add_unknown_pairs):
+                shared = materialize(shared, "overlaps")
+                found = links.best_links(sources, shortlist, shared, members, settings)
+                needs = links.matches_needed(sources, found, members, settings)
+                shared = extend(shared, needs, children, parents)
+        return materialize(links.best_links(sources, shortlist, shared, members, settings), "links")
 
     @step
     def orphans(self) -> DataFrame:
@@ -150,6 +165,24 @@ class Diagnosis(Steps):
         tables = self._in_datasets(self.profile.table_facts("duplicates"))
         return materialize(scoring.table_scores(tables, self.links, findings), "tables")
 
+    @step
+    def skipped_checks(self) -> DataFrame:
+        """One row per column and ``check`` that a limit in the settings has left it out of."""
+        return self._in_datasets(self.profile.skipped_checks)
+
+    @step
+    def listed_tables(self) -> DataFrame:
+        """``tables`` as reports list them: with their files and the columns that checks skip."""
+        lists = {
+            check: ordered_list("column_name", "column_position", f"check = '{check}'")
+            for check in ("typos", "key_pairs")
+        }
+        files = self.files.select(*scoring.DATASET_TABLE, "file_name", "file_no")
+        skipped = summarize(self.profile.skipped_checks, TABLE, **lists)
+        listed = self.tables.join(files, scoring.DATASET_TABLE).join(skipped, TABLE, "left")
+        fields = ", ".join(f"coalesce({check}, array()) AS {check}" for check in lists)
+        return materialize(derive(listed, skipped_checks=f"struct({fields})"), "listed-tables")
+
     @step
     def summary(self) -> DataFrame:
         """One row per dataset: totals, global score, readiness for cleaning and a narrative."""
@@ -159,7 +192,13 @@ class Diagnosis(Steps):
         return materialize(self._finish_summaries(summaries), "summary")
 
     def _finish_summaries(self, summaries: DataFrame) -> DataFrame:
-        return derive(summaries, tables_reviewed="0L")
+        return derive(
+            summaries,
+            model_enabled="false",
+            model_name="string(NULL)",
+            model_status="'disabled'",
+            tables_reviewed="0L",
+        )
 
     @step
     def errors(self) -> DataFrame:
@@ -170,10 +209,12 @@ class Diagnosis(Steps):
         unreadable = self.sources.where("read_status = 'error'")
         empty = self.datasets.join(self.sources, "dataset", "left_anti")
         entry = ("dataset", "'load' AS stage")
-        return [
-            unreadable.selectExpr(*entry, "table_name", "read_message AS message"),
-            empty.selectExpr(*entry, "'No CSV file or table was found.' AS message"),
-        ]
+        logs = [unreadable.selectExpr(*entry, "table_name", "read_message AS message")]
+        if "list_failure" in self.datasets.columns:
+            unlisted = self.datasets.where("list_failure IS NOT NULL")
+            logs.append(unlisted.selectExpr(*entry, "list_failure AS message"))
+            empty = empty.where("list_failure IS NULL")
+        return [*logs, empty.selectExpr(*entry, "'No CSV file or table was found.' AS message")]
 
     @step
     def column_digests(self) -> DataFrame:

@@ -11,13 +11,13 @@ from tablevet.operators import columns, date_order, duplicates, keys, links, num
 from tablevet.operators.faults import faults
 from tablevet.operators.garbling import garbled_summary
 from tablevet.operators.quantiles import exact_quartiles
-from tablevet.operators.similarity import label_typos
+from tablevet.operators.similarity import beyond_typo_limit, label_typos
 from tablevet.operators.values import abridge_prose, count_values, describe_values
 from tablevet.operators.variants import case_variant_summary, case_variants
 from tablevet.settings import Settings
 from tablevet.sources.base import COLUMN, TABLE, TableSet
 from tablevet.sources.tables import NamedTables
-from tablevet.support.frames import derive, left_join_all, local_frame
+from tablevet.support.frames import derive, left_join_all, local_frame, union_all
 from tablevet.support.scratch import materialize
 from tablevet.support.threads import Steps, step
 
@@ -172,10 +172,24 @@ class Profile(Steps):
         return materialize(case_variant_summary(groups, self._limit), "variants")
 
     @step
-    def typos(self) -> DataFrame:
-        """One row per pair of similar labels in a column with a small vocabulary."""
+    def _typo_search(self) -> DataFrame:
         return materialize(label_typos(self.profiled_values, self.settings), "typos")
 
+    @step
+    def typos(self) -> DataFrame:
+        """One row per pair of similar labels in a column whose vocabulary is within the limit."""
+        return self._typo_search.where("rare_value IS NOT NULL")
+
+    @step
+    def skipped_checks(self) -> DataFrame:
+        """One row per column and ``check`` (typos, key_pairs) that a limit has left it out of."""
+        no_typos = beyond_typo_limit(*self.compute("columns", "_typo_search"), self.settings)
+        no_pairs = self.key_prospects.selectExpr(*TABLE, "inline(unpaired)")
+        return union_all(
+            rows.selectExpr(*COLUMN, "column_name", f"'{check}' AS check")
+            for check, rows in (("typos", no_typos), ("key_pairs", no_pairs))
+        )
+
     @step
     def periods(self) -> DataFrame:
         """One row per pair of date columns in which some period ends before it starts."""
@@ -212,15 +226,28 @@ class Profile(Steps):
         keyed, table_keys = self.compute("key_values", "keys")
         return links.link_sources(keyed, self.columns.where("may_refer"), table_keys)
 
+    @step
+    def rival_targets(self) -> DataFrame | None:
+        """The reference keys that share their scope with many others, if there are any."""
+        found = links.among_many(links.link_targets(self.keys), self.settings.few_keys)
+        return None if found.isEmpty() else found
+
     @step
     def link_targets(self) -> DataFrame:
         """The reference keys."""
-        return links.link_targets(self.tables, *self.compute("key_values", "keys", "is_crowded"))
+        targets, rivals = links.link_targets(self.keys), self.rival_targets
+        if rivals is None:
+            return targets
+        return links.merge_equal_keys(self.tables, self.key_values, targets, rivals)
 
     @step
-    def is_crowded(self) -> bool:
-        """Whether link discovery must guard against a scope with very many tables."""
-        return not self.tables.has_small_catalog and links.has_crowded_scope(self.key_prospects)
+    def common_key_values(self) -> DataFrame | None:
+        """The values that many reference keys of one scope hold, if there can be any."""
+        if self.rival_targets is None:
+            return None
+        rivals = self.link_targets.join(self.rival_targets, TABLE, "left_semi")
+        parents = links.set_values(self.tables, self.key_values, rivals)
+        return materialize(links.common_values(parents, self.settings.few_keys), "common-keys")
 
     @step
     def all_key_values(self) -> DataFrame:
@@ -232,8 +259,11 @@ class Profile(Steps):
         """For every column and every key of its scope: the share of its values in that key."""
         keyed, table_keys = self.compute("all_key_values", "keys")
         sources = links.link_sources(keyed, self.columns, table_keys)
-        targets = links.link_targets(self.tables, keyed, table_keys, self.is_crowded)
-        shared = links.overlaps(self.tables, keyed, sources, targets)
+        targets = links.link_targets(table_keys)
+        shared = links.overlaps(
+            links.source_values(self.tables, keyed, sources),
+            links.set_values(self.tables, keyed, targets),
+        )
         return links.containment_matrix(sources, targets, shared)
 
     @step
