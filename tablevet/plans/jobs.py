@@ -25,9 +25,10 @@ from tablevet.sinks.publication import Output, Publication, Run
 from tablevet.sinks.writer import FULL_REPORT, write_report
 from tablevet.sources.exports import EXPORT_ORDER, export_loaders
 from tablevet.sources.files import IS_CSV, CsvFiles, describe_files
-from tablevet.sources.listing import folder_frame, folder_name, list_files
+from tablevet.sources.listing import files_among, folder_frame, list_entries
 from tablevet.sources.tables import SPARK_ERRORS, NamedTables, TableInput
 from tablevet.support.frames import derive, local_frame
+from tablevet.support.locations import folder_name
 from tablevet.support.scratch import materialize
 
 # A landing table with the files' bytes, or the paths of real folders.
@@ -42,6 +43,8 @@ class Options:
     # Proposals to check and merge, and a model to write them and the narrative. Both are optional.
     reviews: DataFrame | None = None
     model: LanguageModel | None = None
+    # What reports call the model, or whoever wrote the reviews. An endpoint knows its own name.
+    model_name: str | None = None
     # Whether issues and links come with examples. Counts and scores are faster without.
     with_examples: bool = True
     # The parts of the report to write.
@@ -71,7 +74,7 @@ def profile_tables(
     opened = NamedTables.of(spark, tables, order_by, skip_failing=True)
     dataset = single_dataset(spark, opened.scope, source_dir, business_context)
     profile = _profile_readable(opened, options.settings)
-    return _diagnose(profile, dataset, None, output_dir, options)
+    return _reported(_diagnose(profile, dataset, None, options), output_dir, options)
 
 
 def profile_exports(
@@ -109,11 +112,10 @@ def profile_folders(
     """Diagnose folders of unknown CSV files, each as a dataset of its own, all in the same jobs."""
     options = options or Options()
     folders, files = _folders_and_files(spark, deliveries)
-    datasets = folders.selectExpr(
-        "folder AS dataset", "folder AS source_dir", "string(NULL) AS business_context"
-    )
+    datasets = derive(folders, dataset="folder", business_context="string(NULL)")
+    datasets = datasets.withColumnRenamed("folder", "source_dir")
     profile = Profile(CsvFiles(files.where(IS_CSV), options.settings), options.settings)
-    return _diagnose(profile, datasets, None, output_dir, options)
+    return _reported(_diagnose(profile, datasets, None, options), output_dir, options)
 
 
 def profile_requests(
@@ -126,16 +128,27 @@ def profile_requests(
     """Give each run request its own diagnosis; the dataset is the ``request_id``.
 
     Requests name folders of the ``landed`` table or, without one, real folders. A file is read and
-    profiled once, however many requests want it, and files that none wants are not parsed.
+    profiled once, however many requests want it, and files that none wants are not parsed. Requests
+    for the same files are diagnosed once, unless a review could tell them apart.
     """
     options = options or Options()
-    files = list_files(requests) if landed is None else landed
-    requested = materialize(request_plans.requested_files(requests, files), "requested-files")
+    if options.reviews is not None and "dataset" in options.reviews.columns:
+        grouped = request_plans.group_requests(requests, apart_by="request_id")
+    elif options.model is not None:
+        grouped = request_plans.group_requests(requests, apart_by="business_context")
+    else:
+        grouped = request_plans.group_requests(requests)
+    leading = grouped.where("request_id = dataset")
+    datasets, files = request_plans.request_datasets(leading), landed
+    if landed is None:
+        folders, files = _list(leading.select("folder").distinct())
+        datasets = datasets.join(folders.withColumnRenamed("folder", "source_dir"), "source_dir")
+    requested = materialize(request_plans.requested_files(leading, files), "requested-files")
     wanted = files.join(requested.select("file_id").distinct(), "file_id", "left_semi")
     tables = CsvFiles(wanted, options.settings)
     sources = materialize(request_plans.request_sources(requested, tables.sources), "sources")
-    datasets = request_plans.request_datasets(requests)
-    return _diagnose(Profile(tables, options.settings), datasets, sources, output_dir, options)
+    distinct = _diagnose(Profile(tables, options.settings), datasets, sources, options)
+    return _reported(request_plans.RequestDiagnosis(distinct, grouped), output_dir, options)
 
 
 def profile_folder(
@@ -172,8 +185,14 @@ def catalog_files(spark: SparkSession, deliveries: Deliveries, output_dir: str)
 def _folders_and_files(spark: SparkSession, deliveries: Deliveries) -> tuple[DataFrame, DataFrame]:
     if isinstance(deliveries, DataFrame):
         return deliveries.select("folder").distinct(), deliveries
-    folders = folder_frame(spark, deliveries)
-    return folders, list_files(folders)
+    return _list(folder_frame(spark, deliveries))
+
+
+def _list(folders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Real folders, each with its ``list_failure`` if it has one, and their files."""
+    entries = list_entries(folders)
+    failures = entries.where("list_failure IS NOT NULL").select("folder", "list_failure")
+    return folders.join(failures, "folder", "left"), files_among(entries)
 
 
 def _profile_readable(tables: NamedTables, settings: Settings) -> Profile:
@@ -188,17 +207,17 @@ def _profile_readable(tables: NamedTables, settings: Settings) -> Profile:
 
 
 def _diagnose(
-    profile: Profile,
-    datasets: DataFrame,
-    sources: DataFrame | None,
-    output_dir: str | None,
-    options: Options,
+    profile: Profile, datasets: DataFrame, sources: DataFrame | None, options: Options
 ) -> Diagnosis:
     subject = (profile, datasets, sources, options.with_examples)
     if options.reviews is None and options.model is None:
-        diagnosis = Diagnosis(*subject)
-    else:
-        diagnosis = ReviewedDiagnosis(*subject, reviews=options.reviews, model=options.model)
+        return Diagnosis(*subject)
+    return ReviewedDiagnosis(
+        *subject, reviews=options.reviews, model=options.model, model_name=options.model_name
+    )
+
+
+def _reported(diagnosis: Diagnosis, output_dir: str | None, options: Options) -> Diagnosis:
     if output_dir is not None:
         write_report(diagnosis, output_dir, options.report_parts)
     return diagnosis

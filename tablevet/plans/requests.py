@@ -1,4 +1,4 @@
-"""Turns run requests into datasets."""
+"""Turns run requests into datasets, and diagnoses equal requests only once."""
 
 from __future__ import annotations
 
@@ -6,34 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.functions.names import file_stem
+from tablevet.plans.diagnosis import Diagnosis
 from tablevet.sources.files import IS_CSV
-from tablevet.support.frames import derive, union_all
+from tablevet.support.frames import derive, summarize, task_count, union_all
+from tablevet.support.scratch import materialize
+from tablevet.support.threads import step
 
 REQUEST_SCHEMA = (
     "request_id bigint, folder string, file_names array<string>, business_context string"
 )
 
+_REQUESTS_PER_SLICE = 64
+
+
+def group_requests(requests: DataFrame, apart_by: str = "0") -> DataFrame:
+    """Give each request, as its ``dataset``, the least id among those that want the same files.
+
+    Requests that differ in the SQL ``apart_by`` are never grouped. A group of many is dealt into
+    ``slices``, so that no single task has to copy a result for all of them.
+    """
+    asked = derive(
+        requests.select("request_id", "folder", "file_names", "business_context"),
+        names="sort_array(array_distinct(array_compact(coalesce(file_names, array()))))",
+        business_context="nullif(business_context, '')",
+    )
+    asked = derive(asked.drop("file_names"), wish=f"struct(folder, names, {apart_by})")
+    groups = summarize(
+        asked, ["wish"], dataset="min(request_id)", slices=f"ceil(count(*) / {_REQUESTS_PER_SLICE})"
+    )
+    return materialize(asked.join(materialize(groups, "wishes"), "wish").drop("wish"), "requests")
+
 
 def request_datasets(requests: DataFrame) -> DataFrame:
     """Each request as a dataset, named by its id."""
-    return requests.selectExpr(
-        "request_id AS dataset",
-        "folder AS source_dir",
-        "nullif(business_context, '') AS business_context",
-    )
+    return requests.selectExpr("request_id AS dataset", "folder AS source_dir", "business_context")
 
 
 def requested_files(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per request and file it wants, with a null ``file_id`` if the file is absent.
+    """One row per grouped request and file it wants, with a null ``file_id`` if that is absent.
 
     A request that names no file wants all CSV files of its folder.
     """
     present = files.select("folder", "file_name", "file_id")
-    asked = requests.selectExpr(
-        "request_id AS dataset",
-        "folder",
-        "array_distinct(array_compact(coalesce(file_names, array()))) AS names",
-    )
+    asked = requests.select("dataset", "folder", "names")
     named = derive(asked, file_name="explode(names)").join(present, ["folder", "file_name"], "left")
     whole = asked.where("size(names) = 0").join(present.where(IS_CSV), "folder")
     return union_all([named, whole]).drop("names")
@@ -50,3 +65,52 @@ def request_sources(requested: DataFrame, audited: DataFrame) -> DataFrame:
         read_status="coalesce(read_status, 'error')",
         read_message="nvl2(table_id, read_message, 'The folder has no such file.')",
     ).drop("folder")
+
+
+def _copied(name: str) -> step:
+    return step(lambda self: self.for_each_dataset(getattr(self.distinct, name)))
+
+
+class RequestDiagnosis(Diagnosis):
+    """The diagnosis of one request of each group, whose finished results all of the group share."""
+
+    def __init__(self, distinct: Diagnosis, grouped: DataFrame) -> None:
+        self._grouped = grouped
+        sources = self.for_each_dataset(distinct.sources)
+        datasets = request_datasets(grouped)
+        super().__init__(distinct.profile, datasets, sources, distinct.with_examples)
+        self.distinct = distinct
+
+    files = _copied("files")
+    links = _copied("links")
+    relationships = _copied("relationships")
+    roles = _copied("roles")
+    reported_roles = _copied("reported_roles")
+    columns = _copied("columns")
+    dictionary = _copied("dictionary")
+    rule_findings = _copied("rule_findings")
+    findings = _copied("findings")
+    issues = _copied("issues")
+    tables = _copied("tables")
+    listed_tables = _copied("listed_tables")
+    skipped_checks = _copied("skipped_checks")
+
+    @step
+    def summary(self) -> DataFrame:
+        shared = self.for_each_dataset(self.distinct.summary.drop("source_dir", "business_context"))
+        return self.datasets.join(shared, "dataset")
+
+    @step
+    def errors(self) -> DataFrame:
+        errors = self.distinct.errors
+        return union_all([self.for_each_dataset(errors), errors.where("dataset IS NULL")])
+
+    def for_each_dataset(self, rows: DataFrame) -> DataFrame:
+        groups = self._grouped.where("request_id = dataset").select("dataset", "slices")
+        copies = derive(rows.join(groups, "dataset"), slices="explode(sequence(0L, slices - 1))")
+        requests = self._grouped.selectExpr(
+            "dataset", "request_id", "pmod(xxhash64(request_id), slices) AS slices"
+        )
+        on = ["dataset", "slices"]
+        joined = copies.repartition(task_count(rows), *on).join(requests, on)
+        return derive(joined, dataset="request_id").select(*rows.columns)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablevet.operators import assistant, review, scoring
 from tablevet.plans.diagnosis import Diagnosis
 from tablevet.plans.profile import Profile
 from tablevet.rules.base import apply_rules
 from tablevet.sources.base import COLUMN
-from tablevet.support.frames import derive, summarize, union_all
+from tablevet.support.frames import derive, left_join_all, pick, summarize, union_all
 from tablevet.support.scratch import materialize
 from tablevet.support.threads import step
 
@@ -30,12 +31,14 @@ class ReviewedDiagnosis(Diagnosis):
         *,
         reviews: DataFrame | None = None,
         model: assistant.LanguageModel | None = None,
+        model_name: str | None = None,
     ) -> None:
         if reviews is None and model is None:
             raise ValueError("A reviewed diagnosis needs reviews or a model.")
         super().__init__(profile, datasets, sources, with_examples)
         self._deliveries = reviews
         self._model = model
+        self._model_name = model_name or getattr(model, "model", None)
 
     @step
     def reviews(self) -> DataFrame:
@@ -72,16 +75,47 @@ class ReviewedDiagnosis(Diagnosis):
     def findings(self) -> DataFrame:
         """The issues of the rules and of the reviews, not yet ranked."""
         by_rules, suspects = self.compute("rule_findings", "confirmed_suspects")
-        waived = self.with_waivers(by_rules).drop("waiver_reason")
+        waived = self.with_waivers(by_rules)
         by_reviews = apply_rules(suspects, [review.SUSPECTED_VALUE])
         return materialize(union_all([waived, by_reviews]), "reviewed-findings")
 
-    def _finish_summaries(self, summaries: DataFrame) -> DataFrame:
+    @step
+    def answers(self) -> DataFrame:
+        """Per table: how many reviews name it, how many were rejected, and whether any was not."""
         address = review.table_address(self.reviews)
-        named = self.reviews.where("is_valid").select(*address).distinct()
-        counts = summarize(self.members.join(named, address), ["dataset"], reviewed="count(*)")
-        counted = summaries.join(counts, "dataset", "left")
-        counted = derive(counted, tables_reviewed="coalesce(reviewed, 0)").drop("reviewed")
+        counts = {"answers_count": "count(*)", "rejected_count": "count_if(NOT is_valid)"}
+        answered = self.members.join(summarize(self.reviews, address, **counts), address, "left")
+        answered = answered.fillna(0, list(counts))
+        answered = derive(answered, is_reviewed="answers_count > rejected_count")
+        return materialize(answered, "answers")
+
+    @step
+    def review_status(self) -> DataFrame:
+        """Per table: its ``answers``, what they changed, and its score before and after."""
+        roles, findings, summary = self.compute("reported_roles", "findings", "summary")
+        table = scoring.DATASET_TABLE
+        counts = {
+            "roles_changed": "count(role_source)",
+            "gaps_waived": "count(waiver_reason)",
+            "issues_added": f"count_if(detected_by = '{review.REVIEW_SOURCE}')",
+        }
+        before = scoring.table_scores(self.members.select(*table), self.links, self.rule_findings)
+        facts = [
+            summarize(union_all([roles, findings]), table, **counts),
+            before.selectExpr(*table, "quality_score AS score_before"),
+            self.tables.selectExpr(*table, "quality_score AS score_after"),
+        ]
+        model = pick(summary, "dataset model_enabled model_name tables_reviewed model_status")
+        return left_join_all(self.answers, facts, table).join(model, "dataset")
+
+    def _finish_summaries(self, summaries: DataFrame) -> DataFrame:
+        counts = summarize(self.answers, ["dataset"], tables_reviewed="count_if(is_reviewed)")
+        counted = derive(
+            summaries.join(counts, "dataset", "left").fillna(0, ["tables_reviewed"]),
+            model_enabled="true",
+            model_name=F.lit(self._model_name).cast("string"),
+            model_status="IF(tables_reviewed = tables_count, 'ok', 'partial')",
+        )
         if self._model is None:
             return counted
         priorities = scoring.priority_issues(self.issues, self.settings)
@@ -89,6 +123,8 @@ class ReviewedDiagnosis(Diagnosis):
 
     def _error_logs(self) -> list[DataFrame]:
         logs = [*super()._error_logs(), review.rejections(self.reviews).drop("review_id")]
+        passed_over = self.answers.where("NOT is_reviewed").select("dataset", "table_name")
+        logs.append(derive(passed_over, stage="'unreviewed'", message="'It has no valid review.'"))
         if self._model is not None:
             failed = self.summary.where("failure IS NOT NULL")
             logs.append(failed.selectExpr("dataset", "'narrative' AS stage", "failure AS message"))

@@ -149,12 +149,12 @@ class CsvFiles(TableSet):
         readable = self._audits.where("read_status != 'error'")
         return readable.selectExpr("scope", "table_id", "table_name", columns)
 
-    @step
-    def _rows(self) -> DataFrame:
-        return materialize(_table_rows(self._blocks), "records")
-
     def rows(self, wanted: DataFrame | None = None, keep_nulls: bool = False) -> DataFrame:
-        return self._rows
+        """Only the bytes are kept, and each caller splits just the files that it wants."""
+        if wanted is None:
+            return _table_rows(self._blocks)
+        files = wanted.selectExpr("table_id AS file_id").distinct()
+        return _table_rows(self._blocks.join(materialize(files, "wanted"), "file_id", "left_semi"))
 
     def rows_as_utf8(self) -> DataFrame:
         return _table_rows(self._blocks.where("read_status = 'warning'"), "UTF-8")

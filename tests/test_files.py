@@ -1,6 +1,6 @@
 """Reading and diagnosing CSV files, landed and real. All contents are made up for the tests."""
 
-import csv
+import json
 import random
 from dataclasses import replace
 
@@ -10,22 +10,20 @@ from tablevet import (
     Options,
     Publication,
     catalog_files,
-    profile_exports,
     profile_folder,
     profile_folders,
     profile_requests,
 )
+from tablevet.operators import duplicates
+from tablevet.plans.profile import Profile
 from tablevet.plans.requests import REQUEST_SCHEMA
-from tablevet.sources.exports import EXPORT_ORDER, read_export
-from tablevet.sources.files import audited_blocks, file_audits, scan_cells
+from tablevet.sources.files import CsvFiles, audited_blocks, file_audits, scan_cells
 from tablevet.sources.listing import folder_frame, list_files
-from tablevet.sources.tables import SPARK_ERRORS
 from tablevet.support.frames import local_frame
 from tests.brute.datasets import Dataset, ranked
 from tests.helpers import (
     SETTINGS,
     assert_rows_agree,
-    configured,
     files_of,
     keyed,
     landed_frame,
@@ -52,7 +50,6 @@ KNOWN = {
     b"a,b\n1,2,3": ("ASCII", ",", ["a", "b"], "error"),
     b'a,b\n1,"2""': ("ASCII", ",", ["a", "b"], "error"),
 }
-LINE_BREAKS = ["\n", "\r", "\r\n"]
 AUDIT = ["file_name", "encoding", "delimiter", "has_header", "read_status", "row_count"]
 CELL = ["file_name", "record_no", "column_position", "column_name", "cell_text"]
 
@@ -156,7 +153,7 @@ def test_a_crowded_folder_and_its_neighbours_equal_the_brute_force_version(spark
         text = "\n".join(",".join(map(str, row)) for row in [header, *rows])
         contents[f"{chance.choice(['crowded', 'crowded', f'f{at % 9}'])}/t{at}.csv"] = text.encode()
     files = files_of(contents)
-    in_pieces = Options(settings=replace(SETTINGS, rows_per_task=4, block_bytes=10))
+    in_pieces = Options(settings=replace(SETTINGS, rows_per_task=4, block_bytes=10, few_keys=2))
     diagnosis = profile_folders(spark, landed_frame(spark, files), options=in_pieces)
 
     datasets = {
@@ -167,7 +164,7 @@ def test_a_crowded_folder_and_its_neighbours_equal_the_brute_force_version(spark
     issues = [row | {"dataset": name} for name, d in datasets.items() for row in ranked(d.findings)]
     assert_rows_agree(rows_of(diagnosis.relationships), links, ["dataset", *LINK])
     assert_rows_agree(rows_of(diagnosis.issues), issues, ["dataset", *ISSUE])
-    assert diagnosis.profile.is_crowded
+    assert not diagnosis.profile.common_key_values.isEmpty()
     assert keyed(diagnosis.errors, "dataset").keys() == {"no_csv", "broken"}
     assert diagnosis.summary.count() == len(datasets)
 
@@ -232,45 +229,44 @@ def test_a_file_that_vanishes_after_the_listing_is_unreadable(spark, tmp_path, b
     assert statuses == {"stays": "ok", "goes": "error"}
 
 
-def write_export(folder, parts):
-    folder.mkdir(parents=True)
-    for name, rows in parts.items():
-        with open(folder / name, "w", newline="", encoding="utf-8") as file:
-            csv.writer(file, lineterminator="\n").writerows(rows)
+@pytest.mark.parametrize("by_request", [False, True])
+def test_a_folder_that_cannot_be_listed_is_logged_and_stops_no_other(spark, tmp_path, by_request):
+    write_files(tmp_path, {"good/a.csv": b"a_id\n1\n1\n", "plain.csv": b"a\n1\n"})
+    folders = [str(tmp_path / "good"), str(tmp_path / "plain.csv"), "nosuchstore://bucket/folder"]
+    if by_request:
+        requests = local_frame(spark, ({"folder": name} for name in folders), REQUEST_SCHEMA)
+        diagnosis = profile_requests(requests.withColumn("request_id", requests.folder))
+    else:
+        diagnosis = profile_folders(spark, folders)
+    errors = rows_of(diagnosis.errors)
+    assert sorted(error["dataset"] for error in errors) == sorted(folders[1:])
+    assert all("cannot be listed" in error["message"] for error in errors)
+    summaries = keyed(diagnosis.summary, "dataset")
+    assert [summaries[name]["issues_count"] for name in folders] == [3, 0, 0]
 
 
-@pytest.mark.parametrize(
-    ("breaks", "block_bytes"), [([], 500), (LINE_BREAKS, 500), (LINE_BREAKS, SETTINGS.block_bytes)]
-)
-def test_exports_come_back_cell_for_cell_and_in_order(spark, tmp_path, breaks, block_bytes):
-    chance = random.Random(2)
-    pieces = [*' \t\xa0",#\\é😀a', "NA", *breaks]
-    rows = [
-        [str(at), *("".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(2))]
-        for at in range(3000)
-    ]
-    rows[5][1] = "long, " * 20_000
-    rows = [row[::-1] for row in rows]
-    header = [["a b", "c.d", "n"]]
-    parts = {"p2.csv": header + rows[:500], "p10 x.csv": header + rows[500:], "p11.csv": header}
-    write_export(tmp_path / "t[1]", parts)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
-        table = read_export(spark, str(tmp_path / "t[1]"), block_bytes=block_bytes)
-    assert table.columns == [*header[0], EXPORT_ORDER]
-    read = [[cell or "" for cell in row[:-1]] for row in table.orderBy(EXPORT_ORDER).collect()]
-    assert read == rows
-
-
-@pytest.mark.parametrize("last_record", [b"1", b"1,2,3", b'1,"2'])
-def test_a_bad_record_makes_an_export_in_blocks_unreadable(spark, tmp_path, last_record):
-    write_files(tmp_path, {"t.csv": b"a,b\n" + b'1,"two\nlines"\n' * 20 + last_record})
-    with pytest.raises(SPARK_ERRORS, match="t.csv"):
-        read_export(spark, str(tmp_path / "t.csv"), block_bytes=5)
-
-
-def test_an_export_that_cannot_be_read_is_logged_and_skipped(spark, tmp_path):
-    exports = {"good.csv": b"a_id\n1\n2\n", "ragged/1.csv": b"a,b\n1,2,3\n", "no.csv": b""}
-    write_files(tmp_path, exports)
-    diagnosis = profile_exports(spark, str(tmp_path))
-    assert keyed(diagnosis.errors, "table_name").keys() == {"ragged", "no"}
-    assert keyed(diagnosis.profile.keys, "table_name")["good"]["row_count"] == 2
+def test_equal_requests_are_diagnosed_once_and_each_gets_its_report(spark, tmp_path):
+    wishes = [["a.csv", "b.csv"], ["b.csv", None, "a.csv", "a.csv"]]
+    requests = (
+        {"request_id": at, "folder": "f", "file_names": wishes[at % 2], "business_context": str(at)}
+        for at in range(1000)
+    )
+    landed = landed_frame(spark, files_of({"f/a.csv": b"a_id\n1\n1\n"}))
+    options = Options(report_parts=("report",))
+    requests = local_frame(spark, requests, REQUEST_SCHEMA)
+    diagnosis = profile_requests(requests, landed, str(tmp_path), options=options)
+    assert (diagnosis.distinct.issues.count(), diagnosis.issues.count()) == (4, 4000)
+    assert diagnosis.errors.count() == 1000
+    reports = [json.loads(path.read_bytes()) for path in tmp_path.glob("*/report/*.json")]
+    found = [(r["metadata"]["dataset"], r["metadata"]["business_context"]) for r in reports]
+    assert sorted(found) == [(at, str(at)) for at in range(1000)]
+    assert {len(report["issues"]) for report in reports} == {4}
+
+
+def test_files_with_a_key_never_reach_the_search_for_identical_rows(spark, monkeypatch):
+    searched, search = [], duplicates.duplicate_groups
+    monkeypatch.setattr(duplicates, "duplicate_groups", lambda r: searched.append(r) or search(r))
+    files = files_of({"f/keyed.csv": b"a,b\n1,x\n2,x\n", "f/keyless.csv": b"a,b\n1,2\n1,2\n"})
+    profile = Profile(CsvFiles(landed_frame(spark, files), SETTINGS), SETTINGS)
+    assert keyed(profile.duplicates, "table_id").keys() == {1}
+    assert [row["table_id"] for row in rows_of(searched[0])] == [1, 1]
