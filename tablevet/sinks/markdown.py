@@ -5,18 +5,19 @@ A page is never assembled in one place: every line is a row that knows where it
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from tablevet.functions.formats import quoted, sentence
-from tablevet.operators.numbering import number_rows
 from tablevet.operators.scoring import DATASET_TABLE
 from tablevet.plans.diagnosis import Diagnosis
+from tablevet.settings import SEVERITIES, SPEC_VERSION
+from tablevet.sinks.documents import lines_of
+from tablevet.sinks.publication import Run
 from tablevet.support.frames import union_all
-from tablevet.support.scratch import materialize
 
-_OPENING, _FILES, _TABLES, _RELATIONSHIPS, _ISSUES = range(5)
+_FILES, _TABLES, _COLUMNS, _RELATIONSHIPS, _ISSUES, _SCORES, _ARTIFACTS = range(7)
 
 # The heading and the content of every column of the page's tables.
 _FILE_CELLS = {
@@ -27,6 +28,16 @@ _FILE_CELLS = {
     "Header": "has_header",
     "Status": "read_status",
 }
+_TABLE_CELLS = {
+    "Table": "table_name",
+    "Rows": "row_count",
+    "Columns": "column_count",
+    "Duplicate rows": "duplicate_row_count",
+    "Key candidates": """array_join(
+        transform(primary_key_candidates, key -> array_join(key, ' + ')), '; ')""",
+    "Not searched for typos": "array_join(skipped_checks.typos, ', ')",
+    "Not tried in key pairs": "array_join(skipped_checks.key_pairs, ', ')",
+}
 _COLUMN_CELLS = {
     "Column": "column_name",
     "Detected": "detected_type",
@@ -54,76 +65,75 @@ _ISSUE_CELLS = {
     "Where": "concat_ws('.', table_name, column_name)",
     "Type": "issue_type",
     "Rows": "affected_rows",
+    "Rows %": "affected_pct",
     "Description": "description",
     "Examples": "array_join(slice(examples, 1, 3), ', ')",
     "Action": "suggested_action",
     "Expected": "is_expected",
     "Found by": "detected_by",
 }
-_TABLE_FIGURES = (
-    "{row_count} row(s), {duplicate_row_count} of them repeats, in {column_count} column(s). "
-    "Quality score: {quality_score}. Key candidates: "
-)
-_KEY_CANDIDATES = """coalesce(
-    nullif(array_join(transform(primary_key_candidates, key -> array_join(key, ' + ')), '; '), ''),
-    'none')"""
+_SCORE_CELLS = {"Table": "table_name", "Quality score": "quality_score"}
 _BLANK = "''"
 
 
-def markdown_lines(diagnosis: Diagnosis) -> DataFrame:
-    """Each dataset's page as rows of ``line_no`` and ``line``."""
-    summary, files, columns, relationships, issues = diagnosis.compute(
-        "summary", "files", "dictionary", "relationships", "issues"
+def markdown_lines(diagnosis: Diagnosis, run: Run, artifacts: Mapping[str, str]) -> DataFrame:
+    """The lines of every dataset's page, which has the sections of the JSON report."""
+    summary, *_ = diagnosis.compute(
+        "summary", "listed_tables", "dictionary", "relationships", "issues"
     )
-    file_numbers = files.select(*DATASET_TABLE, "file_no")
-    tables = diagnosis.tables.join(file_numbers, DATASET_TABLE)
-    columns = columns.join(file_numbers, DATASET_TABLE)
-    opening = [
-        f"concat('# Data quality of ', {_escaped('coalesce(source_dir, string(dataset))')})",
-        _BLANK,
-        sentence("{narrative} Ready for cleaning: {IF(ready_for_cleaning, 'yes', 'no')}."),
-    ]
-    table_opening = [
-        _BLANK,
-        f"concat('### ', {_escaped('table_name')})",
-        _BLANK,
-        f"concat({sentence(_TABLE_FIGURES)}, {_escaped(_KEY_CANDIDATES)}, '.')",
-        *_table_head(_COLUMN_CELLS),
-    ]
-    lines = union_all(
-        [
-            _lines(summary, _OPENING, opening),
-            _lines(summary, _FILES, _heading("Files", _FILE_CELLS)),
-            _lines(files, _FILES, [_table_row(_FILE_CELLS)], "file_no"),
-            _lines(summary, _TABLES, _heading("Tables")),
-            _lines(tables, _TABLES, table_opening, "file_no"),
-            _lines(columns, _TABLES, [_table_row(_COLUMN_CELLS)], "file_no", "column_position + 1"),
-            _lines(summary, _RELATIONSHIPS, _heading("Relationships", _RELATIONSHIP_CELLS)),
-            _lines(relationships, _RELATIONSHIPS, [_table_row(_RELATIONSHIP_CELLS)], "link_no"),
-            _lines(summary, _ISSUES, _heading("Issues", _ISSUE_CELLS)),
-            _lines(issues, _ISSUES, [_table_row(_ISSUE_CELLS)], "issue_no"),
-            _lines(summary, _ISSUES, [_BLANK], "issues_count + 1"),
-        ]
+    model = "{coalesce(model_name, 'none')} ({model_status}, {tables_reviewed} table(s) reviewed)"
+    source = "coalesce(source_dir, string(dataset))"
+    metadata = {
+        "Run": quoted(run.run_id),
+        "Time": quoted(run.generated_at),
+        "Source": source,
+        "Spec version": quoted(SPEC_VERSION),
+        "Model": sentence(model),
+    }
+    totals = {
+        "In short": "narrative",
+        "Global quality score": "global_quality_score",
+        "Ready for cleaning": "IF(ready_for_cleaning, 'yes', 'no')",
+    }
+    severities = {name: f"{name}_count" for name in SEVERITIES}
+    openings = {
+        _FILES: [
+            f"concat('# Data quality of ', {_escaped(source)})",
+            *_bullets("## Metadata", metadata),
+            *_heading("### Files", _FILE_CELLS),
+        ],
+        _TABLES: _heading("## Tables", _TABLE_CELLS),
+        _RELATIONSHIPS: _heading("## Relationships", _RELATIONSHIP_CELLS),
+        _ISSUES: _heading("## Issues", _ISSUE_CELLS),
+        _SCORES: [
+            *_bullets("## Summary", totals),
+            *_listing("### Severities", ("Severity", "Issues"), severities),
+            *_heading("### Scores", _SCORE_CELLS),
+        ],
+        _ARTIFACTS: _listing("## Artifacts", ("Artifact", "Path"), artifacts),
+    }
+    by_section = ", ".join(f"{at}, array({', '.join(texts)})" for at, texts in openings.items())
+    frame = summary.selectExpr("dataset", f"explode(map({by_section})) AS (section, texts)")
+    frame = frame.selectExpr(
+        "dataset", "section", "0L AS item", "0 AS detail", "posexplode(texts) AS (at, line)"
     )
-    order, limit = ("section", "item", "detail", "at"), diagnosis.settings.rows_per_task
-    return number_rows(materialize(lines, "markdown"), "dataset", order, "line_no", limit)
-
-
-def markdown_text(lines: DataFrame) -> DataFrame:
-    """The lines in reading order. Written as text, the part files follow on from each other."""
-    return lines.orderBy("dataset", "line_no").select("line")
-
 
-def _lines(
-    rows: DataFrame, section: int, texts: Iterable[str], item: str = "0", detail: str = "0"
-) -> DataFrame:
-    return rows.selectExpr(
-        "dataset",
-        f"{section} AS section",
-        f"bigint({item}) AS item",
-        f"{detail} AS detail",
-        f"posexplode(array({', '.join(texts)})) AS (at, line)",
-    )
+    distinct = diagnosis.distinct
+    tables = distinct.listed_tables
+    columns = distinct.dictionary.join(tables.select(*DATASET_TABLE, "file_no"), DATASET_TABLE)
+    title = f"concat('### Columns of ', {_escaped('table_name')})"
+    entries = [
+        lines_of(distinct.files, _FILES, [_table_row(_FILE_CELLS)], "file_no"),
+        lines_of(tables, _TABLES, [_table_row(_TABLE_CELLS)], "file_no"),
+        lines_of(tables, _COLUMNS, [_BLANK, title, *_table_head(_COLUMN_CELLS)], "file_no"),
+        lines_of(columns, _COLUMNS, [_table_row(_COLUMN_CELLS)], "file_no", "column_position + 1"),
+        lines_of(
+            distinct.relationships, _RELATIONSHIPS, [_table_row(_RELATIONSHIP_CELLS)], "link_no"
+        ),
+        lines_of(distinct.issues, _ISSUES, [_table_row(_ISSUE_CELLS)], "issue_no"),
+        lines_of(tables, _SCORES, [_table_row(_SCORE_CELLS)], "file_no"),
+    ]
+    return union_all([frame, diagnosis.for_each_dataset(union_all(entries))])
 
 
 def _escaped(value: str) -> str:
@@ -132,12 +142,22 @@ def _escaped(value: str) -> str:
     return rf"regexp_replace({one_line}, r'[\\|*`<\[]', r'\\$0')"
 
 
-def _heading(title: str, cells: Mapping[str, str] | None = None) -> list[str]:
-    return [_BLANK, quoted(f"## {title}"), *(_table_head(cells) if cells else ())]
+def _heading(title: str, cells: Mapping[str, str]) -> list[str]:
+    return [_BLANK, quoted(title), *_table_head(cells)]
+
+
+def _bullets(title: str, values: Mapping[str, str]) -> list[str]:
+    bullets = (f"concat('- {label}: ', {_escaped(value)})" for label, value in values.items())
+    return [_BLANK, quoted(title), _BLANK, *bullets]
+
+
+def _listing(title: str, labels: tuple[str, str], values: Mapping[str, str]) -> list[str]:
+    rows = [dict(zip(labels, (quoted(name), sql), strict=True)) for name, sql in values.items()]
+    return [*_heading(title, rows[0]), *map(_table_row, rows)]
 
 
 def _table_head(cells: Mapping[str, str]) -> list[str]:
-    return [_BLANK, quoted(f"| {' | '.join(cells)} |"), quoted("| --- " * len(cells) + "|")]
+    return [_BLANK, quoted(f"| {' | '.join(cells)} |"), quoted("|---" * len(cells) + "|")]
 
 
 def _table_row(cells: Mapping[str, str]) -> str:

@@ -17,14 +17,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablevet.sinks.documents import read_documents, write_documents
 from tablevet.support.storage import Folder, OwnedPath
 from tablevet.support.threads import map_concurrently
 
-_OPTIONS = {
-    "parquet": {},
-    "text": {},
-    "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
-}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_OPTIONS = {"parquet": {}, "text": {}, "json": JSON_OPTIONS}
 
 
 @dataclass(frozen=True)
@@ -47,11 +45,33 @@ class Run:
 
 @dataclass(frozen=True)
 class Output:
-    """A table to publish, as ``parquet``, as ``json`` lines or as ``text``."""
+    """A table to publish, as ``parquet`` or as ``json`` lines."""
 
     frame: DataFrame
     format: str = "parquet"
 
+    def write(self, path: str) -> dict[str, Any]:
+        """Write the table, and return its entry in the manifest."""
+        self.frame.write.save(path, self.format, **_OPTIONS[self.format])
+        return {"format": self.format, "schema": self.frame.schema.jsonValue()}
+
+
+@dataclass(frozen=True)
+class Documents:
+    """Lines to publish as one file per dataset. With a ``schema``, each file is a JSON document."""
+
+    lines: DataFrame
+    suffix: str
+    separator: str = ""
+    schema: StructType | None = None
+
+    def write(self, path: str) -> dict[str, Any]:
+        """Write the files, and return their entry in the manifest."""
+        write_documents(self.lines, path, self.suffix, self.separator)
+        schema = self.schema or StructType().add("value", "string")
+        kind, whole = ("json", "multiLine") if self.schema else ("text", "wholetext")
+        return {"format": kind, "schema": schema.jsonValue(), "options": {whole: "true"}}
+
 
 class Publication:
     """The current content of an output folder."""
@@ -65,31 +85,39 @@ class Publication:
         """Where ``run`` writes the table ``name``."""
         return f"{self.path}/{run.run_id}/{name}"
 
-    def replace(self, outputs: Mapping[str, Output], run: Run | None = None) -> Publication:
+    def replace(
+        self, outputs: Mapping[str, Output | Documents], run: Run | None = None
+    ) -> Publication:
         """Write the tables and, once all are complete, make them the folder's content."""
         run = run or Run()
 
         def write(name: str) -> dict[str, Any]:
-            output, path = outputs[name], self.location(run, name)
-            output.frame.write.save(path, output.format, **_OPTIONS[output.format])
-            return {"format": output.format, "schema": output.frame.schema.jsonValue()}
+            return outputs[name].write(self.location(run, name))
 
         tables = dict(zip(outputs, map_concurrently(self.spark, write, outputs), strict=True))
         self.commit({"run_id": run.run_id, "generated_at": run.generated_at, "tables": tables})
         return self
 
     def read(self, name: str) -> DataFrame:
-        """One of the current tables, with the schema it was written with."""
+        """One of the current tables, with its schema. Files per dataset give a row each."""
+        path, table = self._current(name)
+        options = _OPTIONS[table["format"]] | table.get("options", {})
+        schema = StructType.fromJson(table["schema"])
+        return self.spark.read.load(path, table["format"], schema, **options)
+
+    def lines(self, name: str) -> DataFrame:
+        """The files per dataset of that name, line by line, which suits files of any size."""
+        return read_documents(self.spark, self._current(name)[0])
+
+    def schema(self, name: str) -> StructType:
+        """The schema that one of the current tables was written with."""
+        return StructType.fromJson(self._current(name)[1]["schema"])
+
+    def _current(self, name: str) -> tuple[str, dict[str, Any]]:
         manifest = self.manifest()
         if manifest is None or name not in manifest["tables"]:
             raise FileNotFoundError(f"No table {name} is published in {self.path}.")
-        table = manifest["tables"][name]
-        return self.spark.read.load(
-            f"{self.path}/{manifest['run_id']}/{name}",
-            table["format"],
-            StructType.fromJson(table["schema"]),
-            **_OPTIONS[table["format"]],
-        )
+        return f"{self.path}/{manifest['run_id']}/{name}", manifest["tables"][name]
 
     def current_folder(self) -> str | None:
         """The subfolder that holds the current tables, or None if nothing was published yet."""

@@ -1,26 +1,30 @@
-"""The nested JSON report, which the cleaning stage reads."""
+"""The nested JSON report, which the cleaning stage reads.
+
+A dataset's report is one JSON document. Every file, table, link, issue and score in it stands on a
+line of its own, so that it can be written, and read again, as rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from tablevet.functions.formats import quoted, shown
+from tablevet.functions.formats import quoted, quoted_list, shown
 from tablevet.operators.scoring import DATASET_TABLE
 from tablevet.plans.diagnosis import Diagnosis
 from tablevet.settings import KINDS, SPEC_VERSION
-from tablevet.sinks.publication import Run
+from tablevet.sinks.documents import lines_of
+from tablevet.sinks.publication import JSON_OPTIONS, Run
 from tablevet.support.frames import derive, ordered_list, summarize, union_all
 
-# Most entries of one section in one JSON document. A longer report continues on further pages, so
-# that no dataset, however many files or issues it has, must fit into one row.
-PAGE_SIZE = 2000
+_FILES, _TABLES, _RELATIONSHIPS, _ISSUES, _SCORES, _ARTIFACTS = range(6)
 
 _FILE = """file_name, table_name, path, size_bytes, encoding, delimiter, has_header, read_status,
     read_message"""
 _TABLE = """table_name, file_name, row_count, column_count, primary_key_candidates,
-    duplicate_row_count, issues_count, quality_score, columns"""
+    duplicate_row_count, issues_count, quality_score, skipped_checks, columns"""
 _RELATIONSHIP = """relationship_id, from_table, from_column, to_table, to_column, cardinality,
     match_pct, orphan_count, orphan_samples, null_count, detection_method, confidence"""
 _ISSUE = """issue_id, table_name, column_name, issue_type, severity, description, affected_rows,
@@ -45,78 +49,83 @@ _COLUMN = f"""column_name, column_position, detected_type, expected_type,
     case_variants_count, case_variants_samples, invalid_char_count, invalid_char_samples"""
 
 
-def report_documents(
-    diagnosis: Diagnosis, run: Run, artifacts: Mapping[str, str], page_size: int = PAGE_SIZE
-) -> DataFrame:
-    """One nested document per dataset: metadata, tables, relationships, issues, summary, artifacts.
+def json_report(
+    diagnosis: Diagnosis, run: Run, artifacts: Mapping[str, str]
+) -> tuple[DataFrame, T.StructType]:
+    """The lines of every dataset's document, and the schema of a whole document.
 
-    Sections without entries are empty lists. ``page`` runs from 1 to ``page_count``.
+    Its sections are metadata, tables, relationships, issues, summary and artifacts, and one without
+    entries is an empty list. ``artifacts`` has the SQL for each path.
     """
-    summary, *_ = diagnosis.compute("summary", "files", "columns", "relationships", "issues")
-    sections = _sections(diagnosis)
-    entries = union_all(
-        rows.selectExpr("dataset", f"{number} AS place", f"struct({fields}) AS {name}")
-        for name, (rows, number, fields) in sections.items()
+    summary, *_ = diagnosis.compute(
+        "summary", "listed_tables", "columns", "relationships", "issues"
     )
-    first_pages = summary.selectExpr("dataset", "1L AS place")
-    pages = summarize(
-        union_all([entries, first_pages]),
-        ["dataset", f"1 + (place - 1) DIV {page_size} AS page"],
-        **{name: ordered_list(name, where=f"{name} IS NOT NULL") for name in sections},
+    distinct = diagnosis.distinct
+    metadata = f"""dataset, {quoted(run.run_id)} AS run_id,
+        {quoted(run.generated_at)} AS generated_at, source_dir,
+        {quoted(SPEC_VERSION)} AS spec_version, business_context,
+        named_struct('enabled', model_enabled, 'name', model_name, 'status', model_status,
+            'tables_reviewed', tables_reviewed) AS model"""
+    paths = ", ".join(f"{path} AS {name}" for name, path in artifacts.items())
+    lists = {
+        _FILES: (distinct.files, _FILE),
+        _TABLES: (_nested_tables(distinct), _TABLE),
+        _RELATIONSHIPS: (distinct.relationships, _RELATIONSHIP),
+        _ISSUES: (distinct.issues, _ISSUE),
+    }
+    entries = [
+        lines_of(rows, section, [_json(f"struct({fields})")], number)
+        for (section, (rows, fields)), number in zip(
+            lists.items(), ("file_no", "file_no", "link_no", "issue_no"), strict=True
+        )
+    ]
+    # Files that differ only in their endings give one table name, which shows their lowest score.
+    scores = summarize(
+        distinct.listed_tables,
+        ["dataset", "table_name"],
+        file_no="min(file_no)",
+        score=_json("map(table_name, min(quality_score))"),
     )
-    paths = ", ".join(f"{quoted(name)}, {quoted(path)}" for name, path in artifacts.items())
-    longest_section = "greatest(files_count, relationships_count, issues_count, 1)"
-    return pages.join(summary, "dataset").selectExpr(
-        "dataset",
-        "page",
-        f"1 + ({longest_section} - 1) DIV {page_size} AS page_count",
-        f"""struct(
-            {quoted(run.run_id)} AS run_id, {quoted(run.generated_at)} AS generated_at, source_dir,
-            {quoted(SPEC_VERSION)} AS spec_version, business_context, tables_reviewed, files
-        ) AS metadata""",
-        "tables",
-        "relationships",
-        "issues",
-        f"struct({_SUMMARY}) AS summary",
-        f"named_struct({paths}) AS artifacts",
+    entries.append(lines_of(scores, _SCORES, ["substring(score, 2, length(score) - 2)"], "file_no"))
+
+    def left_open(fields: str) -> str:
+        return rf"regexp_replace({_json(f'struct({fields})')}, r'\}}\z', ',')"
+
+    openings = [
+        f"""concat('{{"metadata":', {left_open(metadata)}, '"files":[')""",
+        *map(quoted, (']},"tables":[', '],"relationships":[', '],"issues":[')),
+        f"""concat('],"summary":', {left_open(_SUMMARY)}, '"quality_score_by_table":{{')""",
+        f"""concat('}}}},"artifacts":', {_json(f"struct({paths})")}, '}}')""",
+    ]
+    frame = derive(lines_of(summary, 0, openings), section="at")
+
+    def type_of(rows: DataFrame, fields: str) -> T.StructType:
+        return rows.selectExpr(f"struct({fields})").schema[0].dataType
+
+    listed = {section: T.ArrayType(type_of(*source)) for section, source in lists.items()}
+    by_table = T.MapType(T.StringType(), T.DoubleType())
+    schema = (
+        T.StructType()
+        .add("metadata", type_of(summary, metadata).add("files", listed[_FILES]))
+        .add("tables", listed[_TABLES])
+        .add("relationships", listed[_RELATIONSHIPS])
+        .add("issues", listed[_ISSUES])
+        .add("summary", type_of(summary, _SUMMARY).add("quality_score_by_table", by_table))
+        .add("artifacts", type_of(summary, paths))
     )
+    return union_all([frame, diagnosis.for_each_dataset(union_all(entries))]), schema
+
+
+def _json(value: str) -> str:
+    options = quoted_list(text for option in JSON_OPTIONS.items() for text in option)
+    return f"to_json({value}, map({options}))"
 
 
-def _sections(diagnosis: Diagnosis) -> dict[str, tuple[DataFrame, str, str]]:
-    """For each list of the report: its rows, the column that numbers them, and their fields."""
-    settings = diagnosis.settings
-    files = diagnosis.files
+def _nested_tables(diagnosis: Diagnosis) -> DataFrame:
+    method = f"IF(is_numeric, 'IQR {diagnosis.settings.fence_factor}', NULL)"
     columns = summarize(
-        derive(
-            diagnosis.columns, outlier_method=f"IF(is_numeric, 'IQR {settings.fence_factor}', NULL)"
-        ),
+        derive(diagnosis.columns, outlier_method=method),
         DATASET_TABLE,
         columns=ordered_list(f"struct({_COLUMN})", "column_position"),
     )
-    tables = diagnosis.tables.join(columns, DATASET_TABLE).join(
-        files.select(*DATASET_TABLE, "file_name", "file_no"), DATASET_TABLE
-    )
-    return {
-        "files": (files, "file_no", _FILE),
-        "tables": (tables, "file_no", _TABLE),
-        "relationships": (diagnosis.relationships, "link_no", _RELATIONSHIP),
-        "issues": (diagnosis.issues, "issue_no", _ISSUE),
-    }
-
-
-def reported_columns(documents: DataFrame) -> DataFrame:
-    """Flatten a written report: one row per column, with the ids of its link and its issues."""
-    column = ["dataset", "table_name", "column_name"]
-    columns = documents.selectExpr("dataset", "inline(tables)").selectExpr(
-        "dataset", "table_name", "row_count", "quality_score", "inline(columns)"
-    )
-    links = documents.selectExpr("dataset", "inline(relationships)").selectExpr(
-        "dataset", "from_table AS table_name", "from_column AS column_name", "relationship_id"
-    )
-    issues = summarize(
-        documents.selectExpr("dataset", "inline(issues)"),
-        column,
-        issue_ids=ordered_list("issue_id", "struct(length(issue_id), issue_id)"),
-    )
-    flat = columns.join(links, column, "left").join(issues, column, "left")
-    return derive(flat, issue_ids="coalesce(issue_ids, array())")
+    return diagnosis.listed_tables.join(columns, DATASET_TABLE)

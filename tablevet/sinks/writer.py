@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from tablevet.functions.formats import quoted
 from tablevet.plans.diagnosis import Diagnosis
-from tablevet.sinks.markdown import markdown_lines, markdown_text
-from tablevet.sinks.publication import Output, Publication, Run
-from tablevet.sinks.report import report_documents
+from tablevet.sinks.documents import document_path
+from tablevet.sinks.markdown import markdown_lines
+from tablevet.sinks.publication import Documents, Output, Publication, Run
+from tablevet.sinks.report import json_report
 from tablevet.sinks.views import VIEWS
 from tablevet.support.threads import map_concurrently
 
-JSON_REPORT = ("report", "errors")
+REPORT, MARKDOWN = "report", "markdown"
+JSON_REPORT = (REPORT, "errors")
 READABLE_REPORT = (*VIEWS, "errors")
-FULL_REPORT = ("report", *READABLE_REPORT)
-MARKDOWN = "markdown"
+FULL_REPORT = (REPORT, *READABLE_REPORT)
+
+# The parts with a file per dataset: what the reports call that file, and its suffix.
+_FILES = {REPORT: ("json_report", ".json"), MARKDOWN: ("markdown_report", ".md")}
 
 
 def write_report(
@@ -20,17 +25,22 @@ def write_report(
 ) -> Publication:
     """Write the named parts, replacing whatever an earlier run published in ``output_dir``.
 
-    ``report`` holds one JSON document per dataset, ``errors`` is the log of what was skipped,
-    ``markdown`` is a page for people to read, and the other parts are the readable tables.
+    ``report`` is one whole JSON file per dataset, and ``markdown`` one page. ``errors`` is the log
+    of what was skipped, and the other parts are the readable tables.
     """
     run, publication = Run(), Publication(diagnosis.spark, output_dir)
-
-    def output(name: str) -> Output:
-        if name == "report":
-            artifacts = {part: publication.location(run, part) for part in parts}
-            return Output(report_documents(diagnosis, run, artifacts), "json")
+    artifacts = {
+        label: document_path(publication.location(run, part), suffix)
+        for part, (label, suffix) in _FILES.items()
+        if part in parts
+    } | {part: quoted(publication.location(run, part)) for part in parts if part not in _FILES}
+
+    def output(name: str) -> Output | Documents:
+        if name == REPORT:
+            lines, schema = json_report(diagnosis, run, artifacts)
+            return Documents(lines, _FILES[name][1], ",", schema)
         if name == MARKDOWN:
-            return Output(markdown_text(markdown_lines(diagnosis)), "text")
+            return Documents(markdown_lines(diagnosis, run, artifacts), _FILES[name][1])
         if name == "errors":
             return Output(diagnosis.errors, "json")
         return Output(VIEWS[name](diagnosis))

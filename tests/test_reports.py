@@ -5,13 +5,23 @@ from pathlib import Path
 
 import pytest
 
-from tablevet import Options, Publication, cli, profile_tables, write_report
-from tablevet.sinks.markdown import markdown_lines, markdown_text
-from tablevet.sinks.publication import Output, Run
-from tablevet.sinks.report import report_documents, reported_columns
+from tablevet import Options, Publication, cli, profile_folders, profile_tables, write_report
+from tablevet.sinks.publication import Output
+from tablevet.sinks.readback import compare_reports, reported_columns
 from tablevet.sinks.views import VIEWS
+from tablevet.sinks.writer import FULL_REPORT, MARKDOWN, REPORT
 from tablevet.sources.tables import SPARK_ERRORS
-from tests.helpers import diagnose, keyed, rows_of, table_of, write_files
+from tests.helpers import (
+    configured,
+    diagnose,
+    files_of,
+    keyed,
+    landed_frame,
+    rows_of,
+    table_of,
+    write_files,
+)
+from tests.test_reviews import review, review_frame, suspect
 
 # Made up for the test: text that a careless writer would damage.
 AWKWARD = [' "é" ', "two\r\nlines", "back\\slash | bar\t", "😀"]
@@ -29,29 +39,33 @@ def diagnosis(spark):
 
 @pytest.fixture(scope="module")
 def published(diagnosis, tmp_path_factory):
-    return write_report(diagnosis, str(tmp_path_factory.mktemp("report") / "new folder"))
+    folder = tmp_path_factory.mktemp("report") / "new folder"
+    return write_report(diagnosis, str(folder), (*FULL_REPORT, MARKDOWN))
 
 
 def raw_report(publication):
     [document] = rows_of(publication.read("report"))
-    parts = Path(document["artifacts"]["report"]).glob("*.json")
-    return json.loads(b"".join(part.read_bytes() for part in parts))
+    return json.loads(Path(document["artifacts"]["json_report"]).read_bytes())
 
 
 def test_the_report_has_every_section_and_keeps_null_fields(published):
     report = raw_report(published)
-    assert list(report)[3:] == "metadata tables relationships issues summary artifacts".split()
+    assert list(report) == "metadata tables relationships issues summary artifacts".split()
     assert report["metadata"]["spec_version"] == "0.1"
     assert report["metadata"]["run_id"] == published.manifest()["run_id"]
     assert [table["table_name"] for table in report["tables"]] == ["links", "notes"]
     assert report["tables"][1]["columns"][1]["mean_value"] is None
     assert report["tables"][1]["columns"][2]["max_date"] == "2020-01-01T10:00:00.123456"
     assert report["summary"]["issues_count"] == len(report["issues"])
-    assert all(Path(path).is_dir() for path in report["artifacts"].values())
+    scores = {table["table_name"]: table["quality_score"] for table in report["tables"]}
+    assert report["summary"]["quality_score_by_table"] == scores
+    no_model = {"enabled": False, "name": None, "status": "disabled", "tables_reviewed": 0}
+    assert report["metadata"]["model"] == no_model
+    assert all(Path(path).exists() for path in report["artifacts"].values())
 
 
 def test_text_comes_back_unchanged(published):
-    columns = keyed(reported_columns(published.read("report")), "table_name", "column_name")
+    columns = keyed(reported_columns(published), "table_name", "column_name")
     assert columns["notes", "text"]["sample_values"] == AWKWARD
     assert columns["links", "note_id"]["relationship_id"] == "REL-001"
     assert columns["links", "label"]["issue_ids"] == []
@@ -67,25 +81,50 @@ def test_every_readable_table_is_written(diagnosis, published):
     }
 
 
-def test_a_long_report_continues_on_further_pages(diagnosis):
-    documents = report_documents(diagnosis, Run(), {"report": "here"}, page_size=2)
-    pages = rows_of(documents.orderBy("page"))
-    assert [page["page"] for page in pages] == list(range(1, pages[0]["page_count"] + 1))
-    ids = [issue["issue_id"] for page in pages for issue in page["issues"]]
-    assert len(pages) > 1 and ids == sorted(keyed(diagnosis.issues, "issue_id"))
-
-
-def test_the_markdown_page_keeps_each_row_on_one_line(diagnosis):
-    lines = [row["line"] for row in rows_of(markdown_text(markdown_lines(diagnosis)))]
-    headings = [line for line in lines if line.startswith("#")]
-    assert headings[1:] == [
-        "## Files",
-        "## Tables",
-        "### links",
-        "### notes",
-        "## Relationships",
-        "## Issues",
-    ]
+def test_a_long_report_is_one_whole_document(spark, tmp_path):
+    doubts = review_frame(spark, [review(1, suspected_values=[suspect("Delft")] * 9000)])
+    staff = table_of("staff", city=["Delft", "Gouda"])
+    diagnosis = diagnose(spark, staff, reviews=doubts, model_name="doubter")
+    publication = write_report(diagnosis, str(tmp_path), (REPORT, MARKDOWN))
+    report, ids = raw_report(publication), [f"ISS-{at:03d}" for at in range(1, 9001)]
+    assert [issue["issue_id"] for issue in report["issues"]] == ids
+    model = {"enabled": True, "name": "doubter", "status": "ok", "tables_reviewed": 1}
+    assert report["metadata"]["model"] == model
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+        issues = compare_reports(publication).where("report_part = 'issues'")
+        read = issues.orderBy("item_no").select("item_name", "json_figure", "page_figure").collect()
+    assert read == [(issue_id, 50, 50) for issue_id in ids]
+
+
+def test_awkward_names_get_files_of_their_own_and_break_no_table(spark, tmp_path):
+    folders, name = ["a/b", "a b", "A_B", "_", "é|\n"], '## x | y\r\n|---"}\\'
+    contents = {f"{folder}/{name}.csv": b"a_id\n1\n1\n2\n3" for folder in folders}
+    diagnosis = profile_folders(spark, landed_frame(spark, files_of(contents)))
+    compared = compare_reports(write_report(diagnosis, str(tmp_path), (REPORT, MARKDOWN)))
+    items = keyed(compared, "source_dir", "report_part", "item_no")
+    assert all(item["json_figure"] == item["page_figure"] for item in items.values())
+    for folder in folders:
+        listed = [items[folder, part, 1] for part in ("files", "tables", "scores")]
+        expected = [(f"{name}.csv", 12), (name, 4), (name, 65)]
+        assert [(item["item_name"], item["page_figure"]) for item in listed] == expected
+        paths = [Path(items[folder, "artifacts", number]["file_path"]) for number in (1, 2)]
+        assert json.loads(paths[0].read_bytes())["metadata"]["source_dir"] == folder
+        assert all(str(path) in paths[1].read_text() for path in paths)
+
+
+def test_the_markdown_page_keeps_each_row_on_one_line(published):
+    report = raw_report(published)
+    lines = Path(report["artifacts"]["markdown_report"]).read_text().split("\n")
+    assert [line[3:].lower() for line in lines if line.startswith("## ")] == list(report)
+    assert {
+        f"- Run: {report['metadata']['run_id']}",
+        f"- Time: {report['metadata']['generated_at']}",
+        "- Spec version: 0.1",
+        "- Model: none (disabled, 0 table(s) reviewed)",
+        "### Columns of notes",
+        "| info | 0 |",
+    } <= set(lines)
     [row] = [line for line in lines if line.startswith("| text |")]
     assert row.endswith(' "é" , two lines, back\\\\slash \\| bar\t |')
 
@@ -95,7 +134,7 @@ def test_the_command_line_publishes_a_page_and_signals_readiness(spark, tmp_path
     arguments = [str(tmp_path / "in"), str(tmp_path / "out"), "--as-of", "2020-06-01"]
     assert cli.main(arguments) == 1
     assert "Skipped at load: b " in capsys.readouterr().out
-    pages = Path(Publication(spark, tmp_path / "out").current_folder(), "markdown").glob("part-*")
+    pages = Path(Publication(spark, tmp_path / "out").current_folder(), "markdown").glob("*.md")
     assert "seen_at lies in the future" in "".join(page.read_text() for page in pages)
 
 
