@@ -34,6 +34,11 @@ def split_records(text: Column, delimiter: Column) -> Column:
     return F.regexp_extract_all(text, _pattern(_RECORD, delimiter), 0)
 
 
+def split_spaced_records(text: Column, delimiter: Column) -> Column:
+    """The records of the text, each with all the line breaks that come before it."""
+    return F.regexp_extract_all(text, _pattern(rf"\G[\r\n]*+{_RECORD}", delimiter), 0)
+
+
 def first_record(text: Column, delimiter: Column) -> Column:
     """The first record of the text, or null if it has none."""
     return F.regexp_substr(text, _pattern(_RECORD, delimiter))

@@ -66,19 +66,21 @@ def _ask(rows: DataFrame, model: LanguageModel, instructions: str, question: str
     return asked.select("*", "reply.*").drop("reply")
 
 
-def review_tables(digests: DataFrame, model: LanguageModel) -> DataFrame:
-    """One review per table digest, with the three lists of proposals or else a ``failure``."""
+def review_tables(digests: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """Per table digest: the ``question``, and three lists of proposals or else a ``failure``."""
     question = "to_json(struct(table_name, row_count, business_context, columns))"
+    if model is None:
+        replies = derive(digests, answer="string(NULL)", failure="'No model is configured.'")
+    else:
+        replies = _ask(digests, model, REVIEW_INSTRUCTIONS, question)
     outermost_object = "regexp_substr(answer, '(?s)[{].*[}]')"
     schema = quoted(f"{PROPOSALS_SCHEMA}, _corrupt_record string")
-    parsed = derive(
-        _ask(digests, model, REVIEW_INSTRUCTIONS, question),
-        parsed=f"from_json({outermost_object}, {schema})",
-    )
+    parsed = derive(replies, parsed=f"from_json({outermost_object}, {schema})")
     reviews = parsed.selectExpr(
         "monotonically_increasing_id() AS review_id",
         "dataset",
         "table_name",
+        f"{question} AS question",
         "parsed.*",
         """coalesce(failure, IF(
             parsed IS NULL OR parsed._corrupt_record IS NOT NULL,

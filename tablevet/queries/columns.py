@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablevet.functions.formats import shown
+from tablevet.functions.formats import quoted_list, shown
 from tablevet.operators import samples, variants
 from tablevet.operators.columns import (
     MAY_BE_NUMERIC,
@@ -14,7 +14,9 @@ from tablevet.operators.columns import (
     MAY_BE_TEXTUAL,
     count_missing,
 )
+from tablevet.operators.drift import monthly_drift
 from tablevet.operators.quantiles import QUARTILES
+from tablevet.operators.value_formats import count_formats
 from tablevet.plans.profile import Profile, columns_named_like, one_pass_profile, value_counts
 from tablevet.queries.inputs import SETTINGS, open_tables, read_table, trade_profile
 from tablevet.settings import KINDS
@@ -189,3 +191,25 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         semantic_role="profiled_role",
         **_SHOWN_QUARTILES,
     )
+
+
+def value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every format in which a column's values are written, to expose mixed ways of writing."""
+    tables = open_tables(spark, data_dir)
+    return pick(
+        tables.named(count_formats(tables, SETTINGS)),
+        "table_name column_name value_format row_count share_pct format_rank example",
+    )
+
+
+def monthly_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of the orders and the scans month by month, and how much it changed."""
+    dated_by = {"trade_orders": "order_date", "shipment_scans": "scanned_at"}
+    tables = open_tables(spark, data_dir, dated_by)
+    names = quoted_list(f"{table}.{column}" for table, column in dated_by.items())
+    clocks = tables.catalog.where(f"concat(table_name, '.', column_name) IN ({names})")
+    return pick(
+        tables.named(monthly_drift(tables, clocks, SETTINGS)),
+        """table_name period column_name row_count null_count distinct_count detected_type
+        previous_period new_value_count value_shift""",
+    )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tablevet.functions import encodings
 from tablevet.functions.names import with_name_hints
-from tablevet.plans.diagnosis import file_facts
+from tablevet.operators.drift import schema_drift
+from tablevet.operators.numbering import number_rows
+from tablevet.plans.diagnosis import Diagnosis, file_facts
 from tablevet.plans.jobs import Options, catalog_files, profile_folders, profile_requests
 from tablevet.plans.profile import Profile, one_pass_profile
 from tablevet.queries import inputs
@@ -16,11 +18,13 @@ from tablevet.queries.issues import VERDICT
 from tablevet.queries.reports import ISSUE_COLUMNS
 from tablevet.rules.base import apply_rule
 from tablevet.rules.structure import FILE_ENCODING, UNREADABLE_FILE
-from tablevet.sinks.markdown import markdown_lines, markdown_text
+from tablevet.sinks.documents import FILE_STEM
 from tablevet.sinks.publication import Output, Publication
-from tablevet.sinks.writer import JSON_REPORT, MARKDOWN
+from tablevet.sinks.readback import compare_reports
+from tablevet.sinks.writer import JSON_REPORT, MARKDOWN, REPORT, write_report
 from tablevet.sources import audit
-from tablevet.sources.files import CsvFiles, audited_blocks, file_audits, scan_cells
+from tablevet.sources.files import IS_CSV, CsvFiles, audited_blocks, file_audits, scan_cells
+from tablevet.sources.malformed import find_malformed_records
 from tablevet.support.frames import derive, pick, spread, summarize
 from tablevet.support.scratch import materialize
 
@@ -151,13 +155,50 @@ def folder_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every folder's report as a Markdown page, and return its numbered lines."""
+def _publish_folders(
+    spark: SparkSession, data_dir: str, job: str, *parts: str
+) -> tuple[Diagnosis, Publication]:
     diagnosis = profile_folders(spark, _landed(spark, data_dir), options=Options(settings=SETTINGS))
-    lines = markdown_lines(diagnosis)
-    pages = {MARKDOWN: Output(markdown_text(lines), "text")}
-    Publication(spark, inputs.output_dir(spark, "report_markdown")).replace(pages)
-    return pick(lines, "folder line_no line", folder="dataset")
+    return diagnosis, write_report(diagnosis, inputs.output_dir(spark, job), parts)
+
+
+def report_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every folder's report as a Markdown file, and return the files' numbered lines."""
+    diagnosis, publication = _publish_folders(spark, data_dir, "report_markdown", MARKDOWN)
+    lines = materialize(publication.lines(MARKDOWN), "page-lines")
+    numbered = number_rows(lines, "stem", ["place"], "line_no", SETTINGS.rows_per_task)
+    folders = diagnosis.summary.selectExpr("dataset AS folder", f"{FILE_STEM} AS stem")
+    return numbered.join(folders, "stem").select("folder", "line_no", "line")
+
+
+def publish_folder_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a JSON file and a Markdown page per folder, and compare the figures read from both."""
+    _, publication = _publish_folders(spark, data_dir, "publish_folder_reports", REPORT, MARKDOWN)
+    return pick(
+        compare_reports(publication),
+        "folder report_part item_no item_name json_figure page_figure file_path",
+        folder="source_dir",
+    )
+
+
+def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine and return the records that senders must mend, each with its line number."""
+    quarantine = {"quarantine": Output(find_malformed_records(_landed(spark, data_dir)))}
+    publication = Publication(spark, inputs.output_dir(spark, "malformed_records"))
+    return publication.replace(quarantine).read("quarantine").drop("folder", "file_name")
+
+
+def delivery_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that a file lacks, adds or types differently from most files of its name."""
+    tables = CsvFiles(_landed(spark, data_dir).where(IS_CSV), SETTINGS)
+    headed = tables.sources.where("has_header").select("table_id")
+    return pick(
+        schema_drift(one_pass_profile(tables, SETTINGS).join(headed, "table_id")),
+        """file_id folder table_name column_key deviation found_type usual_type key_files
+        group_files""",
+        file_id="table_id",
+        folder="scope",
+    )
 
 
 def profile_requested_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tablevet.plans.jobs import Options, profile_tables
 from tablevet.queries import inputs
 from tablevet.queries.inputs import SETTINGS
 from tablevet.sinks.publication import Publication
-from tablevet.sinks.report import reported_columns
+from tablevet.sinks.readback import reported_columns
 from tablevet.sinks.writer import JSON_REPORT, READABLE_REPORT
 from tablevet.support.frames import pick
 
@@ -49,12 +49,32 @@ def profile_dataset_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(_diagnose(spark, data_dir, output_dir, reviews=reviews).issues, ISSUE_COLUMNS)
 
 
+def model_review_status(
+    spark: SparkSession, data_dir: str, model_name: str = "recorded"
+) -> DataFrame:
+    """Account for a model's recorded answers: where they failed, and what they changed."""
+    diagnosis = _diagnose(
+        spark,
+        data_dir,
+        inputs.output_dir(spark, "model_review_status"),
+        reviews=inputs.read_table(spark, data_dir, "table_reviews"),
+        model_name=model_name,
+        report_parts=JSON_REPORT,
+    )
+    return pick(
+        diagnosis.review_status,
+        """table_name answers_count rejected_count is_reviewed roles_changed gaps_waived
+        issues_added score_before score_after model_enabled model_name tables_reviewed
+        model_status""",
+    )
+
+
 def report_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the JSON report, and return what a reader of that file alone knows of each column."""
     output_dir = inputs.output_dir(spark, "report_json_sink")
     _diagnose(spark, data_dir, output_dir, report_parts=JSON_REPORT)
     return pick(
-        reported_columns(Publication(spark, output_dir).read("report")),
+        reported_columns(Publication(spark, output_dir)),
         """table_name column_name column_position row_count quality_score expected_type
         semantic_role null_count sample_values relationship_id issue_ids""",
     )

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.chat import configured_model
 from tablevet.operators import assistant, review, scoring
-from tablevet.operators.heuristics import review_by_heuristics
 from tablevet.plans.reviewed import ReviewedDiagnosis
 from tablevet.queries import inputs
 from tablevet.queries.inputs import SETTINGS, trade_diagnosis
 from tablevet.queries.issues import VERDICT
 from tablevet.rules.base import apply_rule
 from tablevet.sinks.publication import Output, Publication
-from tablevet.support.frames import pick
+from tablevet.support.frames import derive, pick
 from tablevet.support.scratch import materialize
 
 
@@ -71,21 +70,29 @@ def verify_suspected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.selectExpr(*columns.split())
 
 
-def model_table_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One validated review per table, proposed from its digest by the configured language model.
+def model_table_review(
+    spark: SparkSession, data_dir: str, model: assistant.LanguageModel | None = None
+) -> DataFrame:
+    """What the given or configured model proposes for each table, from its digest and the context.
 
-    Without a configured model, rules of thumb stand in for it, and ``written_by`` says so.
+    ``status`` is ``reviewed``, ``rejected`` with the ``causes``, or, without any model, ``not
+    reviewed``. ``confirmed_count`` tells how many of the suspected values are new and real.
     """
-    diagnosis, model = trade_diagnosis(spark, data_dir), configured_model(spark)
+    diagnosis, model = trade_diagnosis(spark, data_dir), model or configured_model(spark)
+    answers = assistant.review_tables(diagnosis.table_digests, model)
+    reviewed = ReviewedDiagnosis(diagnosis.profile, diagnosis.datasets, reviews=answers)
+    verdicts = derive(reviewed.reviews, status="'not reviewed'", confirmed_count="0L")
     if model:
-        reviews = assistant.review_tables(diagnosis.table_digests, model)
-    else:
-        reviews = review_by_heuristics(diagnosis.column_digests, SETTINGS)
+        confirmed = reviewed.confirmed_suspects.groupBy("review_id").count()
+        verdicts = derive(
+            verdicts.join(confirmed, "review_id", "left"),
+            status="IF(is_valid, 'reviewed', 'rejected')",
+            confirmed_count="coalesce(count, 0)",
+        )
     return pick(
-        review.validate_reviews(reviews),
-        """table_name written_by role_corrections suspected_values missing_assessments
-        proposal_count is_valid failure""",
-        written_by="'model'" if model else "'heuristics'",
+        verdicts,
+        """table_name status question role_corrections suspected_values missing_assessments
+        proposal_count confirmed_count causes""",
     )
 
 

@@ -6,7 +6,7 @@ from functools import cache, cached_property
 import pyarrow.parquet as pq
 
 from tablevet.queries.inputs import EXPORTS
-from tests.brute import cells
+from tests.brute import cells, changes
 from tests.brute.datasets import (
     PENALTY,
     PROPOSAL_LISTS,
@@ -291,6 +291,63 @@ class Answers:
     def verify_suspected_values(self):
         return [found for found in self.reviewed if found["detected_by"] == "llm"]
 
+    def model_review_status(self):
+        def per_table(rows, field):
+            return Counter(row["table_name"] for row in rows if row.get(field) is not None)
+
+        verdicts = self.rows("validate_reviews")
+        valid = {row["table_name"] for row in verdicts if row["is_valid"]} & self.tables.keys()
+        counts = {
+            "answers_count": per_table(verdicts, "review_id"),
+            "rejected_count": per_table((v for v in verdicts if not v["is_valid"]), "review_id"),
+            "roles_changed": per_table(self.apply_role_corrections(), "role_source"),
+            "gaps_waived": per_table(self.apply_missing_waivers(), "waiver_reason"),
+            "issues_added": per_table(self.verify_suspected_values(), "detected_by"),
+        }
+        for before, after in zip(self.trade.scores(), self.trade.scores(self.reviewed)):
+            name = before["table_name"]
+            yield {field: counted[name] for field, counted in counts.items()} | {
+                "table_name": name,
+                "is_reviewed": name in valid,
+                "score_before": before["quality_score"],
+                "score_after": after["quality_score"],
+                "model_enabled": True,
+                "model_name": "recorded",
+                "tables_reviewed": len(valid),
+                "model_status": "ok" if len(valid) == len(self.tables) else "partial",
+            }
+
+    def value_formats(self):
+        return [_names(c) | row for c in self.trade.columns for row in changes.value_formats(c)]
+
+    def monthly_profile_drift(self):
+        for clock in self.columns("trade_orders.order_date shipment_scans.scanned_at"):
+            yield from changes.monthly_drift(clock)
+
+    def delivery_schema_drift(self):
+        return changes.schema_drift(self.files)
+
+    def malformed_records(self):
+        return [record for file in self.files for record in file.malformed]
+
+    def publish_folder_reports(self):
+        for folder, files in self.folders.items():
+            files = sorted(files, key=lambda file: file.file_name)
+            dataset = Dataset.of_files(files)
+            issues, scores = list(ranked(dataset.findings)), list(dataset.scores())
+            parts = {
+                "files": [(file.file_name, len(file.raw)) for file in files],
+                "tables": [(table["table_name"], table["row_count"]) for table in scores],
+                "issues": [(issue["issue_id"], issue["affected_pct"]) for issue in issues],
+                "severities": [(s, sum(i["severity"] == s for i in issues)) for s in PENALTY],
+                "scores": [(table["table_name"], table["quality_score"]) for table in scores],
+                "artifacts": [("json_report", None), ("markdown_report", None)],
+            }
+            for part, items in parts.items():
+                for number, (name, figure) in enumerate(items, 1):
+                    item = {"folder": folder, "report_part": part, "item_no": number}
+                    yield item | {"item_name": name, "json_figure": figure, "page_figure": figure}
+
     def similar_values(self):
         for column in self.columns(_NAME_COLUMNS):
             for a, b, similarity in column.near_copies:

@@ -6,10 +6,29 @@ from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
 from functools import cache
-
-from tablevet import Settings
-
-WORDS = Settings(as_of=datetime(2025, 1, 1))
+from types import SimpleNamespace
+
+# The words that a diagnosis must go by, stated here so that a slip in the settings fails a test.
+WORDS = SimpleNamespace(
+    as_of=datetime(2025, 1, 1),
+    missing_tokens=["", *"na n/a nan null none nil - ?".split()],
+    boolean_tokens="true false yes no y n oui non t f".split(),
+    id_words="id code key ref no num number".split(),
+    date_words="date datetime timestamp at dt".split(),
+    float_words="""price amount freight cost total discount salary revenue weight tax fee margin
+        profit""".split(),
+    integer_words="quantity qty units stock count age year".split(),
+    planned_words="required due expected planned expiry expiration".split(),
+    non_negative_words="""price quantity qty freight amount cost total discount salary stock units
+        weight fee age""".split(),
+    fraction_words=["discount"],
+    reference_words="reports parent manager ref owner supervisor boss".split(),
+    event_words="""shipped delivered delivery closed end ended cancelled canceled returned paid
+        completed resolved termination terminated left discontinued received""".split(),
+    start_words="order start created creation begin open opened birth issue issued".split(),
+    end_words="""shipped ship delivered delivery end closed required due return returned received
+        hire paid""".split(),
+)
 
 _DAY_LAYOUTS = ("YYYY-MM-DD", "YYYY/MM/DD", "DD/MM/YYYY", "DD-MM-YYYY", "DD.MM.YYYY")
 _CLOCK = re.compile(r"(\d{4})-(\d\d)-(\d\d)[T ](\d\d):(\d\d)(?::(\d\d)(?:\.(\d+))?)?Z?", re.ASCII)

@@ -35,7 +35,7 @@ class File:
         codec = "utf-8-sig" if is_utf8 else self.encoding
 
         self._sniff(raw_bytes[:20_000].decode(codec, "replace"))
-        text = raw_bytes.decode(codec)
+        self.text = text = raw_bytes.decode(codec)
         self.records = records_of(text, self.delimiter)
         is_closed = records_of(text + "\nend", self.delimiter)[-1] == ["end"]
         widths = list(map(len, self.records))
@@ -77,6 +77,25 @@ class File:
         rows = [row + [""] * (len(first) - len(row)) for row in self.records[self.has_header :]]
         return Table(self.name, names, rows)
 
+    @property
+    def malformed(self):
+        lines = list(io.StringIO(self.text, newline=""))
+        reader, start = csv.reader(lines, delimiter=self.delimiter), 0
+        for fields in reader:
+            text = "".join(lines[start : reader.line_num])
+            line_no, start = start + 1, reader.line_num
+            is_open = records_of(text + "\nend", self.delimiter)[-1] != ["end"]
+            if fields and (is_open or len(fields) != len(self.records[0])):
+                misfit = "extra_fields" if len(fields) > len(self.records[0]) else "short_record"
+                yield {
+                    "file_id": self.file_id,
+                    "line_no": line_no,
+                    "fault": "open_quote" if is_open else misfit,
+                    "expected_fields": len(self.records[0]),
+                    "found_fields": len(fields),
+                    "record_text": text if is_open else text.rstrip("\r\n"),
+                }
+
     @property
     def garbled_rows(self):
         records = records_of(self.raw.decode("utf-8-sig", "replace"), self.delimiter)

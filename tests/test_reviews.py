@@ -10,6 +10,7 @@ import pytest
 from tablevet import ChatEndpoint
 from tablevet.chat import configured_model
 from tablevet.operators.review import PROPOSALS_SCHEMA, validate_reviews
+from tablevet.queries.reviews import model_table_review
 from tablevet.support.frames import local_frame
 from tests.brute.datasets import PROPOSAL_LISTS, Dataset, ranked
 from tests.helpers import assert_rows_agree, configured, diagnose, keyed, rows_of, table_of
@@ -114,10 +115,48 @@ def test_only_values_in_the_data_become_issues(reviewed):
 
 
 def test_rejections_are_logged_and_reviewed_tables_counted(reviewed):
-    [error] = rows_of(reviewed.errors)
+    unreviewed = keyed(reviewed.errors.where("stage = 'unreviewed'"), "table_name")
+    assert unreviewed.keys() == {"teams", "rooms"}
+    [error] = rows_of(reviewed.errors.where("stage != 'unreviewed'"))
     assert (error["stage"], error["table_name"]) == ("review", "staff")
     assert error["message"].startswith("Review 7 ")
-    assert rows_of(reviewed.summary)[0]["tables_reviewed"] == 1
+    [summary] = rows_of(reviewed.summary)
+    assert (summary["tables_reviewed"], summary["model_status"]) == (1, "partial")
+
+
+def test_the_status_tells_what_the_reviews_changed(reviewed):
+    fields = "answers_count rejected_count is_reviewed roles_changed gaps_waived issues_added"
+    status = keyed(reviewed.review_status, "table_name")
+    assert [status["staff"][name] for name in fields.split()] == [10, 1, True, 2, 1, 1004]
+    assert [status["rooms"][name] for name in fields.split()] == [0, 0, False, 0, 0, 0]
+    assert status["rooms"]["score_before"] == status["rooms"]["score_after"] == 100
+    assert status["staff"]["score_before"] > status["staff"]["score_after"] == 0
+
+
+def test_the_review_job_tells_sound_malformed_and_invented_answers_apart(spark, data_dir):
+    def model(instructions, question):
+        digest = json.loads(question)
+        assert digest["business_context"] == "Made-up trade"
+        column = digest["columns"][1]
+        doubt = {"column_name": column["column_name"], "issue_type": "other", "reason": "odd"}
+        doubts = {
+            "categories": doubt | {"cell_value": column["sample_values"][0], "confidence": 0.5},
+            "shippers": doubt | {"cell_value": "Invented", "confidence": 0.5},
+            "employees": doubt | {"cell_value": "Too sure", "confidence": 7},
+        }
+        if digest["table_name"] == "products":
+            return "It looks fine to me."
+        return json.dumps({"suspected_values": [doubts[digest["table_name"]]]})
+
+    with configured(spark, {"spark.tablevet.businessContext": "Made-up trade"}):
+        found = keyed(model_table_review(spark, data_dir, model), "table_name")
+    verdicts = {name: (row["status"], row["confirmed_count"]) for name, row in found.items()}
+    assert verdicts.pop("categories") == ("reviewed", 1)
+    assert verdicts.pop("shippers") == ("reviewed", 0)
+    assert set(verdicts.values()) == {("rejected", 0)}
+    assert "out of range" in found["employees"]["causes"][0]
+    assert "not a review" in found["products"]["causes"][0]
+    assert "KeyError" in found["trade_orders"]["causes"][0]
 
 
 def test_a_model_reviews_and_narrates_and_cannot_stop_the_run(spark):
@@ -139,7 +178,7 @@ def test_a_model_reviews_and_narrates_and_cannot_stop_the_run(spark):
     assert [issue["examples"] for issue in added] == [["Delft"]]
     [summary] = rows_of(diagnosis.summary)
     assert (summary["narrative"], summary["tables_reviewed"]) == ("3 tables were examined.", 1)
-    errors = keyed(diagnosis.errors, "table_name")
+    errors = keyed(diagnosis.errors.where("stage = 'review'"), "table_name")
     assert errors.keys() == {"teams", "rooms"}
     assert "TimeoutError: no answer" in errors["teams"]["message"]
 
