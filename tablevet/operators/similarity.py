@@ -88,7 +88,7 @@ def _limited_label_pairs(labels: DataFrame, settings: Settings) -> DataFrame:
     folded = F.expr(f"IF(size > {limit}, array(), transform(labels, it -> lower(it.spelling)))")
     similar = F.explode_outer(similar_places(folded, settings.similarity_pct))
     pairs = derive(vocabularies, pair=similar).where(f"pair IS NOT NULL OR size > {limit}")
-    return derive(pairs, better="labels[pair[0]]", other="labels[pair[1]]")
+    return derive(pairs, better="get(labels, pair[0])", other="get(labels, pair[1])")
 
 
 def vocabulary(values: DataFrame, settings: Settings) -> DataFrame:
