@@ -7,6 +7,7 @@ are cheap to store and to compare between runs.
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from tablevet.llm.toxicity import learn_toxicity, score_toxicity
 from tablevet.queries.inputs import read_table
 from tablevet.support.frames import derive_once, pick, spread
 
+# DuckDB SQL over a view named after the table, for the one job that SQL can state in full.
+NEAREST_EMBEDDINGS_SQL = (files(__package__) / "sql/nearest_embeddings.sql").read_text("utf-8")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""

@@ -1,5 +1,6 @@
 import math
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -69,3 +70,6 @@ def test_job_equals_brute_force(spark, data_dir):
     found = queries.nearest_embeddings(spark, data_dir)
     assert dict(found.dtypes)["rank"] == "int"
     assert bag(found.collect()) == bag(brute_search(rows, lambda at: at % 100 == 0))
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
+        assert bag(found.collect()) == bag(database.sql(queries.NEAREST_EMBEDDINGS_SQL).fetchall())
