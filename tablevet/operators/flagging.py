@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from tablevet.support.frames import derive, derive_once, union_all
 from tablevet.support.scratch import materialize
 from tablevet.support.threads import map_concurrently
 
+_NEEDS_PARSING = re.compile(r"\b(kind|date_format|number|moment)\b")
+
 
 def flag_cells(
     tables: TableSet,
@@ -84,5 +87,7 @@ def _faulty_cells(
     details = ("expected_type", "low_fence", "high_fence", "active", flags)
     cells = _column_cells(tables, watched, *details)
     broken = f"active & ({_bits(rule.cell for rule in rules)})"
-    faulty = derive_once(describe_values(cells, settings), broken=broken).where("broken != 0")
+    parsing = sum(1 << bit for bit, rule in enumerate(rules) if _NEEDS_PARSING.search(rule.cell))
+    described = describe_values(cells, settings, parse=f"active & {parsing} != 0")
+    faulty = derive_once(described, broken=broken).where("broken != 0")
     return derive(faulty, flag="explode(filter(flags, (flag, bit) -> getbit(broken, bit) = 1))")

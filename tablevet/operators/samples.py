@@ -53,14 +53,27 @@ def most_frequent(values: DataFrame, limit: int) -> DataFrame:
     return first_rows(values.where("NOT is_missing"), COLUMN, "frequency DESC, first_row", limit)
 
 
-def top_value_lists(values: DataFrame, limit: int) -> DataFrame:
-    """Per column, its most frequent values and their counts as two parallel lists."""
-    return summarize(
-        most_frequent(values, limit),
+def value_lists(values: DataFrame, limit: int) -> DataFrame:
+    """Per column, its ``sample_values`` and its ``top_values`` with their counts, in one pass.
+
+    A value that occurs once can only be among the most frequent if it is also among the first. So
+    only repeated values are ranked a second time.
+    """
+    weights = "explode(IF(frequency > 1, array(0L, frequency), array(0L))) AS weight"
+    entries = values.where("NOT is_missing").selectExpr(
+        *COLUMN, "raw_value", "frequency", "first_row", weights
+    )
+    leading = first_rows(entries, [*COLUMN, "weight = 0"], "weight DESC, first_row", limit)
+    commonest = ordered_list(
+        "struct(raw_value, frequency)", "struct(-frequency, first_row)", "weight >= frequency - 1"
+    )
+    lists = summarize(
+        leading,
         COLUMN,
-        top_values=ordered_list("raw_value"),
-        top_counts=ordered_list("frequency"),
+        sample_values=ordered_list("raw_value", where="weight = 0"),
+        top=f"slice({commonest}, 1, {limit})",
     )
+    return derive(lists, top_values="top.raw_value", top_counts="top.frequency").drop("top")
 
 
 def fault_samples(profiled_values: DataFrame, faults: Iterable[Fault], limit: int) -> DataFrame:

@@ -39,13 +39,14 @@ def count_values(cells: DataFrame) -> DataFrame:
     return summarize(cells, [*COLUMN, "raw_value"], frequency="count(*)", first_row="min(row_seq)")
 
 
-def describe_values(values: DataFrame, settings: Settings) -> DataFrame:
+def describe_values(values: DataFrame, settings: Settings, parse: str = "true") -> DataFrame:
     """Add what each ``raw_value`` looks like.
 
     ``kind`` is null for a missing value. ``date_format``, ``number`` and ``moment`` are null where
-    they do not apply, and ``unpadded`` is null unless the value has white space at an edge.
+    they do not apply, and ``unpadded`` is null unless the value has white space at an edge. Where
+    the SQL ``parse`` is false, no pattern is tried, and ``kind`` and the parsed values are null.
     """
-    text, *later = _descriptions(settings)
+    text, *later = _descriptions(settings, parse)
     described = derive_once(values, **text)
     for columns in later:
         described = derive(described, **columns)
@@ -53,15 +54,16 @@ def describe_values(values: DataFrame, settings: Settings) -> DataFrame:
 
 
 @lru_cache(maxsize=8)
-def _descriptions(settings: Settings) -> tuple[dict[str, Expression], ...]:
+def _descriptions(settings: Settings, parse: str) -> tuple[dict[str, Expression], ...]:
     """The describing columns in groups, each of which builds on the earlier ones."""
     raw, text, layout = F.col("raw_value"), F.col("text"), F.col("date_format")
     present = F.expr("NOT is_missing")
+    parsed = present & F.expr(parse)
     return (
         {"text": stripped(raw)},
         {"is_missing": is_missing_text(text, settings)},
-        {"date_format": F.when(present, date_layout(text))},
-        {"kind": F.when(present, value_kind(text, layout, settings))},
+        {"date_format": F.when(parsed, date_layout(text))},
+        {"kind": F.when(parsed, value_kind(text, layout, settings))},
         {
             "number": to_number(text, F.expr("kind IN ('integer', 'float')")),
             "moment": to_moment(text, layout),

@@ -22,7 +22,7 @@ from tablevet.support.scratch import materialize
 from tablevet.support.threads import Steps, step
 
 # The steps that complete a column's profile, beyond what ``Profile.columns`` holds.
-COLUMN_DETAILS = ("samples", "top_values", "spread", "outliers", "fault_samples", "variants")
+COLUMN_DETAILS = ("samples", "spread", "outliers", "fault_samples", "variants")
 
 # What a field reads where its step had nothing to report, and for which rows it is defined.
 _WHEN_ABSENT = {
@@ -122,13 +122,8 @@ class Profile(Steps):
 
     @step
     def samples(self) -> DataFrame:
-        """Per column: its first distinct values."""
-        return materialize(samples.first_values(self.values, self._limit), "samples")
-
-    @step
-    def top_values(self) -> DataFrame:
-        """Per column: its most frequent values and their counts."""
-        return materialize(samples.top_value_lists(self.values, self._limit), "top-values")
+        """Per column: its first distinct values, and its most frequent ones with their counts."""
+        return materialize(samples.value_lists(self.values, self._limit), "samples")
 
     @step
     def spread(self) -> DataFrame:

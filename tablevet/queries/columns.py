@@ -179,7 +179,7 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full profile of every column, with the statistics that suit its type."""
-    steps = ("samples", "top_values", "spread", "outliers", "variants")
+    steps = ("samples", "spread", "outliers", "variants")
     return pick(
         trade_profile(spark, data_dir).column_facts(*steps),
         """table_name column_name column_position detected_type expected_type semantic_role

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tablevet import Options, profile_folders, profile_tables, temporary_scratch
+from tablevet.operators.hierarchy import trace_hierarchy
 from tablevet.operators.numbering import number_rows
 from tablevet.plans.profile import Profile
 from tablevet.queries import cells, columns, estimates, files, issues, spellings
@@ -104,6 +105,28 @@ def test_a_hot_group_is_numbered_in_several_tasks(spark):
     assert sorted(numbered.collect()) == sorted(by_window.collect())
 
 
+def test_the_rows_that_point_at_one_hot_node_are_split_over_tasks(spark, monkeypatch):
+    split, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        writer._df.collect()
+        split.append("skew=true" in plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    staff = spark.range(9000).selectExpr("id", "IF(id = 0, NULL, 0) AS boss", "id AS row_seq")
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with configured(spark, NEVER_BROADCAST | small_tasks):
+        traced = trace_hierarchy(staff, "id", "boss", SETTINGS)
+        assert {row.top_key for row in traced.collect()} == {"0"}
+    assert split[1:] == [True, True] and "skew=true" in plan_of(traced)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_block_ends(spark):
     lasting = materialize(spark.range(2), "lasting")
     with temporary_scratch():
