@@ -131,7 +131,7 @@ def _suspect_windows(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     in_text = "OVER (PARTITION BY doc, version ORDER BY first)"
     longest = max(search.shard_bytes // 8, search.min_bytes)
     suspects = derive(
-        anchors.drop("twice").join(recurring, "anchor").distinct(),
+        anchors.drop("twice").join(recurring, "anchor").repartition(*_KEYS).distinct(),
         goes_on=f"""first = lag(last) {in_text} + 1
             AND first DIV {longest} = lag(first) {in_text} DIV {longest}""",
     )
