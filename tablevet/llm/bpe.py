@@ -53,7 +53,7 @@ class ByteBpe:
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> ByteBpe:
-        """Read lines of a base64 token and its rank, from a file that the driver can open."""
+        """Read lines of a base64 token and its rank, from a local file."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 

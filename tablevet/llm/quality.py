@@ -72,7 +72,7 @@ def learn_quality_rules(
     """Learn what else marks a bad document, from those that meet the fixed limits of ``rules``.
 
     ``labels`` has ``doc_id`` and ``label``, true or 1 for a good document. The features of at most
-    ``max_examples`` documents are brought to the driver. Without both kinds, no rule is learned.
+    ``max_examples`` documents are collected. Without both kinds, no rule is learned.
     """
     sample = judge_quality(labelled_sample(docs, labels, max_examples), rules)
     examples = sample.where("NOT base_failed").select("key", "label", *_features().values())
