@@ -64,9 +64,8 @@ def value_lists(values: DataFrame, limit: int) -> DataFrame:
         *COLUMN, "raw_value", "frequency", "first_row", weights
     )
     leading = first_rows(entries, [*COLUMN, "weight = 0"], "weight DESC, first_row", limit)
-    commonest = ordered_list(
-        "struct(raw_value, frequency)", "struct(-frequency, first_row)", "weight >= frequency - 1"
-    )
+    once = "weight > 0 OR frequency = 1"
+    commonest = ordered_list("struct(raw_value, frequency)", "struct(-frequency, first_row)", once)
     lists = summarize(
         leading,
         COLUMN,

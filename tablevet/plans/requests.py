@@ -94,6 +94,7 @@ class RequestDiagnosis(Diagnosis):
     tables = _copied("tables")
     listed_tables = _copied("listed_tables")
     skipped_checks = _copied("skipped_checks")
+    review_status = _copied("review_status")
 
     @step
     def summary(self) -> DataFrame:

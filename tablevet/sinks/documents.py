@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.functions.formats import quoted
 from tablevet.support.frames import task_count
-from tablevet.support.locations import folder_name, open_folder
+from tablevet.support.locations import open_folder
 from tablevet.support.storage import Folder
 
 # The helpers travel with their tasks, so executors need no copy of this package.
@@ -42,9 +42,10 @@ def lines_of(
     )
 
 
-def document_path(folder: str, suffix: str) -> str:
+def document_path(spark: SparkSession, folder: str, suffix: str) -> str:
     """SQL for the path of the file that ``write_documents`` makes for a row's dataset."""
-    return f"concat({quoted(folder_name(folder))}, '/', {FILE_STEM}, {quoted(suffix)})"
+    prefix = f"{Folder(spark, folder).address()}/"
+    return f"concat({quoted(prefix)}, {FILE_STEM}, {quoted(suffix)})"
 
 
 def write_documents(lines: DataFrame, folder: str, suffix: str, separator: str = "") -> None:
@@ -52,11 +53,12 @@ def write_documents(lines: DataFrame, folder: str, suffix: str, separator: str =
 
     A file gets its name only when it is complete, so a task can be tried again safely.
     """
-    folder = folder_name(folder)
-    Folder(lines.sparkSession, folder).create()
+    target = Folder(lines.sparkSession, folder)
+    target.create()
+    address = target.address()
 
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, path = open_folder(folder)
+        storage, path = open_folder(address)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for stem, own in groupby(rows, itemgetter(0)):
             draft, ending, listing = f"{path}/.{uuid.uuid4().hex}", "", None

@@ -30,7 +30,7 @@ def write_report(
     """
     run, publication = Run(), Publication(diagnosis.spark, output_dir)
     artifacts = {
-        label: document_path(publication.location(run, part), suffix)
+        label: document_path(diagnosis.spark, publication.location(run, part), suffix)
         for part, (label, suffix) in _FILES.items()
         if part in parts
     } | {part: quoted(publication.location(run, part)) for part in parts if part not in _FILES}

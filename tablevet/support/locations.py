@@ -19,19 +19,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _URI = re.compile(r"[a-z][a-z0-9+.-]+:/")
 
 
+def is_uri(folder: str | PathLike) -> bool:
+    """Whether the folder names its file system."""
+    return bool(_URI.match(fspath(folder)))
+
+
 def folder_name(folder: str | PathLike) -> str:
     """A folder as executors can find it, whatever their working directory."""
     name = fspath(folder)
-    return name.rstrip("/") if _URI.match(name) else abspath(name)
+    return name.rstrip("/") if is_uri(name) else abspath(name)
 
 
 def child_location(folder: str, name: str) -> str:
     """The path or URI of an entry of a folder."""
-    return f"{folder}/{quote(name) if _URI.match(folder) else name}"
+    return f"{folder}/{quote(name) if is_uri(folder) else name}"
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The folder's file system, and its path there."""
-    if _URI.match(folder):
-        return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder).replace(" ", "%20"))
+    if is_uri(folder):
+        return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder))
     return fs.LocalFileSystem(), folder

@@ -32,6 +32,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith("."))
 
+    def address(self) -> str:
+        """The folder as a task can open it: a full URI, or a plain path on a mounted disk."""
+        uri = self._files.makeQualified(self._location).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else uri.toString()
+
     def create(self) -> None:
         """Make the folder, and those above it, if they do not exist."""
         self._files.mkdirs(self._location)
