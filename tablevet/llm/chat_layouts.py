@@ -20,7 +20,9 @@ from tablevet.llm.frames import attach, text_udf, unboxed
 from tablevet.support.frames import column_named, derive, derive_once
 
 _TURNS = "array<struct<role: string, text: string>>"
-_MATCH = "fingerprint string, layout string"
+_MATCH = "fingerprint string, layout string, in_parts string"
+# Spark's JSON parser refuses a string of 20 million UTF-16 units.
+_PART_CHARS = 1 << 23
 
 
 def _get(value: Column, path: str, kind: str) -> Column:
@@ -28,10 +30,24 @@ def _get(value: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(value, f"${steps}", kind)
 
 
-def _text(value: Column, path: str) -> Column:
+def _text(value: Column, path: str, nesting: int = 2) -> Column:
     """A field's text; of a list of content parts, the texts of those parts that have one."""
-    parts = F.transform(_get(value, path, "array<variant>"), lambda p: _get(p, "text", "string"))
-    return F.coalesce(F.array_join(parts, ""), _get(value, path, "string"))
+    if not nesting:
+        return _get(value, path, "string")
+    parts = _get(value, path, "array<variant>")
+    texts = F.transform(parts, lambda part: _text(part, "text", nesting - 1))
+    return F.coalesce(F.array_join(texts, ""), _get(value, path, "string"))
+
+
+def _in_parts(value: object) -> object:
+    """Parsed JSON with every very long string cut into content parts."""
+    if isinstance(value, dict):
+        return {name: _in_parts(item) for name, item in value.items()}
+    if isinstance(value, list):
+        return list(map(_in_parts, value))
+    if isinstance(value, str) and len(value) > _PART_CHARS:
+        return [{"text": value[at : at + _PART_CHARS]} for at in range(0, len(value), _PART_CHARS)]
+    return value
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -139,23 +155,24 @@ def canonical_turns(records: DataFrame, column: str, layouts: Layouts = LAYOUTS)
     def start():
         chosen: dict[str, str | None] = {}
 
-        def match(text: str) -> tuple[str | None, str | None]:
+        def match(text: str) -> tuple[str | None, ...]:
             try:
-                paths = set(field_paths(json.loads(text)))
+                paths = set(field_paths(record := json.loads(text)))
             except (ValueError, RecursionError):
-                return None, None
+                return None, None, None
             fingerprint = xxhash.xxh3_128_hexdigest(json.dumps(sorted(paths)).encode())
             if fingerprint not in chosen:
                 fitting = (name for name in required if required[name] <= paths)
                 chosen[fingerprint] = max(fitting, key=lambda n: len(required[n]), default=None)
-            return fingerprint, chosen[fingerprint]
+            in_parts = json.dumps(_in_parts(record)) if len(text) > _PART_CHARS else None
+            return fingerprint, chosen[fingerprint], in_parts
 
-        kind = pa.struct({"fingerprint": pa.string(), "layout": pa.string()})
+        kind = pa.struct(dict.fromkeys(("fingerprint", "layout", "in_parts"), pa.string()))
         return lambda texts: pa.array(map(match, texts.to_pylist()), kind)
 
     rows = records.select(F.struct("*").alias("row"), column_named(column).alias("json"))
     rows = attach(rows, text_udf(start, _MATCH)(F.col("json")), _MATCH)
-    rows = derive_once(rows, record="try_parse_json(json)")
+    rows = derive_once(rows, record="try_parse_json(coalesce(in_parts, json))")
     rows = derive(rows, layout="IF(record IS NULL, NULL, layout)")
     turns = F.when(F.col("layout").isNull(), F.lit(None).cast(_TURNS))
     for name, sources in layouts.items():

@@ -100,7 +100,7 @@ def format_conversations(
 
     Null positions come last, and records at one position are ordered by role and text. Repeated
     rows all count. A null role or text is empty, and null ids form one conversation. A record
-    without a layout gives no turn; ``canonical_turns`` shows which those are.
+    that gives no turn is counted in ``n_unmapped``; ``canonical_turns`` shows which those are.
     """
     converted = canonical_turns(records.select("conv_id", "position", "record"), "record", layouts)
     converted = derive(
@@ -110,7 +110,7 @@ def format_conversations(
         content="IF(size(turns) > 1, xxhash64(turns), NULL)",
         copy="IF(size(turns) > 1, monotonically_increasing_id(), NULL)",
     )
-    turns = converted.selectExpr("* EXCEPT (turns)", "posexplode(turns) AS (place, turn)")
+    turns = converted.selectExpr("* EXCEPT (turns)", "posexplode_outer(turns) AS (place, turn)")
 
     role = F.expr("coalesce(turn.role, '')")
     before_role, after_role, closing = map(F.lit, template.other_markers)
@@ -124,9 +124,9 @@ def format_conversations(
         opening=opening,
         body=template.escape(F.col("turn.text")),
         closing=closing,
-        has_loss=role.isin(list(template.loss_roles)),
+        has_loss=role.isin(list(template.loss_roles)) & F.col("place").isNotNull(),
     )
-    turns = derive(turns, text=r"concat(opening, '\n', body, '\n', closing, '\n')")
+    turns = derive(turns, text=r"coalesce(concat(opening, '\n', body, '\n', closing, '\n'), '')")
     so_far = "sum(length(text)) OVER (PARTITION BY conv_id, section ORDER BY number)"
     turns = derive(turns, head="length(opening) + 1", chars="length(body)")
     turns = derive(turns, offset=f"{so_far} - length(text)")
@@ -135,6 +135,7 @@ def format_conversations(
         turns,
         ["conv_id", "section", f"offset DIV {part_chars} AS piece"],
         turns="sort_array(collect_list(struct(offset, head, chars, has_loss, text)))",
+        n_unmapped="count_if(place IS NULL)",
     )
     start = "turn.offset + turn.head - turns[0].offset"
     return parts.selectExpr(
@@ -143,6 +144,7 @@ def format_conversations(
         "array_join(turns.text, '') AS text",
         f"""transform(filter(turns, turn -> turn.has_loss),
             turn -> named_struct('start', {start}, 'end', {start} + turn.chars)) AS loss_spans""",
+        "n_unmapped",
     )
 
 

@@ -112,6 +112,13 @@ def test_any_conversation_is_read_back_exactly(spark, template, sizes):
     assert formatted.count() > 50 if sizes else formatted.count() == 3
 
 
+def test_a_turn_longer_than_the_json_parser_allows_is_kept_whole(spark):
+    text = "é long " * 3_000_000
+    record = {"messages": [{"role": "assistant", "content": [{"text": text}]}]}
+    (row,) = read_back(format_conversations(records_of(spark, [(1, 0, record)]))).collect()
+    assert row[:5] == digests(1, [("assistant", text)])
+
+
 def test_ties_repeats_and_null_positions_have_one_order(spark):
     rows = [
         (1, None, {"role": "user", "text": "last"}),
@@ -121,7 +128,9 @@ def test_ties_repeats_and_null_positions_have_one_order(spark):
         (1, 1, MESSAGES),
         (1, 2, {"title": "no chat"}),
     ]
-    (row,) = read_back(format_conversations(records_of(spark, rows))).collect()
+    formatted = format_conversations(records_of(spark, rows))
+    assert formatted.first().n_unmapped == 1
+    (row,) = read_back(formatted).collect()
     assert row[:5] == digests(1, [("user", "a"), ("user", "b"), *EXCHANGE * 2, ("user", "last")])
     assert read_back(format_conversations(records_of(spark, []))).count() == 0
 
