@@ -45,37 +45,51 @@ def folder_frame(spark: SparkSession, folders: Sequence[str | PathLike]) -> Data
     return local_frame(spark, ({"folder": name} for name in names), "folder string")
 
 
-def list_entries(folders: DataFrame) -> DataFrame:
-    """One row per entry directly in each ``folder``, with a ``file_id`` and its ``location``.
+def folder_entries(folder: str) -> list[dict]:
+    """The files and folders directly in a folder, each with its ``location``.
 
-    A folder that does not exist gives no rows. One that is no folder, is closed to us or has a bad
-    URI gives a row with a ``list_failure``. A broken connection fails the task, to be tried again.
+    A folder that does not exist has none. One that is no folder, is closed to us or has a bad URI
+    gives an entry with a ``list_failure``. A broken connection raises, so that it is tried again.
     """
-
-    def entries(folder: str) -> list[tuple]:
-        try:
-            storage, path = open_folder(folder)
-            if storage.get_file_info(path).is_file:
-                raise NotADirectoryError("It is a file.")
-            found = storage.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        except (OSError, ValueError, NotImplementedError) as error:
-            if isinstance(error, _PASSING_FAULTS):
-                raise
-            return [(folder, None, None, None, False, f"The folder cannot be listed. {error}")]
-        return [
-            (folder, e.base_name, child_location(folder, e.base_name), e.size, not e.is_file, None)
-            for e in found
-            if e.type in (fs.FileType.File, fs.FileType.Directory)
-        ]
+    try:
+        storage, path = open_folder(folder)
+        if storage.get_file_info(path).is_file:
+            raise NotADirectoryError("It is a file.")
+        found = storage.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    except _PASSING_FAULTS:
+        raise
+    except (OSError, ValueError, NotImplementedError) as error:
+        failure = f"The folder cannot be listed. {error}"
+        return [{"folder": folder, "is_folder": False, "list_failure": failure}]
+    return [
+        {
+            "folder": folder,
+            "file_name": entry.base_name,
+            "location": child_location(folder, entry.base_name),
+            "size_bytes": entry.size,
+            "is_folder": not entry.is_file,
+        }
+        for entry in found
+        if entry.type in (fs.FileType.File, fs.FileType.Directory)
+    ]
+
+
+def scan_entries(folders: DataFrame) -> DataFrame:
+    """The ``folder_entries`` of each ``folder``, listed anew whenever the result is read."""
 
     def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-            for rows in batched(entries(folder), 10_000):
-                yield pa.record_batch(list(zip(*rows, strict=True)), schema=_ENTRY)
+            for entries in batched(folder_entries(folder), 10_000):
+                yield pa.RecordBatch.from_pylist(list(entries), _ENTRY)
 
     distinct = folders.select("folder").repartition(task_count(folders), "folder").distinct()
-    listed = distinct.mapInArrow(list_each, from_arrow_schema(_ENTRY))
-    return materialize(derive(listed, file_id="monotonically_increasing_id()"), "listing")
+    return distinct.mapInArrow(list_each, from_arrow_schema(_ENTRY))
+
+
+def list_entries(folders: DataFrame) -> DataFrame:
+    """The entries of the folders as they are now, each with a ``file_id``."""
+    entries = derive(scan_entries(folders), file_id="monotonically_increasing_id()")
+    return materialize(entries, "listing")
 
 
 def files_among(entries: DataFrame) -> DataFrame:
