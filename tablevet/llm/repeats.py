@@ -103,10 +103,16 @@ def _repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """Spans, possibly overlapping, that together cover exactly the repeated windows."""
     keys = (f"{sql} AS {name}" for name, sql in _KEYS.items())
     texts = docs.selectExpr(*keys, f"binary({TEXT}) AS text")
-    stretches, shards = _plan_shards(_suspect_windows(texts, search), search)
-    pieces = texts.join(stretches, list(_KEYS)).selectExpr(
-        "shard", *_KEYS, "start", "travelling", "substring(text, start + 1, bytes) AS text"
-    )
+    suspects = _suspect_windows(texts, search)
+    total, most_rows = suspects.where("first = start").selectExpr("sum(bytes)", "max(rows)").first()
+    shards = bucket_count(suspects, total or 0, search.shard_bytes)
+    stretches = _plan_shards(suspects, shards, search)
+    pieces = _cut_pieces(texts, stretches.where("rows = 1"))
+    if (most_rows or 0) > 1:
+        # Nothing tells equal rows apart to spread them, and two show a repeat as well as any more.
+        equal = _cut_pieces(texts, stretches.where("rows > 1")).groupBy(*pieces.columns).count()
+        equal = derive(equal, count="explode(sequence(1, least(count, 2)))").drop("count")
+        pieces = pieces.union(equal)
     findings = by_bucket(pieces, "shard", shards).applyInArrow(
         lambda shard: _search_shard(shard, search), _FINDINGS
     )
@@ -130,8 +136,15 @@ def _suspect_windows(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 
     in_text = "OVER (PARTITION BY doc, version ORDER BY first)"
     longest = max(search.shard_bytes // 8, search.min_bytes)
+    suspects = summarize(
+        anchors.join(recurring, "anchor"),
+        [*_KEYS, "first", "last"],
+        anchor="max(anchor)",
+        copies="max(copies)",
+        rows="count(*)",
+    )
     suspects = derive(
-        anchors.drop("twice").join(recurring, "anchor").repartition(*_KEYS).distinct(),
+        suspects,
         goes_on=f"""first = lag(last) {in_text} + 1
             AND first DIV {longest} = lag(first) {in_text} DIV {longest}""",
     )
@@ -142,7 +155,7 @@ def _suspect_windows(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         bytes=f"max(last) {in_stretch} - start + {search.min_bytes}",
         least=f"min(struct(anchor, copies)) {in_stretch}",
     )
-    return save(suspects.select(*_KEYS, "start", "bytes", "least", "first", "anchor"), "suspects")
+    return save(suspects.drop("last", "copies", "goes_on"), "suspects")
 
 
 def _list_anchors(
@@ -172,24 +185,27 @@ def _list_anchors(
         )
 
 
-def _plan_shards(suspects: DataFrame, search: RepeatSearch) -> tuple[DataFrame, int]:
+def _plan_shards(suspects: DataFrame, shards: int, search: RepeatSearch) -> DataFrame:
     """Each stretch's ``shard`` and its ``travelling`` anchors, which other shards hold too.
 
     Stretches with the same least anchor are likely copies and share a shard, up to half a shard's
     worth of them. A large group of copies is thus spread out, and collapses within each shard.
     """
-    total = suspects.where("first = start").agg(F.sum("bytes")).first()[0] or 0
-    shards = bucket_count(suspects, total, search.shard_bytes)
     salts = f"ceil(2 * least.copies * bytes / {search.shard_bytes})"
     salt = f"pmod(xxhash64(doc, version, start), {salts})"
     placed = derive(suspects, shard=f"int(pmod(xxhash64(least.anchor, {salt}), {shards}))")
     reach = summarize(placed, ["anchor"], travels="min(shard) < max(shard)")
-    stretches = summarize(
+    return summarize(
         placed.join(save(reach.where("travels"), "travelling-anchors"), "anchor", "left"),
-        [*_KEYS, "start", "bytes", "shard"],
+        [*_KEYS, "start", "bytes", "rows", "shard"],
         travelling="collect_set(anchor) FILTER (WHERE travels)",
     )
-    return stretches, shards
+
+
+def _cut_pieces(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    return texts.join(stretches, list(_KEYS)).selectExpr(
+        "shard", *_KEYS, "start", "travelling", "substring(text, start + 1, bytes) AS text"
+    )
 
 
 class _Shard(NamedTuple):

@@ -115,6 +115,19 @@ def test_a_passage_in_most_texts_is_merged_in_bounded_parts(spark, monkeypatch):
     assert len(passes) > 1
 
 
+@pytest.mark.parametrize("doc_id", ["id", "NULL"])
+def test_thousands_of_copies_never_fill_one_shard(spark, monkeypatch, doc_id):
+    search, search_shard = RepeatSearch(shard_bytes=100_000), repeats._search_shard
+
+    def checked(rows, search):
+        assert rows["text"].nbytes < 5 * search.shard_bytes
+        return search_shard(rows, search)
+
+    monkeypatch.setattr(repeats, "_search_shard", checked)
+    copies = spark.range(3000).selectExpr(f"{doc_id} AS doc_id", f"'{prose(1, 100)}' AS text")
+    assert remove_repeats(copies, search).groupBy("kept_text").count().collect() == [("", 3000)]
+
+
 def test_kept_text_drops_the_characters_that_a_cut_goes_through(spark):
     docs = corpus(spark, [(1, "aé-shared-äb"), (2, "cũ-shared-öd")])
     cleaned = remove_repeats(docs, RepeatSearch(min_bytes=8)).orderBy("doc_id").first()
