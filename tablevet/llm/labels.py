@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.llm.frames import TEXT, save
-from tablevet.support.frames import summarize, task_count
+from tablevet.support.frames import summarize
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -20,6 +20,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     chosen = summarize(known, ["doc_id"], label="max(boolean(label))")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
-    texts = summarize(texts, ["doc_id", "label"], text="max(text)")
-    texts = texts.withColumn("key", F.xxhash64("text")).repartition(task_count(docs), "key")
-    return save(summarize(texts, ["key", "text"], label="max(label)"), "labelled-sample")
+    texts = summarize(texts, ["text"], doc_id="min(doc_id)", label="max(label)")
+    texts = summarize(texts, ["doc_id"], example="max(struct(text, label))").select("example.*")
+    return save(texts.withColumn("key", F.xxhash64("text")), "labelled-sample")
