@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,10 @@ Transform = Callable[[pa.Array], pa.Array]
 # A document's text as the operators see it: never null, and valid UTF-8.
 TEXT = "coalesce(make_valid_utf8(string(text)), '')"
 
-_SLICE_SIZE = 1 << 21
+# About so many bytes of text are worked on at a time; a task needs some forty times as much memory.
+SLICE_SIZE = 1 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may hold megabytes, and a reader loads up to a whole row group at once.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
@@ -36,6 +39,15 @@ def save(frame: DataFrame, name: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 8 MB at a time, unless it was given a size.
+
+    A task holds several copies of each batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def sliced_udf(
     start: Callable[[], Transform], schema: str, size: Transform
 ) -> Callable[[Column], Column]:
@@ -45,7 +57,7 @@ def sliced_udf(
         transform = None
         for cells in batches:
             transform = transform or start()
-            for part in bounded_slices(numbers(size(cells).fill_null(0)) + 1, _SLICE_SIZE):
+            for part in bounded_slices(numbers(size(cells).fill_null(0)) + 1, SLICE_SIZE):
                 yield transform(cells[part])
 
     return F.arrow_udf(apply, schema)
