@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablevet.llm.frames import save
+from tablevet.llm.frames import prefer_small_batches, save
 from tablevet.llm.packing import pack_documents, window_pieces
 from tablevet.llm.pii import redact_personal_data
 from tablevet.llm.quality import keep_good_documents, learn_quality_rules
@@ -25,6 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts are too short. Repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     rules = learn_quality_rules(docs, read_labels(spark, sf_dir, "quality"))
     return keep_good_documents(docs, rules)
 
@@ -34,6 +35,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Repeated rows are such a group, and so are all texts without a word.
     """
+    prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -42,11 +44,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     No row is dropped, even if nothing is left of its text. A null text stays null.
     """
+    prefer_small_batches(spark)
     return _recounted(without_repeats(docs))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets by placeholders. Any other text, also null, stays."""
+    prefer_small_batches(spark)
     return _recounted(redact_personal_data(docs))
 
 
@@ -55,6 +59,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed. A null or empty text is the end-of-document id alone.
     """
+    prefer_small_batches(spark)
     return window_pieces(pack_documents(docs, tokenizer_file("byte_bpe_50k.json")))
 
 
