@@ -30,8 +30,7 @@ from tablevet.support.frames import spread
 _LABELS = (None, "name", "secret")
 KINDS = (*PATTERN_KINDS, *_LABELS[1:])
 
-# Chain edges, from a word within a sentence or from its first word; then the skip edges.
-_CHAIN, _OPENING, _REPEATED, _SIMILAR = _EDGE_KINDS = range(4)
+_CHAIN, _REPEATED, _SIMILAR = _EDGE_KINDS = range(3)
 _PLAIN, _CAPITALISED, _UPPER, _INITIAL, _SHORT_CODE, _LONG_CODE = range(6)
 # What may stand between two words of one name.
 _JOINERS = (b" ", b"-", b"'")
@@ -56,7 +55,7 @@ class Tagger(NamedTuple):
         """Learn from texts whose names and secrets are all marked; other kinds are ignored."""
         tokens = _Tokens.of(pa.array([example.text for example in examples], pa.string()))
         vocabulary = tokens.common_strings()
-        graph, doc, starts, _ = tokens.graph(vocabulary)
+        graph, doc, starts, *_ = tokens.graph(vocabulary, np.empty(0, np.int64))
         truth, starts = np.zeros(len(doc), np.int64), tokens.code_points(doc, starts)
         for number, example in enumerate(examples):
             nodes = np.arange(*np.searchsorted(doc, [number, number + 1]))
@@ -70,6 +69,8 @@ class Tagger(NamedTuple):
             uses = np.bincount(context, graph.features[_OWN_WORD_TEMPLATE] == ABSENT)
             precise = np.bincount(context, truth > 0) >= _MIN_CUE_PRECISION * uses
             contexts[~(precise & (uses >= _MIN_CUE_USES))[context]] = ABSENT
+        cues = np.setdiff1d(graph.features, ABSENT)
+        graph = tokens.graph(vocabulary, cues).graph._replace(features=graph.features)
         return cls(vocabulary, fit_field(graph, truth, len(_LABELS), len(_EDGE_KINDS)))
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
@@ -79,11 +80,10 @@ class Tagger(NamedTuple):
         for row in np.flatnonzero(tokens.cells.count(tokens.cells.among("@0123456789"))):
             found[row] = pattern_spans(texts[row].as_py())
 
-        graph, doc, starts, ends = tokens.graph(self.vocabulary)
+        graph, doc, starts, ends, adjoining = tokens.graph(self.vocabulary, self.field.keys)
         label = self.field.marginals(graph).argmax(axis=0)
         goes_on = np.zeros(len(label) + 1, bool)
-        chained = graph.right[np.isin(graph.kind, [_CHAIN, _OPENING])]
-        goes_on[chained] = label[chained] == label[chained - 1]
+        goes_on[adjoining] = label[adjoining] == label[adjoining - 1]
         first, last = (np.flatnonzero((label > 0) & ~on) for on in (goes_on[:-1], goes_on[1:]))
         doc, label = doc[first], label[first]
         starts, ends = tokens.code_points(doc, starts[first]), tokens.code_points(doc, ends[last])
@@ -153,6 +153,16 @@ def _redacted(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
+class _Nodes(NamedTuple):
+    """A graph, each node's document and byte range, and the nodes right after another."""
+
+    graph: Graph
+    doc: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    adjoining: np.ndarray
+
+
 class _Tokens(NamedTuple):
     """The runs of letters and digits in some texts, and their places among the distinct ones."""
 
@@ -195,8 +205,8 @@ class _Tokens(NamedTuple):
         tests = [is_code & (length >= 16), is_code, ~capital | (digits > 0), length == 1, upper]
         return np.select(tests, [_LONG_CODE, _SHORT_CODE, _PLAIN, _INITIAL, _UPPER], _CAPITALISED)
 
-    def graph(self, vocabulary: pa.Array) -> tuple[Graph, np.ndarray, np.ndarray, np.ndarray]:
-        """The field's graph, and the document, first byte and end of each of its nodes."""
+    def graph(self, vocabulary: pa.Array, cues: np.ndarray) -> _Nodes:
+        """The nodes among the tokens, with their features and edges."""
         (starts, ends, offsets), shapes = self.words, self.shapes()
         at = np.flatnonzero(shapes[self.place] != _PLAIN)
         doc, spelling = np.searchsorted(offsets, at, "right") - 1, self.place[at]
@@ -226,10 +236,7 @@ class _Tokens(NamedTuple):
         # A word that the same text also writes in lower case is seldom a name.
         in_text = owners_of(np.diff(offsets)) << 32 | distinct(lowered)[1][self.place]
         is_common = numbers(pc.is_in(in_text[at], pa.array(np.delete(in_text, at))))
-        # A common word that merely opens a sentence says nothing about the next one.
-        binds = joined | ~is_common & (word[0] == _UNKNOWN)
-        follows = joined[1:] & (np.diff(at) == 1) & ~np.diff(is_code)
-        chained = np.flatnonzero(follows & binds[:-1]) + 1
+        adjoining = np.flatnonzero(joined[1:] & (np.diff(at) == 1) & ~np.diff(is_code)) + 1
 
         # A token's looks count once, at its first mention. Then come its word and its contexts.
         templates = [
@@ -246,9 +253,13 @@ class _Tokens(NamedTuple):
             key = (2 * key + is_code) * len(templates) + number
             features[number] = np.where(applies, key, ABSENT)
 
+        # Any word that opens a sentence is capitalised, so only a cue ties it to the next one.
+        contexts = features[_OWN_WORD_TEMPLATE + 1 :, adjoining - 1]
+        is_cued = np.isin(contexts, cues[cues != ABSENT]).any(axis=0)
+        chained = adjoining[joined[adjoining - 1] | is_cued]
         kinds = [
-            np.where(joined[chained - 1], _CHAIN, _OPENING),
+            np.full(len(chained), _CHAIN),
             np.where(spelling[later] == spelling[first[later]], _REPEATED, _SIMILAR),
         ]
         edges = np.append(chained - 1, first[later]), np.append(chained, later), np.append(*kinds)
-        return Graph(features, *edges), doc, starts[at], ends[at]
+        return _Nodes(Graph(features, *edges), doc, starts[at], ends[at], adjoining)

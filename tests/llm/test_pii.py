@@ -81,7 +81,7 @@ def test_one_introduction_labels_distant_mentions_through_skip_edges():
     assert marked(mentions) == []
 
     tagger = default_tagger()
-    chain_only = tagger.field._replace(edge_weights=tagger.field.edge_weights * [1, 1, 0, 0])
+    chain_only = tagger.field._replace(edge_weights=tagger.field.edge_weights * [1, 0, 0])
     assert len(marked(text, tagger._replace(field=chain_only))) < 4
 
 
