@@ -18,7 +18,7 @@ def folder(spark, tmp_path_factory):
 
 def test_every_stage_takes_effect_even_when_shuffle_output_is_lost(spark, folder):
     # Junk, copies, a shared passage and an address, all made up for the test.
-    junk = [(at, prose(at, 90).replace(" ", " | ")) for at in range(10)]
+    junk = [(at, prose(at, 90).upper()) for at in range(10)]
     clean = [(at, prose(at, 90)) for at in range(10, 40)]
     copies = [(50, clean[0][1]), (51, clean[0][1].replace(" ", "  "))]
     around = {at: (f"{prose(at, 90)} {at}", f"{at % 10} {prose(-at - 99, 90)}") for at in (61, 62)}
