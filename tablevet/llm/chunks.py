@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tablevet.llm.arrays import Bytes, binary_cells, distinct, is_white_space, numbers
+from tablevet.llm.arrays import Bytes, binary_cells, distinct, is_white_space, numbers, offsets_of
 
 # From texts to all of their ids, and each text's offsets into those.
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -46,12 +50,68 @@ class ChunkCache:
         return ids.data.view(np.int32), ids.offsets[np.searchsorted(edges, offsets)] // 4
 
     def _look_up(self, chunks: np.ndarray) -> list[bytes]:
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        missing = [chunk for chunk in chunks if chunk not in self._known]
-        for start in range(0, len(missing), _CHUNKS_AT_ONCE):
-            new = missing[start : start + _CHUNKS_AT_ONCE]
+        found = list(map(self._known.get, chunks))
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        for places in batched(missing, _CHUNKS_AT_ONCE):
+            new = chunks[list(places)]
             ids, offsets = self._encode(list(map(bytes.decode, new)))
-            self._known.update(zip(new, numbers(binary_cells(ids.astype(np.int32), offsets))))
-            self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + 4 * len(ids)
-        return list(map(self._known.__getitem__, chunks))
+            encoded = numbers(binary_cells(ids.astype(np.int32), offsets))
+            for at, cell in zip(places, encoded):
+                found[at] = cell
+            # Frequent words are met early, so a full cache is simply left as it is.
+            size = _ENTRY_BYTES * len(new) + sum(map(len, new)) + 4 * len(ids)
+            if self._bytes + size <= _CACHE_BYTES:
+                self._known.update(zip(new, encoded))
+                self._bytes += size
+        return found
+
+
+def tokenizer_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """``ChunkCache.encode`` for a tokenizer in JSON, or its equivalent if chunks would not do."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        lists = pa.array(ids, pa.list_(pa.int32()))
+        return numbers(lists.values), numbers(lists.offsets)
+
+    if not _is_plain_byte_level(settings := json.loads(definition)):
+        return encode_texts
+    lengths = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    token_bytes = np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Every input has a fixed cost, so chunks that the tokenizer will part again go in as one.
+        joined: list[list[str]] = []
+        for before, chunk in pairwise([" ", *chunks]):
+            if before[-1].isspace() or chunk[0] not in " \n":
+                joined.append([])
+            joined[-1].append(chunk)
+        (found,) = tokenizer.encode_batch_fast(
+            [list(map("".join, joined))], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(found.ids, np.int32)
+        ends = Bytes.of(pa.array(chunks, pa.large_string())).offsets
+        return ids, np.searchsorted(offsets_of(token_bytes[ids]), ends)
+
+    return ChunkCache(encode_chunks).encode
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether the tokens spell the text byte for byte, and none reaches across two chunks."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    usual_split = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    return (
+        usual_split.items() <= splitter.items()
+        and not settings["normalizer"]
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(
+            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            for token in settings["added_tokens"]
+        )
+    )

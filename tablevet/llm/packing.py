@@ -8,9 +8,8 @@ tokenised once and never shuffled.
 from __future__ import annotations
 
 import heapq
-import json
 from bisect import insort
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, batched
@@ -19,19 +18,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from tablevet.llm.arrays import text_slices
-from tablevet.llm.chunks import ChunkCache
-from tablevet.llm.frames import TEXT
+from tablevet.llm.chunks import tokenizer_encoder
+from tablevet.llm.frames import SLICE_SIZE, TEXT
 from tablevet.support.frames import estimated_bytes, pick
 
 _ID_BYTES = 4
-_SLICE_BYTES = 1 << 21
 # Every task leaves about half a window empty, so none is given less input than this.
 _TASK_BYTES = 3 << 19
 _SEQUENCES = """length int, padding int, token_ids binary, pieces array<struct<
@@ -67,7 +65,7 @@ class _Piece(NamedTuple):
 def pack_documents(
     docs: DataFrame, tokenizer_file: str | Path, packing: Packing = Packing()
 ) -> DataFrame:
-    """One row per window. ``tokenizer_file`` is a JSON file of ``tokenizers`` on the driver.
+    """One row per window. ``tokenizer_file`` is a local JSON file of ``tokenizers``.
 
     ``token_ids`` holds ``length`` ids and ``padding`` pad ids, as little-endian 32-bit numbers. A
     window is padded to capacity unless its length is a power of two. ``pieces`` tells for each
@@ -81,12 +79,10 @@ def pack_documents(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     if (tasks := estimated_bytes(docs) // _TASK_BYTES) < 4 * cores:
         texts = texts.repartition(max(1, min(tasks, cores)))
-    pack = partial(
-        _pack_partition,
-        Path(tokenizer_file).read_text(encoding="utf-8"),
-        packing,
-        to_arrow_schema(StructType.fromDDL(_SEQUENCES)),
-    )
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    schema = to_arrow_schema(StructType.fromDDL(_SEQUENCES))
+    pack = partial(_pack_partition, tokenizer, packing, schema)
     windows = texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _SEQUENCES)
     return windows.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
@@ -136,33 +132,18 @@ def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     return [sorted(items) for _, items in sets]
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        return np.array(found.ids, np.int32), np.searchsorted(found.word_ids, range(len(texts) + 1))
-
-    splitter = json.loads(definition)["pre_tokenizer"] or {}
-    plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    spans_spaces = any(
-        token.lstrip or token.rstrip or token.content.split() != [token.content]
-        for token in tokenizer.get_added_tokens_decoder().values()
-    )
-    if plain.items() <= splitter.items() and not tokenizer.normalizer and not spans_spaces:
-        return ChunkCache(encode).encode
-    return lambda texts: encode(texts.to_pylist())
+def _encode(tokenizer: Broadcast, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A worker keeps its copy of a broadcast from task to task, and with it the encoder's cache."""
+    if "encode" not in (own := tokenizer.value):
+        own["encode"] = tokenizer_encoder(own["definition"])
+    return own["encode"](texts)
 
 
 def _pieces(
-    definition: str, packing: Packing, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[_Piece]:
-    encode = None
-    for rows in (b[part] for b in batches for part in text_slices(b["text"], _SLICE_BYTES)):
-        encode = encode or _encoder(definition)
-        ids, offsets = encode(rows["text"])
+    for rows in (b[part] for b in batches for part in text_slices(b["text"], SLICE_SIZE)):
+        ids, offsets = _encode(tokenizer, rows["text"])
         ids = np.insert(ids, offsets[1:], packing.end_id).astype("<u4")
         documents = np.split(ids, (offsets + np.arange(len(offsets)))[1:-1])
         for doc_id, document in zip(rows["doc_id"].to_pylist(), documents):
@@ -205,7 +186,7 @@ def _windows(pieces: Iterator[_Piece], packing: Packing) -> Iterator[list[_Piece
 
 
 def _pack_partition(
-    definition: str, packing: Packing, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, packing: Packing, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def sequence(pieces: list[_Piece]) -> dict:
         *offsets, length = accumulate((piece.length for piece in pieces), initial=0)
@@ -218,5 +199,5 @@ def _pack_partition(
             "pieces": [(*piece[:-1], offset) for piece, offset in zip(pieces, offsets)],
         }
 
-    for windows in batched(_windows(_pieces(definition, packing, batches), packing), 512):
+    for windows in batched(_windows(_pieces(tokenizer, packing, batches), packing), 512):
         yield pa.RecordBatch.from_pylist(list(map(sequence, windows)), schema)
