@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from tablevet.llm.arrays import Bytes, binary_cells, list_cells, numbers, offsets_of
 from tablevet.llm.chunks import ChunkCache
@@ -30,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _FIRST_LETTER = 0x100
 _FENCE = _FIRST_LETTER + 256
 _PRE_TOKENS_AT_ONCE = 32
+# A code point that no version of Unicode will assign.
+_NONCHARACTER = 0xFFFF
 # Values of the enumerations in sentencepiece's model format.
 _BPE_MODEL, _NORMAL_PIECE, _UNKNOWN_PIECE = 2, 1, 2
 
@@ -92,14 +96,9 @@ class ByteBpe:
     def _encoder(self):
         """A task's function from texts to all of their ids and each text's offsets into those."""
         processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        split = regex.compile(self.pattern)
 
         def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            if split.groups:
-                matches = [[match[0] for match in split.finditer(text)] for text in texts]
-            else:
-                matches = list(map(split.findall, texts))
-            pre_tokens = pa.array(matches, pa.list_(pa.large_binary()))
+            pre_tokens = pa.array(split_texts(texts, self.pattern), pa.list_(pa.large_binary()))
             pieces = self._merge(processor, pre_tokens.values)
             if len(self._loners):
                 loner = pc.index_in(pre_tokens.values, self._tokens.take(self._loners.values))
@@ -125,6 +124,24 @@ class ByteBpe:
         return list_cells(np.delete(found, fences), np.append(0, fences - np.arange(len(fences))))
 
 
+def split_texts(texts: list[str], pattern: str = SPLIT_PATTERN) -> list[list[str]]:
+    """Each text's matches of the pattern, under the Unicode version of the tokenizer libraries.
+
+    ``regex`` may know letters and digits that are still unassigned for those libraries. Such
+    characters are matched as a noncharacter, so that a text gets the same ids here as there.
+    """
+    split = regex.compile(pattern)
+    drop_assigned = Replace(Regex(r"\P{Cn}+"), "")
+    unassigned = drop_assigned.normalize_str("".join(set("".join(texts))))
+    if not unassigned and not split.groups:
+        return list(map(split.findall, texts))
+    masks = dict.fromkeys(map(ord, unassigned), _NONCHARACTER)
+    return [
+        [text[match.start() : match.end()] for match in split.finditer(text.translate(masks))]
+        for text in texts
+    ]
+
+
 def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
     """A serialised BPE model whose pieces are the tokens in the given order, and two more."""
     letters = {byte: _FIRST_LETTER + byte for byte in range(256)}

@@ -8,7 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tablevet.llm import queries
-from tablevet.llm.bpe import SPLIT_PATTERN, ByteBpe, sentencepiece_model
+from tablevet.llm.bpe import SPLIT_PATTERN, ByteBpe, sentencepiece_model, split_texts
 from tests.llm.corpora import bag, corpus, odd_rows, table_rows, tricky_texts
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -44,6 +44,20 @@ def test_own_pattern_tied_merges_and_a_token_that_no_merge_reaches(spark):
     assert_round_trips(docs, ByteBpe(ranks, pattern), library_encoder(ranks, pattern))
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_tiktoken_classes_it(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    (matches,) = split_texts([everything], kind)
+    assert not set(matches) ^ set(bytes(library_encoder(BYTES, kind)(everything)).decode())
+
+
+def test_the_newest_letters_and_digits_split_as_in_tiktoken(spark):
+    name = "byte_bpe_50k.tiktoken"
+    texts = [f"a{new}'s 1{new}'ll {new}." for new in "\u088f\ua7ce\U00011de0\U000323b0"]
+    vocabulary = ByteBpe.from_rank_file(queries.tokenizer_file(name))
+    assert_round_trips(corpus(spark, enumerate(texts)), vocabulary, library_encoder(name))
+
+
 def test_the_model_scores_pieces_by_negative_rank():
     model = sentencepiece_model(BYTES | {b" a": 256})
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
