@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto).
 
-Every component of a vector is a term with an integer weight. A shard of vectors is cut into blocks
-of consecutive ids, and each block keeps the greatest and least weight of every term. A query ranks
-the blocks by the most they could score, and scores them through their forward indexes until the
-next bound falls below its k-th score.
+Every component of a vector is a term with an integer weight. A shard of vectors is renumbered so
+that alike ones are neighbours, and cut into ranges. Each such block keeps the greatest and least
+weight of every term. A query ranks the blocks by the most they could score, and scores them through
+their forward indexes until the next bound falls below its k-th score.
 
 Queries grow with the corpus, so neither side is broadcast: each batch of queries meets each shard
 in a task of its own, and only k results per query and task go on.
@@ -11,6 +11,7 @@ in a task of its own, and only k results per query and task go on.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,12 +20,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tablevet.llm.arrays import numbers
+from tablevet.llm.arrays import numbers, opens_run
 from tablevet.llm.frames import bucket_count, by_bucket, save
 from tablevet.support.frames import derive, first_rows, summarize
 
 _LONG = np.iinfo(np.int64)
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 1024
+_CANDIDATES_AT_ONCE = 1 << 17
 _RESULTS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -88,45 +90,96 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 class BlockIndex:
-    """Vectors in blocks of consecutive ids, with the range of every term in each block."""
+    """Vectors in blocks of alike ones, with the range of every term in each block."""
 
     def __init__(self, vectors: Vectors, block_vectors: int) -> None:
-        order = np.argsort(vectors.ids)
+        by_id = np.argsort(vectors.ids)
+        order = np.concatenate(list(_bisect(by_id, _longs(vectors.weights), block_vectors)))
         slots = np.arange(-(-len(order) // block_vectors) * block_vectors)
-        self.is_real = (slots < len(order)).reshape(-1, block_vectors)
+        self.sizes = (slots < len(order)).reshape(-1, block_vectors).sum(axis=1)
         members = order[np.minimum(slots, len(order) - 1)].reshape(-1, block_vectors)
         self.ids, self.forward = vectors.ids[members], vectors.weights[members]
         self.greatest, self.least = self.forward.max(axis=1), self.forward.min(axis=1)
+        self.first_ids = self.ids.min(axis=1)
         self.blocks_scored = 0
 
     def top(self, queries: Vectors, k: int) -> pa.Table:
-        """The k best vectors of every query, other than the one with its own id."""
+        """The k best vectors of every query, other than the one with its own id.
+
+        The queries go down their own rankings of the blocks in steps of doubling length. All that
+        need a block in the same step share one matrix product.
+        """
         positive, negative = np.maximum(queries.weights, 0), np.minimum(queries.weights, 0)
         bounds = _longs(positive @ self.greatest.T + negative @ self.least.T)
-        active = np.arange(len(queries.ids))
-        scores = np.full((len(active), k), _LONG.min)
-        ids, filled = np.zeros_like(scores), np.zeros(scores.shape, bool)
-
-        for blocks in np.argsort(~bounds, axis=1, kind="stable").T:
-            # A bound equal to the k-th score may still hide a tie with a smaller id.
-            active = active[bounds[active, blocks[active]] >= scores[active, -1]]
-            if not len(active):
-                break
-            self.blocks_scored += len(active)
-            new = _longs((self.forward[blocks[active]] @ queries.weights[active, :, None])[..., 0])
-            gains = np.flatnonzero(new.max(axis=1) >= scores[active, -1])
-            rows, block = active[gains], blocks[active[gains]]
-            eligible = self.is_real[block] & (self.ids[block] != queries.ids[rows, None])
-            pooled = [
-                np.hstack([ids[rows], self.ids[block]]),
-                np.hstack([scores[rows], np.where(eligible, new[gains], _LONG.min)]),
-                np.hstack([filled[rows], eligible]),
-            ]
-            best = np.lexsort((pooled[0], ~pooled[1], ~pooled[2]))[:, :k]
-            ids[rows], scores[rows], filled[rows] = (np.take_along_axis(x, best, 1) for x in pooled)
-
-        asked = queries.ids[np.nonzero(filled)[0]]
-        return pa.table({"query_id": asked, "vec_id": ids[filled], "score": scores[filled]})
+        ranking = np.argsort(~bounds, axis=1)
+        leaders = _Leaders(queries.ids, k)
+        rows = np.arange(len(queries.ids))[:, None]
+
+        for step in range(len(self.ids).bit_length()):
+            blocks = ranking[:, (1 << step) - 1 : (2 << step) - 1]
+            needed = np.zeros(bounds.T.shape, bool)
+            needed[blocks, rows] = leaders.admit(rows, self.first_ids[blocks], bounds[rows, blocks])
+            for block in np.flatnonzero(needed.any(axis=1)):
+                asking, size = np.flatnonzero(needed[block]), self.sizes[block]
+                scores = _longs(queries.weights[asking] @ self.forward[block, :size].T)
+                leaders.offer(asking, self.ids[block], scores)
+                self.blocks_scored += len(asking)
+            leaders.settle()
+        return leaders.table()
+
+
+class _Leaders:
+    """The best vectors of each query so far, and the id and score of its k-th."""
+
+    def __init__(self, query_ids: np.ndarray, k: int) -> None:
+        self._query_ids, self._k = query_ids, k
+        self._last_id = np.full(len(query_ids), _LONG.max)
+        self._last_score = np.full(len(query_ids), _LONG.min)
+        # Columns of a query's row, a vector's id and its score.
+        self._found = [np.empty((3, 0), np.int64)]
+        self._unsettled = 0
+
+    def admit(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Whether such a vector is no worse than the query's k-th, where ties go to smaller ids."""
+        last = self._last_score[rows]
+        return (scores > last) | (scores == last) & (ids <= self._last_id[rows])
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take the promising ones from a matrix of scores by query and vector."""
+        promising = np.flatnonzero(scores >= self._last_score[rows, None])
+        row, slot = np.divmod(promising, scores.shape[1])
+        self._found.append(np.array([rows[row], ids[slot], scores[row, slot]]))
+        self._unsettled += len(row)
+        if self._unsettled > _CANDIDATES_AT_ONCE:
+            self.settle()
+
+    def settle(self) -> None:
+        """Keep only k vectors of each query, which raises the score to beat."""
+        rows, ids, scores = found = np.hstack(self._found)
+        found = found[:, self.admit(rows, ids, scores) & (ids != self._query_ids[rows])]
+        found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
+        slots = np.arange(found.shape[1])
+        place = slots - np.maximum.accumulate(slots * opens_run(found[0]))
+        rows, ids, scores = found[:, place == self._k - 1]
+        self._last_id[rows], self._last_score[rows] = ids, scores
+        self._found, self._unsettled = [found[:, place < self._k]], 0
+
+    def table(self) -> pa.Table:
+        """The settled results, by query and then best first."""
+        ((rows, ids, scores),) = self._found
+        return pa.table({"query_id": self._query_ids[rows], "vec_id": ids, "score": scores})
+
+
+def _bisect(rows: np.ndarray, weights: np.ndarray, block_vectors: int) -> Iterator[np.ndarray]:
+    """The rows in blocks, halved again and again along the term whose weights vary most."""
+    if len(rows) <= block_vectors:
+        yield rows
+        return
+    term = weights[rows].var(axis=0).argmax()
+    rows = rows[np.argsort(weights[rows, term], kind="stable")]
+    middle = -(-len(rows) // block_vectors) // 2 * block_vectors
+    for half in (rows[:middle], rows[middle:]):
+        yield from _bisect(half, weights, block_vectors)
 
 
 def _longs(exact: np.ndarray) -> np.ndarray:

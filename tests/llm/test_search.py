@@ -3,6 +3,8 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tablevet.llm import queries
 from tablevet.llm.search import BlockIndex, Search, Vectors, nearest_vectors
@@ -46,11 +48,12 @@ def test_results_equal_brute_force(spark, search):
     assert bag(found.collect()) == bag(brute_search(rows, lambda at: at % 10 == 0, search.k))
 
 
-def test_most_blocks_of_clustered_vectors_are_never_scored():
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_most_blocks_of_clustered_vectors_are_never_scored(shuffled):
     chance = np.random.default_rng(1)
     weights = np.repeat(chance.integers(-900, 900, (50, 16)), 64, axis=0)
     weights += chance.integers(-9, 9, weights.shape)
-    ids = np.arange(len(weights))
+    ids = chance.permutation(len(weights)) if shuffled else np.arange(len(weights))
     index = BlockIndex(Vectors(ids, weights), block_vectors=32)
     found = index.top(Vectors(-1 - ids[::100], weights[::100]), 10)
     best = np.sort(weights[::100] @ weights.T)[:, :-11:-1]
@@ -58,6 +61,28 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
     assert index.blocks_scored < 0.05 * len(best) * len(index.ids)
 
 
+def test_many_copies_of_one_vector_tie_to_the_least_ids():
+    ids, weights = np.random.default_rng(2).permutation(6000), np.ones((6000, 4))
+    index = BlockIndex(Vectors(ids, weights), block_vectors=32)
+    found = index.top(Vectors(np.arange(1000), weights[:1000]), 3)
+    expected = [[other for other in range(4) if other != own][:3] for own in range(1000)]
+    assert found["vec_id"].to_numpy().reshape(-1, 3).tolist() == expected
+    assert index.blocks_scored < 0.25 * 1000 * len(index.ids)
+
+
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.lists(st.integers(-2, 2), min_size=3, max_size=3), min_size=1, max_size=40),
+    st.integers(1, 6),
+    st.integers(1, 6),
+)
+def test_pruning_never_loses_a_result(vectors, k, block_vectors):
+    everything = Vectors(np.arange(len(vectors)), 1024 * np.array(vectors))
+    found = BlockIndex(everything, block_vectors).top(everything, k)
+    expected = brute_search(enumerate(vectors), lambda _: True, k)
+    assert bag(zip(*found.to_pydict().values())) == bag((q, v, s) for q, _, v, s in expected)
+
+
 def test_fewer_rows_than_k_and_empty_tables(spark):
     two = spark.createDataFrame([(1, [1.0]), (2, [-0.0001])], SCHEMA)
     assert bag(nearest_vectors(two, two).collect()) == [(1, 1, 2, -1024), (2, 1, 1, -1024)]
