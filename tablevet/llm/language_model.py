@@ -6,7 +6,8 @@ expectation-maximisation on training documents that are deleted from the counts
 
 The counts are never gathered or pruned. Each block of documents sends its distinct n-grams, as
 64-bit hashes, to the buckets that own them, and gets the corpus-wide counts back in the same
-order. A word that fills a third of the corpus is thus one entry per block, and no key is hot.
+order. A word that fills a third of the corpus is thus one entry per block. Where even that is too
+many, cohorts of blocks first combine their n-grams, and the word is a few entries per cohort.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ from tablevet.llm.frames import TEXT, bucket_count, by_bucket, save
 from tablevet.support.frames import derive, spread, summarize, task_count, union_all
 
 # What a document is to the model: counted, deleted while the weights are fitted, or only scored.
-_RETAINED, _DELETED, _UNSEEN = range(3)
+_RETAINED, _DELETED, _UNSEEN = _ROLES = range(3)
 # The hashes of the start and the end of a text. No word holds white space.
 _START, _END = xxhash.xxh3_64_intdigest(b" start"), xxhash.xxh3_64_intdigest(b" end")
 # Context frequencies are classed as 0, 1, 2 to 3, 4 to 15, 16 to 63 and so on.
@@ -69,6 +70,7 @@ class Interpolation:
     delete_one_in: int = 10
     block_bytes: int = 4 << 20
     bucket_tokens: int = 1 << 20
+    cohort_blocks: int = 1 << 14
 
     def __post_init__(self) -> None:
         if not 1 <= self.order <= _MOST_ORDER:
@@ -105,13 +107,20 @@ def score_documents(
     blocks = spread(texts).mapInArrow(partial(_encode_blocks, model.block_bytes), _BLOCKS)
     blocks = save(derive(blocks, source="spark_partition_id()"), "token-blocks")
     sizes = summarize(
-        blocks, ["role"], documents="sum(documents)", tokens="sum(tokens)", source="max(source)"
+        blocks,
+        ["role"],
+        blocks="count(*)",
+        documents="sum(documents)",
+        tokens="sum(tokens)",
+        source="max(source)",
     ).collect()
     sources = 1 + max((size.source for size in sizes), default=0)
     blocks = derive(blocks, block=f"serial * {sources} + source")
 
     buckets = bucket_count(blocks, sum(size.tokens for size in sizes), model.bucket_tokens)
-    answers = [_count_ngrams(blocks, order, buckets) for order in range(1, model.order + 1)]
+    cohorts = -(-sum(size.blocks for size in sizes) // model.cohort_blocks)
+    orders = range(1, model.order + 1)
+    answers = [save(_count_ngrams(blocks, order, buckets, cohorts), "counts") for order in orders]
     vocabulary = answers[0].agg(F.sum("known")).first()[0] or 0
 
     def totals(*roles: int) -> _Totals:
@@ -131,7 +140,7 @@ def _encode_blocks(
     """Texts of one role as the hashes of their distinct words and a stream of places among them."""
     serials = count()
     for batch in batches:
-        for role in (_RETAINED, _DELETED, _UNSEEN):
+        for role in _ROLES:
             rows = np.flatnonzero(numbers(batch["role"]) == role)
             doc_ids, all_texts = batch["doc_id"].take(rows), batch["text"].take(rows)
             for part in text_slices(all_texts, block_bytes):
@@ -171,46 +180,109 @@ def _previous(values: np.ndarray, starts: np.ndarray, at_start: int) -> np.ndarr
     return shifted
 
 
-def _count_ngrams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
-    """For every block and bucket, the training counts of the block's n-grams in hash order."""
+def _count_ngrams(blocks: DataFrame, order: int, buckets: int, cohorts: int) -> DataFrame:
+    """For every block and bucket, the training counts of the block's n-grams in hash order.
+
+    With several cohorts, each has buckets of its own. Such a ``relay`` asks the corpus-wide buckets
+    as if it were one block per role, and hands the answers on.
+    """
+    own_buckets = -(-buckets // max(cohorts, 1))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             keys, counts = np.unique(_ngram_keys(block, order)[-1], return_counts=True)
-            owners = ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
-            offsets = np.append(np.flatnonzero(opens_run(owners)), len(keys))
-            yield pa.record_batch(
-                {
-                    "bucket": owners[offsets[:-1]],
-                    "block": pa.repeat(block["block"][0], len(offsets) - 1),
-                    "role": pa.repeat(block["role"][0], len(offsets) - 1),
-                    "keys": binary_cells(keys, offsets),
-                    "counts": varint_cells(counts, offsets),
-                }
-            )
-
-    def answer(questions: pa.Table) -> pa.Table:
-        keys, roles = Bytes.of(questions["keys"]), numbers(questions["role"])
-        offsets = keys.offsets // 8
-        ngram = np.unique(keys.data.view(np.uint64), return_inverse=True)[1]
-        counts, role = varints(questions["counts"]), np.repeat(roles, np.diff(offsets))
-        trained = np.bincount(ngram, counts * (role != _UNSEEN)).astype(np.int64)
-        retained = np.bincount(ngram, counts * (role == _RETAINED)).astype(np.int64)
-        deleted_offsets = offsets_of(np.diff(offsets) * (roles == _DELETED))
-        return pa.table(
-            {
-                "block": questions["block"],
-                "order": np.full(len(roles), order, np.int32),
-                "bucket": questions["bucket"],
-                "counts": varint_cells(trained[ngram], offsets),
-                "retained": varint_cells(retained[ngram[role == _DELETED]], deleted_offsets),
-                # The first row alone tells how many distinct n-grams the bucket has counted.
-                "known": np.count_nonzero(trained) * (np.arange(len(roles)) == 0),
-            }
-        )
+            asker, role = block["block"][0].as_py(), block["role"][0].as_py()
+            yield _questions(asker, role, keys, counts, own_buckets)
+
+    def answered(questions: DataFrame) -> DataFrame:
+        owners = by_bucket(questions, "bucket", buckets)
+        return owners.applyInArrow(lambda rows: _answer(rows, order), _ANSWERS)
 
     questions = blocks.drop("doc_ids").mapInArrow(ask, _QUESTIONS)
-    return save(by_bucket(questions, "bucket", buckets).applyInArrow(answer, _ANSWERS), "counts")
+    if cohorts <= 1:
+        return answered(questions)
+    relay = f"pmod(xxhash64(block), {cohorts}) * {own_buckets} + bucket"
+    relays = by_bucket(derive(questions, relay=relay), "relay", cohorts * own_buckets)
+    combined = relays.applyInArrow(lambda rows: _combine(rows, buckets), _QUESTIONS)
+    answers = derive(answered(combined), relay=f"block DIV {len(_ROLES)}")
+    both = relays.cogroup(by_bucket(answers, "relay", cohorts * own_buckets))
+    return both.applyInArrow(lambda asked, told: _hand_on(asked, told, order), _ANSWERS)
+
+
+def _questions(
+    block: int, role: int, keys: np.ndarray, counts: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """Ascending hashes and their counts, as one row for each bucket that owns some."""
+    owners = ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
+    offsets = np.append(np.flatnonzero(opens_run(owners)), len(keys))
+    return pa.record_batch(
+        {
+            "bucket": owners[offsets[:-1]],
+            "block": np.full(len(offsets) - 1, block, np.int64),
+            "role": np.full(len(offsets) - 1, role, np.int32),
+            "keys": binary_cells(keys, offsets),
+            "counts": varint_cells(counts, offsets),
+        }
+    )
+
+
+def _asked(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, every asked hash's place among them, and each row's offsets."""
+    keys = Bytes.of(questions["keys"])
+    return *np.unique(keys.data.view(np.uint64), return_inverse=True), keys.offsets // 8
+
+
+def _by_role(questions: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    for role in questions["role"].unique().to_pylist():
+        yield role, questions.filter(pc.equal(questions["role"], role))
+
+
+def _combine(questions: pa.Table, buckets: int) -> pa.Table:
+    first_block, combined = questions["relay"][0].as_py() * len(_ROLES), []
+    for role, rows in _by_role(questions):
+        keys, ngram, _ = _asked(rows)
+        counts = np.bincount(ngram, varints(rows["counts"])).astype(np.int64)
+        combined.append(_questions(first_block + role, role, keys, counts, buckets))
+    return pa.Table.from_batches(combined)
+
+
+def _answer(questions: pa.Table, order: int) -> pa.Table:
+    _, ngram, offsets = _asked(questions)
+    counts, role = varints(questions["counts"]), numbers(questions["role"]).repeat(np.diff(offsets))
+    trained = np.bincount(ngram, counts * (role != _UNSEEN)).astype(np.int64)
+    retained = np.bincount(ngram, counts * (role == _RETAINED)).astype(np.int64)
+    found = trained[ngram], retained[ngram[role == _DELETED]], np.count_nonzero(trained)
+    return _answer_rows(questions, order, *found)
+
+
+def _hand_on(questions: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+    answers, handed = answers.sort_by("bucket"), []
+    for role, rows in _by_role(questions):
+        _, ngram, _ = _asked(rows)
+        told = answers.filter(numbers(answers["block"]) % len(_ROLES) == role)
+        retained = varints(told["retained"])[ngram] if role == _DELETED else ngram[:0]
+        found = varints(told["counts"])[ngram], retained, numbers(told["known"]).sum()
+        handed.append(_answer_rows(rows, order, *found))
+    return pa.concat_tables(handed)
+
+
+def _answer_rows(
+    questions: pa.Table, order: int, trained: np.ndarray, retained: np.ndarray, known: int
+) -> pa.Table:
+    """A row per question. Only deleted blocks are told the ``retained`` counts."""
+    sizes = numbers(pc.binary_length(questions["keys"])) // 8
+    is_deleted = numbers(questions["role"]) == _DELETED
+    return pa.table(
+        {
+            "block": questions["block"],
+            "order": np.full(len(sizes), order, np.int32),
+            "bucket": questions["bucket"],
+            "counts": varint_cells(trained, offsets_of(sizes)),
+            "retained": varint_cells(retained, offsets_of(sizes * is_deleted)),
+            # The first row alone tells how many distinct n-grams were counted.
+            "known": known * (np.arange(len(sizes)) == 0),
+        }
+    )
 
 
 def _with_counts(blocks: DataFrame, answers: DataFrame, counts: str):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablevet.llm import language_model, queries
 from tablevet.llm.language_model import Interpolation, mixture_weights, score_documents
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpora import corpus, odd_rows, prose, table_rows, words_of
+from tests.llm.corpora import bag, corpus, odd_rows, prose, table_rows, words_of
 
 SMALL_UNITS = {"block_bytes": 3000, "bucket_tokens": 3000}
 
@@ -109,3 +109,24 @@ def test_job_beats_its_baseline_on_held_out_documents(spark, data_dir):
     assert_same_rows(scores, expected, ignoring=["score", "perplexity"])
     held_out = scores.where("held_out").groupBy().sum("score", "base_score").first()
     assert held_out[0] > held_out[1]
+
+
+def test_cohorts_thin_out_a_word_of_every_block_and_change_no_score(spark, monkeypatch):
+    rows = [*((at, f"the {prose(at, 60)} the end") for at in range(150)), *odd_rows()]
+    docs, answer = corpus(spark, rows, clashing=True), language_model._answer
+
+    def scores(**units):
+        model = Interpolation(block_bytes=2000, bucket_tokens=2000, **units)
+        return bag(score_documents(docs, docs.doc_id % 7 != 2, model).collect())
+
+    def answer_unless_crowded(questions, order):
+        if np.bincount(language_model._asked(questions)[1]).max() > 15:
+            raise ValueError("One n-gram crowds its bucket.")
+        return answer(questions, order)
+
+    direct = scores()
+    assert len(direct) == len(rows)
+    monkeypatch.setattr(language_model, "_answer", answer_unless_crowded)
+    assert scores(cohort_blocks=16) == [pytest.approx(row) for row in direct]
+    with pytest.raises(Exception, match="crowds its bucket"):
+        scores()
