@@ -38,7 +38,7 @@ class Search:
     scale: int = 1024
     block_vectors: int = 32
     shard_vectors: int = 1 << 15
-    batch_queries: int = 1 << 12
+    batch_queries: int = 1 << 15
 
 
 class Vectors(NamedTuple):
