@@ -14,7 +14,7 @@ from tablevet.llm.packing import pack_documents, window_pieces
 from tablevet.llm.pii import redact_personal_data
 from tablevet.llm.quality import keep_good_documents, learn_quality_rules
 from tablevet.llm.queries import read_labels, tokenizer_file
-from tablevet.llm.repeats import without_repeats
+from tablevet.llm.repeats import RepeatSearch, without_repeats
 from tablevet.llm.simhash import drop_near_copies
 from tablevet.queries.inputs import read_table
 from tablevet.support.frames import derive
@@ -40,12 +40,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that still occurs twice.
+    """Cut every passage that still occurs twice, from 400 bytes or from 50 words on.
 
     No row is dropped, even if nothing is left of its text. A null text stays null.
     """
     prefer_small_batches(spark)
-    return _recounted(without_repeats(docs))
+    return _recounted(without_repeats(docs, RepeatSearch(min_words=50)))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

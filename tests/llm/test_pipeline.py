@@ -47,3 +47,13 @@ def test_each_stage_alone_takes_odd_rows_and_empty_tables(spark, folder, name, s
     good = sum(not brute_statistics(*row)["base_failed"] for row in rows)
     # Four texts have no word, and three are equal; one of each group stays.
     assert result.count() == {"quality": good, "near_copies": len(rows) - 5}.get(name, len(rows))
+
+
+def test_a_shared_passage_of_many_short_words_is_cut(spark, folder):
+    # Passages of 50 and of 49 words, both far below 400 bytes, made up for the test.
+    long, short = (" ".join(f"{x}{at}" for at in range(n)) for x, n in (("é", 50), ("b", 49)))
+    wrapped = long.replace(" ", "\n", 30)
+    texts = [f"one {long} two", f"{wrapped} three", long, f"four {short}", f"{short} five", None]
+    cut = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, [*enumerate(texts)]), folder)
+    kept = [row.text for row in cut.orderBy("doc_id").collect()]
+    assert kept == ["one  two", " three", "", *texts[3:]]
