@@ -6,8 +6,10 @@ import io
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablevet import profile_exports
+from tablevet.functions.delimited import split_columns
 from tablevet.sources.exports import EXPORT_ORDER, export_loaders
 from tablevet.sources.tables import SPARK_ERRORS
 from tests.helpers import SETTINGS, keyed, write_files
@@ -77,3 +79,32 @@ def test_an_export_that_cannot_be_read_is_logged_and_skipped(spark, tmp_path):
     diagnosis = profile_exports(spark, str(tmp_path))
     assert keyed(diagnosis.errors, "table_name").keys() == {"ragged", "no"}
     assert keyed(diagnosis.profile.keys, "table_name")["good"]["row_count"] == 2
+
+
+def test_whole_blocks_are_split_by_the_grammar_of_the_csv_module():
+    chance = random.Random(3)
+    for _ in range(5000):
+        text = "".join(chance.choices('a"",\n\r \\é\ufeff\0', k=chance.randint(0, 14)))
+        *records, last = filter(None, csv.reader(io.StringIO(text + "\nend", newline="")))
+        if last == ["end"]:
+            width = len(records[0]) if records else 1
+            table = split_columns(text.encode(), ",", width)
+            found = None if table is None else [list(row.values()) for row in table.to_pylist()]
+            assert found == (records if all(len(row) == width for row in records) else None)
+
+
+@pytest.mark.parametrize("delimiter", [";", "§"])
+def test_only_a_rare_delimiter_costs_a_pattern_match_per_record(
+    spark, tmp_path, monkeypatch, delimiter
+):
+    write_files(tmp_path, {"t.csv": 'a;b\n"p;q";1\n;\n'.replace(";", delimiter).encode()})
+    loader = export_loaders(spark, tmp_path, delimiter)["t"]
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert read(loader) == [["a", "b"], [f"p{delimiter}q", "1"], ["", ""]]
+    assert any("regexp_extract_all" in plan for plan in plans) == (not delimiter.isascii())
