@@ -131,3 +131,24 @@ def test_the_limit_on_the_vocabulary_is_reported_and_can_be_lifted(spark):
     assert_same_rows(lifted.typos.where("column_position = 0"), rows_of(limited.typos))
     found = sorted((row["column_position"], row["rare_value"]) for row in rows_of(lifted.typos))
     assert found == [(0, "Germny"), (0, "Netherlands"), (1, "Germny"), (2, "Germny")]
+
+
+def test_names_with_the_same_letters_are_ruled_out_before_pairs_are_shuffled(spark):
+    chance = random.Random(8)
+    names = ["".join(chance.sample("aaeeiilmnnorrsst", 16)) + " traders" for _ in range(1500)]
+    values = value_counts(open_tables(spark, table_of("firms", name=names)), SETTINGS)
+    candidates = similarity.candidate_terms(similarity.vocabulary(values, SETTINGS), 90)
+    assert candidates.count() < len(names) / 20
+
+
+def test_crowded_signatures_lose_no_pair_when_cut_into_tiles(spark, monkeypatch):
+    for name, size in {"_PACKED_SLICE_SIZE": 8, "_PLANNING_SHARE": 2}.items():
+        monkeypatch.setattr(similarity, name, size)
+    chance = random.Random(9)
+    stems = ["".join(chance.choices("abcж", k=length)) for length in (12, 24, 38)]
+    names = [damaged(stem, chance.randint(1, 4), chance, "abcж") for stem in stems * 70]
+    table = table_of("firms", name=names)
+    spellings = similarity.vocabulary(value_counts(open_tables(spark, table), SETTINGS), SETTINGS)
+    pairs = similarity.similar_pairs(spellings, SETTINGS).collect()
+    found = [(row.first.spelling, row.second.spelling, row.similarity) for row in pairs]
+    assert sorted(found) == sorted(map(tuple, table.columns[0].near_copies))
