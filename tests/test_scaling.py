@@ -12,6 +12,7 @@ from tablevet.operators.hierarchy import trace_hierarchy
 from tablevet.operators.numbering import number_rows
 from tablevet.plans.profile import Profile
 from tablevet.queries import cells, columns, estimates, files, issues, spellings
+from tablevet.queries.keys import relationships
 from tablevet.sources.tables import NamedTables
 from tablevet.support.scratch import materialize, shared_folder
 from tests.helpers import SETTINGS, configured, files_of, frames_of, landed_frame
@@ -61,6 +62,14 @@ def test_near_copies_are_found_by_equi_joins(spark, data_dir, saved_plans):
     assert not [found for plan in saved_plans for found in UNSCALABLE.findall(plan)]
 
 
+def test_joins_on_values_sort_by_the_value_first(spark, data_dir, saved_plans):
+    with configured(spark, NEVER_BROADCAST):
+        relationships(spark, data_dir)
+    plans = re.sub(r"#\d+L?", "", "\n".join(saved_plans))
+    joins = [on.split(", ") for on in re.findall(r"SortMergeJoin \[(.*?)\]", plans)]
+    assert {on[0] for on in joins if "key" in on} == {"key"}
+
+
 def test_a_single_rule_reads_only_the_columns_it_can_be_about(spark, data_dir, saved_plans):
     issues.issue_discount_range(spark, data_dir)
     scans = re.findall(r"ReadSchema: struct<(row_seq.*)>", "\n".join(saved_plans))
