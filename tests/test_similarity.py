@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tablevet.functions import matching
 from tablevet.functions.matching import ratio, signature_matrix
 from tablevet.operators import similarity
 from tablevet.plans.profile import Profile, value_counts
@@ -152,3 +154,53 @@ def test_crowded_signatures_lose_no_pair_when_cut_into_tiles(spark, monkeypatch)
     pairs = similarity.similar_pairs(spellings, SETTINGS).collect()
     found = [(row.first.spelling, row.second.spelling, row.similarity) for row in pairs]
     assert sorted(found) == sorted(map(tuple, table.columns[0].near_copies))
+
+
+def test_a_name_costs_the_shuffle_few_bytes_however_many_names_there_are(spark, monkeypatch):
+    received, close_terms = spark.sparkContext.accumulator(0), similarity.close_terms
+
+    def weighed(packs, pct):
+        received.add(packs.nbytes)
+        return close_terms(packs, pct)
+
+    def bytes_per_name(count):
+        chance, received.value = random.Random(count), 0
+        names = ["".join(chance.choices(LETTERS, k=17)) + " traders" for _ in range(count)]
+        values = value_counts(open_tables(spark, table_of("firms", name=names)), SETTINGS)
+        similarity.candidate_terms(similarity.vocabulary(values, SETTINGS), 90).count()
+        return received.value / count
+
+    for name, value in {"_BUCKET_SIZE": 8192, "_PLANNING_SHARE": 4, "close_terms": weighed}.items():
+        monkeypatch.setattr(similarity, name, value)
+    few, many = bytes_per_name(3000), bytes_per_name(12_000)
+    assert 0 < many < 500
+    assert many < 1.1 * few
+
+
+def test_routes_lose_no_pair_among_many_buckets(spark, monkeypatch):
+    sizes = {"_BUCKET_SIZE": 2048, "_PACKED_SLICE_SIZE": 16, "_PLANNING_SHARE": 2}
+    for name, size in sizes.items():
+        monkeypatch.setattr(similarity, name, size)
+    chance, letters = random.Random(10), "aeioubrst \0éĀж語😀"
+    stems = ["".join(chance.choices(letters, k=length)) for length in (6, 11, 25, 42, 64, 76)]
+    names = [
+        damaged(stem, chance.randint(1, len(stem) // 6), chance, letters) for stem in stems * 40
+    ]
+    table = table_of("firms", name=names, other=names[::5])
+    spellings = similarity.vocabulary(value_counts(open_tables(spark, table), SETTINGS), SETTINGS)
+    found = [
+        (row.column_position, row.first.spelling, row.second.spelling, row.similarity)
+        for row in similarity.similar_pairs(spellings, SETTINGS).collect()
+    ]
+    expected = [(column.position, *pair) for column in table.columns for pair in column.near_copies]
+    assert sorted(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("pct", [70, 80, 90, 95, 100])
+def test_no_text_with_signatures_is_set_aside_for_its_length(spark, pct):
+    text = F.expr("repeat('é', int(id))")
+    screens = matching.may_have_projections(text, pct), matching.may_have_grams(text, pct)
+    for length, *passes in spark.range(1, 200).select("id", *screens).collect():
+        for kind, is_kept in zip([matching.PROJECTIONS, matching.GRAMS], passes):
+            hashes, _ = signature_matrix(np.ones((1, length), np.uint64), pct, [kind])
+            assert is_kept or not hashes.size
