@@ -19,7 +19,7 @@ from tablevet.llm.packing import pack_documents, window_pieces
 from tablevet.llm.pii import find_personal_data
 from tablevet.llm.pii_patterns import PATTERN_KINDS
 from tablevet.llm.quality import judge_quality, learn_quality_rules
-from tablevet.llm.repeats import remove_repeats
+from tablevet.llm.repeats import RepeatSearch, remove_repeats
 from tablevet.llm.search import nearest_vectors
 from tablevet.llm.simhash import near_copy_groups
 from tablevet.llm.toxicity import learn_toxicity, score_toxicity
@@ -57,14 +57,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages of 400 bytes, and what is left."""
+    """How much of each document lies in repeated passages of 400 bytes, and what is left.
+
+    Fifty words are often shorter than that and stay, so the words in repeated runs of fifty are
+    counted beside it.
+    """
     return pick(
-        remove_repeats(_documents(spark, data_dir)),
-        "doc_id n_bytes n_removed n_spans kept_sha256",
+        remove_repeats(_documents(spark, data_dir), RepeatSearch(min_words=50, cuts_words=False)),
+        "doc_id n_bytes n_removed n_spans kept_sha256 n_repeated_words",
         n_bytes="bigint(octet_length(coalesce(text, '')))",
         n_removed="aggregate(removed_spans, 0L, (sum, span) -> sum + span.end - span.start)",
         n_spans="bigint(size(removed_spans))",
         kept_sha256="sha2(kept_bytes, 256)",
+        n_repeated_words="repeated_words",
     )
 
 

@@ -57,6 +57,14 @@ _CUT = "spans array<struct<start: bigint, end: bigint>>, kept_bytes binary, kept
 _REFINEMENT = 12
 # The size of the hash that stands for a word.
 _WORD_BYTES = 8
+# How many words lie in any of a text's spans of words, which may overlap.
+_COVERED_WORDS = """aggregate(
+    sort_array(filter(spans, span -> span[2] = 1)),
+    struct(0L AS words, 0L AS reach),
+    (seen, span) -> struct(
+        seen.words + greatest(span[1] - greatest(span[0], seen.reach), 0L) AS words,
+        greatest(span[1], seen.reach) AS reach),
+    seen -> seen.words)"""
 
 
 @dataclass(frozen=True)
@@ -68,6 +76,8 @@ class RepeatSearch:
     merge_bytes: int = 4 << 20
     # So many equal words in a row are a repeat too, however short they are and however spaced.
     min_words: int | None = None
+    # If false, such runs of words are only counted, and ``min_bytes`` alone decides what is cut.
+    cuts_words: bool = True
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_bytes <= self.merge_bytes // 8:
@@ -86,7 +96,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
     All occurrences go, also overlapping ones within one text. Adds ``removed_spans`` (the longest
     removed runs, as byte offsets with the end excluded), ``kept_bytes`` (exactly what is left) and
-    ``kept_text`` (the same without the characters that a cut went through).
+    ``kept_text`` (the same without the characters that a cut went through). A search with
+    ``min_words`` also adds ``repeated_words``, the number of words in repeated runs that long.
 
     A null text is empty, and a text shorter than a window stays whole. Repeated rows are copies of
     each other, whatever their ids.
@@ -97,6 +108,13 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     if search.min_words is not None:
         spans = spans.union(derive(_repeated_words(texts, search), in_words="1L"))
     spans = summarize(spans, list(_KEYS), spans="collect_set(array(start, end, in_words))")
+    counts = {}
+    if search.min_words is not None:
+        spans = derive(spans, words=_COVERED_WORDS)
+        counts = {"repeated_words": "coalesce(words, 0L)"}
+    if not search.cuts_words:
+        spans = derive(spans, spans="filter(spans, span -> span[2] = 0)")
+        spans = derive(spans, spans="IF(size(spans) > 0, spans, NULL)")
     found = boxed(docs, **_KEYS).join(save(spans, "repeated-spans"), list(_KEYS), "left")
     found = derive(derive(found, text="row.text"), text=TEXT)
     cut = F.arrow_udf(_cut_spans, _CUT)(F.expr("IF(spans IS NULL, NULL, binary(text))"), "spans")
@@ -105,6 +123,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         removed_spans="coalesce(cut.spans, array())",
         kept_bytes="coalesce(cut.kept_bytes, binary(text))",
         kept_text="coalesce(cut.kept_text, text)",
+        **counts,
     )
 
 

@@ -35,6 +35,19 @@ def brute_cuts(rows, length):
         yield doc_id, edges.tolist(), np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def brute_repeated_words(rows, length):
+    """Per row: how many of its words lie in a run of ``length`` that also starts elsewhere."""
+    texts = [(text or "").encode().split() for _, text in rows]
+    runs = [
+        [hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)]
+        for words in texts
+    ]
+    seen = Counter(run for own in runs for run in own)
+    for own in runs:
+        starts = [at for at, run in enumerate(own) if seen[run] > 1]
+        yield len({at + step for at in starts for step in range(length)})
+
+
 def cuts_of(frame):
     return [
         (row.doc_id, [list(span) for span in row.removed_spans], bytes(row.kept_bytes))
@@ -141,9 +154,23 @@ def test_empty_table(spark):
 def test_job_equals_brute_force(spark, data_dir):
     rows = table_rows(data_dir, "documents", "doc_id", "text")
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (doc_id, spans, kept), size in zip(
-            brute_cuts(rows, 400), (len((text or "").encode()) for _, text in rows)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for (doc_id, spans, kept), size, words in zip(
+            brute_cuts(rows, 400),
+            (len((text or "").encode()) for _, text in rows),
+            brute_repeated_words(rows, 50),
         )
     ]
     assert bag(queries.repeated_passages(spark, data_dir).collect()) == bag(expected)
+
+
+def test_job_counts_repeats_of_fifty_words_that_are_too_short_to_cut(spark, tmp_path):
+    fifty, fewer, long = (
+        " ".join(f"{letter}{at}" for at in range(count))
+        for letter, count in (("a", 50), ("b", 49), ("c", 120))
+    )
+    texts = [f"x {fifty} y", fifty.replace(" ", "\n"), fewer, fewer, long, f"{long} {fifty}", None]
+    corpus(spark, [*enumerate(texts)]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_repeated_words for row in rows] == [50, 50, 0, 0, 120, 170, 0]
+    assert [row.n_removed for row in rows] == [0, 0, 0, 0, len(long), len(long), 0]
