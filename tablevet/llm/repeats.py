@@ -12,16 +12,16 @@ A window is ``min_bytes`` consecutive bytes of one text. The search has three st
 Hashes only decide where bytes are compared, never whether they are equal.
 
 Passages can also be measured in words. The same search then runs once more, over texts in which
-every word is replaced by its 64-bit hash, so that a window of bytes is a window of words.
+every word is replaced by its 64-bit hash. Such a hash is one symbol, as a byte is otherwise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,16 @@ from tablevet.llm.arrays import (
     ranges,
     text_slices,
 )
-from tablevet.llm.frames import TEXT, boxed, bucket_count, by_bucket, save, sliced_udf, unboxed
+from tablevet.llm.frames import (
+    TEXT,
+    Transform,
+    boxed,
+    bucket_count,
+    by_bucket,
+    save,
+    sliced_udf,
+    unboxed,
+)
 from tablevet.llm.suffix_arrays import common_prefixes, merge_runs, sort_suffixes, window_anchors
 from tablevet.support.frames import derive, derive_once, spread, summarize, union_all
 
@@ -78,6 +87,7 @@ class RepeatSearch:
     min_words: int | None = None
     # If false, such runs of words are only counted, and ``min_bytes`` alone decides what is cut.
     cuts_words: bool = True
+    symbol_bytes: ClassVar[int] = 1
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_bytes <= self.merge_bytes // 8:
@@ -86,9 +96,20 @@ class RepeatSearch:
         if self.min_words is not None and not 1 <= self.min_words <= most_words:
             raise ValueError(f"min_words must lie between 1 and {most_words}")
 
+    @property
+    def length(self) -> int:
+        """How many symbols a window holds."""
+        return self.min_bytes // self.symbol_bytes
+
     def choices(self, refinements: int = 0) -> int:
         """Among how many substrings a window picks its anchor."""
-        return max(1, self.min_bytes // 2 // _REFINEMENT**refinements)
+        return max(1, self.length // 2 // _REFINEMENT**refinements)
+
+
+class _WordSearch(RepeatSearch):
+    """A search over the hashes of words, in which positions count words."""
+
+    symbol_bytes = _WORD_BYTES
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -135,33 +156,42 @@ def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
 
 def _repeated_words(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """Spans, counted in words, that together cover the repeated runs of ``min_words``."""
-    hashed = sliced_udf(lambda: _hash_words, "binary", pc.binary_length)(F.col("text"))
-    in_hashes = replace(search, min_bytes=search.min_words * _WORD_BYTES)
-    return derive(
-        _repeated_spans(derive(texts, text=hashed), in_hashes),
-        start=f"(start + {_WORD_BYTES - 1}) DIV {_WORD_BYTES}",
-        end=f"end DIV {_WORD_BYTES}",
-    )
+    in_hashes = _WordSearch(search.min_words * _WORD_BYTES, search.shard_bytes, search.merge_bytes)
+    return _repeated_spans(texts, in_hashes, _hash_words)
 
 
 def _hash_words(texts: pa.Array) -> pa.Array:
     content = Bytes.of(texts)
     words = content.words()
     spellings, places = distinct(content.cut(words.starts, words.ends))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings.to_pylist()), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers(spellings)), np.uint64)
     return binary_cells(hashes[places], words.offsets)
 
 
-def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Spans, possibly overlapping, that together cover exactly the repeated windows."""
-    suspects = _suspect_windows(texts, search)
+def _symbols(texts: pa.Array, search: RepeatSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts, and each text's offsets into them."""
+    data, offsets = Bytes.of(texts)
+    return data.view(f"u{search.symbol_bytes}"), offsets // search.symbol_bytes
+
+
+def _repeated_spans(
+    texts: DataFrame, search: RepeatSearch, recode: Transform | None = None
+) -> DataFrame:
+    """Spans, possibly overlapping, that together cover exactly the repeated windows.
+
+    With ``recode``, windows and spans lie in what that makes of each text.
+    """
+    suspects = _suspect_windows(texts, search, recode)
+    if recode:
+        texts = derive(texts, text=sliced_udf(lambda: recode, "binary", pc.binary_length)("text"))
     total, most_rows = suspects.where("first = start").selectExpr("sum(bytes)", "max(rows)").first()
     shards = bucket_count(suspects, total or 0, search.shard_bytes)
     stretches = _plan_shards(suspects, shards, search)
-    pieces = _cut_pieces(texts, stretches.where("rows = 1"))
+    pieces = _cut_pieces(texts, stretches.where("rows = 1"), search)
     if (most_rows or 0) > 1:
         # Nothing tells equal rows apart to spread them, and two show a repeat as well as any more.
-        equal = _cut_pieces(texts, stretches.where("rows > 1")).groupBy(*pieces.columns).count()
+        equal = _cut_pieces(texts, stretches.where("rows > 1"), search)
+        equal = equal.groupBy(*pieces.columns).count()
         equal = derive(equal, count="explode(sequence(1, least(count, 2)))").drop("count")
         pieces = pieces.union(equal)
     findings = by_bucket(pieces, "shard", shards).applyInArrow(
@@ -178,15 +208,18 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         findings = _merge_across_shards(runs, total, search, refinements)
 
 
-def _suspect_windows(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+def _suspect_windows(texts: DataFrame, search: RepeatSearch, recode: Transform | None) -> DataFrame:
     """The ranges of windows whose anchor occurs again, each with the ``start`` of its stretch."""
     schema = "doc bigint, version bigint, first int, last int, anchor bigint, twice boolean"
-    anchors = save(spread(texts).mapInArrow(partial(_list_anchors, search), schema), "anchors")
+    # As a step of its own, recoding would give every task a second Python worker. Executors keep
+    # their workers and use them in turn, so all later steps would hold twice the memory too.
+    list_anchors = partial(_list_anchors, search, recode)
+    anchors = save(spread(texts).mapInArrow(list_anchors, schema), "anchors")
     copies = summarize(anchors, ["anchor"], copies="sum(IF(twice, 2, 1))")
     recurring = save(copies.where("copies > 1"), "recurring-anchors")
 
     in_text = "OVER (PARTITION BY doc, version ORDER BY first)"
-    longest = max(search.shard_bytes // 8, search.min_bytes)
+    longest = max(search.shard_bytes // 8, search.min_bytes) // search.symbol_bytes
     suspects = summarize(
         anchors.join(recurring, "anchor"),
         [*_KEYS, "first", "last"],
@@ -203,20 +236,29 @@ def _suspect_windows(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     in_stretch = "OVER (PARTITION BY doc, version, start)"
     suspects = derive(
         suspects,
-        bytes=f"max(last) {in_stretch} - start + {search.min_bytes}",
+        bytes=f"(max(last) {in_stretch} - start + {search.length}) * {search.symbol_bytes}",
         least=f"min(struct(anchor, copies)) {in_stretch}",
     )
     return save(suspects.drop("last", "copies", "goes_on"), "suspects")
 
 
+def _sliced(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    return (rows[part] for rows in batches for part in text_slices(rows["text"], limit))
+
+
 def _list_anchors(
-    search: RepeatSearch, batches: Iterator[pa.RecordBatch]
+    search: RepeatSearch, recode: Transform | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each text's ranges of windows with one anchor, and whether that occurs ``twice`` in them."""
-    for rows in (b[part] for b in batches for part in text_slices(b["text"], search.shard_bytes)):
-        data, offsets = Bytes.of(rows["text"])
-        anchors, leading = window_anchors(data, search.min_bytes, search.choices())
-        limits = offsets[1:] - search.min_bytes + 1
+    if recode:
+        batches = (
+            rows.drop_columns("text").append_column("text", recode(rows["text"]))
+            for rows in _sliced(batches, search.shard_bytes)
+        )
+    for rows in _sliced(batches, search.shard_bytes):
+        data, offsets = _symbols(rows["text"], search)
+        anchors, leading = window_anchors(data, search.length, search.choices())
+        limits = offsets[1:] - search.length + 1
         edges = np.concatenate([np.flatnonzero(opens_run(anchors)), offsets, limits])
         edges = np.unique(edges.clip(0, len(anchors)))
         row = np.searchsorted(offsets, edges[:-1], "right") - 1
@@ -253,9 +295,10 @@ def _plan_shards(suspects: DataFrame, shards: int, search: RepeatSearch) -> Data
     )
 
 
-def _cut_pieces(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+def _cut_pieces(texts: DataFrame, stretches: DataFrame, search: RepeatSearch) -> DataFrame:
+    piece = f"substring(text, start * {search.symbol_bytes} + 1, bytes)"
     return texts.join(stretches, list(_KEYS)).selectExpr(
-        "shard", *_KEYS, "start", "travelling", "substring(text, start + 1, bytes) AS text"
+        "shard", *_KEYS, "start", "travelling", f"{piece} AS text"
     )
 
 
@@ -296,11 +339,12 @@ class _Shard(NamedTuple):
         pieces = self.locate(starts)
         pieces["offset"] = moved[in_text[firsts]]
         cuts = map(slice, starts.tolist(), (starts + sizes).tolist())
-        text = np.frombuffer(b"".join(map(memoryview(self.text).__getitem__, cuts)), np.uint8)
+        joined = b"".join(map(memoryview(self.text).__getitem__, cuts))
+        text = np.frombuffer(joined, self.text.dtype)
         return pa.table(
             {
                 "anchor": anchors[in_text[opens]],
-                "bytes": np.diff(ends[run_offsets]),
+                "bytes": np.diff(ends[run_offsets]) * text.itemsize,
                 "text": binary_cells(text, ends[run_offsets]),
                 "positions": binary_cells(moved[np.argsort(anchors, kind="stable")], run_offsets),
                 "pieces": binary_cells(pieces, np.searchsorted(firsts, run_offsets)),
@@ -310,8 +354,8 @@ class _Shard(NamedTuple):
 
 def _search_shard(rows: pa.Table, search: RepeatSearch) -> pa.Table:
     """The spans that repeat within one shard, and its runs for the travelling anchors."""
-    length = search.min_bytes
-    text, offsets = Bytes.of(rows["text"])
+    length = search.length
+    text, offsets = _symbols(rows["text"], search)
     fields = [offsets[:-1], *(numbers(rows[name]) for name in _PIECE.names[1:])]
     shard = _Shard(text, np.column_stack(fields).view(_PIECE).ravel(), length)
 
@@ -354,11 +398,11 @@ def _merge_across_shards(
 
 def _merge_bucket(runs: pa.Table, search: RepeatSearch, refinements: int) -> pa.Table:
     runs = runs.sort_by("part")
-    text, offsets = Bytes.of(runs["text"])
+    text, offsets = _symbols(runs["text"], search)
     pieces, piece_offsets = Bytes.of(runs["pieces"])
     pieces = pieces.view(_PIECE).copy()
     pieces["offset"] += np.repeat(offsets[:-1], np.diff(piece_offsets) // _PIECE.itemsize)
-    shard = _Shard(text, pieces, search.min_bytes)
+    shard = _Shard(text, pieces, search.length)
 
     positions, position_offsets = Bytes.of(runs["positions"])
     row = owners_of(np.diff(position_offsets) // 4)

@@ -1,6 +1,7 @@
 """Suffix arrays of one shard of text: sorting, common prefixes, merging and anchors.
 
-A window is the ``length`` bytes that start at some position of the text.
+A window is the ``length`` bytes that start at some position of the text. A text may also hold
+unsigned 64-bit symbols in place of bytes; positions and lengths then count those.
 """
 
 from __future__ import annotations
@@ -17,17 +18,17 @@ _LANE_STEPS = 128
 
 def _eight_bytes(text: np.ndarray, byte_order: str) -> np.ndarray:
     """The eight bytes at every position and at the end as one number, padded with zeros."""
+    if text.itemsize == 8:
+        return np.append(text, np.uint64(0))
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
     return np.ndarray(len(text) + 1, f"{byte_order}u8", padded, strides=(1,)).astype(np.uint64)
 
 
-def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """The positions of ``text`` in the order of the ``depth`` or more bytes that start there.
-
-    This is the refinement of Larsson and Sadakane. A suffix's rank is the first slot of its group.
-    Each pass sorts only the groups that are still tied, by the rank of the suffix as far ahead as
-    they are known to agree, which doubles that distance.
-    """
+def _sort_by_heads(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The positions in the order of their first few symbols, those as numbers, and their count."""
+    if text.itemsize == 8:
+        order = np.argsort(text)
+        return order, text[order], 1
     size = len(text)
     position_bits = size.bit_length()
     known = min(7, (64 - position_bits) // 8)
@@ -35,10 +36,22 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     keys = _eight_bytes(text, ">")[:-1] >> (64 - 8 * known) << position_bits
     keys |= np.arange(size, 0, -1, dtype=np.uint64)
     keys.sort()
-    order = size - (keys & ((1 << position_bits) - 1)).view(np.int64)
-    keys >>= position_bits
+    return size - (keys & ((1 << position_bits) - 1)).view(np.int64), keys >> position_bits, known
+
 
-    rank = np.zeros(size + depth, np.int32)
+def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
+    """The positions of ``text`` in the order of the ``depth`` or more bytes that start there.
+
+    This is the refinement of Larsson and Sadakane. A suffix's rank is the first slot of its group.
+    Each pass sorts only the groups that are still tied, by the rank of the suffix as far ahead as
+    they are known to agree, which doubles that distance. Where a key has room for the rank twice
+    as far ahead too, a pass triples it.
+    """
+    size = len(text)
+    order, keys, known = _sort_by_heads(text)
+    rank_bits = size.bit_length()
+    growth = 3 if 3 * rank_bits < 64 else 2
+    rank = np.zeros(size + growth * depth, np.int32)
     slots, suffixes = np.arange(size), order
     while known < depth and len(slots):
         opens = opens_run(keys)
@@ -46,11 +59,14 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
         rank[suffixes] = group
         tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
         slots, suffixes = slots[tied], suffixes[tied]
-        keys = group[tied] << 32 | rank[suffixes + known]
+        keys = group[tied]
+        for ahead in range(known, growth * known, known):
+            keys <<= rank_bits
+            keys |= rank[ahead:][suffixes]
         refined = np.argsort(keys, kind="stable")
         keys, suffixes = keys[refined], suffixes[refined]
         order[slots] = suffixes
-        known *= 2
+        known *= growth
     return order
 
 
@@ -78,7 +94,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, cap: int) -> np.ndarray
         carried = (shared < cap) | (other == before[step - 1] + 1)
         shared = np.clip((shared - 1) * carried, 0, most)
         difference = eights[own + shared] ^ eights[other + shared]
-        shared += np.bitwise_count((difference & -difference) - np.uint64(1)) >> 3
+        shared += np.bitwise_count((difference & -difference) - np.uint64(1)) // (8 * text.itemsize)
         far = np.flatnonzero((difference == 0) & (shared < most))
         shared[far] = _agreement(windows, own[far], other[far])
         shared_at[step] = shared = np.minimum(shared, most)
@@ -105,7 +121,7 @@ def merge_runs(
     pass finds the windows of every odd run in the run before it by binary search, and halves the
     runs. Returns the merged positions, their groups, and the positions of all windows found twice.
     """
-    heads = _eight_bytes(text, ">") >> 8 * max(0, 8 - length)
+    heads = _eight_bytes(text, ">") >> 8 * max(0, 8 - length * text.itemsize)
     windows = sliding_window_view(text, length)
     repeated = np.zeros(len(text), bool)
     done_positions, done_groups = [], []
@@ -173,9 +189,9 @@ def window_anchors(
     leading = np.empty(len(anchors), bool)
     stride = max(_STRIDE, 4 * length)
     for start in range(0, len(anchors), stride):
-        covered = min(8, gram)
+        covered = min(8 // text.itemsize, gram)
         hashes = _eight_bytes(text[start : start + stride + length - 1], ">")[:-covered]
-        hashes = (hashes >> (64 - 8 * covered)) + np.uint64(seed)
+        hashes = (hashes >> (64 - 8 * text.itemsize * covered)) + np.uint64(seed)
         while covered < gram:
             step = min(covered, gram - covered)
             hashes, covered = scramble(hashes[:-step]) + hashes[step:], covered + step

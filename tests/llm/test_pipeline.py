@@ -1,6 +1,9 @@
+import re
+
 import pytest
 
 import corpus_pipeline
+from tablevet.llm import repeats
 from tablevet.llm.frames import save
 from tests.llm.corpora import corpus, labels, odd_rows, prose
 from tests.llm.test_packing import assert_packed
@@ -16,6 +19,18 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
+def workers_per_task(frame):
+    """The most Python steps that one task runs; each needs a worker process of its own."""
+
+    def most(node, above):
+        name, children = node.nodeName(), node.children()
+        steps = 0 if "Exchange" in name else above + bool(re.search("Python|Pandas|Arrow", name))
+        return max([steps, *(most(children.apply(at), steps) for at in range(children.size()))])
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    return most(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, 0)
+
+
 def test_every_stage_takes_effect_even_when_shuffle_output_is_lost(spark, folder):
     # Junk, copies, a shared passage and an address, all made up for the test.
     junk = [(at, prose(at, 90).upper()) for at in range(10)]
@@ -57,3 +72,11 @@ def test_a_shared_passage_of_many_short_words_is_cut(spark, folder):
     cut = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, [*enumerate(texts)]), folder)
     kept = [row.text for row in cut.orderBy("doc_id").collect()]
     assert kept == ["one  two", " three", "", *texts[3:]]
+
+
+def test_cutting_passages_needs_one_python_worker_per_task(spark, folder, monkeypatch):
+    saved = []
+    monkeypatch.setattr(repeats, "save", lambda *a: saved.append(a[0]) or save(*a))
+    rows = [(at, f"{prose(at, 60)} {prose(-1, 100)} {prose(at + 50, 60)}") for at in range(2, 20)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, rows), folder)
+    assert max(map(workers_per_task, [*saved, cut])) == 1

@@ -174,3 +174,18 @@ def test_job_counts_repeats_of_fifty_words_that_are_too_short_to_cut(spark, tmp_
     rows = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
     assert [row.n_repeated_words for row in rows] == [50, 50, 0, 0, 120, 170, 0]
     assert [row.n_removed for row in rows] == [0, 0, 0, 0, len(long), len(long), 0]
+
+
+@pytest.mark.parametrize("min_words", [3, 20])
+def test_words_are_sorted_whole_and_equal_brute_force_across_shards(spark, monkeypatch, min_words):
+    def checked(text, depth):
+        assert (text.itemsize, depth) in {(1, 400), (8, min_words)}
+        return sort_suffixes(text, depth)
+
+    monkeypatch.setattr(repeats, "sort_suffixes", checked)
+    search = RepeatSearch(shard_bytes=3200, merge_bytes=3200, min_words=min_words)
+    rows = [(at, f"{prose(at, 12)} {prose(-1, 30)} {prose(at + 500, 12)}") for at in range(2, 200)]
+    rows += [(None, prose(900, 25))] * 3 + [(7, prose(901, 25)), (300, None), (301, " \n")]
+    found = remove_repeats(corpus(spark, rows), search).select("doc_id", "repeated_words")
+    expected = zip((doc_id for doc_id, _ in rows), brute_repeated_words(rows, min_words))
+    assert bag(found.collect()) == bag(expected)
